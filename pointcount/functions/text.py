@@ -21,12 +21,12 @@ def strip(column: ColumnOrName) -> Column:
 
 
 def parse_flag(column: ColumnOrName) -> Column:
-    """Read true, false, 1 or 0 as a boolean. Null stays null; anything else fails the job."""
+    """Read true, false, 1 or 0 as a boolean. Null and NaN give null; all else fails the job."""
     text = F.lower(as_column(column).cast("string"))
     return (
         F.when(text.isin(*TRUE_SPELLINGS), True)
         .when(text.isin(*FALSE_SPELLINGS), False)
-        .when(text.isNotNull(), F.raise_error(F.concat(F.lit("Not a flag: "), text)))
+        .when(text != "nan", F.raise_error(F.concat(F.lit("Not a flag: "), text)))
     )
 
 

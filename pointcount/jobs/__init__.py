@@ -8,7 +8,13 @@ from pointcount.jobs.cleaning import (
 )
 from pointcount.jobs.dashboard import refresh_dashboard
 from pointcount.jobs.exports import export_saved_selections, export_selection, export_table
-from pointcount.jobs.merging import build_yearly_summary, merge_seasons, refresh_yearly_summary
+from pointcount.jobs.merging import (
+    build_yearly_summary,
+    copy_table,
+    merge_later_seasons,
+    merge_seasons,
+    refresh_yearly_summary,
+)
 from pointcount.jobs.report import sheets_to_report
 from pointcount.jobs.results import build_chart_tables, build_diversity_rollup, run_analyses
 
@@ -17,9 +23,11 @@ __all__ = [
     "build_clean_table",
     "build_diversity_rollup",
     "build_yearly_summary",
+    "copy_table",
     "export_saved_selections",
     "export_selection",
     "export_table",
+    "merge_later_seasons",
     "merge_seasons",
     "refresh_dashboard",
     "refresh_yearly_summary",

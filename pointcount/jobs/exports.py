@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pointcount.plans.selections import SELECTION, match_selections, select_observations
+from pointcount.runtime.sizing import use_all_cores
 from pointcount.sources.csv_files import add_empty_partitions, read_csv, write_csv
 from pointcount.sources.tables import read_observations, read_selections
 
@@ -12,7 +13,7 @@ from pointcount.sources.tables import read_observations, read_selections
 def export_table(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Publish a whole clean table as CSV, and return the rows as read from those files."""
     observations = read_observations(spark, table)
-    write_csv(observations, output)
+    write_csv(use_all_cores(observations), output)
     return read_csv(spark, output, observations.schema)
 
 

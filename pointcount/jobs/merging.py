@@ -5,33 +5,55 @@ Both are partitioned by year, and only the years that the incoming rows name are
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from pointcount.operators import match_keys
+from pointcount.functions.columns import any_of
+from pointcount.plans.cleaning import clean_observations, union_sources
 from pointcount.plans.merging import HABITAT_YEAR, MERGED, merge_visits, yearly_summary
-from pointcount.schema import CLEAN_SCHEMA
+from pointcount.runtime.sizing import use_all_cores
+from pointcount.schema import CLEAN_SCHEMA, HABITAT
 from pointcount.sources.partitions import PartitionedTable
 from pointcount.sources.tables import (
     OBSERVATION_ORDER,
     OBSERVATION_PARTITIONS,
     read_observations,
+    read_sheets,
+    read_units,
+    write_observations,
     write_table,
 )
 
 _MERGED_SCHEMA = StructType([*CLEAN_SCHEMA, StructField(MERGED, BooleanType())])
 
+Years = set[int | None]
+
+
+def _years_by_habitat(incoming: DataFrame) -> dict[str, Years]:
+    """The partitions to rewrite. As literals in a filter they keep scans off all the others."""
+    touched = defaultdict(set)
+    for habitat, year in incoming.select(*HABITAT_YEAR).distinct().collect():
+        touched[habitat].add(year)
+    return touched
+
 
-def _in_years_of(incoming: DataFrame) -> Column:
-    """A partition filter of literals: one value per folder that is about to be rewritten."""
-    years = {row.year for row in incoming.select("year").distinct().collect()}
-    listed = F.col("year").isin(sorted(years - {None}))
-    return listed | F.col("year").isNull() if None in years else listed
+def _in_years(*year_sets: Years) -> Column:
+    years, year = set().union(*year_sets), F.col("year")
+    listed = year.isin(sorted(years - {None}))
+    return listed | year.isNull() if None in years else listed & year.isNotNull()
+
+
+def copy_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Store a copy of clean records in the layout that merges need."""
+    return write_observations(use_all_cores(read_observations(spark, source), "year"), table)
 
 
 def merge_seasons(incoming: DataFrame, table: str) -> DataFrame:
-    """Merge clean rows into a table stored by ``write_observations``, and scan the result.
+    """Merge clean rows into a stored clean table, and scan the result.
 
     Re-entered visits replace their stored rows. Repeating a merge, or running it again after a
     crash at any point, leaves the same table.
@@ -40,8 +62,8 @@ def merge_seasons(incoming: DataFrame, table: str) -> DataFrame:
     target = PartitionedTable(
         spark, table, _MERGED_SCHEMA, OBSERVATION_PARTITIONS, OBSERVATION_ORDER
     )
-    touched = target.open().where(_in_years_of(incoming))
-    target.replace_partitions(merge_visits(touched, incoming.to(CLEAN_SCHEMA)))
+    years = _in_years(*_years_by_habitat(incoming).values())
+    target.rewrite(years, lambda stored: merge_visits(stored, incoming.to(CLEAN_SCHEMA)))
     return read_observations(spark, table)
 
 
@@ -57,10 +79,25 @@ def refresh_yearly_summary(observations: DataFrame, incoming: DataFrame, summary
     ``observations`` is the clean table with the incoming rows merged in. Distinct counts cannot
     be patched, so a touched group is counted again from its records.
     """
-    in_years = _in_years_of(incoming)
-    touched = match_keys(observations.where(in_years), incoming, HABITAT_YEAR, keep=True)
-    redone = yearly_summary(touched).withColumn("refreshed", F.lit(True))
+    years = _years_by_habitat(incoming)
+    groups = [(F.col(HABITAT) == habitat) & _in_years(own) for habitat, own in years.items()]
+    touched = any_of([F.lit(False), *groups])
+    redone = yearly_summary(observations.where(touched)).withColumn("refreshed", F.lit(True))
     target = PartitionedTable(incoming.sparkSession, summary, redone.schema.toNullable(), ["year"])
-    neighbours = match_keys(target.open().where(in_years), incoming, HABITAT_YEAR, keep=False)
-    target.replace_partitions(redone.unionByName(neighbours))
-    return target.open()
+    target.rewrite(_in_years(*years.values()), lambda old: old.where(~touched).unionByName(redone))
+    return target.read()
+
+
+def merge_later_seasons(
+    spark: SparkSession,
+    sheets: Mapping[str, str],
+    table: str,
+    units: str | None = None,
+    summary: str | None = None,
+) -> DataFrame:
+    """Clean raw sheets into a stored table and, if one is named, refresh its yearly summary."""
+    raw = union_sources(read_sheets(spark, sheets))
+    merged = merge_seasons(clean_observations(raw, read_units(spark, units)), table)
+    if summary:
+        refresh_yearly_summary(merged, raw, summary)
+    return merged

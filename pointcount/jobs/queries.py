@@ -11,7 +11,7 @@ from pointcount.runtime.scratch import new_folder
 from pointcount.sources.data_folder import DataFolder, read_archive
 from pointcount.sources.records import rejected_records
 from pointcount.sources.sheet_files import parse_sheet_files, sheet_deliveries
-from pointcount.sources.tables import read_sheets, read_units, write_observations, write_table
+from pointcount.sources.tables import read_sheets, read_units, write_table
 from pointcount.sources.workbooks import parse_workbooks, workbook_deliveries
 
 
@@ -23,12 +23,6 @@ def _sheet_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_sheet_files(sheet_deliveries(spark, DataFolder(data_dir).sheet_files))
 
 
-def _later_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = DataFolder(data_dir)
-    raw = union_sources(read_sheets(spark, data.sheets))
-    return clean_observations(raw, read_units(spark, data.units))
-
-
 def build_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw sheets and return the stored table."""
     data, output = DataFolder(data_dir), new_folder(spark, "clean")
@@ -114,14 +108,15 @@ def sheets_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_later_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the cleaned sheets into a stored copy of the archive and return that table."""
-    table = new_folder(spark, "archive")
-    write_observations(read_archive(spark, data_dir), table)
-    return merging.merge_seasons(_later_seasons(spark, data_dir), table)
+    data, table = DataFolder(data_dir), new_folder(spark, "archive")
+    merging.copy_table(spark, data.archive, table)
+    return merging.merge_later_seasons(spark, data.sheets, table, data.units)
 
 
 def refresh_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's yearly summary, then redo the groups that the sheets touch."""
-    archive, incoming = read_archive(spark, data_dir), _later_seasons(spark, data_dir)
-    summary = new_folder(spark, "summary")
+    data, summary = DataFolder(data_dir), new_folder(spark, "summary")
+    archive, raw = read_archive(spark, data_dir), union_sources(read_sheets(spark, data.sheets))
     merging.build_yearly_summary(archive, summary)
-    return merging.refresh_yearly_summary(merge_visits(archive, incoming), incoming, summary)
+    merged = merge_visits(archive, clean_observations(raw, read_units(spark, data.units)))
+    return merging.refresh_yearly_summary(merged, raw, summary)

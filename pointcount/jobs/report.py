@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,25 +12,33 @@ from pyspark.sql import functions as F
 from pointcount.jobs import cleaning
 from pointcount.jobs.results import ANALYSES, CHARTS, build_chart_tables, run_analyses
 from pointcount.runtime import storage
+from pointcount.runtime.session import run_concurrently
 from pointcount.schema import HABITAT
 
-PROGRESS_FILE = "_progress.json"
+# In a stage's folder, this file names the inputs on which the stage last finished.
+FINISHED = "_FINISHED"
 
 
-def _fingerprint(spark: SparkSession, paths: Iterable[str]) -> list[int]:
-    """Changes whenever a file under ``paths`` does. Only the listing is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return list(files.agg(F.count("*"), digest).first())
+def _fingerprint(spark: SparkSession, sheets: Mapping[str, str], units: str | None) -> str:
+    """Text that changes whenever an input file does. Only the files' listing is read."""
+    paths = [path for path in (*sheets.values(), units) if path]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return json.dumps({"sheets": dict(sheets), "units": units, "files": digest.first()})
 
 
-def _finished_stages(spark: SparkSession, progress_file: str, inputs: dict) -> list[str]:
-    """The stages that an earlier run finished on these very inputs."""
-    try:
-        progress = json.loads(storage.read_text(spark, progress_file) or "")
-    except json.JSONDecodeError:
-        return []
-    return progress["finished"] if progress["inputs"] == inputs else []
+def _run_stage(
+    spark: SparkSession, inputs: str, folder: str, job: Callable, datasets: Iterable[str]
+) -> None:
+    """Run ``job`` into ``folder``, unless it has finished there on the same inputs."""
+    marker = storage.join(folder, FINISHED)
+    intact = all(storage.is_complete(spark, storage.join(folder, name)) for name in datasets)
+    if intact and storage.read_text(spark, marker) == inputs:
+        return
+    # Blanked first, so that a stop cannot leave a mix of old and new datasets marked as finished.
+    storage.write_text(spark, marker, "")
+    job(folder)
+    storage.write_text(spark, marker, inputs)
 
 
 def habitat_comparison(spark: SparkSession, analyses: str) -> DataFrame:
@@ -45,40 +53,21 @@ def habitat_comparison(spark: SparkSession, analyses: str) -> DataFrame:
 def sheets_to_report(
     spark: SparkSession, sheets: Mapping[str, str], output: str, units: str | None = None
 ) -> DataFrame:
-    """Fill ``output`` with the stages ``clean``, ``analyses`` and ``charts``; return the headline.
+    """Run cleaning, analyses and chart tables into ``output``, and compare the habitats.
 
-    A stage is skipped if an earlier run finished it on the same input files and all its datasets
-    are still complete. Otherwise it is struck from the progress file before it starts, along with
-    the stages after it, so nothing half written or stale is ever taken for finished.
+    After a stop, a new run skips the stages that had finished, as long as the input files are
+    unchanged and the stage's datasets are still complete.
     """
-    table = storage.join(output, "clean", cleaning.TABLE)
-    stages = {
-        "clean": (
-            partial(cleaning.build_clean_table, spark, sheets, units=units),
-            (cleaning.TABLE, cleaning.CSV, cleaning.SUMMARY),
-        ),
-        "analyses": (partial(run_analyses, spark, table), ANALYSES),
-        "charts": (partial(build_chart_tables, spark, table), CHARTS),
-    }
-    files = _fingerprint(spark, filter(None, [*sheets.values(), units]))
-    inputs = {"sheets": dict(sheets), "units": units, "files": files}
-    progress_file = storage.join(output, PROGRESS_FILE)
-    reusable = _finished_stages(spark, progress_file, inputs)
-
-    def record(finished: list[str]) -> None:
-        progress = {"inputs": inputs, "finished": finished}
-        storage.write_text(spark, progress_file, json.dumps(progress))
-
-    done: list[str] = []
-    for stage, (run, datasets) in stages.items():
-        folder = storage.join(output, stage)
-        intact = stage in reusable and all(
-            storage.is_complete(spark, storage.join(folder, name)) for name in datasets
-        )
-        if not intact:
-            reusable = []
-            record(done)
-            run(folder)
-            record([*done, stage])
-        done.append(stage)
-    return habitat_comparison(spark, storage.join(output, "analyses"))
+    stage = partial(_run_stage, spark, _fingerprint(spark, sheets, units))
+    clean, analyses, charts = (storage.join(output, n) for n in ("clean", "analyses", "charts"))
+    table = storage.join(clean, cleaning.TABLE)
+    build = partial(cleaning.build_clean_table, spark, sheets, units=units)
+    stage(clean, build, (cleaning.TABLE, cleaning.CSV, cleaning.SUMMARY))
+    run_concurrently(
+        spark,
+        [
+            partial(stage, analyses, partial(run_analyses, spark, table), ANALYSES),
+            partial(stage, charts, partial(build_chart_tables, spark, table), CHARTS),
+        ],
+    )
+    return habitat_comparison(spark, analyses)

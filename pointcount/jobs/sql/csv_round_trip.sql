@@ -15,8 +15,8 @@ SELECT * REPLACE (
     nullif(common_name, '') AS common_name,
     nullif(scientific_name, '') AS scientific_name,
     nullif(aou_code, '') AS aou_code,
-    nullif(temperature, 'NaN'::DOUBLE) AS temperature,
-    nullif(humidity, 'NaN'::DOUBLE) AS humidity,
+    CASE WHEN NOT isnan(temperature) THEN temperature END AS temperature,
+    CASE WHEN NOT isnan(humidity) THEN humidity END AS humidity,
     nullif(sky, '') AS sky,
     nullif(wind, '') AS wind,
     nullif(disturbance, '') AS disturbance,

@@ -31,9 +31,7 @@ _SAME_PROFILE = 1e-15
 def _profiles(observations: DataFrame) -> DataFrame:
     """Per plot and habitat: its species' ``places`` and ``shares``, and both as ``features``."""
     counts = count_by(observations, [PLOT, HABITAT, SCIENTIFIC_NAME], keep_null_keys=False)
-    names = counts.select(SCIENTIFIC_NAME).distinct()
-    numbered = number_rows(names, [SCIENTIFIC_NAME], bands=[F.substring(SCIENTIFIC_NAME, 1, 2)])
-    species = materialize(numbered, "species")
+    species = number_rows(counts.select(SCIENTIFIC_NAME).distinct(), [SCIENTIFIC_NAME])
     entry = F.struct((F.col(POSITION) - 1).alias("place"), F.col(COUNT).alias("birds"))
     profiles = (
         enrich(counts, species, SCIENTIFIC_NAME)

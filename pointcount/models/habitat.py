@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointcount.operators import crosstab, enrich, filter_in
-from pointcount.plans.effort import SURVEY, detections
+from pointcount.plans.effort import SURVEY, survey_lists
 from pointcount.runtime.scratch import materialize
 from pointcount.schema import HABITAT, SCIENTIFIC_NAME
 from pointcount.vocabulary import FOREST, GRASSLAND, HABITATS
@@ -20,9 +20,14 @@ from pointcount.vocabulary import FOREST, GRASSLAND, HABITATS
 HOLD_OUT_FROM = dt.date(2021, 1, 1)
 
 
+def _detections(observations: DataFrame) -> DataFrame:
+    """One row per survey and species noted in it, with a survey's rows in one partition."""
+    return survey_lists(observations).select(*SURVEY, F.explode("species").alias(SCIENTIFIC_NAME))
+
+
 def learn_species_weights(observations: DataFrame) -> DataFrame:
     """Per species, the log odds by which noting it speaks for grassland, with add-one smoothing."""
-    noted = detections(filter_in(observations, HABITAT, HABITATS))
+    noted = _detections(filter_in(observations, HABITAT, HABITATS))
     counts = materialize(crosstab(noted, [SCIENTIFIC_NAME], HABITAT, HABITATS), "species")
     forest, grassland = F.col("forest") + 1, F.col("grassland") + 1
     imbalance = counts.agg(F.sum(forest) / F.sum(grassland)).first()[0]
@@ -36,7 +41,7 @@ def predict_habitat(observations: DataFrame, weights: DataFrame) -> DataFrame:
     log_odds = F.coalesce(F.sum("weight").cast("double"), F.lit(0.0))
     predicted = F.when(F.col("grassland_probability") > 0.5, GRASSLAND).otherwise(FOREST)
     return (
-        enrich(detections(observations), weights, SCIENTIFIC_NAME)
+        enrich(_detections(observations), weights, SCIENTIFIC_NAME)
         .groupBy(*SURVEY)
         .agg(
             F.count("*").alias("unique_species"),
@@ -46,7 +51,9 @@ def predict_habitat(observations: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def habitat_classifier(observations: DataFrame, hold_out_from: dt.date = HOLD_OUT_FROM) -> DataFrame:
+def habitat_classifier(
+    observations: DataFrame, hold_out_from: dt.date = HOLD_OUT_FROM
+) -> DataFrame:
     """Learn from the surveys before a day and predict the habitat of those from that day on."""
     compared = filter_in(observations, HABITAT, HABITATS)
     held_out = F.col("date") >= F.lit(hold_out_from.isoformat()).cast("timestamp_ntz")

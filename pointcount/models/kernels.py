@@ -74,7 +74,7 @@ def fit_occupancy(evidence: pd.DataFrame) -> pd.DataFrame:
     case it has several peaks, and then refined.
     """
     # The prior counts as one more of each outcome.
-    noted, hits, misses = (evidence[c].to_numpy(float) + 1 for c in ("sites_noted", "hits", "misses"))
+    noted, hits, misses = evidence[["sites_noted", "hits", "misses"]].to_numpy(float).T + 1
     surveys, column = np.unique(np.concatenate(evidence["surveys"].tolist()), return_inverse=True)
     row = np.repeat(np.arange(len(evidence)), evidence["surveys"].map(len))
     silent = np.zeros((len(evidence), len(surveys)))

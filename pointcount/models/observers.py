@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pointcount.models import linear_system
 from pointcount.models.components import EDGES_PER_TASK, connected_components
 from pointcount.operators import drop_null_keys
+from pointcount.plans.effort import species_list
 from pointcount.runtime.scratch import materialize
-from pointcount.schema import PLOT, SCIENTIFIC_NAME
+from pointcount.schema import PLOT
 
 
 def _node(subject: str, column: str) -> Column:
@@ -55,7 +56,7 @@ def observer_adjusted_richness(
     counts = (
         drop_null_keys(observations, [PLOT, "observer", "date"])
         .groupBy(PLOT, "observer", F.col("date").cast("date"))
-        .agg(F.count_distinct(SCIENTIFIC_NAME).alias("richness"))
+        .agg(F.size(species_list()).alias("richness"))
     )
     pairs = counts.groupBy(
         _node("plot", PLOT).alias("a"), _node("observer", "observer").alias("b")

@@ -14,32 +14,47 @@ from pyspark.sql import functions as F
 from pointcount.models import kernels
 from pointcount.operators import drop_null_keys
 from pointcount.plans.effort import survey_records
+from pointcount.runtime.scratch import materialize
 from pointcount.schema import HABITAT, PLOT, SCIENTIFIC_NAME
 
-SITE = (PLOT, HABITAT, "calendar_year")
+
+def _site_counts(observations: DataFrame) -> DataFrame:
+    """Per habitat, species and number of ``surveys``: the sites ``n`` that noted it, and ``hits``.
+
+    The null species counts all sites. A site's set holds each species at most once for each day
+    of its year, and sites that were surveyed equally often are interchangeable.
+    """
+    site = [PLOT, HABITAT, "year"]
+    named = F.array_compact(F.col("noted")[SCIENTIFIC_NAME])
+    listed = F.explode(F.array_append(named, F.lit(None).cast("string")))
+    return (
+        survey_records(observations)
+        .withColumn("year", F.year("day"))
+        .groupBy(*site)
+        .agg(F.collect_set(F.struct("day", SCIENTIFIC_NAME)).alias("noted"))
+        .withColumn("surveys", F.size(F.array_distinct("noted.day")))
+        .select(*site, "surveys", listed.alias(SCIENTIFIC_NAME))
+        .groupBy(*site, "surveys", SCIENTIFIC_NAME)
+        .agg(F.count("*").alias("hits"))
+        .groupBy(HABITAT, SCIENTIFIC_NAME, "surveys")
+        .agg(F.count("*").alias("n"), F.sum("hits").alias("hits"))
+    )
 
 
 def species_occupancy(observations: DataFrame) -> DataFrame:
     """Per habitat and species, the share of sites occupied and the chance of detection per survey.
 
-    A weak prior keeps the estimates for rare species off 0 and 1. Sites with equally many surveys
-    are interchangeable, so Spark reduces each species to at most 366 counts before it is fitted.
+    A weak prior keeps the estimates for rare species off 0 and 1. Spark reduces each species to
+    at most 366 counts, one per number of surveys in a year, before it is fitted.
     """
-    records = survey_records(observations).withColumn("calendar_year", F.year("day"))
-    sites = records.groupBy(*SITE).agg(F.count_distinct("day").alias("surveys"))
+    counts = materialize(_site_counts(observations), "sites")
     effort = (
-        sites.groupBy(HABITAT, "surveys")
-        .agg(F.count("*").alias("n"))
+        counts.where(F.col(SCIENTIFIC_NAME).isNull())
         .groupBy(HABITAT)
         .agg(F.sum("n").alias("sites"), F.collect_list(F.struct("surveys", "n")).alias("surveyed"))
     )
     species = (
-        drop_null_keys(records, [SCIENTIFIC_NAME])
-        .groupBy(*SITE, SCIENTIFIC_NAME)
-        .agg(F.count_distinct("day").alias("hits"))
-        .join(sites, list(SITE))
-        .groupBy(HABITAT, SCIENTIFIC_NAME, "surveys")
-        .agg(F.count("*").alias("n"), F.sum("hits").alias("hits"))
+        drop_null_keys(counts, [SCIENTIFIC_NAME])
         .groupBy(HABITAT, SCIENTIFIC_NAME)
         .agg(
             F.sum("n").alias("sites_noted"),

@@ -15,7 +15,7 @@ from pointcount.operators.aggregates import (
 )
 from pointcount.operators.duplicates import count_duplicates, drop_exact_duplicates
 from pointcount.operators.filters import drop_null_keys, filter_in
-from pointcount.operators.joins import align_categories, enrich, match_keys
+from pointcount.operators.joins import align_categories, enrich
 from pointcount.operators.ranking import (
     most_frequent,
     number_rows,
@@ -51,7 +51,6 @@ __all__ = [
     "flag_counts",
     "flag_rates",
     "histogram",
-    "match_keys",
     "merge_aliases",
     "most_frequent",
     "number_rows",

@@ -1,4 +1,4 @@
-"""Joins against lookups, fixed category lists and key sets."""
+"""Joins against lookups and fixed category lists."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
-from pointcount.functions.columns import all_of, quoted
+from pointcount.functions.columns import quoted
 from pointcount.runtime.session import literal_table
 from pointcount.runtime.sizing import broadcast_if_small
 
@@ -32,10 +32,3 @@ def align_categories(
     found = df.where(F.col(column).isin(list(order)))
     aligned = listed.join(found, column, "left" if keep_absent else "inner")
     return aligned.select("position", *df.columns).orderBy("position")
-
-
-def match_keys(df: DataFrame, other: DataFrame, keys: Sequence[str], keep: bool) -> DataFrame:
-    """Keep, or drop, the rows whose ``keys`` occur in ``other``. Here null equals null."""
-    wanted = other.select(*(F.col(key).alias(f"_other_{key}") for key in keys)).distinct()
-    same = all_of(F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys)
-    return df.join(wanted, same, "left_semi" if keep else "left_anti")

@@ -1 +1 @@
-"""The result tables, as lazy DataFrame-to-DataFrame functions. None of them starts a job."""
+"""The result tables, as DataFrame-to-DataFrame functions over raw or clean records."""

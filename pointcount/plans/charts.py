@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pointcount.functions import bin_right_closed, group_label
 from pointcount.operators import (
@@ -40,7 +39,7 @@ def _by_habitat(observations: DataFrame, *rows: str) -> DataFrame:
 
 def _labelled_bars(observations: DataFrame, column: str) -> DataFrame:
     counts = count_by(observations, [column, HABITAT], keep_null_keys=False)
-    bars = number_rows(counts, [COUNT, column, HABITAT], bands=[COUNT, F.substring(column, 1, 1)])
+    bars = number_rows(counts, [COUNT, column, HABITAT])
     label = group_label(column, HABITAT).alias("label")
     return bars.select(POSITION, column, HABITAT, COUNT, label)
 

@@ -2,6 +2,9 @@
 
 A habitat with more plots yields more records whatever its birds do. The fair unit is the
 *survey*: the records of one plot and habitat on one calendar day.
+
+Records become species lists before they are shuffled. A list names each species once, so however
+many records stand behind it, it is never longer than the checklist of all species.
 """
 
 from __future__ import annotations
@@ -26,15 +29,9 @@ def survey_records(observations: DataFrame) -> DataFrame:
     return placed.withColumn("day", F.col("date").cast("date"))
 
 
-def detections(observations: DataFrame) -> DataFrame:
-    """One row per survey and species noted in it."""
-    named = drop_null_keys(survey_records(observations), [SCIENTIFIC_NAME])
-    return named.select(*SURVEY, SCIENTIFIC_NAME).distinct()
-
-
-def surveys(observations: DataFrame) -> DataFrame:
-    """One row per survey, even if no species was named in it."""
-    return survey_records(observations).select(*SURVEY).distinct()
+def species_list() -> Column:
+    """Aggregate: the distinct non-null scientific names."""
+    return F.collect_set(SCIENTIFIC_NAME)
 
 
 def plausible_mean(measure: str) -> Column:
@@ -47,6 +44,27 @@ def worst_disturbance() -> Column:
     return F.max(category_position("disturbance", DISTURBANCE_LEVELS))
 
 
+def survey_lists(observations: DataFrame) -> DataFrame:
+    """One row per survey with its list of ``species``, which may be empty."""
+    return survey_records(observations).groupBy(*SURVEY).agg(species_list().alias("species"))
+
+
+def _count_surveys(lists: DataFrame, *by: str) -> DataFrame:
+    """Per group and species, the ``surveys`` that noted it; the null species counts them all."""
+    listed = F.explode(F.array_append("species", F.lit(None).cast("string")))
+    return (
+        lists.select(*by, listed.alias(SCIENTIFIC_NAME))
+        .groupBy(*by, SCIENTIFIC_NAME)
+        .agg(F.count("*").alias("surveys"))
+    )
+
+
+def _effort(counts: DataFrame) -> DataFrame:
+    """The rows of :func:`_count_surveys` that count all of a group's surveys, as ``effort``."""
+    totals = counts.where(F.col(SCIENTIFIC_NAME).isNull())
+    return totals.drop(SCIENTIFIC_NAME).withColumnRenamed("surveys", "effort")
+
+
 def survey_table(observations: DataFrame) -> DataFrame:
     """One row per survey with its birds, species, observers, weather and duration."""
     return (
@@ -54,7 +72,7 @@ def survey_table(observations: DataFrame) -> DataFrame:
         .groupBy(*SURVEY)
         .agg(
             F.count("*").alias(COUNT),
-            F.count_distinct(SCIENTIFIC_NAME).alias("unique_species"),
+            F.size(species_list()).cast("bigint").alias("unique_species"),
             F.count_distinct("observer").alias("observers"),
             F.count_if(WATCHLIST).alias("watchlist_obs"),
             plausible_mean("temperature").alias("avg_temp"),
@@ -72,7 +90,7 @@ def disturbance_per_survey(observations: DataFrame) -> DataFrame:
         .agg(
             worst_disturbance().alias("level"),
             F.count("*").alias("birds"),
-            F.count_distinct(SCIENTIFIC_NAME).alias("species"),
+            F.size(species_list()).alias("species"),
         )
     )
     disturbance = F.get(F.lit(list(DISTURBANCE_LEVELS)), F.col("level") - 1)
@@ -97,13 +115,10 @@ def species_habitat_affinity(observations: DataFrame) -> DataFrame:
 
     ``forest_affinity`` runs from 0, grassland only, to 1, forest only.
     """
-    compared = filter_in(observations, HABITAT, HABITATS)
-    effort = surveys(compared).groupBy(HABITAT).agg(F.count("*").alias("effort"))
+    counts = _count_surveys(survey_lists(filter_in(observations, HABITAT, HABITATS)), HABITAT)
     rates = (
-        detections(compared)
-        .groupBy(HABITAT, SCIENTIFIC_NAME)
-        .agg(F.count("*").alias("surveys"))
-        .join(effort, HABITAT)
+        drop_null_keys(counts, [SCIENTIFIC_NAME])
+        .join(_effort(counts), HABITAT)
         .withColumn("rate", F.col("surveys") / F.col("effort"))
     )
     figures = [
@@ -121,26 +136,20 @@ def species_yearly_trends(observations: DataFrame) -> DataFrame:
     A year in which a species was missed has rate 0 and adds nothing to either sum, so the
     least-squares slope needs no rows for such years.
     """
-    year = F.year("day").alias("year")
+    lists = survey_lists(observations).withColumn("year", F.year("day"))
+    # The join would infer this filter for one side only, and the sides could not share a scan.
+    counts = _count_surveys(drop_null_keys(lists, ["year"]), HABITAT, "year")
     habitat = Window.partitionBy(HABITAT)
     calendar = (
-        surveys(observations)
-        .groupBy(HABITAT, year)
-        .agg(F.count("*").alias("effort"))
-        .withColumns(
-            {
-                "years_surveyed": F.count("*").over(habitat),
-                "offset": F.col("year") - F.avg("year").over(habitat),
-            }
-        )
+        _effort(counts)
+        .withColumn("years_surveyed", F.count("*").over(habitat))
+        .withColumn("offset", F.col("year") - F.avg("year").over(habitat))
         .withColumn("spread", F.sum(F.col("offset") ** 2).over(habitat))
     )
-    rate = F.col("noted") / F.col("effort")
+    rate = F.col("surveys") / F.col("effort")
     slope = F.try_divide(F.sum(F.col("offset") * rate), F.max("spread"))
     return (
-        detections(observations)
-        .groupBy(HABITAT, year, SCIENTIFIC_NAME)
-        .agg(F.count("*").alias("noted"))
+        drop_null_keys(counts, [SCIENTIFIC_NAME])
         .join(calendar, [HABITAT, "year"])
         .groupBy(HABITAT, SCIENTIFIC_NAME, "years_surveyed")
         .agg(
@@ -176,31 +185,21 @@ def species_accumulation_by_visit(observations: DataFrame) -> DataFrame:
 
 
 def plot_species_turnover(observations: DataFrame) -> DataFrame:
-    """The species that each plot kept, gained and lost since the last year it was surveyed.
-
-    A species is kept if the plot last had it in the plot's previous year. Lists are never
-    compared pairwise, and no window holds more rows than there are pairs of years.
-    """
-    listed = [*PLOT_SEASON, SCIENTIFIC_NAME]
-    history = Window.partitionBy(PLOT, HABITAT, SCIENTIFIC_NAME).orderBy("year")
-    plot_years = Window.partitionBy(PLOT, HABITAT).orderBy(F.col("year").cast("bigint"))
-    earlier = plot_years.rangeBetween(Window.unboundedPreceding, -1)
-    carried_over = F.when(F.col("last_seen") == F.col("previous_year"), F.col("species"))
-    lists = (
+    """The species that each plot kept, gained and lost since the last year it was surveyed."""
+    history = Window.partitionBy(PLOT, HABITAT).orderBy("year")
+    kept = F.size(F.array_intersect("species", "earlier")).cast("bigint")
+    return (
         drop_null_keys(observations, [PLOT, "year", SCIENTIFIC_NAME])
-        .select(*listed)
-        .distinct()
-        .withColumn("last_seen", F.lag("year").over(history))
-        .groupBy(*PLOT_SEASON, "last_seen")
-        .agg(F.count("*").alias("species"))
-        .withColumn("previous_year", F.max("year").over(earlier))
-        .groupBy(*PLOT_SEASON, "previous_year")
-        .agg(F.sum("species").alias("richness"), F.sum(carried_over.otherwise(0)).alias("kept"))
+        .groupBy(*PLOT_SEASON)
+        .agg(species_list().alias("species"))
+        .withColumn("previous_year", F.lag("year").over(history))
+        .withColumn("earlier", F.lag("species").over(history))
+        .where(F.col("previous_year").isNotNull())
+        .select(
+            *PLOT_SEASON,
+            "previous_year",
+            kept.alias("kept"),
+            (F.size("species") - kept).alias("gained"),
+            (F.size("earlier") - kept).alias("lost"),
+        )
     )
-    return lists.select(
-        *PLOT_SEASON,
-        "previous_year",
-        "kept",
-        (F.col("richness") - F.col("kept")).alias("gained"),
-        (F.lag("richness").over(plot_years) - F.col("kept")).alias("lost"),
-    ).where(F.col("previous_year").isNotNull())

@@ -25,7 +25,7 @@ def facet_options(observations: DataFrame) -> DataFrame:
     """The values that each filter offers, with their alphabetical ``position``."""
     facets = observations.select(*(F.col(column).alias(name) for name, column in FACETS.items()))
     values = distinct_values(facets.unpivot([], list(FACETS), "facet", "value"), "value", ["facet"])
-    return number_rows(values, ["value"], bands=[F.substring("value", 1, 2)], by=["facet"])
+    return number_rows(values, ["value"], by=["facet"])
 
 
 def select_observations(

@@ -33,11 +33,15 @@ def is_complete(spark: SparkSession, dataset: str) -> bool:
     return exists(spark, join(dataset, "_SUCCESS"))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    file_system, location = locate(spark, pattern)
+    return sorted(match.getPath().toString() for match in file_system.globStatus(location) or ())
+
+
 def folders_holding(spark: SparkSession, root: str, marker: str) -> list[str]:
-    """The sorted names of the folders directly under ``root`` that hold a file ``marker``."""
-    file_system, pattern = locate(spark, join(root, "*", marker))
-    matches = file_system.globStatus(pattern) or ()
-    return sorted(match.getPath().getParent().getName() for match in matches)
+    """The names of the folders directly under ``root`` that hold a file ``marker``."""
+    return [path.split("/")[-2] for path in matching(spark, join(root, "*", marker))]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -6,6 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import types as T
 
+from pointcount.vocabulary import FOREST, GRASSLAND
+
 _TEXT = T.StringType()
 _INT = T.IntegerType()
 _LONG = T.LongType()
@@ -108,8 +110,10 @@ RAW_SCHEMA = struct(**_RAW)
 CLEAN_SCHEMA = struct(**(_RAW | _DERIVED))
 
 # Sheet rows as each habitat's field teams lay them out.
-FOREST_SHEET_SCHEMA = struct(**_without(_RAW, "taxon_code", "previously_obs"), npstaxoncode=_LONG)
-GRASSLAND_SHEET_SCHEMA = struct(**_without(_RAW, "taxon_code", "site_name"), taxoncode=_LONG)
+SHEET_SCHEMAS = {
+    FOREST: struct(**_without(_RAW, "taxon_code", "previously_obs"), npstaxoncode=_LONG),
+    GRASSLAND: struct(**_without(_RAW, "taxon_code", "site_name"), taxoncode=_LONG),
+}
 
 # The cells taken from a delivered file. Habitat and sheet come from the delivery instead.
 CELL_SCHEMA = struct(

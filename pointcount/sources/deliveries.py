@@ -13,9 +13,13 @@ from pointcount.vocabulary import HABITATS
 
 
 def _habitat_named_in(path: Column) -> Column:
-    word = F.regexp_extract(path, rf"(?is).*(?<![a-z])({'|'.join(HABITATS)})(?![a-z])", 1)
+    """The innermost folder that is called after a habitat, or else such a word in the file name."""
+    habitats = "|".join(HABITATS)
+    folder = F.regexp_extract(path, rf"(?is).*/({habitats})/", 1)
+    word = F.regexp_extract(path, rf"(?is).*(?<![a-z])({habitats})(?![a-z])[^/]*\z", 1)
     complaint = F.concat(F.lit("No habitat was given and none is named in "), path)
-    return F.when(word != "", F.initcap(word)).otherwise(F.raise_error(complaint))
+    named = F.when(folder != "", folder).when(word != "", word)
+    return F.initcap(named.otherwise(F.raise_error(complaint)))
 
 
 def read_deliveries(
@@ -24,7 +28,8 @@ def read_deliveries(
     """Scan a delivery table, if ``path`` ends in ``.parquet``, or else a folder of files.
 
     A folder is searched at any depth for names ending in ``suffix``, whatever its case. Its files
-    belong to ``habitat`` or, by default, to the habitat that each one's path names last.
+    belong to ``habitat`` or, by default, to the one that each path names, as ``forest/OAKS.csv``
+    and ``Counts_FOREST.XLSX`` do.
     """
     if path.rstrip("/").endswith(".parquet"):
         return read_table(spark, path, schema)

@@ -1,27 +1,27 @@
 """Rewriting some partitions of a Parquet table so that a crash loses nothing.
 
 Spark swaps partition folders one after another, and a job that dies in between leaves some of
-them missing. The new content is therefore first written to a journal inside the table's folder,
-where scans do not see it. Whoever opens the table next finishes an interrupted swap from there.
+them missing. The old content is therefore first copied to a backup inside the table's folder,
+where scans do not see it, and the next rewrite starts by restoring a backup that is still open.
 A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pointcount.runtime import storage
 from pointcount.sources.tables import read_table, write_table
 
-_JOURNALS = "_journals"
+_BACKUPS = "_backups"
 _STATE = "_STATE"
-_READY = "ready"
-_APPLIED = "applied"
+_OPEN = "open"
+_CLOSED = "closed"
 
 
 @dataclass(frozen=True)
@@ -34,24 +34,34 @@ class PartitionedTable:
     partition_by: Sequence[str]
     sort_by: Sequence[str] = ()
 
-    def open(self) -> DataFrame:
-        """Finish any interrupted replacement, then scan the table."""
-        journals = storage.join(self.path, _JOURNALS)
-        for name in storage.folders_holding(self.spark, journals, _STATE):
-            if storage.read_text(self.spark, storage.join(journals, name, _STATE)) == _READY:
-                self._apply(storage.join(journals, name))
+    def read(self) -> DataFrame:
+        """Scan the table."""
         return read_table(self.spark, self.path, self.schema)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the partitions they fall in; they may read the table."""
-        journal = storage.join(self.path, _JOURNALS, uuid.uuid4().hex)
-        write_table(rows, journal, self.partition_by, self.sort_by)
-        storage.write_text(self.spark, storage.join(journal, _STATE), _READY)
-        self._apply(journal)
-        file_system, own_journal = storage.locate(self.spark, journal)
-        file_system.delete(own_journal, True)
-
-    def _apply(self, journal: str) -> None:
-        rows = read_table(self.spark, journal, self.schema)
-        write_table(rows, self.path, self.partition_by, keep_other_partitions=True)
-        storage.write_text(self.spark, storage.join(journal, _STATE), _APPLIED)
+    def rewrite(self, partitions: Column, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of the ``partitions`` by what ``change`` makes of them.
+
+        ``change`` must stay within these partitions and empty none of them. After a crash it may
+        meet new partitions that it has already written, so it must also be safe to repeat.
+        """
+        if storage.matching(self.spark, storage.join(self.path, "*.parquet")):
+            raise ValueError(f"{self.path} is not partitioned by {', '.join(self.partition_by)}")
+        self.recover()
+        backup = storage.join(self.path, _BACKUPS, uuid.uuid4().hex)
+        old_rows = write_table(self.read().where(partitions), backup)
+        storage.write_text(self.spark, storage.join(backup, _STATE), _OPEN)
+        self._swap_in(change(old_rows), backup)
+        file_system, own_backup = storage.locate(self.spark, backup)
+        file_system.delete(own_backup, True)
+
+    def recover(self) -> None:
+        """Put back the old rows of a rewrite that was interrupted, if there was one."""
+        backups = storage.join(self.path, _BACKUPS)
+        for name in storage.folders_holding(self.spark, backups, _STATE):
+            backup = storage.join(backups, name)
+            if storage.read_text(self.spark, storage.join(backup, _STATE)) == _OPEN:
+                self._swap_in(read_table(self.spark, backup, self.schema), backup)
+
+    def _swap_in(self, rows: DataFrame, backup: str) -> None:
+        write_table(rows, self.path, self.partition_by, self.sort_by, keep_other_partitions=True)
+        storage.write_text(self.spark, storage.join(backup, _STATE), _CLOSED)

@@ -22,6 +22,7 @@ BYTES_PER_TASK = 32 * MIB
 # A quote is special only at the start of a field. All repeats are possessive, so matching takes
 # linear time and no stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z|\A\uFEFF){_FIELD}(?:,{_FIELD})*+"
 
@@ -32,8 +33,9 @@ def _lines(content: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+    text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), text).otherwise(field)
 
 
 def _fields(line: Column) -> Column:

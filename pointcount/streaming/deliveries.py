@@ -67,7 +67,9 @@ class SheetStore:
         return self.files.read().join(counts, "file_name", "left").fillna(0)
 
 
-def start_loading(deliveries: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_loading(
+    deliveries: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the :class:`SheetStore` under ``output`` current from a stream of deliveries."""
     store = SheetStore(deliveries.sparkSession, output)
     return runner.start(deliveries, store.upsert, output, interval)

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pointcount.runtime.scratch import new_folder
-from pointcount.schema import FOREST_SHEET_SCHEMA, GRASSLAND_SHEET_SCHEMA, SHEET_DELIVERY_SCHEMA
+from pointcount.runtime.session import run_concurrently
+from pointcount.schema import SHEET_DELIVERY_SCHEMA, SHEET_SCHEMAS
 from pointcount.sources.data_folder import DataFolder
 from pointcount.sources.tables import read_units
 from pointcount.streaming import cleaning, deliveries, figures
 from pointcount.streaming.inputs import replay_table
-from pointcount.vocabulary import FOREST, GRASSLAND
 
 
 def stream_clean_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean both habitats' sheets batch by batch."""
     data, output = DataFolder(data_dir), new_folder(spark, "clean")
-    sheets = {
-        FOREST: replay_table(spark, data.sheets[FOREST], FOREST_SHEET_SCHEMA),
-        GRASSLAND: replay_table(spark, data.sheets[GRASSLAND], GRASSLAND_SHEET_SCHEMA),
-    }
+    replays = [partial(replay_table, spark, data.sheets[h], s) for h, s in SHEET_SCHEMAS.items()]
+    sheets = dict(zip(SHEET_SCHEMAS, run_concurrently(spark, replays), strict=True))
     cleaning.start_cleaning(sheets, read_units(spark, data.units), output).awaitTermination()
     return cleaning.clean_table(spark, output).read()
 
