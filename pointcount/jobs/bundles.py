@@ -1,4 +1,4 @@
-"""Computing many small results of the same records, and accounting for what was saved."""
+"""Saving many small results of the same records, and accounting for what was saved."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pointcount.operators import tally, union_sheets
 from pointcount.operators.aggregates import COUNT
 from pointcount.runtime.scratch import materialize
 from pointcount.runtime.session import run_concurrently
+from pointcount.sources.tables import write_results
 
 
 @dataclass(frozen=True)
@@ -29,16 +30,25 @@ class Result:
     total: str | None = COUNT
 
 
-def plan_bundle(records: DataFrame, bundle: Mapping[str, Result]) -> dict[str, DataFrame]:
-    """Compute the bundle's shared tallies, side by side, and plan each result on top of them."""
+def save_bundle(
+    records: DataFrame,
+    bundle: Mapping[str, Result],
+    output: str,
+    file_format: str = "parquet",
+    sort_by: Sequence[str] = (),
+) -> dict[str, DataFrame]:
+    """Save each result as ``output/<name>`` and scan them again. All scans run side by side."""
 
-    def stored_tally(columns: tuple[str, ...]) -> DataFrame:
-        return materialize(tally(records, columns), "tally")
+    def save_group(columns: tuple[str, ...]) -> dict[str, DataFrame]:
+        source = materialize(tally(records, columns), "tally") if columns else records
+        results = {name: r.plan(source) for name, r in bundle.items() if r.tally_by == columns}
+        if sort_by:
+            results = {name: df.sortWithinPartitions(*sort_by) for name, df in results.items()}
+        return write_results(results, output, file_format)
 
-    shared = sorted({result.tally_by for result in bundle.values() if result.tally_by})
-    tallies = run_concurrently(records.sparkSession, [partial(stored_tally, by) for by in shared])
-    inputs = {(): records, **dict(zip(shared, tallies, strict=True))}
-    return {name: result.plan(inputs[result.tally_by]) for name, result in bundle.items()}
+    groups = dict.fromkeys(result.tally_by for result in bundle.values())
+    saved = run_concurrently(records.sparkSession, [partial(save_group, by) for by in groups])
+    return {name: scan for group in saved for name, scan in group.items()}
 
 
 def manifest(
@@ -48,9 +58,9 @@ def manifest(
 
     With ``groups``, there is such a row for every result and every row of ``groups``.
     """
-    keys: Sequence[str] = [] if groups is None else groups.columns
     if groups is None:
-        groups = next(iter(saved.values())).sparkSession.range(1, numPartitions=1)
+        groups = next(iter(saved.values())).sparkSession.range(1, numPartitions=1).drop("id")
+    keys = groups.columns
     zeros = ", ".join(
         f"('{name}', 0L, {'0L' if result.total else 'bigint(NULL)'})"
         for name, result in bundle.items()

@@ -6,11 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointcount.jobs.bundles import Result, manifest, plan_bundle
+from pointcount.functions import bin_left_closed
+from pointcount.jobs.bundles import Result, manifest, save_bundle
 from pointcount.plans import dashboard
 from pointcount.plans.selections import SELECTION, facet_options, match_selections
+from pointcount.runtime import storage
+from pointcount.runtime.session import run_concurrently
 from pointcount.schema import COMMON_NAME, HABITAT, SCIENTIFIC_NAME, STEWARDSHIP, UNIT, WATCHLIST
-from pointcount.sources.tables import read_observations, read_selections, write_results
+from pointcount.sources.tables import read_observations, read_selections, write_table
 
 FACET_OPTIONS = "facet_options"
 
@@ -18,6 +21,7 @@ FACET_OPTIONS = "facet_options"
 _SPECIES = (SELECTION, HABITAT, UNIT, "admin_unit_name", COMMON_NAME, SCIENTIFIC_NAME, WATCHLIST)
 _CATEGORIES = (SELECTION, HABITAT, "sex", "id_method", "disturbance", WATCHLIST, STEWARDSHIP)
 _CALENDAR = (SELECTION, HABITAT, "season", "month", "date")
+_WEATHER = (SELECTION, HABITAT, "temperature", "humidity")
 
 
 def _panels(selections: DataFrame) -> dict[str, Result]:
@@ -31,27 +35,38 @@ def _panels(selections: DataFrame) -> dict[str, Result]:
         "selection_daily_volume": Result(dashboard.daily_volume, _CALENDAR),
         "selection_unit_counts": Result(dashboard.unit_counts, _SPECIES),
         "selection_top_plots": Result(dashboard.top_plots, total=None),
-        "selection_temperature_histogram": Result(dashboard.temperature_histogram),
-        "selection_humidity_histogram": Result(dashboard.humidity_histogram),
+        "selection_temperature_histogram": Result(dashboard.temperature_histogram, _WEATHER),
+        "selection_humidity_histogram": Result(dashboard.humidity_histogram, _WEATHER),
         "selection_disturbance_counts": Result(dashboard.disturbance_counts, _CATEGORIES),
         "selection_watchlist_counts": Result(dashboard.watchlist_counts, _SPECIES),
         "selection_conservation_rates": Result(dashboard.conservation_rates, _CATEGORIES, None),
     }
 
 
+def _as_shown(observations: DataFrame) -> DataFrame:
+    """The records at the grain of the panels, days and bins, which keeps their tallies small."""
+    return observations.withColumns(
+        {
+            "date": observations["date"].cast("date"),
+            "temperature": bin_left_closed("temperature", dashboard.TEMPERATURE_BIN_WIDTH),
+            "humidity": bin_left_closed("humidity", dashboard.HUMIDITY_BIN_WIDTH),
+        }
+    )
+
+
 def refresh_dashboard(spark: SparkSession, table: str, selections: str, output: str) -> DataFrame:
     """Save the filter options and all panels under ``output``, and list them per selection.
 
     Each panel is one dataset with a ``selection_id`` column. Its files are sorted by that column,
     so a reader that filters on it skips the row groups of other selections.
     """
-    observations = read_observations(spark, table)
-    saved_selections = read_selections(spark, selections)
-    # No panel shows the time of day, and without it the calendar tally has one row a day.
-    by_day = observations.withColumn("date", observations["date"].cast("date"))
-    panels = _panels(saved_selections)
-    results = plan_bundle(match_selections(by_day, saved_selections), panels)
-    datasets = {name: df.sortWithinPartitions(SELECTION) for name, df in results.items()}
-    saved = write_results({FACET_OPTIONS: facet_options(observations), **datasets}, output)
-    listed = manifest(saved, panels, saved_selections.select(SELECTION))
-    return listed.withColumnRenamed("name", "panel")
+    observations, filters = read_observations(spark, table), read_selections(spark, selections)
+    selected, panels = match_selections(_as_shown(observations), filters), _panels(filters)
+    saved, _ = run_concurrently(
+        spark,
+        [
+            partial(save_bundle, selected, panels, output, sort_by=[SELECTION]),
+            lambda: write_table(facet_options(observations), storage.join(output, FACET_OPTIONS)),
+        ],
+    )
+    return manifest(saved, panels, filters.select(SELECTION)).withColumnRenamed("name", "panel")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pointcount.plans.selections import SELECTION, match_selections, select_observations
 from pointcount.runtime.sizing import use_all_cores
+from pointcount.schema import PLOT
 from pointcount.sources.csv_files import add_empty_partitions, read_csv, write_csv
 from pointcount.sources.tables import read_observations, read_selections
 
@@ -13,7 +14,7 @@ from pointcount.sources.tables import read_observations, read_selections
 def export_table(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Publish a whole clean table as CSV, and return the rows as read from those files."""
     observations = read_observations(spark, table)
-    write_csv(use_all_cores(observations), output)
+    write_csv(use_all_cores(observations, PLOT, "date"), output)
     return read_csv(spark, output, observations.schema)
 
 
@@ -34,7 +35,5 @@ def export_saved_selections(
     requested = read_selections(spark, selections).where("download")
     rows = match_selections(observations, requested)
     write_csv(rows, output, partition_by=[SELECTION])
-    exported = rows.select(SELECTION).distinct()
-    empty = requested.select(SELECTION).join(exported, SELECTION, "left_anti")
-    add_empty_partitions(empty, output, header=observations.columns)
+    add_empty_partitions(requested, SELECTION, output, header=observations.columns)
     return rows

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pointcount.functions import category_position
-from pointcount.jobs.bundles import Result, manifest, plan_bundle
-from pointcount.operators.aggregates import COUNT
+from pointcount.jobs.bundles import Result, manifest, save_bundle
 from pointcount.plans import analyses, charts, sketches
 from pointcount.runtime.session import default_settings
 from pointcount.schema import COMMON_NAME, HABITAT, SCIENTIFIC_NAME, STEWARDSHIP, UNIT, WATCHLIST
@@ -59,28 +56,21 @@ CHARTS = {
 _SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
 
 
-def _save_bundle(
-    spark: SparkSession, bundle: Mapping[str, Result], table: str, output: str, file_format: str
-) -> DataFrame:
-    results = plan_bundle(read_observations(spark, table), bundle)
-    return manifest(write_results(results, output, file_format), bundle)
-
-
 def run_analyses(
     spark: SparkSession, table: str, output: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Save the sixteen analyses of a clean table under ``output``, and list what was saved."""
-    saved = _save_bundle(spark, ANALYSES, table, output, file_format)
-    return saved.withColumnRenamed("name", "result_name")
+    saved = save_bundle(read_observations(spark, table), ANALYSES, output, file_format)
+    return manifest(saved, ANALYSES).withColumnRenamed("name", "result_name")
 
 
 def build_chart_tables(
     spark: SparkSession, table: str, output: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Save the ten chart tables of a clean table under ``output``, and list what was saved."""
-    saved = _save_bundle(spark, CHARTS, table, output, file_format)
+    saved = save_bundle(read_observations(spark, table), CHARTS, output, file_format)
     number = category_position("name", list(CHARTS)).alias("chart_number")
-    return saved.select(number, saved["name"].alias("chart_name"), "row_count", COUNT)
+    return manifest(saved, CHARTS).select(number, "*").withColumnRenamed("name", "chart_name")
 
 
 def build_diversity_rollup(spark: SparkSession, table: str, output: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pointcount.operators.reconcile import nans_to_nulls
 from pointcount.schema import (
     CLEAN_SCHEMA,
     HABITAT,
+    MOMENT_COLUMNS,
     PLOT,
     RAW_SCHEMA,
     REQUIRED_COLUMNS,
@@ -34,7 +35,7 @@ from pointcount.schema import (
 from pointcount.vocabulary import HABITATS, NOT_RECORDED, PLAUSIBLE_RANGES
 
 # Identifiers keep their padding so that the audits can point at it; dates and times are parsed.
-_KEPT_AS_TYPED = (UNIT, SHEET, PLOT, HABITAT, "date", "start_time", "end_time")
+_KEPT_AS_TYPED = (UNIT, SHEET, PLOT, HABITAT, *MOMENT_COLUMNS)
 DESCRIPTIVE_COLUMNS = tuple(
     field.name
     for field in RAW_SCHEMA

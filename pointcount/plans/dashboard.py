@@ -37,6 +37,9 @@ from pointcount.schema import (
 )
 from pointcount.vocabulary import DISTURBANCE_LEVELS, SEASONS
 
+TEMPERATURE_BIN_WIDTH = 1
+HUMIDITY_BIN_WIDTH = 5
+
 
 def _scope(selected: DataFrame) -> list[str]:
     return [SELECTION] if SELECTION in selected.columns else []
@@ -118,12 +121,12 @@ def top_plots(selected: DataFrame, k: int = 20) -> DataFrame:
     return richest.select(*scope, POSITION, PLOT, HABITAT, "unique_species")
 
 
-def temperature_histogram(selected: DataFrame, width: float = 1) -> DataFrame:
+def temperature_histogram(selected: DataFrame, width: float = TEMPERATURE_BIN_WIDTH) -> DataFrame:
     """Records per habitat and temperature bin."""
     return histogram(selected, "temperature", [*_scope(selected), HABITAT], width)
 
 
-def humidity_histogram(selected: DataFrame, width: float = 5) -> DataFrame:
+def humidity_histogram(selected: DataFrame, width: float = HUMIDITY_BIN_WIDTH) -> DataFrame:
     """Records per habitat and humidity bin."""
     return histogram(selected, "humidity", [*_scope(selected), HABITAT], width)
 

@@ -93,6 +93,9 @@ STEWARDSHIP = "regional_stewardship_status"
 # The names under which sheets carry the taxon code, in order of precedence.
 TAXON_ALIASES = ("npstaxoncode", "taxoncode")
 
+# Dates and times of day, which sheets hold as text or as serial numbers.
+MOMENT_COLUMNS = ("date", "start_time", "end_time")
+
 # Cleaning makes no sense without these columns.
 REQUIRED_COLUMNS = (
     "admin_unit_code",
@@ -123,6 +126,20 @@ CELL_SCHEMA = struct(
 WORKBOOK_DELIVERY_SCHEMA = struct(**_DELIVERY, content=T.BinaryType())
 SHEET_DELIVERY_SCHEMA = struct(**_DELIVERY, content=_TEXT)
 
+# A record that could not be read: its origin, the fault, and the record itself.
+QUARANTINE_SCHEMA = struct(
+    file_id=_LONG,
+    file_name=_TEXT,
+    location_type=_TEXT,
+    admin_unit_sheet=_TEXT,
+    record_number=_LONG,
+    reason=_TEXT,
+    column_name=_TEXT,
+    value=_TEXT,
+    header=T.ArrayType(_TEXT),
+    fields=T.ArrayType(_TEXT),
+)
+
 UNIT_SCHEMA = struct(admin_unit_code=_TEXT, admin_unit_name=_TEXT)
 
 SELECTION_SCHEMA = struct(

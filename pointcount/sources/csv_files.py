@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from pointcount.functions.columns import quoted
 from pointcount.operators.reconcile import nans_to_nulls
+from pointcount.runtime import storage
+from pointcount.runtime.session import literal_table
 
 # A file with quoted line breaks is read by a single task, so no file may grow large.
 MAX_RECORDS_PER_FILE = 500_000
@@ -41,10 +43,16 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     )
 
 
-def add_empty_partitions(partitions: DataFrame, path: str, header: Sequence[str]) -> None:
-    """Give a partitioned CSV dataset a header-only file for each row of ``partitions``."""
-    lines = partitions.withColumns({name: F.lit(name) for name in header})
-    lines.write.mode("append").options(**_DIALECT).partitionBy(*partitions.columns).csv(path)
+def add_empty_partitions(wanted: DataFrame, key: str, path: str, header: Sequence[str]) -> None:
+    """Give a dataset partitioned by a numeric ``key`` a header-only file for each value it lacks.
+
+    Which of the ``wanted`` values have rows is told from the folders, without reading any.
+    """
+    spark = wanted.sparkSession
+    folders = storage.matching(spark, storage.join(path, f"{key}=*"))
+    present = literal_table(spark, [[int(f.rpartition("=")[2])] for f in folders], f"{key} bigint")
+    lines = wanted.join(present, key, "left_anti").select(key, *(F.lit(n).alias(n) for n in header))
+    lines.write.mode("append").options(**_DIALECT).partitionBy(key).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

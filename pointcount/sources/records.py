@@ -3,106 +3,105 @@
 A format's reader cuts its files into *blocks*: runs of a sheet's records together with the
 sheet's header. Here the header is matched to the known columns, once per block, and every record
 is either typed or given the reason why it cannot be.
+
+Cells of one kind are read together, as an array. With an expression per column, the generated
+code would be too long for the JVM to compile.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    LongType,
-    NumericType,
-    StringType,
-    StructField,
-)
 
 from pointcount.operators import merge_aliases
-from pointcount.schema import CELL_SCHEMA, HABITAT, RAW_SCHEMA, SHEET, TAXON_ALIASES, struct
+from pointcount.schema import (
+    CELL_SCHEMA,
+    HABITAT,
+    MOMENT_COLUMNS,
+    QUARANTINE_SCHEMA,
+    RAW_SCHEMA,
+    SHEET,
+    TAXON_ALIASES,
+)
 
 RECORDS_PER_BLOCK = 500
 
-# Given a column and SQL for a cell's text and for its place in ``record``, returns SQL for the
-# cell's typed value, which is null if the cell is empty or cannot be read.
-CellReader = Callable[[StructField, str, str], str]
-
-_ORIGIN = ("file_id", "file_name", HABITAT, SHEET, "record_number")
-
-QUARANTINE_SCHEMA = struct(
-    file_id=LongType(),
-    file_name=StringType(),
-    location_type=StringType(),
-    admin_unit_sheet=StringType(),
-    record_number=LongType(),
-    reason=StringType(),
-    column_name=StringType(),
-    value=StringType(),
-    header=ArrayType(StringType()),
-    fields=ArrayType(StringType()),
-)
+# SQL for the text of the cell that is being read; ``place`` is its index in ``record``.
+CELL = "record.fields[place]"
 
+_IS_FILLED = "get(record.fields, place) != ''"
+_REJECTED_KINDS = {"flag": ["boolean"], "number": ["int", "bigint", "double"]}
+
+
+def _columns_by_kind() -> dict[str, list[str]]:
+    kinds = defaultdict(list)
+    for field in CELL_SCHEMA:
+        kind = "moment" if field.name in MOMENT_COLUMNS else field.dataType.simpleString()
+        kinds[kind].append(field.name)
+    return kinds
+
+
+def _places(names: list[str]) -> str:
+    """SQL for where each of these columns first stands in the header, or -1."""
+    listed = ", ".join(f"'{name}'" for name in names)
+    return f"transform(array({listed}), name -> int(array_position(names, name) - 1))"
 
-def _leftmost_fault(kind: type) -> str:
-    """SQL for the place of the first cell of this type that holds text but gave no value."""
-    places = [
-        f"if(text_{i} IS NOT NULL AND {field.name} IS NULL, places[{i}], NULL)"
-        for i, field in enumerate(CELL_SCHEMA)
-        if isinstance(field.dataType, kind)
-    ]
-    return f"least({', '.join(places)})"
 
+def _leftmost_fault(kinds: list[str]) -> str:
+    """SQL for the place of the first cell of these kinds that holds text but gave no value."""
+    fault = f"(place, value) -> if(value IS NULL AND {_IS_FILLED}, place, NULL)"
+    faults = (f"zip_with({kind}_places, {kind}_values, {fault})" for kind in kinds)
+    return f"array_min(concat({', '.join(faults)}))"
 
-def type_records(blocks: DataFrame, read_cell: CellReader) -> DataFrame:
+
+def type_records(blocks: DataFrame, readers: Mapping[str, str]) -> DataFrame:
     """One row per record, with its origin, its typed columns and, if rejected, the reason.
 
     ``blocks`` has ``file_id, file_name, location_type, admin_unit_sheet, header, first_record``
-    and ``records``. Each record is a struct of its ``fields`` and the ``fault``, if any, that the
-    reader found with it as a whole.
+    and ``records``. Each record is a struct of its ``fields`` and the ``fault``, if any, that was
+    found with it as a whole.
+
+    ``readers`` maps a kind of column, which is its SQL type or ``moment`` for dates and times, to
+    SQL that turns a non-empty :data:`CELL` into its value, or into null if it is unreadable.
+    Kinds without a reader stay text.
     """
-    known = ", ".join(f"'{name}'" for name in CELL_SCHEMA.names)
-    records = (
-        blocks.withColumn("names", F.expr("transform(header, name -> lower(name))"))
-        .withColumn(
-            "places", F.expr(f"transform(array({known}), n -> int(array_position(names, n) - 1))")
-        )
-        .select("*", F.posexplode_outer("records").alias("offset", "record"))
-        .where(F.col("offset").isNotNull())
-        .selectExpr("*", "first_record + offset AS record_number", "record.fields AS fields")
-    )
-    texts = [f"nullif(get(fields, places[{i}]), '') AS text_{i}" for i in range(len(CELL_SCHEMA))]
+    kinds = _columns_by_kind()
+    places = [f"{_places(names)} AS {kind}_places" for kind, names in kinds.items()]
     values = [
-        f"{read_cell(field, f'text_{i}', f'places[{i}]')} AS {field.name}"
-        for i, field in enumerate(CELL_SCHEMA)
+        f"transform({kind}_places, place -> if({_IS_FILLED}, {readers.get(kind, CELL)}, NULL))"
+        f" AS {kind}_values"
+        for kind in kinds
+    ]
+    faults = [f"{_leftmost_fault(of)} AS bad_{reason}" for reason, of in _REJECTED_KINDS.items()]
+    columns = [
+        f"{kind}_values[{i}] AS {name}" for kind in kinds for i, name in enumerate(kinds[kind])
     ]
-    judged = (
-        records.selectExpr("*", *texts)
+    reason = """CASE WHEN record.fault IS NOT NULL THEN record.fault
+                     WHEN bad_flag IS NOT NULL THEN 'flag'
+                     WHEN bad_number IS NOT NULL THEN 'number' END"""
+    bad_cell = "if(record.fault IS NULL, coalesce(bad_flag, bad_number), NULL)"
+    typed = (
+        blocks.selectExpr("*", "transform(header, name -> lower(name)) AS names")
+        .selectExpr("*", *places)
+        .selectExpr("*", "posexplode_outer(records) AS (record_index, record)")
+        .where("record_index IS NOT NULL")
         .selectExpr("*", *values)
+        .selectExpr("*", *faults)
         .selectExpr(
-            "*",
-            f"{_leftmost_fault(BooleanType)} AS bad_flag",
-            f"{_leftmost_fault(NumericType)} AS bad_number",
-        )
-        .selectExpr(
-            "*",
-            """CASE WHEN record.fault IS NOT NULL THEN record.fault
-                    WHEN bad_flag IS NOT NULL THEN 'flag'
-                    WHEN bad_number IS NOT NULL THEN 'number' END AS reason""",
-            "if(record.fault IS NULL, coalesce(bad_flag, bad_number), NULL) AS bad_cell",
-        )
-        .selectExpr(
-            *_ORIGIN,
-            *CELL_SCHEMA.names,
-            "reason",
-            "get(names, bad_cell) AS column_name",
-            "get(fields, bad_cell) AS value",
-            "if(reason IS NULL, NULL, header) AS header",
-            "if(reason IS NULL, NULL, fields) AS fields",
+            *("file_id", "file_name", HABITAT, SHEET),
+            "first_record + record_index AS record_number",
+            *columns,
+            f"{reason} AS reason",
+            f"get(names, {bad_cell}) AS column_name",
+            f"get(record.fields, {bad_cell}) AS value",
+            f"if({reason} IS NULL, NULL, header) AS header",
+            f"if({reason} IS NULL, NULL, record.fields) AS fields",
         )
     )
-    return merge_aliases(judged, "taxon_code", TAXON_ALIASES)
+    return merge_aliases(typed, "taxon_code", TAXON_ALIASES)
 
 
 def accepted_rows(records: DataFrame) -> DataFrame:
@@ -112,4 +111,4 @@ def accepted_rows(records: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The other records: where each came from, why it was rejected, and all of its fields."""
-    return records.where(F.col("reason").isNotNull()).to(QUARANTINE_SCHEMA)
+    return records.where(F.col("reason").isNotNull()).selectExpr(*QUARANTINE_SCHEMA.names)

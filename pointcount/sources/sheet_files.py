@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, IntegralType, StructField
 
 from pointcount.functions.text import FALSE_SPELLINGS, TRUE_SPELLINGS
 from pointcount.runtime.sizing import MIB, task_count
 from pointcount.schema import CELL_SCHEMA, HABITAT, REQUIRED_COLUMNS, SHEET, SHEET_DELIVERY_SCHEMA
 from pointcount.sources.deliveries import read_deliveries
-from pointcount.sources.records import RECORDS_PER_BLOCK, accepted_rows, type_records
+from pointcount.sources.records import CELL, RECORDS_PER_BLOCK, accepted_rows, type_records
 
 BYTES_PER_TASK = 32 * MIB
 
@@ -26,6 +25,14 @@ _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z|\A\uFEFF){_FIELD}(?:,{_FIELD})*+"
 
+_READERS = {
+    "boolean": f"""CASE WHEN lower({CELL}) IN {FALSE_SPELLINGS} THEN false
+                        WHEN lower({CELL}) IN {TRUE_SPELLINGS} THEN true END""",
+    "int": rf"if({CELL} RLIKE r'\A-?\d+\z', try_cast({CELL} AS int), NULL)",
+    "bigint": rf"if({CELL} RLIKE r'\A-?\d+\z', try_cast({CELL} AS bigint), NULL)",
+    "double": rf"if({CELL} RLIKE r'\A-?\d+(\.\d+)?\z', try_cast({CELL} AS double), NULL)",
+}
+
 
 def _lines(content: Column) -> Column:
     """A file's records as text, header first, without byte-order mark and blank lines."""
@@ -43,20 +50,6 @@ def _fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
-def _read_cell(column: StructField, text: str, place: str) -> str:
-    kind = column.dataType
-    if isinstance(kind, BooleanType):
-        return f"""CASE WHEN lower({text}) IN {FALSE_SPELLINGS} THEN false
-                        WHEN lower({text}) IN {TRUE_SPELLINGS} THEN true END"""
-    if isinstance(kind, IntegralType):
-        shape = r"\A-?\d+\z"
-    elif isinstance(kind, DoubleType):
-        shape = r"\A-?\d+(\.\d+)?\z"
-    else:
-        return text
-    return f"if({text} RLIKE r'{shape}', try_cast({text} AS {kind.simpleString()}), NULL)"
-
-
 def _blocks(deliveries: DataFrame) -> DataFrame:
     """Cut files into blocks and deal those out, so that a huge file is typed by many tasks."""
     size = RECORDS_PER_BLOCK
@@ -96,7 +89,7 @@ def sheet_deliveries(spark: SparkSession, path: str, habitat: str | None = None)
 
 def parse_sheet_files(deliveries: DataFrame) -> DataFrame:
     """Every data record of every file, typed or rejected; the sheet is named after its file."""
-    return type_records(_blocks(deliveries), _read_cell)
+    return type_records(_blocks(deliveries), _READERS)
 
 
 def read_sheet_files(spark: SparkSession, path: str, habitat: str | None = None) -> DataFrame:

@@ -10,54 +10,53 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import BooleanType, DoubleType, IntegralType, StructField
 
 from pointcount.runtime.sizing import MIB, task_count
 from pointcount.schema import HABITAT, SHEET, WORKBOOK_DELIVERY_SCHEMA
 from pointcount.sources import xlsx
 from pointcount.sources.deliveries import read_deliveries
-from pointcount.sources.records import RECORDS_PER_BLOCK, accepted_rows, type_records
+from pointcount.sources.records import CELL, RECORDS_PER_BLOCK, accepted_rows, type_records
 
 # The decoder travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
 BYTES_PER_TASK = 32 * MIB
 
-_SERIAL_COLUMNS = ("date", "start_time", "end_time")
+_STORED_AS = "substring(record.kinds, place + 1, 1)"
+_NUMBER = f"try_cast({CELL} AS double)"
 _DAYS_FROM_1900_TO_1904 = 1462
 _SERIAL_OF_YEAR_10000 = 2_958_466
 
 
-def _serial_as_text(text: str) -> str:
+def _serial_as_text() -> str:
     """SQL that shows a count of days as a time of day if below 1, else as a date and time."""
-    days = f"try_cast({text} AS double)"
     # Spreadsheets count a 29 February 1900 that never was, so earlier dates lie one day off.
-    shift = f"if(counts_from_1904, {_DAYS_FROM_1900_TO_1904}, if({days} < 60, 1, 0))"
-    seconds = f"floor({days} * 86400 + 0.5D) + {shift} * 86400"
+    shift = f"if(counts_from_1904, {_DAYS_FROM_1900_TO_1904}, if({_NUMBER} < 60, 1, 0))"
+    seconds = f"floor({_NUMBER} * 86400 + 0.5D) + {shift} * 86400"
     moment = f"string(timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ'1899-12-30 00:00:00'))"
-    shown = f"substring({moment}, if({days} < 1, -8, 1))"
-    return f"if(abs({days}) < {_SERIAL_OF_YEAR_10000}, {shown}, {text})"
-
-
-def _read_cell(column: StructField, text: str, place: str) -> str:
-    stored_as = f"substring(record.kinds, {place} + 1, 1)"
-    is_number = f"{stored_as} = '{xlsx.NUMBER}'"
-    if isinstance(column.dataType, BooleanType):
-        flag = f"CASE try_cast({text} AS double) WHEN 0 THEN false WHEN 1 THEN true END"
-        return f"if({stored_as} IN ('{xlsx.BOOLEAN}', '{xlsx.NUMBER}'), {flag}, NULL)"
-    if isinstance(column.dataType, IntegralType):
-        kind = column.dataType.simpleString()
-        exact = f"try_cast({text} AS decimal(38, 18))"
-        whole = rf"""CASE WHEN {text} RLIKE r'\A-?\d+\z' THEN try_cast({text} AS {kind})
-                          WHEN {exact} % 1 = 0 THEN try_cast({exact} AS {kind}) END"""
-        return f"if({is_number}, {whole}, NULL)"
-    if isinstance(column.dataType, DoubleType):
-        return f"if({is_number}, nanvl(try_cast({text} AS double), NULL), NULL)"
-    if column.name in _SERIAL_COLUMNS:
-        return f"""CASE {stored_as} WHEN '{xlsx.NUMBER}' THEN {_serial_as_text(text)}
-                   WHEN '{xlsx.ISO_DATE}' THEN replace(left({text}, 19), 'T', ' ')
-                   ELSE {text} END"""
-    return text
+    shown = f"substring({moment}, if({_NUMBER} < 1, -8, 1))"
+    return f"if(abs({_NUMBER}) < {_SERIAL_OF_YEAR_10000}, {shown}, {CELL})"
+
+
+def _whole_number(kind: str) -> str:
+    """SQL that reads 2024, 2024.0 and 2.024E3 alike, without the rounding of a double."""
+    exact = f"try_cast({CELL} AS decimal(38, 18))"
+    return rf"""CASE WHEN {CELL} RLIKE r'\A-?\d+\z' THEN try_cast({CELL} AS {kind})
+                     WHEN {exact} % 1 = 0 THEN try_cast({exact} AS {kind}) END"""
+
+
+def _readers() -> dict[str, str]:
+    is_number = f"{_STORED_AS} = '{xlsx.NUMBER}'"
+    flag = f"CASE {_NUMBER} WHEN 0 THEN false WHEN 1 THEN true END"
+    return {
+        "boolean": f"if({_STORED_AS} IN ('{xlsx.BOOLEAN}', '{xlsx.NUMBER}'), {flag}, NULL)",
+        "int": f"if({is_number}, {_whole_number('int')}, NULL)",
+        "bigint": f"if({is_number}, {_whole_number('bigint')}, NULL)",
+        "double": f"if({is_number}, nanvl({_NUMBER}, NULL), NULL)",
+        "moment": f"""CASE {_STORED_AS} WHEN '{xlsx.NUMBER}' THEN {_serial_as_text()}
+                      WHEN '{xlsx.ISO_DATE}' THEN replace(left({CELL}, 19), 'T', ' ')
+                      ELSE {CELL} END""",
+    }
 
 
 def _blocks(deliveries: DataFrame) -> DataFrame:
@@ -78,7 +77,7 @@ def parse_workbooks(deliveries: DataFrame) -> DataFrame:
 
     A broken file gives one rejected record, whose only field says what is wrong with it.
     """
-    return type_records(_blocks(deliveries), _read_cell)
+    return type_records(_blocks(deliveries), _readers())
 
 
 def read_workbooks(spark: SparkSession, path: str, habitat: str | None = None) -> DataFrame:

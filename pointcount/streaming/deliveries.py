@@ -8,9 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from pointcount.runtime import storage
-from pointcount.schema import RAW_SCHEMA, SHEET_DELIVERY_SCHEMA, WATCHLIST, subset
+from pointcount.schema import (
+    QUARANTINE_SCHEMA,
+    RAW_SCHEMA,
+    SHEET_DELIVERY_SCHEMA,
+    WATCHLIST,
+    subset,
+)
 from pointcount.sources.deliveries import latest_by_name
-from pointcount.sources.records import QUARANTINE_SCHEMA, accepted_rows, rejected_records
+from pointcount.sources.records import accepted_rows, rejected_records
 from pointcount.sources.sheet_files import parse_sheet_files
 from pointcount.streaming import runner
 from pointcount.streaming.tables import AppendTable, UpsertTable
