@@ -66,6 +66,12 @@ def rejected_sheet_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("file_id", "record_number", "reason", "column_name", "value")
 
 
+def rejected_workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the broken workbooks and unreadable rows, and list where and why each failed."""
+    rejects = rejected_records(_workbook_records(spark, data_dir))
+    return write_table(rejects, new_folder(spark, "quarantine")).drop("header", "fields")
+
+
 def run_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the sixteen analyses of the archive and list them."""
     return results.run_analyses(spark, DataFolder(data_dir).archive, new_folder(spark, "analyses"))

@@ -30,6 +30,18 @@ def duplicates_by_source(raw: DataFrame, habitats: Sequence[str] = HABITATS) ->
     return align_categories(counts, HABITAT, habitats, keep_absent=True).drop("position").fillna(0)
 
 
+def lookalike_rows(observations: DataFrame) -> DataFrame:
+    """Per habitat and unit, the clean rows that repeat another in everything but their sheet.
+
+    Cleaning keeps copies that differed in padding, date format or sheet, since they may be
+    separate birds. ``lookalike_rows`` is by how much the counts are too high if they are not.
+    """
+    counts = count_duplicates(observations.drop(SHEET), by=[HABITAT, UNIT])
+    return counts.selectExpr(
+        HABITAT, UNIT, f"raw_rows AS {COUNT}", "duplicates_removed AS lookalike_rows"
+    )
+
+
 def missing_profile(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Nulls per column once duplicates are gone and before any blank is filled."""
     names = list(columns or raw.columns)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointcount.functions.columns import all_of
-from pointcount.operators import distinct_by, union_sheets
+from pointcount.operators import count_by, distinct_by, union_sheets
+from pointcount.operators.aggregates import COUNT
 from pointcount.schema import HABITAT, PLOT, SCIENTIFIC_NAME, UNIT
 
 VISIT = (HABITAT, PLOT, "year", "visit")
@@ -32,6 +33,16 @@ def merge_visits(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return union_sheets([added.withColumn(MERGED, F.lit(True)), kept])
 
 
+def reentered_visits(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The visits that a merge would replace, with their row counts before and after it."""
+
+    def rows_per_visit(rows: DataFrame, name: str) -> DataFrame:
+        return count_by(rows, VISIT, keep_null_keys=False).withColumnRenamed(COUNT, name)
+
+    before, after = rows_per_visit(stored, "stored_rows"), rows_per_visit(incoming, "incoming_rows")
+    return before.join(after, list(VISIT))
+
+
 def yearly_summary(observations: DataFrame) -> DataFrame:
     """Records, species, units and plots per habitat and stated year."""
     counted = {"unique_species": SCIENTIFIC_NAME, "admin_units": UNIT, "plots": PLOT}

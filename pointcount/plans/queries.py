@@ -4,8 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointcount.plans import analyses, audits, charts, dashboard, effort, findings, selections
-from pointcount.plans.cleaning import union_sources
+from pointcount.operators import drop_exact_duplicates
+from pointcount.plans import (
+    analyses,
+    audits,
+    charts,
+    dashboard,
+    effort,
+    findings,
+    merging,
+    selections,
+)
+from pointcount.plans.cleaning import clean_observations, union_sources
 from pointcount.plans.sketches import weather_quantiles
 from pointcount.sources import sheet_files, workbooks
 from pointcount.sources.data_folder import DataFolder, read_archive
@@ -75,6 +85,18 @@ def unit_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unit_code_audit(_raw(spark, data_dir), units)
 
 
+def lookalike_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per habitat and unit, the cleaned sheet rows that may be copies of one another."""
+    units = read_units(spark, DataFolder(data_dir).units)
+    return audits.lookalike_rows(clean_observations(_raw(spark, data_dir), units))
+
+
+def reentered_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived visits that merging the sheets would replace."""
+    incoming = drop_exact_duplicates(_raw(spark, data_dir))
+    return merging.reentered_visits(read_archive(spark, data_dir), incoming)
+
+
 def species_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Common and scientific names that are not one to one."""
     return audits.species_name_conflicts(read_archive(spark, data_dir))

@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Spark leaves this file in a dataset that it has finished. Clusters can turn that off, so writers
+# pass the option that turns it on.
+SUCCESS = "_SUCCESS"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def join(root: str, *parts: str) -> str:
     """Append names to a path or URI."""
@@ -30,7 +35,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def is_complete(spark: SparkSession, dataset: str) -> bool:
     """Whether Spark finished writing a dataset."""
-    return exists(spark, join(dataset, "_SUCCESS"))
+    return exists(spark, join(dataset, SUCCESS))
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

@@ -36,7 +36,7 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     (
         nans_to_nulls(rows)
         .write.mode("overwrite")
-        .options(**_DIALECT, header=True, emptyValue="")
+        .options(**_DIALECT, **storage.MARK_SUCCESS, header=True, emptyValue="")
         .options(maxRecordsPerFile=MAX_RECORDS_PER_FILE, partitionOverwriteMode="static")
         .partitionBy(*partition_by)
         .csv(path)

@@ -61,6 +61,7 @@ def write_table(
     rows = df.sortWithinPartitions(*partition_by, *sort_by) if sort_by else df
     (
         rows.write.mode("overwrite")
+        .options(**storage.MARK_SUCCESS)
         .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
         .partitionBy(*partition_by)
         .parquet(path)

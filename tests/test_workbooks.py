@@ -54,6 +54,15 @@ def test_sample_deliveries(spark, sample_data):
     assert_rows(plans.workbook_inventory(spark, sample_data), inventory)
 
 
+def test_sample_rejects_account_for_every_row_that_was_not_read(spark, sample_data):
+    expected = []
+    for file in read_rows(sample_data, "workbook_files"):
+        sheets = workbook_sheets(file)
+        data_rows = 1 if sheets is None else sum(len(rows[1:]) for rows in sheets.values())
+        expected += [(file["file_id"],)] * (data_rows - len(read_workbook_deliveries([file])))
+    assert_rows(jobs.rejected_workbook_rows(spark, sample_data).select("file_id"), expected)
+
+
 def test_sample_deliveries_to_clean_table(spark, sample_data):
     accepted = read_workbook_deliveries(latest(read_rows(sample_data, "workbook_files")))
     raw = frame(spark, (dict(zip(RAW_SCHEMA.names, row[1:])) for row in accepted), RAW_SCHEMA)
