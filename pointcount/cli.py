@@ -14,7 +14,7 @@ from pointcount.runtime.session import build_session
 from pointcount.sources.tables import RESULT_FORMATS, read_observations, write_table
 from pointcount.streaming.follow import STREAM_JOBS, follow_folder
 
-PREVIEW_ROWS = 50
+SHOWN_ROWS = 50
 
 
 class _HabitatPaths(argparse.Action):
@@ -120,4 +120,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     run = options.pop("run")
     result = run(build_session(), **options)
     if result is not None:
-        result.show(PREVIEW_ROWS, truncate=40)
+        result.show(SHOWN_ROWS, truncate=40)

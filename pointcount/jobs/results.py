@@ -9,7 +9,7 @@ from pointcount.jobs.bundles import Result, manifest, save_bundle
 from pointcount.plans import analyses, charts, sketches
 from pointcount.runtime.session import default_settings
 from pointcount.schema import COMMON_NAME, HABITAT, SCIENTIFIC_NAME, STEWARDSHIP, UNIT, WATCHLIST
-from pointcount.sources.tables import read_observations, write_results, write_table
+from pointcount.sources.tables import read_observations, write_table
 
 # Columns whose combinations stay few however many records there are.
 _CATEGORIES = (HABITAT, "id_method", "sex", "disturbance", "distance", "flyover_observed")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pointcount.models import kernels
 from pointcount.runtime.scratch import materialize
 
-EDGES_PER_TASK = 1_000_000
+EDGES_PER_TASK = 500_000
 
 
 def _merge_within_blocks(blocks: DataFrame, seed: int) -> DataFrame:
@@ -47,16 +47,13 @@ def connected_components(
     A component is named after an arbitrary one of its nodes.
     """
     edges = materialize(edges.select("a", "b"), "edges")
-    size = edges.count()
-    if size <= edges_per_task:
-        only_block = _merge_within_blocks(edges.coalesce(1), seed)
-        return materialize(only_block.drop("rank"), "components")
-
+    block_count = max(1, math.ceil(edges.count() / edges_per_task))
     # Sorted ranges keep a node's neighbours together, yet split a hub over several blocks.
-    both_ways = edges.union(edges.select("b", "a"))
-    blocks = both_ways.repartitionByRange(math.ceil(2 * size / edges_per_task), "a", "b")
+    blocks = edges.union(edges.select("b", "a")).repartitionByRange(block_count, "a", "b")
     lowest = F.min_by("component", "rank").alias("component")
     groups = materialize(_merge_within_blocks(blocks, seed).groupBy("node").agg(lowest), "groups")
+    if block_count == 1:
+        return groups
     between_groups = (
         _rename(_rename(edges, "a", groups), "b", groups)
         .where(F.col("a") != F.col("b"))

@@ -45,7 +45,7 @@ def observer_networks(observations: DataFrame, edges_per_task: int = EDGES_PER_T
 def observer_adjusted_richness(
     observations: DataFrame, penalty: float = 5, links_per_task: int = linear_system.LINKS_PER_TASK
 ) -> DataFrame:
-    """The richness to expect on each plot from an average observer, and the other way round.
+    """The richness to expect on each plot from an average observer, and vice versa.
 
     The species of a count (one observer on one plot and day) are modelled as the overall mean plus
     a plot effect plus an observer effect. ``penalty`` is the ridge weight on the squared effects:

@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Jobs with many results generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 SUCCESS = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_SPARK_FILE_PREFIXES = ("part-", ".part-", "_", "._", ".spark-")
+
 
 def join(root: str, *parts: str) -> str:
     """Append names to a path or URI."""
@@ -38,6 +40,20 @@ def is_complete(spark: SparkSession, dataset: str) -> bool:
     return exists(spark, join(dataset, SUCCESS))
 
 
+def ensure_replaceable(spark: SparkSession, dataset: str) -> None:
+    """Refuse a location that holds anything but a dataset, whole or half written, from Spark.
+
+    Overwriting clears a folder, so this keeps a mistyped output path from costing its files.
+    """
+    file_system, location = locate(spark, dataset)
+    if not file_system.exists(location) or is_complete(spark, dataset):
+        return
+    for entry in file_system.listStatus(location):
+        name = entry.getPath().getName()
+        if not (name.startswith(_SPARK_FILE_PREFIXES) or (entry.isDirectory() and "=" in name)):
+            raise FileExistsError(f"Not replacing {dataset}: {name} was not written by Spark")
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     file_system, location = locate(spark, pattern)

@@ -58,6 +58,7 @@ def write_table(
 
     Rows are sorted within each task only, so a dominant partition value stays spread out.
     """
+    storage.ensure_replaceable(df.sparkSession, path)
     rows = df.sortWithinPartitions(*partition_by, *sort_by) if sort_by else df
     (
         rows.write.mode("overwrite")

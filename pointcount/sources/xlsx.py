@@ -96,6 +96,8 @@ def _rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[d
         for cell in row:
             address, kind = cell.get("r"), cell.get("t", NUMBER)
             if address and (skipped := places[address.rstrip("0123456789")] - len(fields)):
+                if skipped < 0:
+                    raise ValueError(f"Cell {address} is out of order")
                 fields += [""] * skipped
                 kinds += TEXT * skipped
             text = cell.findtext(value_tag, "")

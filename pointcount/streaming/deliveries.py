@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from pointcount.runtime import storage
+from pointcount.runtime.session import run_concurrently
 from pointcount.schema import (
     QUARANTINE_SCHEMA,
     RAW_SCHEMA,
@@ -44,18 +47,21 @@ class SheetStore:
 
     def upsert(self, deliveries: DataFrame, batch_id: int) -> None:
         """Store a batch of deliveries. One that is older than the current one is only counted."""
-        arrived = latest_by_name(deliveries.persist())
+        arrived = latest_by_name(deliveries).persist()
         known = self.files.read(before=batch_id).join(arrived, "file_name", "left_semi")
         current = latest_by_name(arrived.unionByName(known)).persist()
         records = parse_sheet_files(deliveries).persist()
+        rows = accepted_rows(records).join(current, "file_id", "left_semi")
+        # Rejects of every delivery are kept, or the quarantine would depend on arrival order.
+        appends = [
+            partial(self._rows.append, rows, batch_id),
+            partial(self.quarantine.append, rejected_records(records), batch_id),
+        ]
         try:
-            # Rejects of every delivery are kept, or the quarantine would depend on arrival order.
-            self.quarantine.append(rejected_records(records), batch_id)
-            rows = accepted_rows(records).join(current, "file_id", "left_semi")
-            self._rows.append(rows, batch_id)
+            run_concurrently(deliveries.sparkSession, appends)
             self.files.upsert(current, batch_id)
         finally:
-            for cached in (records, current, deliveries):
+            for cached in (records, current, arrived):
                 cached.unpersist()
 
     def read(self) -> DataFrame:

@@ -7,6 +7,8 @@ import pytest
 from pointcount.runtime import scratch, storage
 from pointcount.runtime.session import default_settings, run_concurrently
 from pointcount.runtime.sizing import MIB, task_count, use_all_cores
+from pointcount.sources.csv_files import write_csv
+from pointcount.sources.tables import write_table
 
 
 def session_on(master, **settings):
@@ -36,6 +38,20 @@ def test_a_materialized_table_is_read_from_the_shared_folder(spark):
     assert all(storage.qualified(spark, file).startswith(shared) for file in stored.inputFiles())
 
 
+@pytest.mark.parametrize("write", [write_table, write_csv])
+def test_writers_replace_half_written_output_but_no_other_files(spark, tmp_path, write):
+    write(spark.range(3), str(tmp_path))
+    (tmp_path / "_SUCCESS").unlink()
+    write(spark.range(3), str(tmp_path))
+    precious = tmp_path / "inbox" / "Counts.xlsx"
+    precious.parent.mkdir()
+    precious.write_text("the only copy")
+    for target in (precious, precious.parent):
+        with pytest.raises(FileExistsError, match="Counts.xlsx"):
+            write(spark.range(3), str(target))
+    assert precious.exists()
+
+
 def test_default_settings_yield_to_the_user_and_do_not_linger(spark):
     chosen, free = "spark.sql.shuffle.partitions", "spark.sql.pivotMaxValues"
     before = spark.conf.get(chosen), spark.conf.get(free)
