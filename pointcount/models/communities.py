@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from pointcount.operators import count_by, enrich, number_rows, top_k
+from pointcount.operators import count_by, enrich, number_rows
 from pointcount.operators.aggregates import COUNT
 from pointcount.operators.ranking import POSITION
 from pointcount.runtime.scratch import materialize
@@ -24,10 +26,20 @@ MAX_STEPS = 50
 # Centres count as settled once none of them moves further than this.
 SETTLED = 1e-3
 
+# Communities are rearranged only to save at least this share of the squared distances.
+WORTHWHILE_GAIN = 0.05
+
 # Below this squared distance, a profile differs from its centre by rounding only.
 _SAME_PROFILE = 1e-15
 
 
+class _Division(NamedTuple):
+    plots: DataFrame
+    sizes: list[int]
+    means: np.ndarray
+    movement: float
+
+
 def _profiles(observations: DataFrame) -> DataFrame:
     """Per plot and habitat: its species' ``places`` and ``shares``, and both as ``features``."""
     counts = count_by(observations, [PLOT, HABITAT, SCIENTIFIC_NAME], keep_null_keys=False)
@@ -72,32 +84,51 @@ def _squared_distances(centres: np.ndarray) -> Column:
     return F.zip_with(table, F.lit((centres**2).sum(axis=1).tolist()), to_centre)
 
 
+def _assign(profiles: DataFrame, centres: np.ndarray) -> _Division:
+    """Put each profile with its nearest centre and measure it against that group's exact mean."""
+    nearest = F.array_position("gaps", F.array_min("gaps")).cast("int") - 1
+    assigned = profiles.withColumn("gaps", _squared_distances(centres)).withColumn("near", nearest)
+    groups = assigned.groupBy("near").agg(F.count("*"), Summarizer.mean(F.col("features")))
+    in_use, sizes, vectors = map(list, zip(*sorted(groups.collect()), strict=True))
+    means = np.array([vector.toArray() for vector in vectors])
+    community = F.array_position(F.lit(in_use), F.col("near")).cast("int") - 1
+    gap = _squared_distances(means)[F.col("community")]
+    plots = assigned.withColumn("community", community).withColumn("gap", gap)
+    return _Division(plots, sizes, means, np.linalg.norm(means - centres[in_use], axis=1).max())
+
+
+def _with_room_for_one_more(division: _Division, k: int) -> tuple[float, np.ndarray]:
+    """Fewer than ``k`` centres, and what merging two communities to get there adds to the cost."""
+    sizes, means = division.sizes, division.means
+    if len(means) < k:
+        return 0.0, means
+    cost, i, j = min(
+        (sizes[i] * sizes[j] / (sizes[i] + sizes[j]) * np.sum((means[i] - means[j]) ** 2), i, j)
+        for i, j in combinations(range(k), 2)
+    )
+    merged = np.average(means[[i, j]], axis=0, weights=[sizes[i], sizes[j]])
+    return cost, np.vstack([np.delete(means, [i, j], axis=0), merged])
+
+
 def _settle(profiles: DataFrame, centres: np.ndarray, k: int) -> DataFrame:
-    """Assign profiles and measure them against their communities' exact means.
+    """Improve a division until its means stand still and no single profile is badly served.
 
-    k-means can end with fewer communities than there are distinct profiles. The profile that is
-    served worst then founds a new one.
+    k-means can leave a community empty, or spend two on one cloud of plots while an unusual plot
+    has none. That plot then founds a community, if need be in place of the two most alike.
     """
     for _ in range(MAX_STEPS):
-        nearest = F.array_position("gaps", F.array_min("gaps")).cast("int") - 1
-        assigned = profiles.withColumn("gaps", _squared_distances(centres)).withColumn(
-            "nearest", nearest
-        )
-        found = assigned.groupBy("nearest").agg(Summarizer.mean(F.col("features"))).collect()
-        means = np.array([mean.toArray() for _, mean in found])
-        in_use = [centre for centre, _ in found]
-        community = F.array_position(F.lit(in_use), F.col("nearest")).cast("int") - 1
-        measured = assigned.withColumn("community", community).withColumn(
-            "gap", _squared_distances(means)[F.col("community")]
-        )
-        misfits = measured.where(F.col("gap") > _SAME_PROFILE)
-        if len(means) < k and (worst := top_k(misfits, [F.desc("gap"), PLOT, HABITAT], 1).first()):
-            centres = np.vstack([means, worst.features.toArray()])
-        elif np.linalg.norm(means - centres[in_use], axis=1).max() > SETTLED:
-            centres = means
-        else:
+        division = _assign(profiles, centres)
+        centres = division.means
+        if division.movement > SETTLED:
+            continue
+        fit = division.plots.agg(F.sum("gap"), F.max("gap"), F.max_by("features", "gap"))
+        total, worst_gap, worst_profile = fit.first()
+        price, others = _with_room_for_one_more(division, k)
+        worthwhile = WORTHWHILE_GAIN * total if len(centres) == k else 0.0
+        if worst_gap - price <= worthwhile + _SAME_PROFILE:
             break
-    return measured
+        centres = np.vstack([others, worst_profile.toArray()])
+    return division.plots
 
 
 def plot_communities(observations: DataFrame, k: int = 6, restarts: int = 3) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from pointcount.models import queries
+from pointcount.models import communities, queries
 from pointcount.models.communities import plot_communities
 from pointcount.models.habitat import habitat_classifier
 from pointcount.models.observers import observer_adjusted_richness, observer_networks
@@ -219,6 +219,18 @@ def test_every_distinct_profile_gets_a_community_while_there_are_enough(spark, k
     assert_rows(found, [(community, 0.0) for community in range(kinds)])
 
 
+@pytest.mark.parametrize("start", [[[0.5, 0.5, 0]], [[0.6, 0.4, 0], [0.4, 0.6, 0]]])
+def test_an_unusual_plot_gets_a_community_even_after_a_poor_fit(spark, monkeypatch, start):
+    monkeypatch.setattr(communities, "_fit", lambda *_: (0.0, np.array(start)))
+    rows = [
+        record(plot_name=f"{plot}", scientific_name=name)
+        for plot, birds in enumerate(["aaabb", "aabbb"] * 20 + ["c"])
+        for name in birds
+    ]
+    sizes = plot_communities(frame(spark, rows), k=2).groupBy("community").count()
+    assert_rows(sizes.select("count"), [(40,), (1,)])
+
+
 def test_occupancy_is_at_the_highest_peak(spark, data_dir, records):
     sites = defaultdict(lambda: defaultdict(list))
     for (plot, habitat, day), rows in surveys_of(records).items():
