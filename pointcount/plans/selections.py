@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from pointcount.functions.columns import all_of
 from pointcount.operators import distinct_values, filter_in, number_rows
-from pointcount.runtime.sizing import broadcast_if_small
+from pointcount.runtime.sizing import fits_broadcast
 from pointcount.schema import COMMON_NAME, HABITAT, UNIT, WATCHLIST
 
 SELECTION = "selection_id"
 
+# Selections too many to broadcast meet the records in this many parts of a shuffle.
+OPEN_SELECTION_SALTS = 256
+
 FACETS = {"habitat": HABITAT, "unit": UNIT, "season": "season", "species": COMMON_NAME}
 
 
@@ -49,33 +52,39 @@ def _allows(choices: str, column: str) -> Column:
     return F.col(choices).isNull() | F.array_contains(choices, F.col(column))
 
 
+def _unit_key(code: Column) -> Column:
+    """A unit's join key, which cannot be mistaken for a salt."""
+    return F.concat(F.lit("unit "), code)
+
+
 def match_selections(observations: DataFrame, selections: DataFrame) -> DataFrame:
     """Every record once for each saved selection that it falls in, with that ``selection_id``.
 
     One scan serves all selections. They are looked up by unit: a record is tested only against
-    those that name its unit and those that leave the unit open.
+    those that name its unit, and against those that leave the unit open, which are filed under
+    salts instead. A broadcast needs just one salt.
     """
-    # A unit's key starts with "=", so that none can be mistaken for the open key.
-    any_unit = F.lit("*")
-
-    def unit_key(code: Column) -> Column:
-        return F.concat(F.lit("="), code)
-
-    keys = F.coalesce(F.transform(F.array_distinct("units"), unit_key), F.array(any_unit))
-    filters = broadcast_if_small(selections).select(
+    if fits_broadcast(selections):
+        selections, salts, salt = F.broadcast(selections), 1, F.lit(0)
+    else:
+        salts = OPEN_SELECTION_SALTS
+        salt = F.pmod(F.hash(*FACETS.values()), salts)
+    all_salts = F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<string>")
+    keys = F.coalesce(F.transform(F.array_distinct("units"), _unit_key), all_salts)
+    filters = selections.select(
         SELECTION,
-        F.explode(keys).alias("_unit_key"),
+        F.explode(keys).alias("_filter_key"),
         F.col("habitats").alias("_habitats"),
         F.col("seasons").alias("_seasons"),
         F.when(F.size("species") > 0, F.col("species")).alias("_species"),
         F.col("watchlist_only").alias("_watchlist_only"),
     )
     records = select_observations(observations).withColumn(
-        "_record_key", F.explode(F.array(any_unit, unit_key(F.col(UNIT))))
+        "_record_key", F.explode(F.array(salt.cast("string"), _unit_key(F.col(UNIT))))
     )
     matches = all_of(
         [
-            F.col("_record_key") == F.col("_unit_key"),
+            F.col("_record_key") == F.col("_filter_key"),
             ~F.col("_watchlist_only") | F.col(WATCHLIST),
             _allows("_habitats", HABITAT),
             _allows("_seasons", "season"),

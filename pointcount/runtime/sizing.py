@@ -25,13 +25,18 @@ def estimated_bytes(df: DataFrame) -> int | None:
     return size if size < _UNKNOWN_BYTES else None
 
 
-def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a join side for broadcast if it is known to be small.
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a table is known to be small enough to copy to every executor."""
+    size = estimated_bytes(df)
+    return size is not None and size <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a join side for broadcast if it fits.
 
     Any other side is joined by a shuffle, whose hot keys adaptive execution splits.
     """
-    size = estimated_bytes(df)
-    return F.broadcast(df) if size is not None and size <= limit_bytes else df
+    return F.broadcast(df) if fits_broadcast(df) else df
 
 
 def use_all_cores(df: DataFrame, *keys: str) -> DataFrame:

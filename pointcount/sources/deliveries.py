@@ -12,10 +12,16 @@ from pointcount.sources.tables import read_table
 from pointcount.vocabulary import HABITATS
 
 
+def _below(folder: str, path: Column) -> Column:
+    """The part of ``path`` below ``folder``, or all of it if it lies elsewhere."""
+    inside = path.startswith(f"{folder}/")
+    return F.when(inside, F.substr(path, F.lit(len(folder) + 2))).otherwise(path)
+
+
 def _habitat_named_in(path: Column) -> Column:
     """The innermost folder that is called after a habitat, or else such a word in the file name."""
     habitats = "|".join(HABITATS)
-    folder = F.regexp_extract(path, rf"(?is).*/({habitats})/", 1)
+    folder = F.regexp_extract(path, rf"(?is).*(?<![^/])({habitats})/", 1)
     word = F.regexp_extract(path, rf"(?is).*(?<![a-z])({habitats})(?![a-z])[^/]*\z", 1)
     complaint = F.concat(F.lit("No habitat was given and none is named in "), path)
     named = F.when(folder != "", folder).when(word != "", word)
@@ -40,12 +46,13 @@ def read_deliveries(
         .load(path)
     )
     location = F.col("path")
-    root = storage.qualified(spark, path) + "/"
-    relative = F.when(location.startswith(root), F.substr(location, F.lit(len(root) + 1)))
+    root = storage.qualified(spark, path)
+    # The folder's own name may tell the habitat, but the folders above it must not.
+    telling_part = _below(root.rpartition("/")[0], location)
     return files.select(
         F.xxhash64(location).alias("file_id"),
-        relative.otherwise(location).alias("file_name"),
-        (F.lit(habitat) if habitat else _habitat_named_in(location)).alias(HABITAT),
+        _below(root, location).alias("file_name"),
+        (F.lit(habitat) if habitat else _habitat_named_in(telling_part)).alias(HABITAT),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.col("content").cast(schema["content"].dataType),
     )

@@ -6,6 +6,7 @@ This runs inside tasks. Matching headers, typing and validation are left to Spar
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
 import zipfile
 import zlib
@@ -38,6 +39,7 @@ BLOCK_SCHEMA = pa.schema(
 _BROKEN_FILE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
@@ -121,12 +123,17 @@ def _blocks(content: bytes, block_size: int) -> Iterator[dict]:
         options.get("date1904") in ("1", "true")
         for options in _elements(archive, workbook, "workbookPr")
     )
-    for position, tab in enumerate(_elements(archive, workbook, "sheet"), start=1):
-        attributes = {key.rpartition("}")[2]: value for key, value in tab.items()}
-        rows = _rows(archive, parts[attributes["id"]], strings)
+    tabs = [
+        {key.rpartition("}")[2]: value for key, value in element.items()}
+        for element in _elements(archive, workbook, "sheet")
+    ]
+    if not tabs:
+        raise ValueError("The document has no sheets")
+    for position, tab in enumerate(tabs, start=1):
+        rows = _rows(archive, parts[tab["id"]], strings)
         sheet = {
             "sheet_position": position,
-            "admin_unit_sheet": attributes["name"],
+            "admin_unit_sheet": tab["name"],
             "counts_from_1904": from_1904,
             "header": next(rows, {"fields": []})["fields"],
         }

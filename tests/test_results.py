@@ -8,6 +8,8 @@ from pointcount.jobs.results import ANALYSES, CHARTS
 from pointcount.plans import analyses, dashboard
 from pointcount.plans import queries as plans
 from pointcount.plans.selections import match_selections, select_observations
+from pointcount.runtime import sizing
+from pointcount.runtime.session import default_settings
 from pointcount.sources.data_folder import DataFolder, read_archive
 from pointcount.sources.tables import read_selections
 from tests.builders import frame, read_rows, record
@@ -88,6 +90,14 @@ def test_one_selection_matches_the_same_records_as_its_saved_form(spark, awkward
         assert_rows(select_observations(archive, **choices), expected)
 
 
+def test_selections_too_large_to_broadcast_match_the_same(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 0)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counts = plans.selection_unit_counts(spark, awkward_data)
+        assert "Broadcast" not in counts._jdf.queryExecution().executedPlan().toString()
+        assert_matches_sql(counts, awkward_data, expected_sql("selection_unit_counts"))
+
+
 @pytest.mark.parametrize("panel", PANELS)
 def test_panels_work_on_a_single_selection(spark, awkward_data, panel):
     of_all = rows_of(run_sql(awkward_data, expected_sql(f"selection_{panel}")))

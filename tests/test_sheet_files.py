@@ -107,14 +107,18 @@ def test_a_folder_of_files(spark, tmp_path):
         read_sheet_files(spark, str(tmp_path)).select(*columns),
         [("Forest", "OAKS", "Zoë"), ("Grassland", "Forest Edge.v2", "Zoë")],
     )
+    one_habitat = read_sheet_files(spark, str(tmp_path / "forest"))
+    assert_rows(one_habitat.select(*columns), [("Forest", "OAKS", "Zoë")])
     given = read_sheet_files(spark, str(tmp_path / "forest"), habitat="Marsh")
     assert_rows(given.select(*columns), [("Marsh", "OAKS", "Zoë")])
 
 
 def test_a_file_of_unknown_habitat_is_not_guessed_at(spark, tmp_path):
-    (tmp_path / "OAKS.csv").write_text("Sex\nMale\n")
+    inbox = tmp_path / "forest" / "shared" / "inbox"
+    inbox.mkdir(parents=True)
+    (inbox / "OAKS.csv").write_text("Sex\nMale\n")
     with pytest.raises(PySparkException, match="No habitat"):
-        read_sheet_files(spark, str(tmp_path)).collect()
+        read_sheet_files(spark, str(inbox)).collect()
 
 
 def test_the_job_takes_the_latest_delivery_and_quarantines_whole_records(spark, tmp_path):

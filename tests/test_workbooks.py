@@ -1,6 +1,7 @@
 """Workbook deliveries. The corrupt files are made up for the tests."""
 
 import io
+import random
 import zipfile
 
 import pytest
@@ -148,6 +149,16 @@ def test_a_file_that_breaks_anywhere_gives_no_rows(spark):
     assert_rows(reasons, [(i, "unreadable_file") for i in range(1, 5)])
 
 
+def test_every_file_is_accounted_for_however_it_is_damaged(spark):
+    whole, chance = workbook({"OAKS": [["Date", "Sex"], [45413, "Male"]]}), random.Random(0)
+    damaged = [workbook({})]
+    for place in range(len(whole)):
+        stray_byte = bytes([chance.choice([0, 12, 14, 255])])
+        damaged.append(whole[:place] + stray_byte + whole[place + 1 :])
+    inventory = workbook_inventory(files_of(spark, *damaged))
+    assert_rows(inventory.select("file_id"), [(i,) for i in range(len(damaged))])
+
+
 def test_a_folder_of_files_with_suffixes_in_any_case(spark, tmp_path):
     for name in ("Counts_FOREST.XLSX", "counts grassland.xlsx", "FOREST.txt"):
         (tmp_path / name).write_bytes(workbook({"OAKS": [["Observer"], ["Ada"]]}))
