@@ -36,11 +36,16 @@ def save_bundle(
     output: str,
     file_format: str = "parquet",
     sort_by: Sequence[str] = (),
+    make_tally: Callable[[Sequence[str]], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """Save each result as ``output/<name>`` and scan them again. All scans run side by side."""
+    """Save each result as ``output/<name>`` and scan them again. All scans run side by side.
+
+    ``make_tally`` is for callers that know a cheaper way to a tally than grouping ``records``.
+    """
+    make_tally = make_tally or partial(tally, records)
 
     def save_group(columns: tuple[str, ...]) -> dict[str, DataFrame]:
-        source = materialize(tally(records, columns), "tally") if columns else records
+        source = materialize(make_tally(columns), "tally") if columns else records
         results = {name: r.plan(source) for name, r in bundle.items() if r.tally_by == columns}
         if sort_by:
             results = {name: df.sortWithinPartitions(*sort_by) for name, df in results.items()}

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointcount.functions import bin_left_closed
 from pointcount.jobs.bundles import Result, manifest, save_bundle
+from pointcount.operators import tally
 from pointcount.plans import dashboard
 from pointcount.plans.selections import SELECTION, facet_options, match_selections
 from pointcount.runtime import storage
@@ -18,10 +19,10 @@ from pointcount.sources.tables import read_observations, read_selections, write_
 FACET_OPTIONS = "facet_options"
 
 # Columns whose combinations stay few however many records there are.
-_SPECIES = (SELECTION, HABITAT, UNIT, "admin_unit_name", COMMON_NAME, SCIENTIFIC_NAME, WATCHLIST)
-_CATEGORIES = (SELECTION, HABITAT, "sex", "id_method", "disturbance", WATCHLIST, STEWARDSHIP)
-_CALENDAR = (SELECTION, HABITAT, "season", "month", "date")
-_WEATHER = (SELECTION, HABITAT, "temperature", "humidity")
+_SPECIES = (UNIT, "admin_unit_name", COMMON_NAME, SCIENTIFIC_NAME, WATCHLIST)
+_CATEGORIES = ("sex", "id_method", "disturbance", WATCHLIST, STEWARDSHIP)
+_CALENDAR = ("season", "month", "date")
+_WEATHER = ("temperature", "humidity")
 
 
 def _panels(selections: DataFrame) -> dict[str, Result]:
@@ -43,17 +44,6 @@ def _panels(selections: DataFrame) -> dict[str, Result]:
     }
 
 
-def _as_shown(observations: DataFrame) -> DataFrame:
-    """The records at the grain of the panels, days and bins, which keeps their tallies small."""
-    return observations.withColumns(
-        {
-            "date": observations["date"].cast("date"),
-            "temperature": bin_left_closed("temperature", dashboard.TEMPERATURE_BIN_WIDTH),
-            "humidity": bin_left_closed("humidity", dashboard.HUMIDITY_BIN_WIDTH),
-        }
-    )
-
-
 def refresh_dashboard(spark: SparkSession, table: str, selections: str, output: str) -> DataFrame:
     """Save the filter options and all panels under ``output``, and list them per selection.
 
@@ -61,12 +51,18 @@ def refresh_dashboard(spark: SparkSession, table: str, selections: str, output:
     so a reader that filters on it skips the row groups of other selections.
     """
     observations, filters = read_observations(spark, table), read_selections(spark, selections)
-    selected, panels = match_selections(_as_shown(observations), filters), _panels(filters)
-    saved, _ = run_concurrently(
-        spark,
-        [
-            partial(save_bundle, selected, panels, output, sort_by=[SELECTION]),
-            lambda: write_table(facet_options(observations), storage.join(output, FACET_OPTIONS)),
-        ],
-    )
+    panels = _panels(filters)
+
+    def make_tally(columns: Sequence[str]) -> DataFrame:
+        selected = dashboard.panel_tally(observations, filters, columns)
+        return tally(selected, [SELECTION, HABITAT, *columns])
+
+    def save_panels() -> dict[str, DataFrame]:
+        selected = match_selections(observations, filters)
+        return save_bundle(selected, panels, output, sort_by=[SELECTION], make_tally=make_tally)
+
+    def save_options() -> None:
+        write_table(facet_options(observations), storage.join(output, FACET_OPTIONS))
+
+    saved, _ = run_concurrently(spark, [save_panels, save_options])
     return manifest(saved, panels, filters.select(SELECTION)).withColumnRenamed("name", "panel")

@@ -1,8 +1,8 @@
 """The dashboard's headline figures and its thirteen panels.
 
-Each takes the ``selected`` records. Those of ``select_observations`` give the panel itself; those
-of ``match_selections`` carry a ``selection_id`` and give the panel of every selection at once.
-Rows with a null key are left out, and there are no rows of zeros.
+Each takes the ``selected`` records. Those of ``select_observations`` give the panel itself. Those
+of ``match_selections`` or :func:`panel_tally` carry a ``selection_id`` and give the panel of every
+selection at once. Rows with a null key are left out, and there are no rows of zeros.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointcount.functions import category_position, distinct_where
+from pointcount.functions import bin_left_closed, category_position, distinct_where
 from pointcount.operators import (
     count_by,
     drop_null_keys,
@@ -25,7 +25,7 @@ from pointcount.operators import (
 )
 from pointcount.operators.aggregates import COUNT
 from pointcount.operators.ranking import POSITION
-from pointcount.plans.selections import SELECTION
+from pointcount.plans.selections import SELECTION, tally_selections
 from pointcount.schema import (
     COMMON_NAME,
     HABITAT,
@@ -41,6 +41,20 @@ TEMPERATURE_BIN_WIDTH = 1
 HUMIDITY_BIN_WIDTH = 5
 
 
+def panel_tally(
+    observations: DataFrame, selections: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """The selected records of all selections, tallied for the panels that need only ``columns``.
+
+    Dates are cut to days and weather to its default bins. That changes no panel, and keeps the
+    tally small even if every reading is different.
+    """
+    widths = {"temperature": TEMPERATURE_BIN_WIDTH, "humidity": HUMIDITY_BIN_WIDTH}
+    grain = {name: bin_left_closed(name, widths[name]) for name in columns if name in widths}
+    coarse = observations.withColumns({**grain, "date": F.col("date").cast("date")})
+    return tally_selections(coarse, selections, columns)
+
+
 def _scope(selected: DataFrame) -> list[str]:
     return [SELECTION] if SELECTION in selected.columns else []
 

@@ -17,6 +17,7 @@ from pointcount.plans import (
 )
 from pointcount.plans.cleaning import clean_observations, union_sources
 from pointcount.plans.sketches import weather_quantiles
+from pointcount.schema import COMMON_NAME, SCIENTIFIC_NAME, STEWARDSHIP
 from pointcount.sources import sheet_files, workbooks
 from pointcount.sources.data_folder import DataFolder, read_archive
 from pointcount.sources.tables import read_selections, read_sheets, read_units
@@ -43,10 +44,15 @@ def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_selections(spark, DataFolder(data_dir).selections)
 
 
-def _selected(spark: SparkSession, data_dir: str) -> DataFrame:
+def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For panels by plot or by day, whose keys are too many for a tally to save any work."""
     return selections.match_selections(read_archive(spark, data_dir), _saved(spark, data_dir))
 
 
+def _tallied(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return dashboard.panel_tally(read_archive(spark, data_dir), _saved(spark, data_dir), columns)
+
+
 def workbook_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets of each delivered workbook, and which files are broken."""
     files = workbooks.workbook_deliveries(spark, DataFolder(data_dir).workbooks)
@@ -246,72 +252,73 @@ def facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved selection: records, species, units and at-risk species."""
-    return dashboard.kpis(_selected(spark, data_dir), _saved(spark, data_dir))
+    selected = _tallied(spark, data_dir, COMMON_NAME, SCIENTIFIC_NAME)
+    return dashboard.kpis(selected, _saved(spark, data_dir))
 
 
 def selection_top_species(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved selection: the fifteen most recorded species."""
-    return dashboard.top_species(_selected(spark, data_dir))
+    return dashboard.top_species(_tallied(spark, data_dir, COMMON_NAME))
 
 
 def selection_sex_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved selection: records by habitat and sex."""
-    return dashboard.sex_counts(_selected(spark, data_dir))
+    return dashboard.sex_counts(_tallied(spark, data_dir, "sex"))
 
 
 def selection_id_method_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved selection: records by habitat and identification method."""
-    return dashboard.id_method_counts(_selected(spark, data_dir))
+    return dashboard.id_method_counts(_tallied(spark, data_dir, "id_method"))
 
 
 def selection_season_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved selection: records by season and habitat."""
-    return dashboard.season_counts(_selected(spark, data_dir))
+    return dashboard.season_counts(_tallied(spark, data_dir))
 
 
 def selection_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved selection: records by month and habitat."""
-    return dashboard.monthly_counts(_selected(spark, data_dir))
+    return dashboard.monthly_counts(_tallied(spark, data_dir, "month"))
 
 
 def selection_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved selection: records per day."""
-    return dashboard.daily_volume(_selected(spark, data_dir))
+    return dashboard.daily_volume(_matched(spark, data_dir))
 
 
 def selection_unit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved selection: records by named unit and habitat."""
-    return dashboard.unit_counts(_selected(spark, data_dir))
+    return dashboard.unit_counts(_tallied(spark, data_dir, "admin_unit_name"))
 
 
 def selection_top_plots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved selection: the twenty plots with the most species."""
-    return dashboard.top_plots(_selected(spark, data_dir))
+    return dashboard.top_plots(_matched(spark, data_dir))
 
 
 def selection_temperature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved selection: the distribution of temperature."""
-    return dashboard.temperature_histogram(_selected(spark, data_dir))
+    return dashboard.temperature_histogram(_tallied(spark, data_dir, "temperature"))
 
 
 def selection_humidity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved selection: the distribution of humidity."""
-    return dashboard.humidity_histogram(_selected(spark, data_dir))
+    return dashboard.humidity_histogram(_tallied(spark, data_dir, "humidity"))
 
 
 def selection_disturbance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved selection: records by disturbance and habitat."""
-    return dashboard.disturbance_counts(_selected(spark, data_dir))
+    return dashboard.disturbance_counts(_tallied(spark, data_dir, "disturbance"))
 
 
 def selection_watchlist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved selection: records of at-risk species by habitat."""
-    return dashboard.watchlist_counts(_selected(spark, data_dir))
+    return dashboard.watchlist_counts(_tallied(spark, data_dir, COMMON_NAME))
 
 
 def selection_conservation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved selection: the percent of watchlist and stewardship records."""
-    return dashboard.conservation_rates(_selected(spark, data_dir))
+    return dashboard.conservation_rates(_tallied(spark, data_dir, STEWARDSHIP))
 
 
 def survey_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ that list is empty. Species are optional: no list and an empty list both allow e
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointcount.functions.columns import all_of
-from pointcount.operators import distinct_values, filter_in, number_rows
+from pointcount.operators import distinct_values, enrich, filter_in, number_rows, tally
 from pointcount.runtime.sizing import fits_broadcast
 from pointcount.schema import COMMON_NAME, HABITAT, UNIT, WATCHLIST
 
@@ -93,3 +93,22 @@ def match_selections(observations: DataFrame, selections: DataFrame) -> DataFram
     )
     helpers = [name for name in filters.columns if name != SELECTION]
     return filters.join(records, matches).drop("_record_key", *helpers)
+
+
+def tally_selections(
+    observations: DataFrame, selections: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """Like :func:`match_selections`, for results that only count records by some ``columns``.
+
+    Records are tallied before they meet the selections, so that a further selection costs a pass
+    over the tally and not over the records. Habitat, unit, season and watchlist status are always
+    among the columns.
+    """
+    needed = list(dict.fromkeys([*FACETS.values(), WATCHLIST, *columns]))
+    if COMMON_NAME in columns:
+        return match_selections(tally(observations, needed), selections)
+    # The species that no selection names are all alike to the filters, and are tallied as one.
+    named = selections.select(F.explode("species").alias(COMMON_NAME)).distinct()
+    marked = enrich(observations, named.withColumn("_named", F.col(COMMON_NAME)), COMMON_NAME)
+    counts = tally(marked.withColumn(COMMON_NAME, F.col("_named")), needed)
+    return match_selections(counts, selections).drop(COMMON_NAME)
