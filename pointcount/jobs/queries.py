@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pointcount.jobs import cleaning, dashboard, exports, merging, report, results
-from pointcount.plans.cleaning import clean_observations, union_sources
-from pointcount.plans.merging import merge_visits
+from pointcount.plans.cleaning import clean_columns, union_sources
+from pointcount.plans.merging import SUMMARY_INPUT, merge_visits
 from pointcount.runtime.scratch import new_folder
 from pointcount.sources.data_folder import DataFolder, read_archive
 from pointcount.sources.records import rejected_records
@@ -124,5 +124,6 @@ def refresh_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     data, summary = DataFolder(data_dir), new_folder(spark, "summary")
     archive, raw = read_archive(spark, data_dir), union_sources(read_sheets(spark, data.sheets))
     merging.build_yearly_summary(archive, summary)
-    merged = merge_visits(archive, clean_observations(raw, read_units(spark, data.units)))
+    incoming = clean_columns(raw, read_units(spark, data.units), SUMMARY_INPUT)
+    merged = merge_visits(archive.select(*SUMMARY_INPUT), incoming)
     return merging.refresh_yearly_summary(merged, raw, summary)

@@ -13,7 +13,11 @@ from pointcount.operators.aggregates import (
     row_count,
     tally,
 )
-from pointcount.operators.duplicates import count_duplicates, drop_exact_duplicates
+from pointcount.operators.duplicates import (
+    count_duplicates,
+    drop_exact_duplicates,
+    select_from_distinct,
+)
 from pointcount.operators.filters import drop_null_keys, filter_in
 from pointcount.operators.joins import align_categories, enrich
 from pointcount.operators.ranking import (
@@ -57,6 +61,7 @@ __all__ = [
     "numeric_summary",
     "order_by_category",
     "row_count",
+    "select_from_distinct",
     "strip_text",
     "tag_source",
     "tally",

@@ -1,7 +1,11 @@
 """Exact duplicates: rows equal in every column, nulls included.
 
-Both operators are hash aggregations, so the copies of a row collapse within each task before
-the shuffle, however many there are.
+All operators are hash aggregations, so the copies of a row collapse within each task before the
+shuffle, however many there are.
+
+Rows that are to be stored are compared whole. Reports need only a column or two of them, and
+shuffle a 128-bit digest in place of the rest. Among a trillion rows, the chance that any two
+different ones share a digest is below one in a billion.
 """
 
 from __future__ import annotations
@@ -11,18 +15,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointcount.functions.columns import quoted
+from pointcount.functions.columns import ColumnOrName, quoted
 from pointcount.operators.aggregates import row_count, tally
 
+_DIGEST = ("_digest_high", "_digest_low")
+
+
+def _digested(df: DataFrame, keep: Sequence[ColumnOrName]) -> DataFrame:
+    names = [quoted(name) for name in df.columns]
+    # The hash skips nulls, so it has to be told where they are.
+    gaps = F.expr(f"xxhash64({', '.join(f'{name} IS NULL' for name in names)})")
+    halves = [
+        F.expr(f"xxhash64({seed}, _gaps, {', '.join(names)})").alias(half)
+        for seed, half in enumerate(_DIGEST)
+    ]
+    return df.withColumn("_gaps", gaps).select(*halves, *keep)
+
 
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     """Keep one copy of every row."""
     return df.distinct()
 
 
+def select_from_distinct(df: DataFrame, columns: Sequence[ColumnOrName]) -> DataFrame:
+    """Only ``columns``, once for each distinct row of the whole table."""
+    return _digested(df, columns).distinct().drop(*_DIGEST)
+
+
 def count_duplicates(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group: ``raw_rows``, surplus copies as ``duplicates_removed``, and ``final_rows``."""
-    copies = tally(df, [quoted(name) for name in df.columns])
+    copies = tally(_digested(df, by), [*_DIGEST, *by])
     raw_rows, final_rows = row_count(copies), F.count("*")
     return copies.groupBy(*by).agg(
         raw_rows.alias("raw_rows"),

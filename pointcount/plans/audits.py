@@ -18,9 +18,20 @@ from pointcount.operators import (
     count_duplicates,
     drop_exact_duplicates,
     enrich,
+    row_count,
+    select_from_distinct,
+    tally,
 )
 from pointcount.operators.aggregates import COUNT
-from pointcount.schema import COMMON_NAME, HABITAT, PLOT, SCIENTIFIC_NAME, SHEET, UNIT
+from pointcount.schema import (
+    COMMON_NAME,
+    HABITAT,
+    MOMENT_COLUMNS,
+    PLOT,
+    SCIENTIFIC_NAME,
+    SHEET,
+    UNIT,
+)
 from pointcount.vocabulary import HABITATS, PLAUSIBLE_RANGES
 
 
@@ -45,14 +56,19 @@ def lookalike_rows(observations: DataFrame) -> DataFrame:
 def missing_profile(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Nulls per column once duplicates are gone and before any blank is filled."""
     names = list(columns or raw.columns)
-    filled = ", ".join(f"count({quoted(name)})" for name in names)
-    totals = drop_exact_duplicates(raw).agg(
-        F.count("*").alias("total_rows"), F.expr(f"array({filled})").alias("filled")
-    )
-    per_column = F.explode(F.map_from_arrays(F.lit(names), "filled")).alias("column_name", "n")
-    return totals.select(per_column, "total_rows").selectExpr(
-        "column_name", "total_rows - n AS missing_rows", "total_rows"
+    # All that is shuffled of a row is one character per column: 1 where it is null.
+    marks = ", ".join(f"if({quoted(name)} IS NULL, '1', '0')" for name in names)
+    rows = select_from_distinct(raw, [F.expr(f"concat({marks})").alias("nulls")])
+    patterns = tally(rows, ["nulls"])
+    missing = [
+        row_count(patterns, F.expr(f"substring(nulls, {place}, 1) = '1'"))
+        for place in range(1, len(names) + 1)
+    ]
+    totals = patterns.agg(
+        F.map_from_arrays(F.lit(names), F.array(*missing)).alias("missing"),
+        row_count(patterns).alias("total_rows"),
     )
+    return totals.select(F.explode("missing").alias("column_name", "missing_rows"), "total_rows")
 
 
 def out_of_range_readings(
@@ -87,24 +103,26 @@ def unit_code_audit(raw: DataFrame, units: DataFrame) -> DataFrame:
 
 def date_time_audit(raw: DataFrame) -> DataFrame:
     """Per sheet, the dates, times and durations that cleaning blanks, and contradicted years."""
-
-    def unreadable(typed: str, parsed: str) -> Column:
-        return F.count(typed) - F.count(parsed)
-
-    parsed = raw.withColumns(
+    # A visit repeats its date and times on every row, so each combination is parsed only once.
+    visits = tally(raw, [HABITAT, SHEET, "year", *MOMENT_COLUMNS]).withColumns(
         {
             "day": parse_date("date"),
             "start": parse_time("start_time"),
             "end": parse_time("end_time"),
         }
     )
-    return parsed.groupBy(HABITAT, SHEET).agg(
-        F.count("*").alias("raw_rows"),
+
+    def unreadable(typed: str, parsed: str) -> Column:
+        return row_count(visits, F.col(typed).isNotNull() & F.col(parsed).isNull())
+
+    ends_too_early = minute_of_day("end") < minute_of_day("start")
+    return visits.groupBy(HABITAT, SHEET).agg(
+        row_count(visits).alias("raw_rows"),
         unreadable("date", "day").alias("bad_dates"),
         unreadable("start_time", "start").alias("bad_start_times"),
         unreadable("end_time", "end").alias("bad_end_times"),
-        F.count_if(F.year("day") != F.col("year")).alias("year_mismatches"),
-        F.count_if(minute_of_day("end") < minute_of_day("start")).alias("negative_durations"),
+        row_count(visits, F.year("day") != F.col("year")).alias("year_mismatches"),
+        row_count(visits, ends_too_early).alias("negative_durations"),
     )
 
 

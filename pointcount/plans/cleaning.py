@@ -15,6 +15,7 @@ from pointcount.operators import (
     enrich,
     fill_category,
     merge_aliases,
+    select_from_distinct,
     strip_text,
     tag_source,
     union_sheets,
@@ -101,6 +102,12 @@ def clean_observations(
     return tidy_observations(drop_exact_duplicates(raw), units, date_formats)
 
 
+def clean_columns(raw: DataFrame, units: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some raw columns as :func:`clean_observations` gives them, without shuffling the others."""
+    narrow = conform(select_from_distinct(raw, columns), RAW_SCHEMA)
+    return tidy_observations(narrow, units).select(*columns)
+
+
 def cleaning_summary(raw: DataFrame, kept: DataFrame | None = None) -> DataFrame:
     """One row: raw rows per habitat, duplicates removed, final rows and implausible readings.
 
@@ -109,7 +116,9 @@ def cleaning_summary(raw: DataFrame, kept: DataFrame | None = None) -> DataFrame
     raw_counts = {f"{h.lower()}_raw_rows": F.count_if(F.col(HABITAT) == h) for h in HABITATS}
     raw_counts["combined_raw_rows"] = F.count("*")
     before = raw.agg(*(count.alias(name) for name, count in raw_counts.items()))
-    after = audit_ranges(drop_exact_duplicates(raw) if kept is None else kept, PLAUSIBLE_RANGES)
+    if kept is None:
+        kept = select_from_distinct(raw, list(PLAUSIBLE_RANGES))
+    after = audit_ranges(kept, PLAUSIBLE_RANGES)
     return union_sheets([before, after]).agg(
         *(F.max(name).alias(name) for name in raw_counts),
         (F.max("combined_raw_rows") - F.max(COUNT)).alias("duplicates_removed"),

@@ -13,6 +13,9 @@ from pointcount.schema import HABITAT, PLOT, SCIENTIFIC_NAME, UNIT
 VISIT = (HABITAT, PLOT, "year", "visit")
 HABITAT_YEAR = (HABITAT, "year")
 
+# All that merging and then summarising need of a record.
+SUMMARY_INPUT = (*VISIT, UNIT, SCIENTIFIC_NAME)
+
 # True on the rows that a merge added.
 MERGED = "added_by_merge"
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointcount.operators import drop_exact_duplicates
+from pointcount.operators import select_from_distinct
 from pointcount.plans import (
     analyses,
     audits,
@@ -99,7 +99,7 @@ def lookalike_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reentered_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived visits that merging the sheets would replace."""
-    incoming = drop_exact_duplicates(_raw(spark, data_dir))
+    incoming = select_from_distinct(_raw(spark, data_dir), merging.VISIT)
     return merging.reentered_visits(read_archive(spark, data_dir), incoming)
 
 

@@ -1,5 +1,6 @@
 """The generic operators on a few hand-made rows."""
 
+import itertools
 import math
 import random
 
@@ -61,6 +62,18 @@ def test_duplicates_are_surplus_copies_and_nulls_are_equal(spark):
     assert_rows(op.count_duplicates(rows.limit(0)), [(0, 0, 0)])
 
 
+def test_digests_tell_rows_apart_exactly_as_whole_comparison_does(spark):
+    texts, numbers = [None, "", "a", "aa"], [None, 0.0, -0.0, math.nan, 1.0]
+    rows = literal_table(
+        spark,
+        [*itertools.product(texts, texts, numbers, numbers)] * 2,
+        "a string, `b.c` string, x double, y double",
+    )
+    expected = rows_of(op.drop_exact_duplicates(rows).select("a"))
+    assert len(expected) == 4**4
+    assert_rows(op.select_from_distinct(rows, ["a"]), expected)
+
+
 def test_enrich_matches_exactly_and_keeps_misses(spark):
     codes = literal_table(spark, enumerate(["OAKS", "OAKS ", "oaks", None]), "i int, code string")
     names = literal_table(spark, [("OAKS", "The Oaks")], "code string, name string")
