@@ -48,24 +48,32 @@ _BROKEN_FILE = (
     ValueError,
 )
 
+_BYTES_PER_CHUNK = 16 * 1024
 _BYTES_PER_BATCH = 8 * 1024 * 1024
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one name out of a part, freeing each after use."""
-    ending = "}" + name
+def _children(archive: zipfile.ZipFile, part: str, path: str) -> Iterator[ElementTree.Element]:
+    """Stream the children of the element at ``path``, holding only one chunk of the part."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(ending):
-                yield element
-                element.clear()
+        while chunk := stream.read(_BYTES_PER_CHUNK):
+            parser.feed(chunk)
+            for parent in document.findall(path):
+                # The last child may continue in the next chunk.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    for parent in document.findall(path):
+        yield from parent
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The parts that ``part`` links to, both by link id and by the last word of the link type."""
     folder, name = posixpath.split(part)
     targets = {}
-    for link in _elements(archive, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship"):
+    for link in _children(archive, posixpath.join(folder, "_rels", f"{name}.rels"), "*"):
         target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
         targets[link.attrib["Id"]] = targets[posixpath.basename(link.attrib["Type"])] = target
     return targets
@@ -73,6 +81,8 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 def _string(item: ElementTree.Element) -> str:
     """The text of a plain or formatted string, without its pronunciation hints."""
+    if len(item) == 1 and item[0].tag.endswith("}t"):
+        return item[0].text or ""
     runs = [child for child in item if not child.tag.endswith("}rPh")]
     return "".join(node.text or "" for run in runs for node in run.iter() if node.tag[-2:] == "}t")
 
@@ -91,7 +101,7 @@ class _ColumnPlaces(dict):
 def _rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[dict]:
     """A sheet's rows as ``fields`` and ``kinds``; skipped and empty cells are empty text."""
     places = _ColumnPlaces()
-    for row in _elements(archive, part, "row"):
+    for row in _children(archive, part, "*/{*}sheetData"):
         namespace = row.tag.removesuffix("row")
         value_tag, inline_tag = namespace + "v", namespace + "is"
         fields, kinds = [], ""
@@ -118,14 +128,12 @@ def _blocks(content: bytes, block_size: int) -> Iterator[dict]:
     workbook = _links(archive, "")["officeDocument"]
     parts = _links(archive, workbook)
     shared = parts.get("sharedStrings")
-    strings = [_string(item) for item in _elements(archive, shared, "si")] if shared else []
-    from_1904 = any(
-        options.get("date1904") in ("1", "true")
-        for options in _elements(archive, workbook, "workbookPr")
-    )
+    strings = [_string(item) for item in _children(archive, shared, "*")] if shared else []
+    outline = ElementTree.fromstring(archive.read(workbook))
+    from_1904 = any(o.get("date1904") in ("1", "true") for o in outline.findall("{*}workbookPr"))
     tabs = [
         {key.rpartition("}")[2]: value for key, value in element.items()}
-        for element in _elements(archive, workbook, "sheet")
+        for element in outline.findall("{*}sheets/{*}sheet")
     ]
     if not tabs:
         raise ValueError("The document has no sheets")

@@ -21,6 +21,8 @@ def spark():
         "spark.driver.memory": "6g",
         # Thousands of tiny queries finish before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "4",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("pointcount-tests", "local[*]", settings)

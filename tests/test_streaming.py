@@ -1,5 +1,6 @@
 """Streams give the batch answer however they are cut, ordered, stopped and replayed."""
 
+import os
 import random
 from collections import Counter
 
@@ -60,6 +61,14 @@ def test_shuffled_arrivals_with_a_crash_after_every_batch(
     assert_matches_sql(stored(spark, str(output)).read(), awkward_data, expected_sql(name))
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_read(spark, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "out")
+    for name, dated in (("new", None), ("restored", (1e9, 1e9))):
+        os.utime(write_rows(landing / f"{name}.parquet", [record()], CLEAN_SCHEMA), dated)
+        follow_folder(spark, "daily-volume", str(landing), output)
+    assert [row[2] for row in rows_of(figures.daily_volume_table(spark, output).read())] == [2]
+
+
 def test_corrected_withdrawn_and_outdated_deliveries(spark, tmp_path):
     header = "Observer,PIF_Watchlist_Status\n"
     batches = [
