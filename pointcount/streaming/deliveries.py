@@ -72,11 +72,12 @@ class SheetStore:
     def summary(self) -> DataFrame:
         """Per file name: its current delivery, its deliveries, and its stored and at-risk rows."""
         counts = (
-            self.read()
-            .groupBy("file_name")
+            self._rows.read()
+            .groupBy("file_id")
             .agg(F.count("*").alias("stored_rows"), F.count_if(WATCHLIST).alias("watchlist_rows"))
         )
-        return self.files.read().join(counts, "file_name", "left").fillna(0)
+        current = self.files.read().join(counts, "file_id", "left").fillna(0)
+        return current.select(*_FILE_SCHEMA.names, "stored_rows", "watchlist_rows")
 
 
 def start_loading(
