@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +17,14 @@ from pointcount.vocabulary import GRASSLAND
 
 TERMS = ("grassland", "temperature", "humidity", "slight", "moderate", "serious")
 
+MAX_STEPS = 200
+
+# A Newton step this short leaves an error of about its square.
+_LAST_STEP = 1e-6
+
+# No coefficient moves further than this at once, so that the exponential cannot run away.
+_LONGEST_STEP = 2.0
+
 
 def _design(observations: DataFrame) -> DataFrame:
     """One row per survey with known conditions: its ``birds`` and a column per term."""
@@ -41,11 +48,42 @@ def _design(observations: DataFrame) -> DataFrame:
     return drop_null_keys(conditions, ["temperature", "humidity", "level"]).select("birds", *terms)
 
 
-def _fit_poisson(design: DataFrame, terms: list[str]) -> dict[str, float]:
-    features = VectorAssembler(inputCols=terms, outputCol="features").transform(design)
-    regression = GeneralizedLinearRegression(family="poisson", labelCol="birds", maxIter=100)
-    model = regression.fit(features)
-    return {"intercept": model.intercept, **dict(zip(terms, model.coefficients, strict=True))}
+def _likelihood(
+    design: DataFrame, terms: list[str], coefficients: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The log-likelihood at some coefficients and Newton's step from there, by one aggregation."""
+    factors = ["1", *terms]
+    predictor = " + ".join(f"{b:.17e} * {x}" for b, x in zip(coefficients, factors, strict=True))
+    slopes = ", ".join(f"sum((birds - expected) * {x})" for x in factors)
+    curvatures = ", ".join(f"sum(expected * ({x} * {y}))" for x in factors for y in factors)
+    height, gradient, information = (
+        design.selectExpr("*", f"{predictor} AS predictor", f"exp({predictor}) AS expected")
+        .selectExpr("sum(birds * predictor - expected)", f"array({slopes})", f"array({curvatures})")
+        .first()
+    )
+    # Least squares also copes with terms that only ever vary together.
+    step, *_ = np.linalg.lstsq(np.reshape(information, (len(factors), -1)), gradient, rcond=1e-13)
+    return height, step
+
+
+def _fit_poisson(design: DataFrame, terms: list[str], mean: float) -> dict[str, float]:
+    """Maximise the likelihood, halving any step that would lower it.
+
+    MLlib's regression takes full steps, and diverges if one survey dwarfs all the others.
+    """
+    coefficients = np.array([math.log(mean)] + [0.0] * len(terms))
+    height, step = _likelihood(design, terms, coefficients)
+    for _ in range(MAX_STEPS):
+        length = np.abs(step).max()
+        if length < _LAST_STEP:
+            return dict(zip(["intercept", *terms], coefficients + step, strict=True))
+        step = step * min(1.0, _LONGEST_STEP / length)
+        new_height, next_step = _likelihood(design, terms, coefficients + step)
+        if new_height > height or math.isclose(new_height, height, rel_tol=1e-11):
+            coefficients, height, step = coefficients + step, new_height, next_step
+        else:
+            step = step / 2
+    raise RuntimeError(f"The Poisson regression did not converge in {MAX_STEPS} steps")
 
 
 def survey_count_model(observations: DataFrame) -> DataFrame:
@@ -60,7 +98,8 @@ def survey_count_model(observations: DataFrame) -> DataFrame:
     overview = design.agg(F.count("*").alias("n"), F.avg("birds").alias("mean"), *varies).first()
     ratios = {"intercept": overview["mean"]}
     if terms := [term for term in TERMS if overview[term]]:
-        ratios = {term: math.exp(value) for term, value in _fit_poisson(design, terms).items()}
+        coefficients = _fit_poisson(design, terms, overview["mean"])
+        ratios = {term: math.exp(value) for term, value in coefficients.items()}
     rows = [(term, ratios.get(term), overview["n"]) for term in ("intercept", *TERMS)]
     schema = "term string, rate_ratio double, surveys bigint"
     return literal_table(observations.sparkSession, rows, schema)

@@ -7,12 +7,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pointcount.models import communities, queries
+from pointcount.models import communities, queries, survey_counts
 from pointcount.models.communities import plot_communities
 from pointcount.models.habitat import habitat_classifier
 from pointcount.models.observers import observer_adjusted_richness, observer_networks
 from pointcount.models.survey_counts import TERMS, survey_count_model
+from pointcount.sources.data_folder import read_archive
 from pointcount.vocabulary import DISTURBANCE_LEVELS
 from tests.builders import frame, read_rows, record
 from tests.comparing import assert_rows, rows_of
@@ -175,6 +177,25 @@ def test_count_model_without_any_variation_is_the_mean(spark):
     assert_rows(survey_count_model(frame(spark, rows)), expected)
 
 
+def test_count_model_fits_the_group_means_even_if_no_survey_is_undisturbed(spark):
+    slight, moderate = DISTURBANCE_LEVELS[1:3]
+    sizes = {"a": (slight, 2), "b": (slight, 4), "c": (moderate, 9)}
+    rows = [record(plot_name=p, disturbance=d) for p, (d, n) in sizes.items() for _ in range(n)]
+    ratio = {term: value for term, value, _ in rows_of(survey_count_model(frame(spark, rows)))}
+    fitted = [ratio["intercept"] * ratio[term] for term in ("slight", "moderate")]
+    assert fitted == pytest.approx([3, 9], rel=1e-4)
+
+
+def test_count_model_survives_a_survey_that_dwarfs_all_others(spark, sample_data):
+    giant = frame(spark, [record(temperature=119.0, disturbance=DISTURBANCE_LEVELS[3])])
+    repeated = giant.withColumn("copy", F.explode(F.expr("sequence(1, 3000000)"))).drop("copy")
+    observations = read_archive(spark, sample_data).union(repeated)
+    ratios = [ratio for _, ratio, _ in rows_of(survey_count_model(observations))]
+    birds, *terms = np.array(rows_of(survey_counts._design(observations))).T
+    design = np.array([np.ones_like(birds), *terms])
+    assert np.abs(design @ (birds - np.exp(np.log(ratios) @ design))).max() < 1e-8 * birds.sum()
+
+
 def squared_distances(points, centres):
     return ((points[:, None] - centres) ** 2).sum(axis=2)
 
