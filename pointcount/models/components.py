@@ -1,10 +1,10 @@
 """Connected components of a graph of any size and diameter.
 
-Edges are cut into blocks of bounded size, and each task merges what is connected within its
-block. The merged groups become the nodes of a smaller graph, until one block holds all edges.
-Groups are named after their member of lowest hash, which shrinks even a long chain by a constant
-factor in every pass (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
-Contractions", 2018).
+Edges are cut into blocks of bounded size, at least one per core, and each task merges what is
+connected within its block. A node that lies in several blocks links the groups it has there;
+those links form a smaller graph, which is treated alike until no link is left. Groups are named
+after their member of lowest hash, which shrinks even a long chain by a constant factor in every
+pass (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
 """
 
 from __future__ import annotations
@@ -17,48 +17,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointcount.models import kernels
-from pointcount.runtime.scratch import materialize
+from pointcount.operators import salted_join
+from pointcount.runtime.scratch import Workspace, materialize, scratch_space
 
 EDGES_PER_TASK = 500_000
 
 
-def _merge_within_blocks(blocks: DataFrame, seed: int) -> DataFrame:
-    """``node``, ``component`` and the latter's ``rank`` for every node of every partition."""
+def _merge_within_blocks(edges: DataFrame, block_count: int, seed: int) -> DataFrame:
+    """``node``, ``component`` and the latter's ``rank``, once for each block that has the node."""
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if edges := list(batches):
-            yield kernels.block_components(pd.concat(edges), seed)
+        if block := list(batches):
+            yield kernels.block_components(pd.concat(block), seed)
 
-    return blocks.mapInPandas(merge, "node string, component string, rank bigint")
+    # Sorted ranges keep a node's neighbours together, yet split a hub over several blocks.
+    blocks = edges.union(edges.select("b", "a")).repartitionByRange(block_count, "a", "b")
+    node = edges.schema["a"].dataType.simpleString()
+    return blocks.mapInPandas(merge, f"node {node}, component {node}, rank bigint")
 
 
-def _rename(df: DataFrame, column: str, groups: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their groups, where they have one."""
-    names = groups.select(F.col("node").alias(column), F.col("component").alias("renamed"))
-    renamed = df.join(names, column, "left").withColumn(column, F.coalesce("renamed", column))
-    return renamed.select(*df.columns)
+def _contract(space: Workspace, edges: DataFrame, edges_per_task: int, seed: int) -> DataFrame:
+    """The components as a plan over tables of ``space``."""
+    cores = space.spark.sparkContext.defaultParallelism
+    block_count = max(cores, math.ceil(edges.count() / edges_per_task))
+    local = space.store(_merge_within_blocks(edges, block_count, seed), "groups")
+    space.release(edges)
+    groups = local.groupBy("node").agg(F.min_by("component", "rank").alias("component"))
+    links = (
+        local.select("node", F.col("component").alias("b"))
+        .join(groups.withColumnRenamed("component", "a"), "node")
+        .where(F.col("a") != F.col("b"))
+    )
+    links = space.store(links.select("a", "b").distinct(), "links")
+    if links.isEmpty():
+        return groups
+    merged = _contract(space, links, edges_per_task, seed + 1).toDF("component", "merged")
+    renamed = salted_join(groups, merged, ["component"], "node", "left")
+    return space.store(
+        renamed.select("node", F.coalesce("merged", "component").alias("component")), "merged"
+    )
 
 
 def connected_components(
-    edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, seed: int = 0
+    edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, space: Workspace | None = None
 ) -> DataFrame:
-    """Map each ``node`` of the undirected text edges ``a``–``b`` to a ``component``.
+    """Map each ``node`` of the undirected edges ``a``–``b``, texts or numbers, to a ``component``.
 
-    A component is named after an arbitrary one of its nodes.
+    A component is named after an arbitrary one of its nodes. The result is the only table that
+    stays: in ``space`` if one is given, and otherwise until the application exits.
     """
-    edges = materialize(edges.select("a", "b"), "edges")
-    block_count = max(1, math.ceil(edges.count() / edges_per_task))
-    # Sorted ranges keep a node's neighbours together, yet split a hub over several blocks.
-    blocks = edges.union(edges.select("b", "a")).repartitionByRange(block_count, "a", "b")
-    lowest = F.min_by("component", "rank").alias("component")
-    groups = materialize(_merge_within_blocks(blocks, seed).groupBy("node").agg(lowest), "groups")
-    if block_count == 1:
-        return groups
-    between_groups = (
-        _rename(_rename(edges, "a", groups), "b", groups)
-        .where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    merged = connected_components(between_groups, edges_per_task, seed + 1)
-    return materialize(_rename(groups, "component", merged), "components")
+    keep = space.store if space else materialize
+    with scratch_space(edges.sparkSession, "contraction") as passes:
+        stored = passes.store(edges.select("a", "b"), "edges")
+        return keep(_contract(passes, stored, edges_per_task, seed=0), "components")

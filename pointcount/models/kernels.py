@@ -20,7 +20,8 @@ _DETECTION_GRID = 48
 def block_components(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
     """Label each node of the edges ``a``–``b`` with the connected node of lowest hash."""
     ends, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
-    ranks = pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False).view(np.int64)
+    seeded = pd.util.hash_array(nodes, categorize=False) + np.uint64(seed)
+    ranks = pd.util.hash_array(seeded).view(np.int64)
     by_rank = np.argsort(ranks)
     a, b = np.split(np.argsort(by_rank)[ends], 2)
     root = np.arange(len(nodes))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pointcount.models import linear_system
 from pointcount.models.components import EDGES_PER_TASK, connected_components
-from pointcount.operators import drop_null_keys
+from pointcount.operators import drop_null_keys, salted_join
 from pointcount.plans.effort import species_list
 from pointcount.runtime.scratch import materialize
 from pointcount.schema import PLOT
@@ -39,7 +39,7 @@ def observer_networks(observations: DataFrame, edges_per_task: int = EDGES_PER_T
         F.count_if(~is_observer).alias("network_plots"),
     )
     observers = members.where(is_observer).select("component", F.col("name").alias("observer"))
-    return observers.join(networks, "component").drop("component")
+    return salted_join(observers, networks, ["component"], "observer").drop("component")
 
 
 def observer_adjusted_richness(

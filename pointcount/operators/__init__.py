@@ -19,7 +19,7 @@ from pointcount.operators.duplicates import (
     select_from_distinct,
 )
 from pointcount.operators.filters import drop_null_keys, filter_in
-from pointcount.operators.joins import align_categories, enrich
+from pointcount.operators.joins import align_categories, enrich, join_lookup, salted_join
 from pointcount.operators.ranking import (
     most_frequent,
     number_rows,
@@ -55,6 +55,7 @@ __all__ = [
     "flag_counts",
     "flag_rates",
     "histogram",
+    "join_lookup",
     "merge_aliases",
     "most_frequent",
     "number_rows",
@@ -62,6 +63,7 @@ __all__ = [
     "order_by_category",
     "row_count",
     "select_from_distinct",
+    "salted_join",
     "strip_text",
     "tag_source",
     "tally",

@@ -1,16 +1,41 @@
-"""Joins against lookups and fixed category lists."""
+"""Joins against lookups and fixed category lists, safe for keys that hold most of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
 from pointcount.functions.columns import quoted
 from pointcount.runtime.session import literal_table
-from pointcount.runtime.sizing import broadcast_if_small
+from pointcount.runtime.sizing import broadcast_if_small, fits_broadcast
+
+_SALT = "_salt"
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str, how="inner"
+) -> DataFrame:
+    """An inner or left join with a lookup of any size, in which no task gets all rows of a key.
+
+    The rows of a key are dealt out by ``spread_by``, and its lookup rows are copied only to the
+    parts that it really has: a rare key costs one copy. ``rows`` is read twice, once narrowly.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(parts)))
+    copies = salted.select(*keys, _SALT).distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str, how="inner"
+) -> DataFrame:
+    """Broadcast a lookup whose size is known to allow it; any other takes a ``salted_join``."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how)
 
 
 def enrich(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:

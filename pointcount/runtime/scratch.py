@@ -1,20 +1,28 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-A written table outlives any executor, cuts lineage and tells the planner its true size.
+A written table outlives any executor, cuts lineage and tells the planner its true size. What a
+computation needs only while it runs goes into a ``scratch_space``; what its result still reads
+is kept by ``materialize``.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pointcount.runtime import storage
+from pointcount.runtime.session import default_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without this, shuffle files stay until the JVM happens to collect its garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder of the session. Only a local session may leave it unset."""
@@ -37,9 +45,60 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def _stored(df: DataFrame, path: str, read_as: StructType | None, **options: str) -> DataFrame:
+    df.write.mode("append").options(**options).parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(read_as or df.schema).parquet(path)
+
+
 def materialize(df: DataFrame, purpose: str, read_as: StructType | None = None) -> DataFrame:
-    """Compute ``df`` once into a scratch table and return a scan of that table."""
-    spark = df.sparkSession
-    path = new_folder(spark, purpose)
-    df.write.mode("append").parquet(path)
-    return spark.read.schema(read_as or df.schema).parquet(path)
+    """Compute ``df`` once into a table that lasts until the application exits, and scan that."""
+    return _stored(df, new_folder(df.sparkSession, purpose), read_as)
+
+
+class Workspace:
+    """Uniquely named tables under ``root``. It only ever deletes folders that it named itself."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self._own: set[str] = set()
+        self._folder_of: dict[DataFrame, str] = {}
+
+    def folder(self, purpose: str) -> str:
+        """The path of a new folder, for the caller to write."""
+        path = storage.join(self.root, f"{purpose}-{uuid.uuid4().hex}")
+        self._own.add(path)
+        return path
+
+    def store(
+        self, df: DataFrame, purpose: str, read_as: StructType | None = None, **options: str
+    ) -> DataFrame:
+        """Compute ``df`` once, write it with the Parquet ``options`` and return a scan of it."""
+        path = self.folder(purpose)
+        table = _stored(df, path, read_as, **options)
+        self._folder_of[table] = path
+        return table
+
+    def release(self, *tables: DataFrame | str) -> None:
+        """Delete tables or folders that nothing reads any more; those of others are left alone."""
+        for table in tables:
+            path = table if isinstance(table, str) else self._folder_of.pop(table, None)
+            if path in self._own:
+                self._own.remove(path)
+                _delete(self.spark, path)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
+    """A workspace that is deleted when the block ends. Shuffles in the block are freed at once."""
+    root = new_folder(spark, purpose)
+    try:
+        with default_settings(spark, _FREE_SHUFFLES):
+            yield Workspace(spark, root)
+    finally:
+        _delete(spark, root)
+
+
+def _delete(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = storage.locate(spark, own_folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
