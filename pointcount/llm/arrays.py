@@ -120,6 +120,11 @@ def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(row, 1) for row in range(len(batch)))
 
 
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The probabilities of the given log odds, without overflow."""
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, by the finaliser of SplitMix64."""
     values = values ^ (values >> np.uint64(30))

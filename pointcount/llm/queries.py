@@ -7,11 +7,14 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointcount.llm import bpe, katz
+from pointcount.llm import bpe, katz, toxicity
 from pointcount.llm.corpus import in_fold, read_table
 from pointcount.llm.decontamination import find_contamination
 from pointcount.llm.exact_duplicates import find_exact_duplicates
+from pointcount.llm.licences import scan_licences
 from pointcount.llm.near_duplicates import find_near_duplicates
+from pointcount.llm.personal_data import KINDS, find_personal_data
+from pointcount.llm.quality import score_quality
 from pointcount.llm.repeated_passages import remove_repeated_passages
 
 
@@ -39,6 +42,42 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's well-formed identifiers, counted and digested, and all of its spans."""
+
+    def listed(spans: Column) -> Column:
+        named = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(named, ",")
+
+    def counted(kind: str) -> Column:
+        return _count(F.filter(seeds, lambda span: span.kind == kind)).alias(f"n_{kind}")
+
+    seeds = F.filter("spans", lambda span: span.is_seed)
+    return find_personal_data(_documents(spark, data_dir)).select(
+        "doc_id",
+        *map(counted, KINDS),
+        F.sha2(listed(seeds), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, from three quarters of ``labels``.
+
+    A source is a host, and each of its languages a path, as on sites that have a folder for each.
+    """
+    held_out = in_fold(4, 2)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scores = score_quality(_documents(spark, data_dir), labels, host="source", path="lang")
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    found = scan_licences(_documents(spark, data_dir))
+    return found.withColumn("licences", F.array_join("licences", ","))
+
+
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each document that repeat ten words of an item of ``benchmark``."""
     found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -85,3 +124,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from three quarters of ``labels``."""
+    docs, held_out = _documents(spark, data_dir), in_fold(4, 2)
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scores = toxicity.score(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
