@@ -64,7 +64,7 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 def id_ranges(texts: DataFrame, count: int) -> Sequence[DataFrame]:
     """All documents, in up to ``count`` ranges of ids of about equal size. Scans can prune them."""
-    cuts = texts.approxQuantile("doc_id", [part / count for part in range(1, count)], 0.01)
+    cuts = texts.approxQuantile("doc_id", [part / count for part in range(count)], 0.01)[1:]
     inner = sorted({int(cut) for cut in cuts if _LOWEST_ID < cut <= _HIGHEST_ID})
     bounds = pairwise([_LOWEST_ID, *inner, _HIGHEST_ID + 1])
     return [texts.where(F.col("doc_id").between(first, after - 1)) for first, after in bounds]
