@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointcount.plans.selections import SELECTION, match_selections, select_observations
-from pointcount.runtime.sizing import use_all_cores
-from pointcount.schema import PLOT
+from pointcount.plans.selections import (
+    SELECTION,
+    match_selections,
+    narrow_to_selections,
+    select_observations,
+)
 from pointcount.sources.csv_files import add_empty_partitions, read_csv, write_csv
 from pointcount.sources.tables import read_observations, read_selections
 
@@ -14,7 +17,7 @@ from pointcount.sources.tables import read_observations, read_selections
 def export_table(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Publish a whole clean table as CSV, and return the rows as read from those files."""
     observations = read_observations(spark, table)
-    write_csv(use_all_cores(observations, PLOT, "date"), output)
+    write_csv(observations, output)
     return read_csv(spark, output, observations.schema)
 
 
@@ -33,7 +36,7 @@ def export_saved_selections(
     """
     observations = read_observations(spark, table)
     requested = read_selections(spark, selections).where("download")
-    rows = match_selections(observations, requested)
+    rows = match_selections(narrow_to_selections(observations, requested), requested)
     write_csv(rows, output, partition_by=[SELECTION])
     add_empty_partitions(requested, SELECTION, output, header=observations.columns)
     return rows

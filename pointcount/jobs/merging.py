@@ -5,22 +5,23 @@ Both are partitioned by year, and only the years that the incoming rows name are
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from pointcount.functions.columns import any_of
 from pointcount.plans.cleaning import clean_observations, union_sources
-from pointcount.plans.merging import HABITAT_YEAR, MERGED, merge_visits, yearly_summary
-from pointcount.runtime.sizing import use_all_cores
+from pointcount.plans.merging import HABITAT_YEAR, merge_visits, yearly_summary
+from pointcount.runtime.scratch import scratch_space
 from pointcount.schema import CLEAN_SCHEMA, HABITAT
 from pointcount.sources.partitions import PartitionedTable
 from pointcount.sources.tables import (
     OBSERVATION_ORDER,
-    OBSERVATION_PARTITIONS,
+    OBSERVATION_PARTITION,
+    gather_by_unit,
     read_observations,
     read_sheets,
     read_units,
@@ -28,8 +29,6 @@ from pointcount.sources.tables import (
     write_table,
 )
 
-_MERGED_SCHEMA = StructType([*CLEAN_SCHEMA, StructField(MERGED, BooleanType())])
-
 Years = set[int | None]
 
 
@@ -47,24 +46,47 @@ def _in_years(*year_sets: Years) -> Column:
     return listed | year.isNull() if None in years else listed & year.isNotNull()
 
 
+def _clean_table(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, CLEAN_SCHEMA, OBSERVATION_PARTITION, OBSERVATION_ORDER)
+
+
+def _fingerprint(rows: DataFrame) -> str:
+    """A name for these rows, repeats counted, whatever their order."""
+    cells = [part for name in rows.columns for part in (F.col(name).isNull(), F.col(name))]
+    sums = (F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(38, 0)")) for seed in range(2))
+    totals = rows.agg(F.count("*"), *sums).first()
+    return hashlib.sha256(" ".join(map(str, totals)).encode()).hexdigest()
+
+
 def copy_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Store a copy of clean records in the layout that merges need."""
-    return write_observations(use_all_cores(read_observations(spark, source), "year"), table)
+    """Store a copy of clean records in the layout that merges need.
+
+    The copy knows which deliveries were merged into the original.
+    """
+    deliveries = _clean_table(spark, source).finished_rewrites()
+    copied = write_observations(read_observations(spark, source), table)
+    _clean_table(spark, table).mark_finished(deliveries)
+    return copied
 
 
-def merge_seasons(incoming: DataFrame, table: str) -> DataFrame:
-    """Merge clean rows into a stored clean table, and scan the result.
+def merge_seasons(incoming: DataFrame, table: str, summary: str | None = None) -> DataFrame:
+    """Merge a delivery of clean rows into a stored clean table, and scan the result.
 
-    Re-entered visits replace their stored rows. Repeating a merge, or running it again after a
-    crash at any point, leaves the same table.
+    Re-entered visits replace their stored rows. The table remembers each delivery by a fingerprint
+    of its rows, so repeating a merge, or running it again after a crash, leaves the same table.
     """
     spark = incoming.sparkSession
-    target = PartitionedTable(
-        spark, table, _MERGED_SCHEMA, OBSERVATION_PARTITIONS, OBSERVATION_ORDER
-    )
-    years = _in_years(*_years_by_habitat(incoming).values())
-    target.rewrite(years, lambda stored: merge_visits(stored, incoming.to(CLEAN_SCHEMA)))
-    return read_observations(spark, table)
+    with scratch_space(spark, "merge") as space:
+        delivery = space.store(incoming.to(CLEAN_SCHEMA), "delivery")
+        _clean_table(spark, table).rewrite(
+            _in_years(*_years_by_habitat(delivery).values()),
+            lambda stored: gather_by_unit(merge_visits(stored, delivery)),
+            name=_fingerprint(delivery),
+        )
+        merged = read_observations(spark, table)
+        if summary:
+            refresh_yearly_summary(merged, delivery, summary)
+        return merged
 
 
 def build_yearly_summary(observations: DataFrame, summary: str) -> DataFrame:
@@ -83,7 +105,7 @@ def refresh_yearly_summary(observations: DataFrame, incoming: DataFrame, summary
     groups = [(F.col(HABITAT) == habitat) & _in_years(own) for habitat, own in years.items()]
     touched = any_of([F.lit(False), *groups])
     redone = yearly_summary(observations.where(touched)).withColumn("refreshed", F.lit(True))
-    target = PartitionedTable(incoming.sparkSession, summary, redone.schema.toNullable(), ["year"])
+    target = PartitionedTable(incoming.sparkSession, summary, redone.schema.toNullable(), "year")
     target.rewrite(_in_years(*years.values()), lambda old: old.where(~touched).unionByName(redone))
     return target.read()
 
@@ -94,10 +116,9 @@ def merge_later_seasons(
     table: str,
     units: str | None = None,
     summary: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Clean raw sheets into a stored table and, if one is named, refresh its yearly summary."""
     raw = union_sources(read_sheets(spark, sheets))
-    merged = merge_seasons(clean_observations(raw, read_units(spark, units)), table)
-    if summary:
-        refresh_yearly_summary(merged, raw, summary)
-    return merged
+    incoming = clean_observations(raw, read_units(spark, units), date_formats)
+    return merge_seasons(incoming, table, summary)

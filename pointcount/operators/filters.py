@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointcount.functions.columns import quoted
@@ -20,10 +20,13 @@ def drop_null_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
-def filter_in(df: DataFrame, column: str, values: Iterable | None) -> DataFrame:
-    """Keep the rows whose value is listed. None allows any value; a null never matches."""
-    if values is None:
-        return drop_null_keys(df, [column])
+def is_among(column: str, values: Iterable | None) -> Column:
+    """Whether a value is listed. None allows any value; a null never matches."""
     if isinstance(values, str):
         raise TypeError(f"Expected a list of {column} values, got the text {values!r}")
-    return df.where(F.col(column).isin(list(values)))
+    return F.col(column).isNotNull() if values is None else F.col(column).isin(list(values))
+
+
+def filter_in(df: DataFrame, column: str, values: Iterable | None) -> DataFrame:
+    """Keep the rows whose value :func:`is_among` the given ones."""
+    return df.where(is_among(column, values))

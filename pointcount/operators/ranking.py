@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from pointcount.functions import category_position
 from pointcount.functions.columns import ColumnOrName
 from pointcount.operators.aggregates import COUNT, count_by
-from pointcount.operators.joins import enrich
-from pointcount.runtime.scratch import materialize
-from pointcount.runtime.session import literal_table
 
 POSITION = "position"
 
@@ -49,27 +46,8 @@ def order_by_category(
 
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, without sorting a group in one task.
+    """Add each row's ``position`` in its group, from 1.
 
-    The table is sorted by range across the cluster, and each range's rows are shifted by the
-    sizes of the ranges before it. Range bounds are sampled anew on every run, so the sorted rows
-    are stored first: unlike the other operators, this one starts a job.
+    One task sorts a group, so this is for aggregates over what does not grow, as units and species.
     """
-    located = df.orderBy(*by, *order).withColumns(
-        {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    )
-    rows = materialize(located, "sorted")
-    extents = rows.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
-    shifts, rows_before = [], 0
-    for index, first_id, size in sorted(extents):
-        shifts.append((index, rows_before + 1 - first_id))
-        rows_before += size
-    ranges = literal_table(df.sparkSession, shifts, "_range int, _shift bigint")
-    numbered = enrich(rows, ranges, "_range").withColumn(POSITION, F.col("_id") + F.col("_shift"))
-    position = F.col(POSITION)
-    if by:
-        group = F.struct(*by).alias("_group")
-        starts = numbered.groupBy(group).agg(F.min(POSITION).alias("_start"))
-        numbered = numbered.select("*", group).join(starts, "_group")
-        position = position - F.col("_start") + 1
-    return numbered.select(*df.columns, position.cast("int").alias(POSITION))
+    return df.withColumn(POSITION, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))

@@ -73,7 +73,7 @@ def survey_table(observations: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias(COUNT),
             F.size(species_list()).cast("bigint").alias("unique_species"),
-            F.count_distinct("observer").alias("observers"),
+            F.size(F.collect_set("observer")).cast("bigint").alias("observers"),
             F.count_if(WATCHLIST).alias("watchlist_obs"),
             plausible_mean("temperature").alias("avg_temp"),
             plausible_mean("humidity").alias("avg_humidity"),

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointcount.functions.columns import all_of
-from pointcount.operators import count_by, distinct_by, union_sheets
+from pointcount.operators import count_by, distinct_by, drop_null_keys, tag_source, union_sheets
 from pointcount.operators.aggregates import COUNT
 from pointcount.schema import HABITAT, PLOT, SCIENTIFIC_NAME, UNIT
 
@@ -16,24 +17,29 @@ HABITAT_YEAR = (HABITAT, "year")
 # All that merging and then summarising need of a record.
 SUMMARY_INPUT = (*VISIT, UNIT, SCIENTIFIC_NAME)
 
-# True on the rows that a merge added.
-MERGED = "added_by_merge"
+SOURCE = "source"
 
 
 def merge_visits(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored rows with the incoming ones added; a visit entered anew replaces its old rows.
+    """The stored rows with all incoming ones added; a visit entered anew replaces its old rows.
 
-    A row that lacks part of its visit's key replaces nothing. So that merging it twice does not
-    add it twice, it is matched whole against such rows from earlier merges, and only those.
+    A row that lacks part of its visit's key replaces nothing and is never replaced.
     """
-    has_visit = all_of(F.col(key).isNotNull() for key in VISIT)
-    entered = incoming.where(has_visit)
-    kept = stored.join(entered.select(*VISIT).distinct(), list(VISIT), "left_anti")
-    added = incoming
-    if MERGED in stored.columns:
-        known = stored.where(F.col(MERGED) & ~has_visit).selectExpr(*incoming.columns)
-        added = entered.union(incoming.where(~has_visit).exceptAll(known))
-    return union_sheets([added.withColumn(MERGED, F.lit(True)), kept])
+    kept = stored.join(incoming.select(*VISIT).distinct(), list(VISIT), "left_anti")
+    return union_sheets([incoming, kept])
+
+
+def consolidate_visits(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all sources, named in ``source``; a visit comes only from the last that has it."""
+    rows = union_sheets(tag_source(df, SOURCE, name) for name, df in sources.items())
+    ranked = F.array_intersect(F.lit(list(sources)[::-1]), F.collect_set(SOURCE))
+    outranked = (
+        drop_null_keys(rows, VISIT)
+        .groupBy(*VISIT)
+        .agg(F.slice(ranked, 2, len(sources)).alias(SOURCE))
+        .withColumn(SOURCE, F.explode(SOURCE))
+    )
+    return rows.join(outranked, [*VISIT, SOURCE], "left_anti").select(*rows.columns)
 
 
 def reentered_visits(stored: DataFrame, incoming: DataFrame) -> DataFrame:

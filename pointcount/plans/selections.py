@@ -11,8 +11,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointcount.functions.columns import all_of
-from pointcount.operators import distinct_values, enrich, filter_in, number_rows, tally
+from pointcount.functions.columns import all_of, any_of
+from pointcount.operators import distinct_values, enrich, number_rows, tally
+from pointcount.operators.filters import is_among
 from pointcount.runtime.sizing import fits_broadcast
 from pointcount.schema import COMMON_NAME, HABITAT, UNIT, WATCHLIST
 
@@ -21,6 +22,9 @@ SELECTION = "selection_id"
 # Selections too many to broadcast meet the records in this many parts of a shuffle.
 OPEN_SELECTION_SALTS = 256
 
+# A scan that has to test more selections than this gains nothing over the join that follows it.
+MAX_PUSHED_SELECTIONS = 64
+
 FACETS = {"habitat": HABITAT, "unit": UNIT, "season": "season", "species": COMMON_NAME}
 
 
@@ -31,6 +35,14 @@ def facet_options(observations: DataFrame) -> DataFrame:
     return number_rows(values, ["value"], by=["facet"])
 
 
+def _is_selected(habitats, units, seasons, species, watchlist_only) -> Column:
+    chosen = {HABITAT: habitats, UNIT: units, "season": seasons}
+    if species:
+        chosen[COMMON_NAME] = species
+    conditions = [is_among(column, values) for column, values in chosen.items()]
+    return all_of([*conditions, F.col(WATCHLIST)] if watchlist_only else conditions)
+
+
 def select_observations(
     observations: DataFrame,
     habitats: Collection[str] | None = None,
@@ -40,12 +52,18 @@ def select_observations(
     watchlist_only: bool = False,
 ) -> DataFrame:
     """The records of one selection. All of its conditions are pushed down to the scan."""
-    selected = observations
-    for column, values in ((HABITAT, habitats), (UNIT, units), ("season", seasons)):
-        selected = filter_in(selected, column, values)
-    if species:
-        selected = filter_in(selected, COMMON_NAME, species)
-    return selected.where(WATCHLIST) if watchlist_only else selected
+    return observations.where(_is_selected(habitats, units, seasons, species, watchlist_only))
+
+
+def narrow_to_selections(observations: DataFrame, selections: DataFrame) -> DataFrame:
+    """Let the scan skip the records that none of a few saved selections wants. Starts a job."""
+    if not fits_broadcast(selections):
+        return observations
+    choices = selections.select("habitats", "units", "seasons", "species", "watchlist_only")
+    rows = choices.take(MAX_PUSHED_SELECTIONS + 1)
+    if len(rows) > MAX_PUSHED_SELECTIONS:
+        return observations
+    return observations.where(any_of([F.lit(False), *(_is_selected(*row) for row in rows)]))
 
 
 def _allows(choices: str, column: str) -> Column:

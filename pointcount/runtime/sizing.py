@@ -12,9 +12,6 @@ MIB = 1024 * 1024
 # Measured on compressed files, so it leaves room for them to unpack many times over.
 BROADCAST_LIMIT_BYTES = 4 * MIB
 
-# Spark does not cut files into smaller splits than this, however many cores are idle.
-_SMALLEST_SPLIT_BYTES = 4 * MIB
-
 # The planner answers with sizes of this order when it has no statistics.
 _UNKNOWN_BYTES = 2**55
 
@@ -39,17 +36,6 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
-def use_all_cores(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal out a table that is too small for its scan to give every core a split.
-
-    Worth it before costly row-by-row work such as encoding. Larger tables are not shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(df)
-    is_small = size is not None and size < min(cores * _SMALLEST_SPLIT_BYTES, 64 * MIB)
-    return df.repartition(cores, *keys) if is_small else df
-
-
 def task_count(df: DataFrame, bytes_per_task: int) -> int:
     """How many tasks to give work that costs far more per byte than a scan: at least all cores."""
     spark = df.sparkSession

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark leaves this file in a dataset that it has finished. Clusters can turn that off, so writers
 # pass the option that turns it on.
@@ -40,13 +42,20 @@ def is_complete(spark: SparkSession, dataset: str) -> bool:
     return exists(spark, join(dataset, SUCCESS))
 
 
-def ensure_replaceable(spark: SparkSession, dataset: str) -> None:
-    """Refuse a location that holds anything but a dataset, whole or half written, from Spark.
+def ensure_replaceable(df: DataFrame, dataset: str) -> None:
+    """Refuse to write ``df`` over its own input, or over anything but a dataset from Spark.
 
-    Overwriting clears a folder, so this keeps a mistyped output path from costing its files.
+    Overwriting clears a folder before the first row is read, so this keeps a mistyped output path
+    from costing its files.
     """
+    spark = df.sparkSession
     file_system, location = locate(spark, dataset)
-    if not file_system.exists(location) or is_complete(spark, dataset):
+    if not file_system.exists(location):
+        return
+    folder = f"{qualified(spark, dataset)}/"
+    if any(f"{unquote(uri).replace(':///', ':/', 1)}/".startswith(folder) for uri in df.inputFiles()):
+        raise ValueError(f"Not replacing {dataset}: the new rows are read from there")
+    if is_complete(spark, dataset):
         return
     for entry in file_system.listStatus(location):
         name = entry.getPath().getName()
@@ -54,6 +63,20 @@ def ensure_replaceable(spark: SparkSession, dataset: str) -> None:
             raise FileExistsError(f"Not replacing {dataset}: {name} was not written by Spark")
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in a folder."""
+    file_system, location = locate(spark, folder)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is still free."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     file_system, location = locate(spark, pattern)

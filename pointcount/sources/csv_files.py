@@ -30,7 +30,7 @@ _DIALECT = {
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a CSV dataset. Every file of it starts with the header."""
-    storage.ensure_replaceable(df.sparkSession, path)
+    storage.ensure_replaceable(df, path)
     # As text, a timestamp shows a fraction of a second exactly when it has one.
     wall_clocks = [name for name, kind in df.dtypes if kind == "timestamp_ntz"]
     rows = df.withColumns({name: F.col(quoted(name)).cast("string") for name in wall_clocks})

@@ -1,9 +1,9 @@
 """Rewriting some partitions of a Parquet table so that a crash loses nothing.
 
-Spark swaps partition folders one after another, and a job that dies in between leaves some of
-them missing. The old content is therefore first copied to a backup inside the table's folder,
-where scans do not see it, and the next rewrite starts by restoring a backup that is still open.
-A table takes one writer at a time.
+The new partitions are written once, to a folder inside the table that scans do not see. When they
+are complete they change places with the old ones, and the next rewrite starts by finishing a swap
+that was interrupted. The old partitions stay under ``_rewrites`` until the table's owner clears
+them. A table takes one writer at a time, on a file system that renames folders atomically.
 """
 
 from __future__ import annotations
@@ -18,50 +18,76 @@ from pyspark.sql.types import StructType
 from pointcount.runtime import storage
 from pointcount.sources.tables import read_table, write_table
 
-_BACKUPS = "_backups"
-_STATE = "_STATE"
-_OPEN = "open"
-_CLOSED = "closed"
+_REWRITES = "_rewrites"
+_STAGED = "_STAGED"
+_FINISHED = "_FINISHED"
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A stored table whose partitions are replaced whole."""
+    """A stored table whose partitions, by one ``column``, are replaced whole."""
 
     spark: SparkSession
     path: str
     schema: StructType
-    partition_by: Sequence[str]
+    column: str
     sort_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """Scan the table."""
         return read_table(self.spark, self.path, self.schema)
 
-    def rewrite(self, partitions: Column, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self, partitions: Column, change: Callable[[DataFrame], DataFrame], name: str | None = None
+    ) -> None:
         """Replace the rows of the ``partitions`` by what ``change`` makes of them.
 
-        ``change`` must stay within these partitions and empty none of them. After a crash it may
-        meet new partitions that it has already written, so it must also be safe to repeat.
+        ``change`` must stay within these partitions and empty none of them. A rewrite with a
+        ``name`` takes effect once, however often it is asked for.
         """
-        if storage.matching(self.spark, storage.join(self.path, "*.parquet")):
-            raise ValueError(f"{self.path} is not partitioned by {', '.join(self.partition_by)}")
+        self._check_layout()
         self.recover()
-        backup = storage.join(self.path, _BACKUPS, uuid.uuid4().hex)
-        old_rows = write_table(self.read().where(partitions), backup)
-        storage.write_text(self.spark, storage.join(backup, _STATE), _OPEN)
-        self._swap_in(change(old_rows), backup)
-        file_system, own_backup = storage.locate(self.spark, backup)
-        file_system.delete(own_backup, True)
+        folder = self._folder(name or uuid.uuid4().hex)
+        if storage.exists(self.spark, storage.join(folder, _FINISHED)):
+            return
+        rows = change(self.read().where(partitions))
+        write_table(rows, storage.join(folder, "new"), [self.column], self.sort_by)
+        storage.write_text(self.spark, storage.join(folder, _STAGED), "")
+        self._swap_in(folder)
 
     def recover(self) -> None:
-        """Put back the old rows of a rewrite that was interrupted, if there was one."""
-        backups = storage.join(self.path, _BACKUPS)
-        for name in storage.folders_holding(self.spark, backups, _STATE):
-            backup = storage.join(backups, name)
-            if storage.read_text(self.spark, storage.join(backup, _STATE)) == _OPEN:
-                self._swap_in(read_table(self.spark, backup, self.schema), backup)
-
-    def _swap_in(self, rows: DataFrame, backup: str) -> None:
-        write_table(rows, self.path, self.partition_by, self.sort_by, keep_other_partitions=True)
-        storage.write_text(self.spark, storage.join(backup, _STATE), _CLOSED)
+        """Finish a swap that was interrupted, if there was one."""
+        for name in self._marked(_STAGED) - self._marked(_FINISHED):
+            self._swap_in(self._folder(name))
+
+    def finished_rewrites(self) -> set[str]:
+        """The names of the rewrites that the rows reflect. Raises if one is only half done."""
+        finished = self._marked(_FINISHED)
+        if self._marked(_STAGED) - finished:
+            raise RuntimeError(f"A rewrite of {self.path} was interrupted; run it again first")
+        return finished
+
+    def mark_finished(self, names: set[str]) -> None:
+        """Note that the rows reflect these rewrites, as those of a copy do."""
+        for name in names:
+            storage.write_text(self.spark, storage.join(self._folder(name), _FINISHED), "")
+
+    def _folder(self, name: str) -> str:
+        return storage.join(self.path, _REWRITES, name)
+
+    def _marked(self, marker: str) -> set[str]:
+        return set(storage.folders_holding(self.spark, storage.join(self.path, _REWRITES), marker))
+
+    def _check_layout(self) -> None:
+        for name in storage.names_in(self.spark, self.path):
+            if not name.startswith(("_", ".", f"{self.column}=")):
+                raise ValueError(f"{self.path} is not partitioned by {self.column}: it has {name}")
+
+    def _swap_in(self, folder: str) -> None:
+        for name in storage.names_in(self.spark, storage.join(folder, "new")):
+            if name.startswith(f"{self.column}="):
+                current = storage.join(self.path, name)
+                if storage.exists(self.spark, current):
+                    storage.move(self.spark, current, storage.join(folder, "old", name))
+                storage.move(self.spark, storage.join(folder, "new", name), current)
+        storage.write_text(self.spark, storage.join(folder, _FINISHED), "")

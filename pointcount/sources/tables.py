@@ -14,9 +14,9 @@ from pointcount.schema import CLEAN_SCHEMA, HABITAT, PLOT, SELECTION_SCHEMA, UNI
 from pointcount.sources.csv_files import read_csv, write_csv
 from pointcount.vocabulary import DEFAULT_UNIT_NAMES
 
-# Seasons arrive and are corrected a year at a time. Within a year, sorted files compress well
-# and let a reader skip the row groups of other habitats and units.
-OBSERVATION_PARTITIONS = ("year",)
+# Seasons arrive and are corrected a year at a time. Within a year, a unit's records lie together
+# and sorted, so they compress well and a reader skips the files of other habitats and units.
+OBSERVATION_PARTITION = "year"
 OBSERVATION_ORDER = (HABITAT, UNIT, PLOT, "date")
 
 
@@ -48,31 +48,32 @@ def read_sheets(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, Data
 
 
 def write_table(
-    df: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-    sort_by: Sequence[str] = (),
-    keep_other_partitions: bool = False,
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace a table, or only the partitions that ``df`` has rows for, and scan it again.
+    """Replace a table and scan it again.
 
     Rows are sorted within each task only, so a dominant partition value stays spread out.
     """
-    storage.ensure_replaceable(df.sparkSession, path)
+    storage.ensure_replaceable(df, path)
     rows = df.sortWithinPartitions(*partition_by, *sort_by) if sort_by else df
     (
         rows.write.mode("overwrite")
         .options(**storage.MARK_SUCCESS)
-        .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(*partition_by)
         .parquet(path)
     )
     return read_table(df.sparkSession, path, df.schema.toNullable())
 
 
+def gather_by_unit(df: DataFrame) -> DataFrame:
+    """Bring each year's records of a unit together; adaptive execution splits the large units."""
+    return df.hint("rebalance", OBSERVATION_PARTITION, HABITAT, UNIT)
+
+
 def write_observations(df: DataFrame, path: str) -> DataFrame:
     """Replace a stored clean table and scan it again."""
-    return write_table(df, path, OBSERVATION_PARTITIONS, OBSERVATION_ORDER)
+    return write_table(gather_by_unit(df), path, [OBSERVATION_PARTITION], OBSERVATION_ORDER)
 
 
 def _write_csv_result(df: DataFrame, path: str) -> DataFrame:

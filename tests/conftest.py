@@ -34,6 +34,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A realistic programme of some 40,000 archived records."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data sf0.01", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -4,13 +4,16 @@ import pytest
 
 from pointcount.jobs import (
     build_yearly_summary,
+    copy_table,
     merge_later_seasons,
     merge_seasons,
     refresh_yearly_summary,
 )
-from pointcount.sources import partitions
+from pointcount.runtime import storage
+from pointcount.schema import CLEAN_SCHEMA
 from pointcount.sources.data_folder import DataFolder
 from pointcount.sources.tables import read_observations, write_observations, write_table
+from pointcount.streaming.tables import AppendTable
 from tests.builders import frame, record, sheet_row, write_data_folder
 from tests.comparing import assert_rows, rows_of
 
@@ -36,38 +39,58 @@ def test_merging_twice_changes_nothing_and_spares_other_years(spark, table):
         merged = merge_seasons(frame(spark, INCOMING), str(table))
         assert_rows(merged, rows_of(frame(spark, KEPT + INCOMING)))
     assert untouched and files_under(table / "year=2019") == untouched
-    assert not files_under(table / "_backups")
+    stored = spark.read.option("mergeSchema", True).parquet(str(table))
+    assert sorted(stored.columns) == sorted(CLEAN_SCHEMA.names)
 
 
-def test_keyless_rows_of_an_earlier_merge_survive_the_next(spark, table):
-    later = [record(plot_name=None, observer="later")]
+def test_another_delivery_adds_even_a_keyless_row_that_an_earlier_one_had(spark, table):
+    later = [record(plot_name=None, observer="later"), KEYLESS]
     merge_seasons(frame(spark, INCOMING), str(table))
     merged = merge_seasons(frame(spark, later), str(table))
     assert_rows(merged, rows_of(frame(spark, KEPT + INCOMING + later)))
 
 
-@pytest.mark.parametrize("swapped", [False, True])
-def test_a_crash_while_partitions_are_swapped_loses_nothing(spark, table, monkeypatch, swapped):
-    def crash(rows, path, *args, **kwargs):
-        if path != str(table):
-            return write_table(rows, path, *args, **kwargs)
-        if swapped:
-            write_table(rows, path, *args, **kwargs)
-        for file in files_under(table / "year=2020"):
-            file.unlink()
-        raise ConnectionError("lost in the middle of the commit")
+def test_a_copy_knows_what_was_merged_into_the_original(spark, table, tmp_path):
+    merge_seasons(frame(spark, INCOMING), str(table))
+    copy_table(spark, str(table), str(tmp_path / "copy"))
+    merged = merge_seasons(frame(spark, INCOMING[::-1]), str(tmp_path / "copy"))
+    assert_rows(merged, rows_of(frame(spark, KEPT + INCOMING)))
+
+
+def test_a_table_is_not_copied_onto_itself(spark, table):
+    with pytest.raises(ValueError, match="read from there"):
+        copy_table(spark, str(table), str(table))
+    assert read_observations(spark, str(table)).count() == len(KEPT + REPLACED)
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2, 4])
+def test_a_crash_while_partitions_are_swapped_loses_nothing(spark, table, monkeypatch, moves):
+    move, allowed = storage.move, [True] * moves
+
+    def crash(*arguments):
+        if not allowed:
+            raise ConnectionError("lost in the middle of the commit")
+        allowed.pop()
+        move(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(partitions, "write_table", crash)
+        patch.setattr(storage, "move", crash)
         merge_seasons(frame(spark, INCOMING), str(table))
+    with pytest.raises(RuntimeError, match="interrupted"):
+        copy_table(spark, str(table), f"{table}-copy")
     merged = merge_seasons(frame(spark, INCOMING), str(table))
     assert_rows(merged, rows_of(frame(spark, KEPT + INCOMING)))
 
 
-def test_an_unpartitioned_table_is_refused(spark, tmp_path):
-    write_table(frame(spark, KEPT), str(tmp_path))
+@pytest.mark.parametrize("layout", ["flat", "streamed"])
+def test_a_table_that_is_not_partitioned_by_year_is_refused_unharmed(spark, tmp_path, layout):
+    if layout == "flat":
+        write_table(frame(spark, KEPT), str(tmp_path))
+    else:
+        AppendTable(spark, str(tmp_path), CLEAN_SCHEMA).append(frame(spark, KEPT), 0)
     with pytest.raises(ValueError, match="not partitioned"):
         merge_seasons(frame(spark, INCOMING), str(tmp_path))
+    assert read_observations(spark, str(tmp_path)).count() == len(KEPT)
 
 
 def test_the_summary_is_redone_for_touched_groups_only(spark, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pointcount import operators as op
-from pointcount.runtime.session import default_settings, literal_table
+from pointcount.runtime.session import changed_settings, literal_table
 from tests.comparing import assert_rows, rows_of
 
 
@@ -136,12 +136,21 @@ def test_numbering_across_partitions_equals_a_full_sort(spark):
     words = {"".join(chance.choices("abé\U0001f426", k=chance.randint(0, 4))) for _ in range(200)}
     rows = [(chance.choice("xy"), chance.randint(1, 3), word) for word in words]
     table = literal_table(spark, rows, "g string, n int, word string")
-    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = op.number_rows(table, ["n", "word"], by=["g"])
-    assert len(numbered.inputFiles()) > 2
+    numbered = op.number_rows(table.repartition(3), ["n", "word"], by=["g"])
     expected = [
         (*row, position)
         for group in "xy"
         for position, row in enumerate(sorted(r for r in rows if r[0] == group), start=1)
     ]
     assert_rows(numbered, expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_a_hot_key(spark, how):
+    rows = spark.range(3000).selectExpr("nullif(if(id % 2 = 0, 0, id % 50), 7) AS key", "id")
+    lookup = spark.range(60).selectExpr("id % 30 AS key", "id AS name")
+    assert_rows(op.salted_join(rows, lookup, ["key"], "id", how), rows_of(rows.join(lookup, "key", how)))
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with changed_settings(spark, shuffled):
+        hot = op.salted_join(rows, lookup, ["key"], "id", how).where("key = 0")
+        assert hot.select(F.spark_partition_id()).distinct().count() > 3

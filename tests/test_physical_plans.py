@@ -3,14 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pointcount.catalog import all_queries
 from pointcount.operators import enrich
 from pointcount.plans import queries as plans
 from pointcount.plans.cleaning import clean_observations, union_sources
 from pointcount.plans.selections import select_observations
+from pointcount.runtime.session import default_settings
 from pointcount.sources.data_folder import DataFolder, read_archive
-from pointcount.sources.tables import read_sheets, read_units
+from pointcount.sources.tables import read_sheets, read_units, write_observations
+from tests.builders import frame, record, selection, write_data_folder
 
 PLANS = [name for name, query in all_queries().items() if query.__module__ == plans.__name__]
 
@@ -31,9 +34,9 @@ def test_no_cross_join_global_window_or_python(spark, sample_data, name):
     plan = plan_of(getattr(plans, name)(spark, sample_data))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", plan)
     assert ("MapInArrow" in plan) == ("workbook" in name)
-    # Only the one-row partial results of a grand total may meet in a single task.
+    # Only partial grand totals, and counts per unit or species, may meet in a single task.
     for below in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
-        assert "HashAggregate(keys=[]" in below
+        assert ("HashAggregate(" if name.endswith("_ranking") else "HashAggregate(keys=[]") in below
 
 
 def test_cleaning_shuffles_once_and_broadcasts_the_small_lookup(spark, sample_data):
@@ -86,5 +89,29 @@ def test_plans_with_several_branches_scan_the_records_once(spark, sample_data, n
 
 
 @pytest.mark.parametrize("name", ["facet_options", "unit_ranking", "watchlist_ranking"])
-def test_numbered_results_are_read_from_their_sorted_copy(spark, sample_data, name):
-    assert "observation_archive" not in plan_of(getattr(plans, name)(spark, sample_data))
+def test_numbered_results_start_no_job_until_they_are_read(spark, sample_data, name):
+    spark.sparkContext.setJobGroup(name, "building a plan")
+    getattr(plans, name)(spark, sample_data)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(name) == []
+
+
+def test_requested_downloads_are_pushed_to_the_scan(spark, tmp_path):
+    saved = [
+        selection(1, units=["OAKS"], download=True),
+        selection(2, species=["Wren", "Rail"], download=True),
+        selection(3, units=["FENS"]),
+    ]
+    data = write_data_folder(tmp_path, observation_archive=[record()], dashboard_selections=saved)
+    plan = plan_of(all_queries()["export_selection"](spark, data))
+    pushed = re.search(r"observation_archive.*PushedFilters: (.*), ReadSchema", plan)[1]
+    assert "OAKS" in pushed and "Rail" in pushed and "FENS" not in pushed
+
+
+def test_a_unit_lies_in_few_files_and_a_dominant_one_is_split(spark, tmp_path):
+    units = [f"U{number % 40}" for number in range(2000)] + ["HUGE"] * 8000
+    rows = frame(spark, [record(admin_unit_code=unit, visit=i) for i, unit in enumerate(units)])
+    with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}):
+        stored = write_observations(rows.repartition(8), str(tmp_path))
+    files = stored.groupBy("admin_unit_code").agg(F.count_distinct(F.input_file_name())).collect()
+    assert all((count > 1) == (unit == "HUGE") for unit, count in files)

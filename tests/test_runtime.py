@@ -6,7 +6,7 @@ import pytest
 
 from pointcount.runtime import scratch, storage
 from pointcount.runtime.session import default_settings, run_concurrently
-from pointcount.runtime.sizing import MIB, task_count, use_all_cores
+from pointcount.runtime.sizing import MIB, task_count
 from pointcount.sources.csv_files import write_csv
 from pointcount.sources.tables import write_table
 
@@ -52,6 +52,26 @@ def test_writers_replace_half_written_output_but_no_other_files(spark, tmp_path,
     assert precious.exists()
 
 
+@pytest.mark.parametrize("write", [write_table, write_csv])
+def test_writers_refuse_to_replace_their_own_input(spark, tmp_path, write):
+    table = tmp_path / "all seasons" / "year=2020"
+    rows = write_table(spark.range(3), str(table))
+    for target in (table, table.parent, f"file://{table}/"):
+        with pytest.raises(ValueError, match="read from there"):
+            write(rows, str(target))
+    write(spark.range(1), str(table)[:-1])
+    write(rows, str(table)[:-1])
+    assert rows.count() == 3
+
+
+def test_scratch_space_deletes_its_own_tables_and_no_others(spark, tmp_path):
+    with scratch.scratch_space(spark, "test") as space:
+        first, second = (space.store(spark.range(5), "numbers") for _ in range(2))
+        space.release(first, str(tmp_path))
+        assert len(storage.names_in(spark, space.root)) == 1 and second.count() == 5
+    assert tmp_path.exists() and not storage.exists(spark, space.root)
+
+
 def test_default_settings_yield_to_the_user_and_do_not_linger(spark):
     chosen, free = "spark.sql.shuffle.partitions", "spark.sql.pivotMaxValues"
     before = spark.conf.get(chosen), spark.conf.get(free)
@@ -71,5 +91,3 @@ def test_parallelism_follows_the_size_of_the_input(spark):
     small, huge = spark.range(100, numPartitions=1), spark.range(2**40)
     assert task_count(small, MIB) == cores
     assert task_count(huge, 1024 * MIB) == 8192
-    assert use_all_cores(small).rdd.getNumPartitions() == cores
-    assert use_all_cores(huge) is huge
