@@ -22,7 +22,7 @@ from pointcount.sources.deliveries import latest_by_name
 from pointcount.sources.records import accepted_rows, rejected_records
 from pointcount.sources.sheet_files import parse_sheet_files
 from pointcount.streaming import runner
-from pointcount.streaming.tables import AppendTable, UpsertTable
+from pointcount.streaming.tables import AppendTable, CompactingTable, UpsertTable
 
 _FILE_SCHEMA = StructType(
     [
@@ -37,24 +37,31 @@ class SheetStore:
     """The rows of the current delivery of every file name, and what had to be rejected.
 
     Rows are stored under their delivery's ``file_id``, and ``files`` says which delivery of a name
-    is current. Updating that one entry replaces all of the name's rows at once.
+    is current. Updating that one entry replaces all of the name's rows at once, and the replaced
+    ones are left behind whenever folders are merged.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.files = UpsertTable(spark, storage.join(output, "files"), _FILE_SCHEMA, ["file_name"])
         self.quarantine = AppendTable(spark, storage.join(output, "quarantine"), QUARANTINE_SCHEMA)
-        self._rows = AppendTable(spark, storage.join(output, "rows"), _ROW_SCHEMA)
+        self._rows = CompactingTable(spark, storage.join(output, "rows"), _ROW_SCHEMA)
 
     def upsert(self, deliveries: DataFrame, batch_id: int) -> None:
         """Store a batch of deliveries. One that is older than the current one is only counted."""
         arrived = latest_by_name(deliveries).persist()
-        known = self.files.read(before=batch_id).join(arrived, "file_name", "left_semi")
+        before = self.files.read(before=batch_id)
+        known = before.join(arrived, "file_name", "left_semi")
         current = latest_by_name(arrived.unionByName(known)).persist()
         records = parse_sheet_files(deliveries).persist()
         rows = accepted_rows(records).join(current, "file_id", "left_semi")
+
+        def live(stored: DataFrame) -> DataFrame:
+            after = before.join(arrived, "file_name", "left_anti").unionByName(current)
+            return stored.join(after, "file_id", "left_semi")
+
         # Rejects of every delivery are kept, or the quarantine would depend on arrival order.
         appends = [
-            partial(self._rows.append, rows, batch_id),
+            partial(self._rows.store, rows, batch_id, live),
             partial(self.quarantine.append, rejected_records(records), batch_id),
         ]
         try:
@@ -66,23 +73,25 @@ class SheetStore:
 
     def read(self) -> DataFrame:
         """The stored table: ``file_id``, the raw columns and ``file_name``."""
-        current = self.files.read().select("file_id", "file_name")
-        return self._rows.read().join(current, "file_id")
+        files, rows = self._snapshot()
+        return rows.join(files.select("file_id", "file_name"), "file_id")
 
     def summary(self) -> DataFrame:
         """Per file name: its current delivery, its deliveries, and its stored and at-risk rows."""
-        counts = (
-            self._rows.read()
-            .groupBy("file_id")
-            .agg(F.count("*").alias("stored_rows"), F.count_if(WATCHLIST).alias("watchlist_rows"))
+        files, rows = self._snapshot()
+        counts = rows.groupBy("file_id").agg(
+            F.count("*").alias("stored_rows"), F.count_if(WATCHLIST).alias("watchlist_rows")
         )
-        current = self.files.read().join(counts, "file_id", "left").fillna(0)
+        current = files.join(counts, "file_id", "left").fillna(0)
         return current.select(*_FILE_SCHEMA.names, "stored_rows", "watchlist_rows")
 
+    def _snapshot(self) -> tuple[DataFrame, DataFrame]:
+        """Files and rows after the same batch, although the rows of the next may be written."""
+        batches = self.files.batch_count()
+        return self.files.read(before=batches), self._rows.versions(batches).to(_ROW_SCHEMA)
+
 
-def start_loading(
-    deliveries: DataFrame, output: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep the :class:`SheetStore` under ``output`` current from a stream of deliveries."""
+def start_loading(deliveries: DataFrame, output: str, **options) -> StreamingQuery:
+    """Keep the :class:`SheetStore` under ``output`` current; ``options`` go to ``runner.start``."""
     store = SheetStore(deliveries.sparkSession, output)
-    return runner.start(deliveries, store.upsert, output, interval)
+    return runner.start(deliveries, store.upsert, output, **options)

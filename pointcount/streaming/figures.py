@@ -1,6 +1,7 @@
 """Running figures over a stream of clean records.
 
 Each job aggregates in Spark's state store and upserts only the groups that a batch changed.
+Their ``options`` are those of ``runner.start``.
 """
 
 from __future__ import annotations
@@ -40,14 +41,12 @@ def daily_volume_table(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, storage.join(output, "daily_volume"), schema, ["day", HABITAT])
 
 
-def start_daily_volume(
-    observations: DataFrame, output: str, interval: str | None = None
-) -> StreamingQuery:
+def start_daily_volume(observations: DataFrame, output: str, **options) -> StreamingQuery:
     """Keep the number of records per calendar day and habitat."""
     table = daily_volume_table(observations.sparkSession, output)
     dated = observations.withColumn("day", F.col("date").cast("date"))
     counts = count_by(dated, table.keys, keep_null_keys=False)
-    return runner.start(counts, table.upsert, output, interval)
+    return runner.start(counts, table.upsert, output, **options)
 
 
 def unit_kpis_table(spark: SparkSession, output: str) -> UpsertTable:
@@ -59,9 +58,7 @@ def unit_kpis_table(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, storage.join(output, "unit_kpis"), schema, [UNIT, HABITAT])
 
 
-def start_unit_kpis(
-    observations: DataFrame, output: str, interval: str | None = None
-) -> StreamingQuery:
+def start_unit_kpis(observations: DataFrame, output: str, **options) -> StreamingQuery:
     """Keep the exact numbers of records, species, plots and at-risk species per unit and habitat.
 
     The state has an entry for each value seen in a unit, so a large unit is spread over all
@@ -96,7 +93,7 @@ def start_unit_kpis(
         )
         table.upsert(drop_null_keys(after, [COUNT]), batch_id)
 
-    return runner.start(changes, store_batch, output, interval)
+    return runner.start(changes, store_batch, output, **options)
 
 
 def watchlist_register_table(spark: SparkSession, output: str) -> UpsertTable:
@@ -109,9 +106,7 @@ def watchlist_register_table(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, path, schema, [PLOT, COMMON_NAME])
 
 
-def start_watchlist_register(
-    observations: DataFrame, output: str, interval: str | None = None
-) -> StreamingQuery:
+def start_watchlist_register(observations: DataFrame, output: str, **options) -> StreamingQuery:
     """Keep when each at-risk species was first and last recorded on each plot, and who found it."""
     table = watchlist_register_table(observations.sparkSession, output)
     sightings = drop_null_keys(observations.where(WATCHLIST), [*table.keys, "date"])
@@ -123,4 +118,4 @@ def start_watchlist_register(
         F.max("date").alias("last_date"),
         F.count("*").alias(COUNT),
     )
-    return runner.start(register, table.upsert, output, interval)
+    return runner.start(register, table.upsert, output, **options)

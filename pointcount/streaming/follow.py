@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from pointcount.runtime import storage
@@ -27,19 +29,23 @@ def follow_folder(
     output: str,
     units: str | None = None,
     interval: str | None = None,
+    state_partitions: int | None = None,
+    date_formats: Sequence[str] = (),
 ) -> None:
     """Feed the Parquet files that land in a folder to a streaming job, from where it left off.
 
     The ``clean`` job reads the subfolders ``forest`` and ``grassland``. Without an ``interval``
     the call returns once everything that has landed is stored.
     """
+    options = {"interval": interval, "state_partitions": state_partitions}
     if job == "clean":
         sheets = {
             habitat: read_stream(spark, storage.join(source, habitat.lower()), schema)
             for habitat, schema in SHEET_SCHEMAS.items()
         }
-        running = cleaning.start_cleaning(sheets, read_units(spark, units), output, interval)
+        names = read_units(spark, units)
+        running = cleaning.start_cleaning(sheets, names, output, date_formats, **options)
     else:
         start, schema = _SINGLE_INPUT_JOBS[job]
-        running = start(read_stream(spark, source, schema), output, interval)
+        running = start(read_stream(spark, source, schema), output, **options)
     running.awaitTermination()

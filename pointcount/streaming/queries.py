@@ -1,11 +1,17 @@
-"""Every streaming job as one call that backfills it from a data folder and returns its table."""
+"""Every streaming job as one call that backfills it from a data folder and returns its table.
+
+Called again with the same ``output``, a job resumes where it was stopped. Without one it works in
+scratch space.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from pointcount.runtime import storage
 from pointcount.runtime.scratch import new_folder
 from pointcount.runtime.session import run_concurrently
 from pointcount.schema import SHEET_DELIVERY_SCHEMA, SHEET_SCHEMAS
@@ -15,42 +21,58 @@ from pointcount.streaming import cleaning, deliveries, figures
 from pointcount.streaming.inputs import replay_table
 
 
-def stream_clean_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def _replay(spark: SparkSession, table: str, schema: StructType, output: str) -> DataFrame:
+    pieces = storage.join(output, "replay", table.rpartition("/")[2])
+    return replay_table(spark, table, schema, pieces)
+
+
+def stream_clean_sheets(
+    spark: SparkSession, data_dir: str, output: str | None = None, **options
+) -> DataFrame:
     """Clean both habitats' sheets batch by batch."""
-    data, output = DataFolder(data_dir), new_folder(spark, "clean")
-    replays = [partial(replay_table, spark, data.sheets[h], s) for h, s in SHEET_SCHEMAS.items()]
+    data, output = DataFolder(data_dir), output or new_folder(spark, "clean")
+    replays = [partial(_replay, spark, data.sheets[h], s, output) for h, s in SHEET_SCHEMAS.items()]
     sheets = dict(zip(SHEET_SCHEMAS, run_concurrently(spark, replays), strict=True))
-    cleaning.start_cleaning(sheets, read_units(spark, data.units), output).awaitTermination()
+    units = read_units(spark, data.units)
+    cleaning.start_cleaning(sheets, units, output, **options).awaitTermination()
     return cleaning.clean_table(spark, output).read()
 
 
-def stream_sheet_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sheet_deliveries(
+    spark: SparkSession, data_dir: str, output: str | None = None, **options
+) -> DataFrame:
     """Load the CSV sheets batch by batch and count what is stored for each file name."""
-    data, output = DataFolder(data_dir), new_folder(spark, "deliveries")
-    stream = replay_table(spark, data.sheet_files, SHEET_DELIVERY_SCHEMA)
-    deliveries.start_loading(stream, output).awaitTermination()
+    data, output = DataFolder(data_dir), output or new_folder(spark, "deliveries")
+    stream = _replay(spark, data.sheet_files, SHEET_DELIVERY_SCHEMA, output)
+    deliveries.start_loading(stream, output, **options).awaitTermination()
     return deliveries.SheetStore(spark, output).summary()
 
 
-def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_volume(
+    spark: SparkSession, data_dir: str, output: str | None = None, **options
+) -> DataFrame:
     """Count records per day and habitat batch by batch."""
-    data, output = DataFolder(data_dir), new_folder(spark, "daily-volume")
-    stream = replay_table(spark, data.archive, figures.DAILY_VOLUME_INPUT)
-    figures.start_daily_volume(stream, output).awaitTermination()
+    data, output = DataFolder(data_dir), output or new_folder(spark, "daily-volume")
+    stream = _replay(spark, data.archive, figures.DAILY_VOLUME_INPUT, output)
+    figures.start_daily_volume(stream, output, **options).awaitTermination()
     return figures.daily_volume_table(spark, output).read()
 
 
-def stream_unit_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unit_kpis(
+    spark: SparkSession, data_dir: str, output: str | None = None, **options
+) -> DataFrame:
     """Keep each unit's headline figures batch by batch."""
-    data, output = DataFolder(data_dir), new_folder(spark, "unit-kpis")
-    stream = replay_table(spark, data.archive, figures.UNIT_KPIS_INPUT)
-    figures.start_unit_kpis(stream, output).awaitTermination()
+    data, output = DataFolder(data_dir), output or new_folder(spark, "unit-kpis")
+    stream = _replay(spark, data.archive, figures.UNIT_KPIS_INPUT, output)
+    figures.start_unit_kpis(stream, output, **options).awaitTermination()
     return figures.unit_kpis_table(spark, output).read()
 
 
-def stream_watchlist_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_watchlist_register(
+    spark: SparkSession, data_dir: str, output: str | None = None, **options
+) -> DataFrame:
     """Register the first and last sightings of at-risk species batch by batch."""
-    data, output = DataFolder(data_dir), new_folder(spark, "watchlist-register")
-    stream = replay_table(spark, data.archive, figures.WATCHLIST_REGISTER_INPUT)
-    figures.start_watchlist_register(stream, output).awaitTermination()
+    data, output = DataFolder(data_dir), output or new_folder(spark, "watchlist-register")
+    stream = _replay(spark, data.archive, figures.WATCHLIST_REGISTER_INPUT, output)
+    figures.start_watchlist_register(stream, output, **options).awaitTermination()
     return figures.watchlist_register_table(spark, output).read()

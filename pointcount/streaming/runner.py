@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pointcount.runtime import storage
-from pointcount.runtime.session import default_settings
+from pointcount.runtime.session import changed_settings, default_settings
 
 CHECKPOINT = "checkpoint"
 
@@ -20,24 +20,36 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _default_partitions(spark: SparkSession) -> int:
+    """A single machine needs one for each core; a cluster's present cores say nothing."""
+    context = spark.sparkContext
+    if context.master.partition("[")[0] == "local" and spark.conf.get(_PARTITIONS, None) is None:
+        return context.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS))
 
 
 def start(
     changes: DataFrame,
     store_batch: Callable[[DataFrame, int], None],
     output: str,
-    interval: str | None,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to ``store_batch``, resuming from ``output``.
 
     With an ``interval`` such as ``"5 minutes"`` the job runs until stopped. Without one it works
     off what has arrived and ends. A batch may be handed over twice, with the same rows.
+
+    The first start cuts the state into ``state_partitions`` for good, so allow for all that the
+    job will ever see. The default is the session's number of shuffle partitions.
     """
     spark = changes.sparkSession
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    # Every shuffle partition holds a state store for good, so the default is one for each core.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, _STATE_SETTINGS | partitions):
+    partitions = {_PARTITIONS: str(state_partitions or _default_partitions(spark))}
+    with default_settings(spark, _STATE_SETTINGS), changed_settings(spark, partitions):
         return (
             changes.writeStream.outputMode("update")
             .foreachBatch(store_batch)

@@ -3,8 +3,10 @@
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from pointcount.catalog import expected_sql
@@ -12,7 +14,7 @@ from pointcount.runtime.session import literal_table
 from pointcount.schema import CLEAN_SCHEMA, RAW_SCHEMA, SHEET_DELIVERY_SCHEMA
 from pointcount.sources.data_folder import DataFolder
 from pointcount.sources.tables import write_observations
-from pointcount.streaming import cleaning, figures, queries
+from pointcount.streaming import cleaning, figures, queries, runner
 from pointcount.streaming.deliveries import SheetStore
 from pointcount.streaming.follow import follow_folder
 from pointcount.streaming.inputs import replay_table
@@ -119,16 +121,54 @@ def test_a_stored_table_is_replayed_whole_in_several_batches(spark, tmp_path, la
     else:
         write_observations(frame(spark, rows), str(table))
     output = str(tmp_path / "out")
-    stream = replay_table(spark, str(table), figures.DAILY_VOLUME_INPUT, batches=3)
+    stream = replay_table(spark, str(table), figures.DAILY_VOLUME_INPUT, f"{output}/replay", 3)
     running = figures.start_daily_volume(stream, output)
     running.awaitTermination()
     assert [batch["numInputRows"] for batch in running.recentProgress] == [4, 4, 4]
     assert [row[2] for row in rows_of(figures.daily_volume_table(spark, output).read())] == [12]
 
 
-def test_snapshots_bound_what_a_read_has_to_merge(spark, tmp_path):
+@pytest.mark.parametrize("files", [1, 4])
+@pytest.mark.parametrize("name", [name for name in vars(queries) if name.startswith("stream_")])
+def test_a_backfill_resumes_after_its_first_batch(
+    spark, awkward_data, tmp_path, monkeypatch, name, files
+):
+    for table, schema in TABLE_SCHEMAS.items():
+        rows, path = read_rows(awkward_data, table), tmp_path / f"{table}.parquet"
+        for part in range(files):
+            write_rows(path if files == 1 else path / f"{part}.parquet", rows[part::files], schema)
+    query, start, stored = getattr(queries, name), runner.start, []
+
+    def start_and_stop_once(changes, store_batch, output):
+        def store(batch, batch_id):
+            stored.append(batch_id)
+            if stored == [0, 1]:
+                raise ConnectionError("stopped")
+            store_batch(batch, batch_id)
+
+        return start(changes, store, output, state_partitions=2)
+
+    monkeypatch.setattr(runner, "start", start_and_stop_once)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        query(spark, str(tmp_path), str(tmp_path / "out"))
+    resumed = query(spark, str(tmp_path), str(tmp_path / "out"))
+    assert stored[:3] == [0, 1, 1]
+    if statement := expected_sql(name):
+        assert_matches_sql(resumed, awkward_data, statement)
+    else:
+        assert_rows(resumed.drop("received_at"), [("a/OAKS.csv", 2, 2, 0, 0), ("FENS", 3, 1, 1, 0)])
+
+
+def test_the_caller_chooses_the_number_of_state_partitions(spark, tmp_path):
+    write_rows(tmp_path / "in" / "0.parquet", [record()], CLEAN_SCHEMA)
+    follow_folder(spark, "daily-volume", str(tmp_path / "in"), str(tmp_path), state_partitions=3)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_merged_folders_bound_what_a_read_has_to_merge(spark, tmp_path):
     schema = StructType.fromDDL("key string, value int")
-    table = UpsertTable(spark, str(tmp_path), schema, ["key"], snapshot_every=3)
+    table = UpsertTable(spark, str(tmp_path), schema, ["key"])
     assert rows_of(table.read()) == []
     changes = [[("a", 0), (None, 0), ("b", 0)], [("a", 1)], [], [(None, 3)], [("c", 4)]]
     for batch_id, rows in enumerate(changes):
@@ -139,6 +179,17 @@ def test_snapshots_bound_what_a_read_has_to_merge(spark, tmp_path):
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=3", "batch=4"}
 
 
+def test_reads_and_storage_follow_the_live_deliveries_not_their_history(spark, tmp_path):
+    store = SheetStore(spark, str(tmp_path))
+    for batch_id in range(9):
+        again = delivery(batch_id, f"Visit\n{batch_id}", "same.csv", day=batch_id + 1)
+        store.upsert(frame(spark, [again], SHEET_DELIVERY_SCHEMA), batch_id)
+    assert rows_of(store.read().select("visit")) == [(8,)]
+    read = [path for path in store.read().inputFiles() if Path(path).parents[1].name == "rows"]
+    assert_rows(spark.read.parquet(*read).select("visit"), [(3,), (7,), (8,)])
+    assert not any((tmp_path / "rows" / f"batch={batch_id}").exists() for batch_id in range(3))
+
+
 def test_a_half_written_batch_is_invisible(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), StructType.fromDDL("value int"))
     for batch_id in range(2):
