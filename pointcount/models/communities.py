@@ -23,6 +23,9 @@ from pointcount.schema import HABITAT, PLOT, SCIENTIFIC_NAME
 
 MAX_STEPS = 50
 
+# No division is returned in which a larger share of the plots is nearer to another community.
+MAX_MISPLACED = 0.05
+
 # Centres count as settled once none of them moves further than this.
 SETTLED = 1e-3
 
@@ -110,6 +113,11 @@ def _with_room_for_one_more(division: _Division, k: int) -> tuple[float, np.ndar
     return cost, np.vstack([np.delete(means, [i, j], axis=0), merged])
 
 
+def _misplaced_share(division: _Division) -> float:
+    nearest = F.array_min(_squared_distances(division.means))
+    return division.plots.agg(F.avg((nearest < F.col("gap")).cast("int"))).first()[0]
+
+
 def _settle(profiles: DataFrame, centres: np.ndarray, k: int) -> DataFrame:
     """Improve a division until its means stand still and no single profile is badly served.
 
@@ -119,15 +127,17 @@ def _settle(profiles: DataFrame, centres: np.ndarray, k: int) -> DataFrame:
     for _ in range(MAX_STEPS):
         division = _assign(profiles, centres)
         centres = division.means
-        if division.movement > SETTLED:
+        if division.movement > SETTLED or _misplaced_share(division) > MAX_MISPLACED:
             continue
         fit = division.plots.agg(F.sum("gap"), F.max("gap"), F.max_by("features", "gap"))
         total, worst_gap, worst_profile = fit.first()
         price, others = _with_room_for_one_more(division, k)
         worthwhile = WORTHWHILE_GAIN * total if len(centres) == k else 0.0
         if worst_gap - price <= worthwhile + _SAME_PROFILE:
-            break
+            return division.plots
         centres = np.vstack([others, worst_profile.toArray()])
+    if len(division.means) < k or _misplaced_share(division) > MAX_MISPLACED:
+        raise RuntimeError(f"The communities did not settle in {MAX_STEPS} steps")
     return division.plots
 
 

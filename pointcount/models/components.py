@@ -13,11 +13,11 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointcount.models import kernels
-from pointcount.operators import salted_join
+from pointcount.operators import join_lookup
 from pointcount.runtime.scratch import Workspace, materialize, scratch_space
 
 EDGES_PER_TASK = 500_000
@@ -40,19 +40,22 @@ def _contract(space: Workspace, edges: DataFrame, edges_per_task: int, seed: int
     """The components as a plan over tables of ``space``."""
     cores = space.spark.sparkContext.defaultParallelism
     block_count = max(cores, math.ceil(edges.count() / edges_per_task))
-    local = space.store(_merge_within_blocks(edges, block_count, seed), "groups")
-    space.release(edges)
-    groups = local.groupBy("node").agg(F.min_by("component", "rank").alias("component"))
-    links = (
-        local.select("node", F.col("component").alias("b"))
-        .join(groups.withColumnRenamed("component", "a"), "node")
-        .where(F.col("a") != F.col("b"))
+    # A node has no more rows than there are blocks.
+    by_rank = Window.partitionBy("node").orderBy("rank")
+    local = _merge_within_blocks(edges, block_count, seed).select(
+        "node",
+        F.first("component").over(by_rank).alias("a"),
+        F.col("component").alias("b"),
+        (F.row_number().over(by_rank) == 1).alias("is_first"),
     )
-    links = space.store(links.select("a", "b").distinct(), "links")
-    if links.isEmpty():
+    local = space.store(local, "groups")
+    space.release(edges)
+    groups = local.where("is_first").select("node", F.col("a").alias("component"))
+    links = space.store(local.where("a != b").select("a", "b").distinct(), "links")
+    if not links.count():
         return groups
     merged = _contract(space, links, edges_per_task, seed + 1).toDF("component", "merged")
-    renamed = salted_join(groups, merged, ["component"], "node", "left")
+    renamed = join_lookup(groups, merged, ["component"], "node", "left")
     return space.store(
         renamed.select("node", F.coalesce("merged", "component").alias("component")), "merged"
     )

@@ -7,6 +7,8 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # These functions travel with their tasks, so executors need no copy of this package.
@@ -35,25 +37,41 @@ def block_components(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
     )
 
 
-def solve_block(unknowns: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    """Solve one block's symmetric, diagonally dominant system by conjugate gradients."""
-    places = pd.Index(unknowns["node"])
-    rows = places.get_indexer(np.concatenate([links["a"], links["b"]]))
-    columns, weights = np.roll(rows, len(links)), np.tile(links["weight"].to_numpy(float), 2)
-    diagonal, residual = unknowns["diagonal"].to_numpy(float), unknowns["target"].to_numpy(float)
+def _off_diagonal(nodes: pa.Table, links: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """Multiplication by the symmetric matrix of a block's links, in the order of its ``nodes``."""
+    ends = [pc.index_in(links[end], nodes["node"].combine_chunks()).to_numpy() for end in "ab"]
+    rows, columns = np.concatenate(ends), np.concatenate(ends[::-1])
+    weights = np.tile(links["weight"].to_numpy(), 2)
+    return lambda vector: np.bincount(rows, weights * vector[columns], len(nodes))
 
-    solution = np.zeros(len(places))
+
+def _with_values(table: pa.Table, column: str, values: np.ndarray) -> pa.Table:
+    return pa.table({name: values if name == column else table[name] for name in table.schema.names})
+
+
+def solve_block(nodes: pa.Table, links: pa.Table) -> pa.Table:
+    """Set a block's part of the ``correction``, by conjugate gradients on its own system."""
+    from_links, scale = _off_diagonal(nodes, links), nodes["scale"].to_numpy()
+    diagonal, residual = nodes["diagonal"].to_numpy(), nodes["residual"].to_numpy() * scale
+
+    solution = np.zeros(len(nodes))
     direction = residual / diagonal
     error = residual @ direction
     good_enough = error * _SOLVER_TOLERANCE**2
     while error > good_enough:
-        image = diagonal * direction + np.bincount(rows, weights * direction[columns], len(places))
+        image = diagonal * direction + from_links(direction)
         step = error / (direction @ image)
         solution = solution + step * direction
         residual = residual - step * image
         error, previous_error = residual @ (residual / diagonal), error
         direction = residual / diagonal + error / previous_error * direction
-    return pd.DataFrame({"node": unknowns["node"], "value": solution * unknowns["scale"]})
+    return _with_values(nodes, "correction", solution * scale)
+
+
+def multiply_block(nodes: pa.Table, links: pa.Table) -> pa.Table:
+    """Set what a block's links contribute to the ``image`` of the correction."""
+    image = _off_diagonal(nodes, links)(nodes["correction"].to_numpy())
+    return _with_values(nodes, "image", image)
 
 
 def _peak(is_rising: Callable[[np.ndarray], np.ndarray], lo: np.ndarray, hi: np.ndarray):

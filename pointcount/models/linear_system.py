@@ -1,87 +1,87 @@
 """A solver for sparse symmetric systems whose unknowns are too many for one machine.
 
-The off-diagonal entries are cut into blocks of bounded size, each of which a task solves exactly.
-With one block that is the answer. With more, the blocks' solutions precondition conjugate
-gradients over DataFrames (additive Schwarz), in the form that needs one pass of inner products a
-step (Chronopoulos and Gear, 1989). Only those inner products ever leave the executors.
+The off-diagonal entries are cut into blocks of bounded size, at least one per core, each of which
+a task solves exactly. The blocks' solutions precondition conjugate gradients over DataFrames
+(additive Schwarz), in the form that needs one pass of inner products a step (Chronopoulos and
+Gear, 1989). Only those inner products ever leave the executors.
+
+The state has a row for each node in each of its blocks. So a step needs no join, a hub is never
+more rows than there are blocks, and one table per step replaces that of the step before.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointcount.models import kernels
-from pointcount.runtime.scratch import materialize
+from pointcount.runtime.scratch import Workspace, materialize, scratch_space
 
 LINKS_PER_TASK = 1_000_000
 TOLERANCE = 1e-10
 MAX_STEPS = 500
 
 
-def _solve_blocks(members: DataFrame, links: DataFrame) -> DataFrame:
-    blocks = members.groupBy("block").cogroup(links.groupBy("block"))
-    return blocks.applyInPandas(kernels.solve_block, "node string, value double")
+def _over_blocks(state: DataFrame, column: str) -> DataFrame:
+    """Give each row of a node the sum of ``column`` over all of the node's blocks."""
+    return state.withColumn(column, F.sum(column).over(Window.partitionBy("node")))
 
 
-def _ends(links: DataFrame) -> DataFrame:
-    """Every link once from each side, as ``node`` and ``other``."""
-    sides = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "other")
-    return links.select("block", "weight", sides)
+def _first_state(unknowns: DataFrame, links: DataFrame) -> DataFrame:
+    """A node's blocks get scales whose squares add up to 1, so that together they don't overshoot."""
+    ends = links.select("block", "weight", F.explode(F.array("a", "b")).alias("node"))
+    parts = ends.groupBy("node", "block").agg(F.sum("weight").alias("part"))
+    shares = _over_blocks(parts.withColumn("whole", F.col("part")), "whole")
+    return shares.join(unknowns, "node").selectExpr(
+        "node",
+        "block",
+        "sqrt(part / whole) AS scale",
+        "diagonal",
+        "target AS residual",
+        *(f"0D AS {name}" for name in ("value", "way", "way_image", "correction", "image")),
+    )
 
 
-def _memberships(links: DataFrame) -> DataFrame:
-    """The blocks of each node, with scales whose squares add up to 1 so that none overshoots."""
-    parts = _ends(links).groupBy("node", "block").agg(F.sum("weight").alias("part"))
-    wholes = parts.groupBy("node").agg(F.sum("part").alias("whole"))
-    scale = F.sqrt(F.col("part") / F.col("whole")).alias("scale")
-    return parts.join(wholes, "node").select("node", "block", scale)
+def _with_correction(state: DataFrame, links: DataFrame, blocks: int) -> DataFrame:
+    """Set the blocks' joint ``correction`` for the residual, and its ``image`` under the matrix."""
 
+    def in_each_block(rows: DataFrame, kernel: Callable) -> DataFrame:
+        nodes, edges = (side.repartition(blocks, "block").groupBy("block") for side in (rows, links))
+        return nodes.cogroup(edges).applyInArrow(kernel, state.schema.toNullable())
 
-def _with_correction(state: DataFrame, memberships: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the blocks' joint ``correction`` for the residual, and its ``image`` under the matrix."""
-    target = (F.col("residual") * F.col("scale")).alias("target")
-    members = memberships.join(state, "node").select(*memberships.columns, "diagonal", target)
-    solved = _solve_blocks(members, links).groupBy("node").agg(F.sum("value").alias("correction"))
-    corrections = materialize(solved, "corrections")
-    from_links = (
-        _ends(links)
-        .join(corrections.withColumnRenamed("node", "other"), "other")
-        .groupBy("node")
-        .agg(F.sum(F.col("weight") * F.col("correction")).alias("image"))
-    )
-    image = F.col("image") + F.col("diagonal") * F.col("correction")
-    joined = state.join(corrections, "node").join(from_links, "node")
-    return materialize(joined.withColumn("image", image), "solver")
+    corrected = _over_blocks(in_each_block(state, kernels.solve_block), "correction")
+    multiplied = _over_blocks(in_each_block(corrected, kernels.multiply_block), "image")
+    return multiplied.withColumn("image", F.expr("image + diagonal * correction"))
 
 
-def _conjugate_gradients(unknowns: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
-    memberships = materialize(_memberships(links), "memberships")
-    state = unknowns.selectExpr(
-        "node", "diagonal", "target AS residual", "0D AS value", "0D AS way", "0D AS way_image"
-    )
+def _conjugate_gradients(
+    space: Workspace, unknowns: DataFrame, links: DataFrame, blocks: int, tolerance: float
+) -> DataFrame:
+    state = stored = space.store(_first_state(unknowns, links), "solver")
     first_error, previous_error, step = None, math.inf, 1.0
     for _ in range(MAX_STEPS):
-        state = _with_correction(state, memberships, links)
-        products = state.selectExpr("sum(residual * correction)", "sum(image * correction)")
-        error, curvature = products.first()
+        before, stored = stored, space.store(_with_correction(state, links, blocks), "solver")
+        space.release(before)
+        products = (f"sum(scale * scale * correction * {name})" for name in ("residual", "image"))
+        error, curvature = stored.selectExpr(*products).first()
         first_error = first_error or error
-        if error <= first_error * tolerance**2:
-            return state.select("node", "value")
+        if not error or error <= first_error * tolerance**2:
+            return stored.groupBy("node").agg(F.min_by("value", "block").alias("value"))
         carry, previous_error = error / previous_error, error
         step = error / (curvature - carry * error / step)
         way = F.col("correction") + carry * F.col("way")
         way_image = F.col("image") + carry * F.col("way_image")
-        state = state.withColumns(
+        state = stored.withColumns(
             {
                 "value": F.col("value") + step * way,
                 "residual": F.col("residual") - step * way_image,
                 "way": way,
                 "way_image": way_image,
             }
-        ).drop("correction", "image")
+        )
     raise RuntimeError(f"The linear system did not converge in {MAX_STEPS} steps")
 
 
@@ -95,12 +95,11 @@ def solve(
 
     ``unknowns`` has ``node, diagonal, target`` and ``links`` has ``a, b, weight``, each pair once.
     Every node needs a link, weights are positive, and a diagonal exceeds the sum of its weights.
-    Both tables are read several times, so they should be stored ones.
+    ``links`` is read several times, so it should be a stored table.
     """
-    blocks = math.ceil(links.count() / links_per_task)
-    if blocks <= 1:
-        members = unknowns.selectExpr("node", "diagonal", "target", "0 AS block", "1D AS scale")
-        return _solve_blocks(members, links.selectExpr("a", "b", "weight", "0 AS block"))
-    ranges = links.select("a", "b", "weight").repartitionByRange(blocks, "a", "b")
-    cut = materialize(ranges.withColumn("block", F.spark_partition_id()), "links")
-    return _conjugate_gradients(unknowns, cut, tolerance)
+    spark = links.sparkSession
+    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(links.count() / links_per_task))
+    with scratch_space(spark, "solver") as space:
+        ranges = links.select("a", "b", "weight").repartitionByRange(blocks, "a", "b")
+        cut = space.store(ranges.withColumn("block", F.spark_partition_id()), "links")
+        return materialize(_conjugate_gradients(space, unknowns, cut, blocks, tolerance), "solution")

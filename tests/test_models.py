@@ -14,6 +14,7 @@ from pointcount.models.communities import plot_communities
 from pointcount.models.habitat import habitat_classifier
 from pointcount.models.observers import observer_adjusted_richness, observer_networks
 from pointcount.models.survey_counts import TERMS, survey_count_model
+from pointcount.runtime import scratch, storage
 from pointcount.sources.data_folder import read_archive
 from pointcount.vocabulary import DISTURBANCE_LEVELS
 from tests.builders import frame, read_rows, record
@@ -274,3 +275,31 @@ def test_occupancy_is_at_the_highest_peak(spark, data_dir, records):
             for (k, d), n in histories.items()
         )
         assert height[1, 1] >= height.max() - 1e-12
+
+
+def test_communities_that_have_not_settled_are_refused(spark, sample_data, monkeypatch):
+    def poor_start(profiles, k, seed):
+        return 0.0, np.array([row.features.toArray() for row in profiles.sort("plot_name").take(k)])
+
+    monkeypatch.setattr(communities, "_fit", poor_start)
+    monkeypatch.setattr(communities, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        queries.plot_communities(spark, sample_data)
+
+
+@pytest.mark.parametrize(("name", "kept"), [("networks", 1), ("adjusted_richness", 2)])
+def test_observer_models_use_several_tasks_and_free_their_tables(
+    spark, awkward_data, monkeypatch, name, kept
+):
+    store, files = scratch.Workspace.store, []
+
+    def watched(*arguments):
+        table = store(*arguments)
+        files.append(len(table.inputFiles()))
+        return table
+
+    monkeypatch.setattr(scratch.Workspace, "store", watched)
+    before = storage.names_in(spark, scratch.shared_folder(spark))
+    getattr(queries, f"observer_{name}")(spark, awkward_data)
+    assert max(files) >= spark.sparkContext.defaultParallelism
+    assert len(storage.names_in(spark, scratch.shared_folder(spark))) == len(before) + kept
