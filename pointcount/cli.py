@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pointcount import jobs
 from pointcount.catalog import all_queries
 from pointcount.plans import analyses
+from pointcount.plans.dashboard import HUMIDITY_BIN_WIDTH, TEMPERATURE_BIN_WIDTH
 from pointcount.runtime.session import build_session
 from pointcount.sources.tables import RESULT_FORMATS, read_observations, write_table
 from pointcount.streaming.follow import STREAM_JOBS, follow_folder
@@ -32,6 +33,12 @@ def _export(spark: SparkSession, table: str, output: str, **selection) -> None:
     jobs.export_selection(read_observations(spark, table), output, **selection)
 
 
+def _explore(spark: SparkSession, **options) -> DataFrame:
+    """Save the headline figures and all panels of one selection of a clean table."""
+    options["units"] = options.pop("unit_codes")
+    return jobs.explore_selection(spark, **options)
+
+
 def _summarise(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Store the habitat-by-year summary of a clean table."""
     return jobs.build_yearly_summary(read_observations(spark, table), output)
@@ -70,6 +77,10 @@ _ARGUMENTS: Mapping[str, dict] = {
     "--summary": {"help": "stored yearly summary to refresh as well"},
     "--habitat": {"help": "habitat of a folder's files (default: the one each path names)"},
     "--interval": {"help": "keep running, with a batch every so often, such as '5 minutes'"},
+    "--state-partitions": {"type": int, "help": "parts of a stream's state; fixed at first start"},
+    "--date-formats": {"nargs": "+", "default": (), "help": "further patterns, as dd-MMM-yyyy"},
+    "--temperature-width": {"type": float, "default": TEMPERATURE_BIN_WIDTH, "help": "of a bin"},
+    "--humidity-width": {"type": float, "default": HUMIDITY_BIN_WIDTH, "help": "of a bin"},
     "--file-format": {"choices": RESULT_FORMATS, "default": "parquet"},
     "--habitats": {"nargs": "*"},
     "--unit-codes": {"nargs": "*"},
@@ -78,25 +89,30 @@ _ARGUMENTS: Mapping[str, dict] = {
     "--watchlist-only": {"action": "store_true"},
 }
 
+_CLEANING = "--output --units --date-formats"
+_FILTERS = "--habitats --unit-codes --seasons --species --watchlist-only"
+_WIDTHS = "--temperature-width --humidity-width"
+
 _COMMANDS: Mapping[str, tuple[Callable[..., DataFrame | None], str]] = {
-    "clean": (jobs.build_clean_table, "--sheets --output --units"),
-    "clean-workbooks": (jobs.workbooks_to_clean_table, "--source --output --units --habitat"),
-    "clean-sheet-files": (jobs.sheet_files_to_clean_table, "--source --output --units --habitat"),
+    "clean": (jobs.build_clean_table, f"--sheets {_CLEANING}"),
+    "clean-workbooks": (jobs.workbooks_to_clean_table, f"--source {_CLEANING} --habitat"),
+    "clean-sheet-files": (jobs.sheet_files_to_clean_table, f"--source {_CLEANING} --habitat"),
+    "consolidate": (jobs.consolidate_all_seasons, "--data --output --date-formats"),
+    "redeliveries": (jobs.save_redelivery_changes, "--data --output"),
     "analyses": (jobs.run_analyses, "--table --output --file-format"),
     "charts": (jobs.build_chart_tables, "--table --output --file-format"),
-    "report": (jobs.sheets_to_report, "--sheets --output --units"),
-    "dashboard": (jobs.refresh_dashboard, "--table --selections --output"),
+    "report": (jobs.sheets_to_report, f"--sheets {_CLEANING}"),
+    "dashboard": (jobs.refresh_dashboard, f"--table --selections --output {_WIDTHS}"),
+    "explore": (_explore, f"--table --output {_FILTERS} {_WIDTHS}"),
+    "checklist": (jobs.build_species_checklist, "--table --output"),
     "sketches": (jobs.build_diversity_rollup, "--table --output"),
     "export-table": (jobs.export_table, "--table --output"),
     "export-saved": (jobs.export_saved_selections, "--table --selections --output"),
-    "export": (
-        _export,
-        "--table --output --habitats --unit-codes --seasons --species --watchlist-only",
-    ),
+    "export": (_export, f"--table --output {_FILTERS}"),
     "copy": (jobs.copy_table, "--source --table"),
     "summarise": (_summarise, "--table --output"),
-    "merge": (jobs.merge_later_seasons, "--sheets --table --units --summary"),
-    "stream": (follow_folder, "job --source --output --units --interval"),
+    "merge": (jobs.merge_later_seasons, "--sheets --table --units --summary --date-formats"),
+    "stream": (follow_folder, f"job --source {_CLEANING} --interval --state-partitions"),
     "sql": (_sql, "statement --table --save-to"),
     "query": (_query, "name --data --save-to"),
 }

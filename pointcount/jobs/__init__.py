@@ -6,7 +6,8 @@ from pointcount.jobs.cleaning import (
     sheet_files_to_clean_table,
     workbooks_to_clean_table,
 )
-from pointcount.jobs.dashboard import refresh_dashboard
+from pointcount.jobs.consolidation import consolidate_all_seasons, save_redelivery_changes
+from pointcount.jobs.dashboard import explore_selection, refresh_dashboard
 from pointcount.jobs.exports import export_saved_selections, export_selection, export_table
 from pointcount.jobs.merging import (
     build_yearly_summary,
@@ -16,14 +17,22 @@ from pointcount.jobs.merging import (
     refresh_yearly_summary,
 )
 from pointcount.jobs.report import sheets_to_report
-from pointcount.jobs.results import build_chart_tables, build_diversity_rollup, run_analyses
+from pointcount.jobs.results import (
+    build_chart_tables,
+    build_diversity_rollup,
+    build_species_checklist,
+    run_analyses,
+)
 
 __all__ = [
     "build_chart_tables",
     "build_clean_table",
     "build_diversity_rollup",
+    "build_species_checklist",
     "build_yearly_summary",
+    "consolidate_all_seasons",
     "copy_table",
+    "explore_selection",
     "export_saved_selections",
     "export_selection",
     "export_table",
@@ -33,6 +42,7 @@ __all__ = [
     "refresh_yearly_summary",
     "run_analyses",
     "save_cleaning_summary",
+    "save_redelivery_changes",
     "sheet_files_to_clean_table",
     "sheets_to_report",
     "workbooks_to_clean_table",

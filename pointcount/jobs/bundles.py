@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pointcount.operators import tally, union_sheets
 from pointcount.operators.aggregates import COUNT
-from pointcount.runtime.scratch import materialize
+from pointcount.runtime.scratch import scratch_space
 from pointcount.runtime.session import run_concurrently
 from pointcount.sources.tables import write_results
 
@@ -45,14 +45,15 @@ def save_bundle(
     make_tally = make_tally or partial(tally, records)
 
     def save_group(columns: tuple[str, ...]) -> dict[str, DataFrame]:
-        source = materialize(make_tally(columns), "tally") if columns else records
+        source = space.store(make_tally(columns), "tally") if columns else records
         results = {name: r.plan(source) for name, r in bundle.items() if r.tally_by == columns}
         if sort_by:
             results = {name: df.sortWithinPartitions(*sort_by) for name, df in results.items()}
         return write_results(results, output, file_format)
 
     groups = dict.fromkeys(result.tally_by for result in bundle.values())
-    saved = run_concurrently(records.sparkSession, [partial(save_group, by) for by in groups])
+    with scratch_space(records.sparkSession, "tallies") as space:
+        saved = run_concurrently(space.spark, [partial(save_group, by) for by in groups])
     return {name: scan for group in saved for name, scan in group.items()}
 
 

@@ -1,23 +1,24 @@
 """The cleaning job, from raw sheet rows, workbooks or CSV sheets.
 
 Under its output folder it replaces the clean table, the same rows as CSV, the cleaning summary
-and, for delivered files, the quarantine of what could not be read.
+and, for delivered files, the quarantine of what could not be read. ``date_formats`` are Spark
+datetime patterns, such as ``dd-MMM-yyyy``, for dates that are written in none of the usual ways.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pointcount.plans.cleaning import clean_observations, cleaning_summary, union_sources
 from pointcount.runtime import storage
-from pointcount.runtime.scratch import materialize
+from pointcount.runtime.scratch import scratch_space
 from pointcount.runtime.session import run_concurrently
 from pointcount.sources.csv_files import write_csv
 from pointcount.sources.deliveries import current_deliveries
-from pointcount.sources.records import accepted_rows, rejected_records
+from pointcount.sources.records import quarantine_rejects
 from pointcount.sources.sheet_files import parse_sheet_files, sheet_deliveries
 from pointcount.sources.tables import read_sheets, read_units, write_observations, write_table
 from pointcount.sources.workbooks import parse_workbooks, workbook_deliveries
@@ -28,22 +29,15 @@ SUMMARY = "cleaning_summary"
 QUARANTINE = "quarantine"
 
 
-def quarantine_rejects(records: DataFrame, output: str) -> DataFrame:
-    """Store the rejected ``records`` under ``output`` and return the accepted rows.
-
-    Parsing is the costly part, so it is done once, into a scratch table that feeds both.
-    """
-    parsed = materialize(records, "records")
-    write_table(rejected_records(parsed), storage.join(output, QUARANTINE))
-    return accepted_rows(parsed)
-
-
-def publish_clean_table(raw: DataFrame, units: DataFrame, output: str) -> DataFrame:
+def publish_clean_table(
+    raw: DataFrame, units: DataFrame, output: str, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Clean reconciled rows into the stored table, and return a scan of it.
 
     The CSV and the summary are made from the stored table, so rows are deduplicated only once.
     """
-    stored = write_observations(clean_observations(raw, units), storage.join(output, TABLE))
+    clean = clean_observations(raw, units, date_formats)
+    stored = write_observations(clean, storage.join(output, TABLE))
     run_concurrently(
         raw.sparkSession,
         [
@@ -55,17 +49,25 @@ def publish_clean_table(raw: DataFrame, units: DataFrame, output: str) -> DataFr
 
 
 def build_clean_table(
-    spark: SparkSession, sheets: Mapping[str, str], output: str, units: str | None = None
+    spark: SparkSession,
+    sheets: Mapping[str, str],
+    output: str,
+    units: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Clean the Parquet tables of raw rows that ``sheets`` names for each habitat."""
     raw = union_sources(read_sheets(spark, sheets))
-    return publish_clean_table(raw, read_units(spark, units), output)
+    return publish_clean_table(raw, read_units(spark, units), output, date_formats)
 
 
-def _clean_records(records: DataFrame, output: str, units: str | None) -> DataFrame:
-    # The same row in two files is a duplicate, so its file must not be part of it.
-    raw = quarantine_rejects(records, output).drop("file_id")
-    return publish_clean_table(raw, read_units(records.sparkSession, units), output)
+def _clean_records(
+    records: DataFrame, output: str, units: str | None, date_formats: Sequence[str]
+) -> DataFrame:
+    spark = records.sparkSession
+    with scratch_space(spark, "cleaning") as space:
+        # The same row in two files is a duplicate, so its file must not be part of it.
+        raw = quarantine_rejects(records, storage.join(output, QUARANTINE), space).drop("file_id")
+        return publish_clean_table(raw, read_units(spark, units), output, date_formats)
 
 
 def workbooks_to_clean_table(
@@ -74,10 +76,11 @@ def workbooks_to_clean_table(
     output: str,
     units: str | None = None,
     habitat: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Clean a table or folder of XLSX workbooks, taking the latest delivery of each name."""
     files = current_deliveries(workbook_deliveries(spark, source, habitat))
-    return _clean_records(parse_workbooks(files), output, units)
+    return _clean_records(parse_workbooks(files), output, units, date_formats)
 
 
 def sheet_files_to_clean_table(
@@ -86,10 +89,11 @@ def sheet_files_to_clean_table(
     output: str,
     units: str | None = None,
     habitat: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Clean a table or folder of CSV sheets, taking the latest delivery of each name."""
     files = current_deliveries(sheet_deliveries(spark, source, habitat))
-    return _clean_records(parse_sheet_files(files), output, units)
+    return _clean_records(parse_sheet_files(files), output, units, date_formats)
 
 
 def save_cleaning_summary(spark: SparkSession, sheets: Mapping[str, str], output: str) -> DataFrame:

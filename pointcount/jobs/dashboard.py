@@ -1,4 +1,4 @@
-"""The job that precomputes the dashboard for every saved selection."""
+"""The jobs that compute the dashboard: for every saved selection, or for one that is passed in."""
 
 from __future__ import annotations
 
@@ -6,11 +6,19 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pointcount.jobs.bundles import Result, manifest, save_bundle
-from pointcount.operators import tally
+from pointcount.operators import conform, merge_aliases, tally, union_sheets
 from pointcount.plans import dashboard
-from pointcount.plans.selections import SELECTION, facet_options, match_selections
+from pointcount.plans.dashboard import HUMIDITY_BIN_WIDTH, TEMPERATURE_BIN_WIDTH
+from pointcount.plans.selections import (
+    SELECTION,
+    facet_options,
+    match_selections,
+    select_observations,
+)
 from pointcount.runtime import storage
 from pointcount.runtime.session import run_concurrently
 from pointcount.schema import COMMON_NAME, HABITAT, SCIENTIFIC_NAME, STEWARDSHIP, UNIT, WATCHLIST
@@ -24,8 +32,23 @@ _CATEGORIES = ("sex", "id_method", "disturbance", WATCHLIST, STEWARDSHIP)
 _CALENDAR = ("season", "month", "date")
 _WEATHER = ("temperature", "humidity")
 
+# How the columns of all panels fit into one long table.
+_LABELS = "common_name sex id_method season month day admin_unit_code plot_name disturbance".split()
+_POSITIONS = ("season_position", "severity_position")
+_MEASURES = (
+    "observations unique_species admin_units watchlist_species watchlist_pct stewardship_pct"
+).split()
+_LONG_KEYS = (
+    "panel string, location_type string, label string, admin_unit_name string,"
+    " bin_lo double, bin_hi double, position int"
+)
 
-def _panels(selections: DataFrame) -> dict[str, Result]:
+
+def _panels(
+    selections: DataFrame | None, temperature_width: float, humidity_width: float
+) -> dict[str, Result]:
+    temperatures = partial(dashboard.temperature_histogram, width=temperature_width)
+    humidities = partial(dashboard.humidity_histogram, width=humidity_width)
     return {
         "selection_kpis": Result(partial(dashboard.kpis, selections=selections), _SPECIES),
         "selection_top_species": Result(dashboard.top_species, _SPECIES),
@@ -36,25 +59,33 @@ def _panels(selections: DataFrame) -> dict[str, Result]:
         "selection_daily_volume": Result(dashboard.daily_volume, _CALENDAR),
         "selection_unit_counts": Result(dashboard.unit_counts, _SPECIES),
         "selection_top_plots": Result(dashboard.top_plots, total=None),
-        "selection_temperature_histogram": Result(dashboard.temperature_histogram, _WEATHER),
-        "selection_humidity_histogram": Result(dashboard.humidity_histogram, _WEATHER),
+        "selection_temperature_histogram": Result(temperatures, _WEATHER),
+        "selection_humidity_histogram": Result(humidities, _WEATHER),
         "selection_disturbance_counts": Result(dashboard.disturbance_counts, _CATEGORIES),
         "selection_watchlist_counts": Result(dashboard.watchlist_counts, _SPECIES),
         "selection_conservation_rates": Result(dashboard.conservation_rates, _CATEGORIES, None),
     }
 
 
-def refresh_dashboard(spark: SparkSession, table: str, selections: str, output: str) -> DataFrame:
+def refresh_dashboard(
+    spark: SparkSession,
+    table: str,
+    selections: str,
+    output: str,
+    temperature_width: float = TEMPERATURE_BIN_WIDTH,
+    humidity_width: float = HUMIDITY_BIN_WIDTH,
+) -> DataFrame:
     """Save the filter options and all panels under ``output``, and list them per selection.
 
     Each panel is one dataset with a ``selection_id`` column. Its files are sorted by that column,
     so a reader that filters on it skips the row groups of other selections.
     """
     observations, filters = read_observations(spark, table), read_selections(spark, selections)
-    panels = _panels(filters)
+    widths = {"temperature_width": temperature_width, "humidity_width": humidity_width}
+    panels = _panels(filters, **widths)
 
     def make_tally(columns: Sequence[str]) -> DataFrame:
-        selected = dashboard.panel_tally(observations, filters, columns)
+        selected = dashboard.panel_tally(observations, filters, columns, **widths)
         return tally(selected, [SELECTION, HABITAT, *columns])
 
     def save_panels() -> dict[str, DataFrame]:
@@ -66,3 +97,32 @@ def refresh_dashboard(spark: SparkSession, table: str, selections: str, output:
 
     saved, _ = run_concurrently(spark, [save_panels, save_options])
     return manifest(saved, panels, filters.select(SELECTION)).withColumnRenamed("name", "panel")
+
+
+def _as_measures(name: str, panel: DataFrame) -> DataFrame:
+    """A row for each figure of a panel."""
+    keys = StructType.fromDDL(_LONG_KEYS)
+    named = merge_aliases(merge_aliases(panel, "label", _LABELS), "position", _POSITIONS)
+    measures = [F.col(column).cast("double") for column in _MEASURES if column in panel.columns]
+    rows = conform(named.withColumn("panel", F.lit(name)), keys).select(*keys.names, *measures)
+    return rows.unpivot(keys.names, None, "measure", "value")
+
+
+def explore_selection(
+    spark: SparkSession,
+    table: str,
+    output: str,
+    temperature_width: float = TEMPERATURE_BIN_WIDTH,
+    humidity_width: float = HUMIDITY_BIN_WIDTH,
+    **selection,
+) -> DataFrame:
+    """Save the headline figures and all panels of one selection under ``output``.
+
+    The further keywords are the five filters of ``select_observations``. Returns what was saved as
+    one long table, with a row for each ``measure`` of each row of each ``panel``.
+    """
+    selected = select_observations(read_observations(spark, table), **selection)
+    coarse = dashboard.coarsen(selected, temperature_width, humidity_width)
+    panels = _panels(None, temperature_width, humidity_width)
+    saved = save_bundle(coarse, panels, output, make_tally=lambda by: tally(coarse, [HABITAT, *by]))
+    return union_sheets(_as_measures(name, panel) for name, panel in saved.items())

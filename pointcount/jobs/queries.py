@@ -4,23 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointcount.jobs import cleaning, dashboard, exports, merging, report, results
+from pointcount.jobs import cleaning, consolidation, dashboard, exports, merging, report, results
 from pointcount.plans.cleaning import clean_columns, union_sources
 from pointcount.plans.merging import SUMMARY_INPUT, merge_visits
 from pointcount.runtime.scratch import new_folder
+from pointcount.sources import sheet_files, workbooks
 from pointcount.sources.data_folder import DataFolder, read_archive
 from pointcount.sources.records import rejected_records
-from pointcount.sources.sheet_files import parse_sheet_files, sheet_deliveries
 from pointcount.sources.tables import read_sheets, read_units, write_table
-from pointcount.sources.workbooks import parse_workbooks, workbook_deliveries
-
-
-def _workbook_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_workbooks(workbook_deliveries(spark, DataFolder(data_dir).workbooks))
-
-
-def _sheet_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_sheet_files(sheet_deliveries(spark, DataFolder(data_dir).sheet_files))
 
 
 def build_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,26 +40,28 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of all delivered workbooks; the rest is quarantined."""
-    records = _workbook_records(spark, data_dir)
-    return cleaning.quarantine_rejects(records, new_folder(spark, "workbooks"))
+    data, quarantine = DataFolder(data_dir), new_folder(spark, "quarantine")
+    return workbooks.read_workbooks(spark, data.workbooks, quarantine)
 
 
 def read_sheet_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of all delivered CSV sheets; the rest is quarantined."""
-    records = _sheet_records(spark, data_dir)
-    return cleaning.quarantine_rejects(records, new_folder(spark, "sheets"))
+    data, quarantine = DataFolder(data_dir), new_folder(spark, "quarantine")
+    return sheet_files.read_sheet_files(spark, data.sheet_files, quarantine)
 
 
 def rejected_sheet_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the unreadable CSV records whole, and list why each was rejected."""
-    rejects = rejected_records(_sheet_records(spark, data_dir))
+    files = sheet_files.sheet_deliveries(spark, DataFolder(data_dir).sheet_files)
+    rejects = rejected_records(sheet_files.parse_sheet_files(files))
     stored = write_table(rejects, new_folder(spark, "quarantine"))
     return stored.select("file_id", "record_number", "reason", "column_name", "value")
 
 
 def rejected_workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the broken workbooks and unreadable rows, and list where and why each failed."""
-    rejects = rejected_records(_workbook_records(spark, data_dir))
+    files = workbooks.workbook_deliveries(spark, DataFolder(data_dir).workbooks)
+    rejects = rejected_records(workbooks.parse_workbooks(files))
     return write_table(rejects, new_folder(spark, "quarantine")).drop("header", "fields")
 
 
@@ -95,6 +88,20 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.refresh_dashboard(spark, data.archive, data.selections, output)
 
 
+def explore_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save and return the panels of the breeding season, with narrower weather bins than usual."""
+    table, output = DataFolder(data_dir).archive, new_folder(spark, "panels")
+    return dashboard.explore_selection(
+        spark, table, output, temperature_width=0.5, humidity_width=2, seasons=["Spring", "Summer"]
+    )
+
+
+def species_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the current names, codes and status of the archive's species."""
+    data, output = DataFolder(data_dir), new_folder(spark, "checklist")
+    return results.build_species_checklist(spark, data.archive, output)
+
+
 def export_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the selections marked for download as CSV and return their rows."""
     data, output = DataFolder(data_dir), new_folder(spark, "downloads")
@@ -127,3 +134,14 @@ def refresh_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     incoming = clean_columns(raw, read_units(spark, data.units), SUMMARY_INPUT)
     merged = merge_visits(archive.select(*SUMMARY_INPUT), incoming)
     return merging.refresh_yearly_summary(merged, raw, summary)
+
+
+def consolidate_all_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every source of the folder into one table, with the date formats of edited workbooks."""
+    formats = ("dd-MMM-yyyy", "dd.MM.yyyy", "yyyy/MM/dd")
+    return consolidation.consolidate_all_seasons(spark, data_dir, new_folder(spark, "all"), formats)
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the records that redeliveries add and remove, and count them per delivery."""
+    return consolidation.save_redelivery_changes(spark, data_dir, new_folder(spark, "changes"))

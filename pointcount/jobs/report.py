@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +19,15 @@ from pointcount.schema import HABITAT
 FINISHED = "_FINISHED"
 
 
-def _fingerprint(spark: SparkSession, sheets: Mapping[str, str], units: str | None) -> str:
-    """Text that changes whenever an input file does. Only the files' listing is read."""
+def _fingerprint(
+    spark: SparkSession, sheets: Mapping[str, str], units: str | None, date_formats: Sequence[str]
+) -> str:
+    """Text that changes with any input file or setting. Only the files' listing is read."""
     paths = [path for path in (*sheets.values(), units) if path]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-    return json.dumps({"sheets": dict(sheets), "units": units, "files": digest.first()})
+    settings = {"sheets": dict(sheets), "units": units, "date_formats": list(date_formats)}
+    return json.dumps({**settings, "files": digest.first()})
 
 
 def _run_stage(
@@ -51,17 +54,22 @@ def habitat_comparison(spark: SparkSession, analyses: str) -> DataFrame:
 
 
 def sheets_to_report(
-    spark: SparkSession, sheets: Mapping[str, str], output: str, units: str | None = None
+    spark: SparkSession,
+    sheets: Mapping[str, str],
+    output: str,
+    units: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Run cleaning, analyses and chart tables into ``output``, and compare the habitats.
 
     After a stop, a new run skips the stages that had finished, as long as the input files are
     unchanged and the stage's datasets are still complete.
     """
-    stage = partial(_run_stage, spark, _fingerprint(spark, sheets, units))
+    stage = partial(_run_stage, spark, _fingerprint(spark, sheets, units, date_formats))
     clean, analyses, charts = (storage.join(output, n) for n in ("clean", "analyses", "charts"))
     table = storage.join(clean, cleaning.TABLE)
-    build = partial(cleaning.build_clean_table, spark, sheets, units=units)
+    options = {"units": units, "date_formats": date_formats}
+    build = partial(cleaning.build_clean_table, spark, sheets, **options)
     stage(clean, build, (cleaning.TABLE, cleaning.CSV, cleaning.SUMMARY))
     run_concurrently(
         spark,

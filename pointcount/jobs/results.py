@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pointcount.functions import category_position
 from pointcount.jobs.bundles import Result, manifest, save_bundle
-from pointcount.plans import analyses, charts, sketches
+from pointcount.plans import analyses, charts, sketches, species
 from pointcount.runtime.session import default_settings
 from pointcount.schema import COMMON_NAME, HABITAT, SCIENTIFIC_NAME, STEWARDSHIP, UNIT, WATCHLIST
 from pointcount.sources.tables import read_observations, write_table
@@ -78,3 +78,8 @@ def build_diversity_rollup(spark: SparkSession, table: str, output: str) -> Data
     with default_settings(spark, _SKETCH_SETTINGS):
         stored = write_table(sketches.diversity_sketches(read_observations(spark, table)), output)
     return sketches.diversity_rollup(stored)
+
+
+def build_species_checklist(spark: SparkSession, table: str, output: str) -> DataFrame:
+    """Store each species' current names, codes and conservation status as the table ``output``."""
+    return write_table(species.checklist(read_observations(spark, table)), output)

@@ -40,19 +40,35 @@ from pointcount.vocabulary import DISTURBANCE_LEVELS, SEASONS
 TEMPERATURE_BIN_WIDTH = 1
 HUMIDITY_BIN_WIDTH = 5
 
+_BIN_WIDTH = "bin_width"
+
+
+def coarsen(
+    observations: DataFrame,
+    temperature_width: float = TEMPERATURE_BIN_WIDTH,
+    humidity_width: float = HUMIDITY_BIN_WIDTH,
+) -> DataFrame:
+    """Cut dates to days and move weather to the middle of its bins, which keeps tallies small.
+
+    That changes no panel at these widths. The columns remember them, and the histograms refuse
+    any other.
+    """
+    widths = {"temperature": temperature_width, "humidity": humidity_width}
+    coarse = observations.withColumn("date", F.col("date").cast("date"))
+    for name, width in widths.items():
+        middle = bin_left_closed(name, width) + width / 2
+        coarse = coarse.withColumn(name, middle).withMetadata(name, {_BIN_WIDTH: width})
+    return coarse
+
 
 def panel_tally(
-    observations: DataFrame, selections: DataFrame, columns: Sequence[str]
+    observations: DataFrame, selections: DataFrame, columns: Sequence[str], **widths: float
 ) -> DataFrame:
     """The selected records of all selections, tallied for the panels that need only ``columns``.
 
-    Dates are cut to days and weather to its default bins. That changes no panel, and keeps the
-    tally small even if every reading is different.
+    ``widths`` are those of :func:`coarsen`.
     """
-    widths = {"temperature": TEMPERATURE_BIN_WIDTH, "humidity": HUMIDITY_BIN_WIDTH}
-    grain = {name: bin_left_closed(name, widths[name]) for name in columns if name in widths}
-    coarse = observations.withColumns({**grain, "date": F.col("date").cast("date")})
-    return tally_selections(coarse, selections, columns)
+    return tally_selections(coarsen(observations, **widths), selections, columns)
 
 
 def _scope(selected: DataFrame) -> list[str]:
@@ -72,6 +88,13 @@ def _ordered_counts(
     return counts.select(*scope, position, column, HABITAT, COUNT)
 
 
+def _histogram(selected: DataFrame, column: str, width: float) -> DataFrame:
+    tallied_at = selected.schema[column].metadata.get(_BIN_WIDTH, width)
+    if tallied_at != width:
+        raise ValueError(f"The {column} was tallied in bins of {tallied_at}, not of {width}")
+    return histogram(selected, column, [*_scope(selected), HABITAT], width)
+
+
 def kpis(selected: DataFrame, selections: DataFrame | None = None) -> DataFrame:
     """Records, species, units and at-risk species; the last are counted by common name.
 
@@ -137,12 +160,12 @@ def top_plots(selected: DataFrame, k: int = 20) -> DataFrame:
 
 def temperature_histogram(selected: DataFrame, width: float = TEMPERATURE_BIN_WIDTH) -> DataFrame:
     """Records per habitat and temperature bin."""
-    return histogram(selected, "temperature", [*_scope(selected), HABITAT], width)
+    return _histogram(selected, "temperature", width)
 
 
 def humidity_histogram(selected: DataFrame, width: float = HUMIDITY_BIN_WIDTH) -> DataFrame:
     """Records per habitat and humidity bin."""
-    return histogram(selected, "humidity", [*_scope(selected), HABITAT], width)
+    return _histogram(selected, "humidity", width)
 
 
 def disturbance_counts(selected: DataFrame) -> DataFrame:

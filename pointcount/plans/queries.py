@@ -12,8 +12,10 @@ from pointcount.plans import (
     dashboard,
     effort,
     findings,
+    intervals,
     merging,
     selections,
+    species,
 )
 from pointcount.plans.cleaning import clean_observations, union_sources
 from pointcount.plans.sketches import weather_quantiles
@@ -394,3 +396,18 @@ def plot_species_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of temperature and humidity per unit and habitat."""
     return weather_quantiles(read_archive(spark, data_dir))
+
+
+def equal_effort_richness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The species to expect in each habitat and unit at equal numbers of records."""
+    return species.equal_effort_richness(read_archive(spark, data_dir))
+
+
+def species_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more or less often than by chance two species are noted together."""
+    return species.cooccurrence(read_archive(spark, data_dir))
+
+
+def habitat_difference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The differences between grassland and forest surveys, with 95% intervals."""
+    return intervals.habitat_difference_intervals(read_archive(spark, data_dir))

@@ -35,6 +35,11 @@ class DataFolder:
         """Delivered XLSX workbooks, one per row."""
         return self._table("workbook_files")
 
+    @property
+    def edited_workbooks(self) -> str:
+        """Delivered XLSX workbooks that were corrected by hand, one per row."""
+        return self._table("edited_workbooks")
+
     @property
     def sheet_files(self) -> str:
         """Delivered CSV sheets, one per row."""

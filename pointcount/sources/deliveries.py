@@ -76,7 +76,9 @@ def latest_by_name(deliveries: DataFrame) -> DataFrame:
 def current_deliveries(deliveries: DataFrame) -> DataFrame:
     """Drop every delivery that a later one of the same name overwrote.
 
-    Names are compared without the content, which is then matched on the unique ``file_id``, so a
-    name that is delivered over and over piles nothing up in one task.
+    Names are compared without the content, which then only meets the ids of the overwritten ones.
+    Those are few, and a name that is delivered over and over piles nothing up in one task.
     """
-    return deliveries.join(latest_by_name(deliveries).select("file_id"), "file_id", "left_semi")
+    ids = deliveries.select("file_id")
+    overwritten = ids.join(latest_by_name(deliveries), "file_id", "left_anti")
+    return deliveries.join(overwritten, "file_id", "left_anti")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointcount.operators import merge_aliases
+from pointcount.runtime.scratch import Workspace, materialize
 from pointcount.schema import (
     CELL_SCHEMA,
     HABITAT,
@@ -26,6 +27,7 @@ from pointcount.schema import (
     SHEET,
     TAXON_ALIASES,
 )
+from pointcount.sources.tables import write_table
 
 RECORDS_PER_BLOCK = 500
 
@@ -60,8 +62,8 @@ def _leftmost_fault(kinds: list[str]) -> str:
 def type_records(blocks: DataFrame, readers: Mapping[str, str]) -> DataFrame:
     """One row per record, with its origin, its typed columns and, if rejected, the reason.
 
-    ``blocks`` has ``file_id, file_name, location_type, admin_unit_sheet, header, first_record``
-    and ``records``. Each record is a struct of its ``fields`` and the ``fault``, if any, that was
+    ``blocks`` has ``file_id, file_name, location_type, admin_unit_sheet, header`` and ``records``.
+    Each record is a struct of its ``number``, its ``fields`` and the ``fault``, if any, that was
     found with it as a whole.
 
     ``readers`` maps a kind of column, which is its SQL type or ``moment`` for dates and times, to
@@ -92,7 +94,7 @@ def type_records(blocks: DataFrame, readers: Mapping[str, str]) -> DataFrame:
         .selectExpr("*", *faults)
         .selectExpr(
             *("file_id", "file_name", HABITAT, SHEET),
-            "first_record + record_index AS record_number",
+            "record.number AS record_number",
             *columns,
             f"{reason} AS reason",
             f"get(names, {bad_cell}) AS column_name",
@@ -112,3 +114,16 @@ def accepted_rows(records: DataFrame) -> DataFrame:
 def rejected_records(records: DataFrame) -> DataFrame:
     """The other records: where each came from, why it was rejected, and all of its fields."""
     return records.where(F.col("reason").isNotNull()).selectExpr(*QUARANTINE_SCHEMA.names)
+
+
+def quarantine_rejects(
+    records: DataFrame, quarantine: str, space: Workspace | None = None
+) -> DataFrame:
+    """Replace the table ``quarantine`` by the rejected ``records``, and return the accepted rows.
+
+    Parsing is the costly part, so it is done once, into a table that feeds both. That table lies
+    in ``space`` if one is given, and otherwise lasts until the application exits.
+    """
+    parsed = (space.store if space else materialize)(records, "records")
+    write_table(rejected_records(parsed), quarantine)
+    return accepted_rows(parsed)

@@ -14,7 +14,7 @@ from pointcount.functions.text import FALSE_SPELLINGS, TRUE_SPELLINGS
 from pointcount.runtime.sizing import MIB, task_count
 from pointcount.schema import CELL_SCHEMA, HABITAT, REQUIRED_COLUMNS, SHEET, SHEET_DELIVERY_SCHEMA
 from pointcount.sources.deliveries import read_deliveries
-from pointcount.sources.records import CELL, RECORDS_PER_BLOCK, accepted_rows, type_records
+from pointcount.sources.records import CELL, RECORDS_PER_BLOCK, quarantine_rejects, type_records
 
 BYTES_PER_TASK = 32 * MIB
 
@@ -57,9 +57,10 @@ def _blocks(deliveries: DataFrame) -> DataFrame:
                          i -> slice(lines, 2 + i * {size}, {size}))"""
     sheet = F.regexp_replace(F.substring_index("file_name", "/", -1), r"\.[^.]*\z", "")
 
-    def checked(fields: Column) -> Column:
+    def checked(fields: Column, place: Column) -> Column:
         fault = F.when(F.size(fields) != F.size("header"), "field_count")
-        return F.struct(fields.alias("fields"), fault.alias("fault"))
+        number = F.col("block").cast("bigint") * size + place + 1
+        return F.struct(number.alias("number"), fields.alias("fields"), fault.alias("fault"))
 
     return (
         deliveries.withColumn("lines", _lines(F.col("content")))
@@ -71,13 +72,7 @@ def _blocks(deliveries: DataFrame) -> DataFrame:
             F.posexplode(F.expr(cuts)).alias("block", "block_lines"),
         )
         .repartition(task_count(deliveries, BYTES_PER_TASK), "file_id", "block")
-        .withColumns(
-            {
-                SHEET: sheet,
-                "header": _fields(F.col("header_line")),
-                "first_record": F.col("block").cast("bigint") * size + 1,
-            }
-        )
+        .withColumns({SHEET: sheet, "header": _fields(F.col("header_line"))})
         .withColumn("records", F.transform(F.transform("block_lines", _fields), checked))
     )
 
@@ -92,9 +87,11 @@ def parse_sheet_files(deliveries: DataFrame) -> DataFrame:
     return type_records(_blocks(deliveries), _READERS)
 
 
-def read_sheet_files(spark: SparkSession, path: str, habitat: str | None = None) -> DataFrame:
-    """The readable rows of a table or folder of CSV sheets, with columns matched by name."""
-    return accepted_rows(parse_sheet_files(sheet_deliveries(spark, path, habitat)))
+def read_sheet_files(
+    spark: SparkSession, path: str, quarantine: str, habitat: str | None = None
+) -> DataFrame:
+    """The readable rows of a table or folder of CSV sheets; the others go to ``quarantine``."""
+    return quarantine_rejects(parse_sheet_files(sheet_deliveries(spark, path, habitat)), quarantine)
 
 
 def validate_sheet_headers(deliveries: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pointcount.runtime.sizing import MIB, task_count
 from pointcount.schema import HABITAT, SHEET, WORKBOOK_DELIVERY_SCHEMA
 from pointcount.sources import xlsx
 from pointcount.sources.deliveries import read_deliveries
-from pointcount.sources.records import CELL, RECORDS_PER_BLOCK, accepted_rows, type_records
+from pointcount.sources.records import CELL, RECORDS_PER_BLOCK, quarantine_rejects, type_records
 
 # The decoder travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -38,6 +38,14 @@ def _serial_as_text() -> str:
     return f"if(abs({_NUMBER}) < {_SERIAL_OF_YEAR_10000}, {shown}, {CELL})"
 
 
+def _iso_as_text() -> str:
+    """SQL that shows an ISO date or time as a serial is shown: by the clock, to the second."""
+    is_time = rf"{CELL} RLIKE r'\AT?\d\d:'"
+    dated = f"if({is_time}, concat('1970-01-01T', replace({CELL}, 'T')), {CELL})"
+    rounded = f"left(string(try_cast({dated} AS timestamp_ntz) + INTERVAL 500 MILLISECONDS), 19)"
+    return f"coalesce(substring({rounded}, if({is_time}, -8, 1)), {CELL})"
+
+
 def _whole_number(kind: str) -> str:
     """SQL that reads 2024, 2024.0 and 2.024E3 alike, without the rounding of a double."""
     exact = f"try_cast({CELL} AS decimal(38, 18))"
@@ -54,7 +62,7 @@ def _readers() -> dict[str, str]:
         "bigint": f"if({is_number}, {_whole_number('bigint')}, NULL)",
         "double": f"if({is_number}, nanvl({_NUMBER}, NULL), NULL)",
         "moment": f"""CASE {_STORED_AS} WHEN '{xlsx.NUMBER}' THEN {_serial_as_text()}
-                      WHEN '{xlsx.ISO_DATE}' THEN replace(left({CELL}, 19), 'T', ' ')
+                      WHEN '{xlsx.ISO_DATE}' THEN {_iso_as_text()}
                       ELSE {CELL} END""",
     }
 
@@ -75,14 +83,18 @@ def workbook_deliveries(spark: SparkSession, path: str, habitat: str | None = No
 def parse_workbooks(deliveries: DataFrame) -> DataFrame:
     """Every non-empty row under every sheet's header, typed or rejected.
 
+    The header is row 1, even if that is blank, and ``record_number`` is the row on the sheet.
     A broken file gives one rejected record, whose only field says what is wrong with it.
     """
     return type_records(_blocks(deliveries), _readers())
 
 
-def read_workbooks(spark: SparkSession, path: str, habitat: str | None = None) -> DataFrame:
-    """The readable rows of all sheets of a table or folder of workbooks."""
-    return accepted_rows(parse_workbooks(workbook_deliveries(spark, path, habitat)))
+def read_workbooks(
+    spark: SparkSession, path: str, quarantine: str, habitat: str | None = None
+) -> DataFrame:
+    """The readable rows of a table or folder of workbooks; the others go to ``quarantine``."""
+    records = parse_workbooks(workbook_deliveries(spark, path, habitat))
+    return quarantine_rejects(records, quarantine)
 
 
 def workbook_inventory(deliveries: DataFrame) -> DataFrame:

@@ -19,7 +19,14 @@ import pyarrow as pa
 # One letter per cell of a record says how the workbook stored it.
 NUMBER, BOOLEAN, ISO_DATE, TEXT = "n", "b", "d", "s"
 
-_RECORD = pa.struct({"fields": pa.list_(pa.string()), "kinds": pa.string(), "fault": pa.string()})
+_RECORD = pa.struct(
+    {
+        "number": pa.int64(),
+        "fields": pa.list_(pa.string()),
+        "kinds": pa.string(),
+        "fault": pa.string(),
+    }
+)
 
 BLOCK_SCHEMA = pa.schema(
     {
@@ -30,7 +37,6 @@ BLOCK_SCHEMA = pa.schema(
         "admin_unit_sheet": pa.string(),
         "counts_from_1904": pa.bool_(),
         "header": pa.list_(pa.string()),
-        "first_record": pa.int64(),
         "records": pa.list_(_RECORD),
     }
 )
@@ -44,6 +50,7 @@ _BROKEN_FILE = (
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
@@ -99,9 +106,15 @@ class _ColumnPlaces(dict):
 
 
 def _rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[dict]:
-    """A sheet's rows as ``fields`` and ``kinds``; skipped and empty cells are empty text."""
-    places = _ColumnPlaces()
+    """A sheet's rows as ``number``, ``fields`` and ``kinds``, starting with row 1 even if blank.
+
+    Skipped cells, empty ones and errors such as ``#N/A`` are empty text.
+    """
+    places, number = _ColumnPlaces(), 0
     for row in _children(archive, part, "*/{*}sheetData"):
+        previous, number = number, int(row.get("r", number + 1))
+        if previous == 0 and number > 1:
+            yield {"number": 1, "fields": [], "kinds": ""}
         namespace = row.tag.removesuffix("row")
         value_tag, inline_tag = namespace + "v", namespace + "is"
         fields, kinds = [], ""
@@ -112,14 +125,14 @@ def _rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[d
                     raise ValueError(f"Cell {address} is out of order")
                 fields += [""] * skipped
                 kinds += TEXT * skipped
-            text = cell.findtext(value_tag, "")
+            text = "" if kind == "e" else cell.findtext(value_tag, "")
             if kind == "s" and text:
                 text = strings[int(text)]
             elif kind == "inlineStr":
                 text = "".join(map(_string, cell.findall(inline_tag)))
             fields.append(text)
             kinds += kind if kind in (NUMBER, BOOLEAN, ISO_DATE) else TEXT
-        yield {"fields": fields, "kinds": kinds}
+        yield {"number": number, "fields": fields, "kinds": kinds}
 
 
 def _blocks(content: bytes, block_size: int) -> Iterator[dict]:
@@ -146,10 +159,9 @@ def _blocks(content: bytes, block_size: int) -> Iterator[dict]:
             "header": next(rows, {"fields": []})["fields"],
         }
         filled = (row for row in rows if any(row["fields"]))
-        first = 1
-        while (records := list(islice(filled, block_size))) or first == 1:
-            yield {**sheet, "first_record": first, "records": records}
-            first += block_size
+        yield {**sheet, "records": list(islice(filled, block_size))}
+        while records := list(islice(filled, block_size)):
+            yield {**sheet, "records": records}
 
 
 def _decode_file(delivery: dict, block_size: int) -> list[pa.RecordBatch]:

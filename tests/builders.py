@@ -25,6 +25,7 @@ TABLE_SCHEMAS = {
     "forest_sheets": schema.SHEET_SCHEMAS["Forest"],
     "grassland_sheets": schema.SHEET_SCHEMAS["Grassland"],
     "workbook_files": schema.WORKBOOK_DELIVERY_SCHEMA,
+    "edited_workbooks": schema.WORKBOOK_DELIVERY_SCHEMA,
     "sheet_files": schema.SHEET_DELIVERY_SCHEMA,
     "admin_units": schema.UNIT_SCHEMA,
     "dashboard_selections": schema.SELECTION_SCHEMA,
@@ -113,7 +114,7 @@ class RawCell(str):
 def workbook(
     sheets: Mapping[str, Sequence[Sequence]], shared_strings: bool = True, options: str = ""
 ) -> bytes:
-    """An XLSX file. None skips a cell, and parts are numbered against the order of the tabs."""
+    """An XLSX file. None skips a cell or row; parts are numbered against the order of the tabs."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     strings: dict[str, int] = {}
@@ -147,6 +148,7 @@ def workbook(
             + "".join(cell(at, number, value) for at, value in enumerate(row) if value is not None)
             + "</row>"
             for number, row in enumerate(rows, start=1)
+            if row is not None
         )
         part = f"xl/worksheets/sheet{len(sheets) - i}.xml"
         parts[part] = f"<worksheet {main}><sheetData>{lines}</sheetData></worksheet>"

@@ -72,49 +72,73 @@ def read_csv_deliveries(deliveries: list[dict]) -> tuple[list[tuple], list[tuple
 
 
 def workbook_sheets(file: dict) -> dict[str, list[dict]] | None:
-    """Each sheet's rows as Python values by column letters; None for a broken file."""
+    """Each sheet's rows from row 1, as Python values by column letters; None for a broken file."""
     if not zipfile.is_zipfile(io.BytesIO(file["content"])):
         return None
     archive = zipfile.ZipFile(io.BytesIO(file["content"]))
     parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
     strings = ["".join(item.itertext()) for item in parts.get("xl/sharedStrings.xml", [])]
     targets = {link.get("Id"): link.get("Target") for link in parts["xl/_rels/workbook.xml.rels"]}
-    convert = {"s": lambda i: strings[int(i)], "inlineStr": str, "b": "1".__eq__, None: float}
+    convert = {"s": lambda i: strings[int(i)], "b": "1".__eq__, "n": float, "e": lambda _: ""}
+
+    def value_of(cell):
+        text = "".join(t for part in cell if not part.tag.endswith("}f") for t in part.itertext())
+        return text and convert.get(cell.get("t", "n"), str)(text)
+
     sheets = {}
     for tab in parts["xl/workbook.xml"].iterfind(".//{*}sheet"):
         link = next(value for key, value in tab.items() if key.endswith("}id"))
-        sheets[tab.get("name")] = [
-            {
-                re.sub(r"\d", "", cell.get("r")): convert[cell.get("t")]("".join(cell.itertext()))
-                for cell in row
-            }
-            for row in parts[f"xl/{targets[link]}"].iterfind(".//{*}row")
-        ]
+        rows = sheets[tab.get("name")] = []
+        for cell in parts[f"xl/{targets[link]}"].iterfind(".//{*}c"):
+            letters, number = re.fullmatch(r"(\D+)(\d+)", cell.get("r")).groups()
+            rows += [{} for _ in range(len(rows), int(number))]
+            if value_of(cell) != "":
+                rows[-1][letters] = value_of(cell)
     return sheets
 
 
-def _cell_value(name: str, value):
+def _day_zero(file: dict) -> dt.datetime:
+    outline = zipfile.ZipFile(io.BytesIO(file["content"])).read("xl/workbook.xml")
+    from_1904 = re.search(b'date1904="(1|true)"', outline)
+    return dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 30)
+
+
+def _cell_value(name: str, value, day_zero: dt.datetime):
     kind, is_number = KINDS[name], isinstance(value, float)
     if kind == "boolean":
         return bool(value) if value in (0, 1) else None
     if kind in BITS:
-        return int(value) if is_number and value.is_integer() else None
+        fits = is_number and value.is_integer() and -(2 ** BITS[kind]) <= value < 2 ** BITS[kind]
+        return int(value) if fits else None
     if kind == "double":
         return value if is_number else None
     if is_number:
-        moment = dt.datetime(1899, 12, 30) + dt.timedelta(seconds=round(value * 86400))
+        moment = day_zero + dt.timedelta(seconds=round(value * 86400))
         return str(moment.time() if value < 1 else moment)
     return value
 
 
-def read_workbook_deliveries(deliveries: list[dict]) -> list[tuple]:
-    """The accepted rows of ordinary workbooks."""
-    accepted = []
+def read_workbook_deliveries(deliveries: list[dict]) -> tuple[list[tuple], list[tuple]]:
+    """The accepted rows, and the file, sheet, row number, reason, column and value of the rest."""
+    accepted, rejected = [], []
     for file in deliveries:
-        for sheet, rows in (workbook_sheets(file) or {}).items():
-            for row in rows[1:]:
-                cells = {rows[0][letters].lower(): value for letters, value in row.items()}
-                values = {name: _cell_value(name, cells[name]) for name in cells if name in KINDS}
-                if None not in values.values():
+        origin, sheets = (file["file_id"], file["file_name"]), workbook_sheets(file)
+        if sheets is None:
+            rejected.append((*origin, None, None, "unreadable_file", None, None))
+        for sheet, rows in (sheets or {}).items():
+            header, day_zero = rows[0] if rows else {}, _day_zero(file)
+            places = {name.lower(): letters for letters, name in reversed(header.items())}
+            names = {letters: name for name, letters in places.items() if name in KINDS}
+            for number, row in enumerate(rows[1:], start=2):
+                cells = {names[letters]: value for letters, value in row.items() if letters in names}
+                values = {name: _cell_value(name, value, day_zero) for name, value in cells.items()}
+                faults = [
+                    ("flag" if KINDS[name] == "boolean" else "number", name, cells[name])
+                    for name, value in values.items()
+                    if value is None
+                ]
+                if faults:
+                    rejected.append((*origin, sheet, number, *min(faults, key=lambda f: f[0])))
+                elif row:
                     accepted.append(_row(file, sheet, values))
-    return accepted
+    return accepted, rejected

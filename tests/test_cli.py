@@ -43,3 +43,16 @@ def test_sheets_by_habitat_and_a_query_by_name(spark, awkward_data, tmp_path, ca
     assert "undated_rows" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="2"):
         cli.main(["clean", "--sheets", "no-habitat", "--output", str(tmp_path)])
+
+
+def test_further_date_formats_and_the_panels_of_an_unsaved_selection(spark, tmp_path):
+    rows = "Admin_Unit_Code,Date,Temperature\nROCR,07-May-2018,20.7\nCATO,07-May-2018,9"
+    (tmp_path / "forest").mkdir()
+    (tmp_path / "forest" / "ROCR.csv").write_text(rows)
+    source, clean, panels = (str(tmp_path / name) for name in ("forest", "clean", "panels"))
+    formats = ["--date-formats", "dd.MM.yyyy", "dd-MMM-yyyy"]
+    cli.main(["clean-sheet-files", "--source", source, "--output", clean, *formats])
+    choices = ["--seasons", "Spring", "--unit-codes", "ROCR", "--temperature-width", "0.5"]
+    cli.main(["explore", "--table", f"{clean}/observations", "--output", panels, *choices])
+    histogram = spark.read.parquet(f"{panels}/selection_temperature_histogram")
+    assert rows_of(histogram) == [("Forest", 20.5, 21.0, 1)]

@@ -117,3 +117,14 @@ def test_sql_statements_take_parameters_and_keep_their_own_records(spark):
         for n in (1, 2)
     )
     assert (rows_of(one), rows_of(two)) == ([(1,)], [(2,)])
+
+
+@pytest.mark.parametrize("width", [0.5, 0.1, 7])
+def test_a_tally_gives_the_same_bins_at_its_width_and_refuses_others(spark, sample_data, width):
+    records = read_archive(spark, sample_data)
+    saved = read_selections(spark, DataFolder(sample_data).selections)
+    tallied = dashboard.panel_tally(records, saved, ["temperature"], temperature_width=width)
+    expected = dashboard.temperature_histogram(match_selections(records, saved), width)
+    assert_rows(dashboard.temperature_histogram(tallied, width), rows_of(expected))
+    with pytest.raises(ValueError, match="tallied in bins"):
+        dashboard.temperature_histogram(tallied, width / 2)

@@ -48,6 +48,11 @@ def assert_read_like_python(spark, deliveries):
     return accepted, rejected
 
 
+@pytest.fixture
+def quarantine(tmp_path):
+    return str(tmp_path / "quarantine")
+
+
 def test_sample_deliveries(spark, sample_data):
     deliveries = read_rows(sample_data, "sheet_files")
     accepted, rejected = read_csv_deliveries(deliveries)
@@ -98,27 +103,27 @@ def test_long_files_and_long_fields_are_read_whole(spark):
     assert tuple(number for _, number, *_ in rejected) == counts
 
 
-def test_a_folder_of_files(spark, tmp_path):
+def test_a_folder_of_files(spark, tmp_path, quarantine):
     for name in ("forest/2024/OAKS.csv", "grassland/Forest Edge.v2.CSV", "forest/notes.txt"):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text("\ufeffObserver\nZoë\n", encoding="utf-8")
     columns = ("location_type", "admin_unit_sheet", "observer")
     assert_rows(
-        read_sheet_files(spark, str(tmp_path)).select(*columns),
+        read_sheet_files(spark, str(tmp_path), quarantine).select(*columns),
         [("Forest", "OAKS", "Zoë"), ("Grassland", "Forest Edge.v2", "Zoë")],
     )
-    one_habitat = read_sheet_files(spark, str(tmp_path / "forest"))
+    one_habitat = read_sheet_files(spark, str(tmp_path / "forest"), quarantine)
     assert_rows(one_habitat.select(*columns), [("Forest", "OAKS", "Zoë")])
-    given = read_sheet_files(spark, str(tmp_path / "forest"), habitat="Marsh")
+    given = read_sheet_files(spark, str(tmp_path / "forest"), quarantine, habitat="Marsh")
     assert_rows(given.select(*columns), [("Marsh", "OAKS", "Zoë")])
 
 
-def test_a_file_of_unknown_habitat_is_not_guessed_at(spark, tmp_path):
+def test_a_file_of_unknown_habitat_is_not_guessed_at(spark, tmp_path, quarantine):
     inbox = tmp_path / "forest" / "shared" / "inbox"
     inbox.mkdir(parents=True)
     (inbox / "OAKS.csv").write_text("Sex\nMale\n")
     with pytest.raises(PySparkException, match="No habitat"):
-        read_sheet_files(spark, str(inbox)).collect()
+        read_sheet_files(spark, str(inbox), quarantine).collect()
 
 
 def test_the_job_takes_the_latest_delivery_and_quarantines_whole_records(spark, tmp_path):

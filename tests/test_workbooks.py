@@ -3,6 +3,7 @@
 import io
 import random
 import zipfile
+from collections import Counter
 
 import pytest
 
@@ -42,30 +43,59 @@ def with_part_cut_short(content: bytes, part: str) -> bytes:
 
 def test_sample_deliveries(spark, sample_data):
     deliveries = read_rows(sample_data, "workbook_files")
-    assert_rows(jobs.read_workbooks(spark, sample_data), read_workbook_deliveries(deliveries))
+    assert_rows(jobs.read_workbooks(spark, sample_data), read_workbook_deliveries(deliveries)[0])
     inventory = []
     for file in deliveries:
         sheets = workbook_sheets(file)
         if sheets is None:
             inventory.append((file["file_id"], 0, None, None, None, "unreadable"))
         for position, (name, rows) in enumerate((sheets or {}).items(), start=1):
-            header, *data = rows or [{}]
+            header, data = (rows or [{}])[0], [row for row in rows[1:] if row]
             status = "loaded" if data else "empty"
             inventory.append((file["file_id"], position, name, len(header), len(data), status))
     assert_rows(plans.workbook_inventory(spark, sample_data), inventory)
 
 
-def test_sample_rejects_account_for_every_row_that_was_not_read(spark, sample_data):
-    expected = []
-    for file in read_rows(sample_data, "workbook_files"):
-        sheets = workbook_sheets(file)
-        data_rows = 1 if sheets is None else sum(len(rows[1:]) for rows in sheets.values())
-        expected += [(file["file_id"],)] * (data_rows - len(read_workbook_deliveries([file])))
-    assert_rows(jobs.rejected_workbook_rows(spark, sample_data).select("file_id"), expected)
+def assert_rejects(found, expected):
+    """Numbers and flags are rejected as the text that the file stores for them."""
+
+    def comparable(row):
+        try:
+            return (*row[:-1], repr(float(row[-1])))
+        except (TypeError, ValueError):
+            return row
+
+    listed = rows_of(found.drop("location_type", "header", "fields"))
+    assert Counter(map(comparable, listed)) == Counter(map(comparable, expected))
+
+
+def test_sample_rejects_lead_to_their_cells(spark, sample_data):
+    _, expected = read_workbook_deliveries(read_rows(sample_data, "workbook_files"))
+    assert_rejects(jobs.rejected_workbook_rows(spark, sample_data), expected)
+
+
+def test_workbooks_that_were_edited_by_hand(spark, sample_data, tmp_path):
+    accepted, rejected = read_workbook_deliveries(read_rows(sample_data, "edited_workbooks"))
+    source = DataFolder(sample_data).edited_workbooks
+    assert_rows(read_workbooks(spark, source, str(tmp_path)), accepted)
+    assert_rejects(spark.read.parquet(str(tmp_path)), rejected)
+
+
+@pytest.mark.parametrize("blank", [None, []], ids=["omitted", "stored"])
+def test_blank_rows_keep_their_place_whether_or_not_the_file_stores_them(spark, blank):
+    sheets = {"LATE": [blank, ["Year"], [2024]], "GAPS": [["Year"], blank, [2024], blank, ["soon"]]}
+    files = files_of(spark, workbook(sheets))
+    records = parse_workbooks(files)
+    accepted = accepted_rows(records).select("admin_unit_sheet", "year")
+    assert_rows(accepted, [("LATE", None), ("LATE", None), ("GAPS", 2024)])
+    where = (0, "batch-0/OAKS.csv", "Forest", "GAPS", 5)
+    assert_rows(rejected_records(records), [(*where, "number", "year", "soon", ["Year"], ["soon"])])
+    inventory = [(0, 1, "LATE", 0, 2, "loaded"), (0, 2, "GAPS", 1, 2, "loaded")]
+    assert_rows(workbook_inventory(files), inventory)
 
 
 def test_sample_deliveries_to_clean_table(spark, sample_data):
-    accepted = read_workbook_deliveries(latest(read_rows(sample_data, "workbook_files")))
+    accepted, _ = read_workbook_deliveries(latest(read_rows(sample_data, "workbook_files")))
     raw = frame(spark, (dict(zip(RAW_SCHEMA.names, row[1:])) for row in accepted), RAW_SCHEMA)
     expected = clean_observations(raw, read_units(spark, DataFolder(sample_data).units))
     assert_rows(jobs.workbooks_to_clean_table(spark, sample_data), rows_of(expected))
@@ -102,6 +132,10 @@ def test_serial_numbers_become_dates_and_times(spark):
         1e20: "1e+20",
         "45413": "45413",
         RawCell('t="d"><v>2024-05-01T06:30:00.000</v>'): "2024-05-01 06:30:00",
+        45413.27083218: "2024-05-01 06:30:00",
+        RawCell('t="d"><v>2024-05-01T06:29:59.9Z</v>'): "2024-05-01 06:30:00",
+        RawCell('t="d"><v>06:29:59.9</v>'): "06:30:00",
+        RawCell('t="d"><v>someday</v>'): "someday",
     }
     assert column_of(spark, "date", cases) == list(cases.values())
     from_1904 = column_of(spark, "date", [43951, 0.25], options='<workbookPr date1904="1"/>')
@@ -114,7 +148,7 @@ def test_flags_and_numbers_must_be_stored_as_such(spark):
     years = [2024, 2024.0, RawCell("><v>2.024E3</v>"), 2024.5, 2**31, 1e30, "2024", True]
     assert column_of(spark, "year", years) == [2024] * 3 + ["number"] * 5
     readings = [-1.5, 1e-7, "mild", RawCell('t="e"><v>#DIV/0!</v>')]
-    assert column_of(spark, "temperature", readings) == [-1.5, 1e-7, "number", "number"]
+    assert column_of(spark, "temperature", readings) == [-1.5, 1e-7, "number", None]
 
 
 def test_formatted_text_and_formula_results(spark):
@@ -162,8 +196,8 @@ def test_every_file_is_accounted_for_however_it_is_damaged(spark):
 def test_a_folder_of_files_with_suffixes_in_any_case(spark, tmp_path):
     for name in ("Counts_FOREST.XLSX", "counts grassland.xlsx", "FOREST.txt"):
         (tmp_path / name).write_bytes(workbook({"OAKS": [["Observer"], ["Ada"]]}))
-    rows = read_workbooks(spark, str(tmp_path)).select("location_type", "observer")
-    assert_rows(rows, [("Forest", "Ada"), ("Grassland", "Ada")])
+    rows = read_workbooks(spark, str(tmp_path), str(tmp_path / "quarantine"))
+    assert_rows(rows.select("location_type", "observer"), [("Forest", "Ada"), ("Grassland", "Ada")])
 
 
 def test_a_broken_redelivery_overwrites_a_good_file_and_is_quarantined(spark, tmp_path):
