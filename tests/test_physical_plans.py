@@ -113,5 +113,6 @@ def test_a_unit_lies_in_few_files_and_a_dominant_one_is_split(spark, tmp_path):
     rows = frame(spark, [record(admin_unit_code=unit, visit=i) for i, unit in enumerate(units)])
     with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}):
         stored = write_observations(rows.repartition(8), str(tmp_path))
-    files = stored.groupBy("admin_unit_code").agg(F.count_distinct(F.input_file_name())).collect()
+    places = stored.select("admin_unit_code", F.input_file_name()).distinct()
+    files = places.groupBy("admin_unit_code").count().collect()
     assert all((count > 1) == (unit == "HUGE") for unit, count in files)

@@ -147,8 +147,15 @@ def test_flags_and_numbers_must_be_stored_as_such(spark):
     assert flags == [True, False, True, "flag", "flag", "flag"]
     years = [2024, 2024.0, RawCell("><v>2.024E3</v>"), 2024.5, 2**31, 1e30, "2024", True]
     assert column_of(spark, "year", years) == [2024] * 3 + ["number"] * 5
-    readings = [-1.5, 1e-7, "mild", RawCell('t="e"><v>#DIV/0!</v>')]
-    assert column_of(spark, "temperature", readings) == [-1.5, 1e-7, "number", None]
+    assert column_of(spark, "temperature", [-1.5, 1e-7, "mild"]) == [-1.5, 1e-7, "number"]
+
+
+def test_errors_and_formulas_without_a_result_are_empty_cells(spark):
+    error, pending = RawCell('t="e"><v>#DIV/0!</v>'), RawCell("><f>A1</f>")
+    rows = [["Temperature", "Sky", "Visit"], [error, error, 1], [pending, None, 2], [error, pending]]
+    records = parse_workbooks(files_of(spark, workbook({"OAKS": rows})))
+    found = records.select("reason", "temperature", "sky", "visit")
+    assert_rows(found, [(None, None, None, 1), (None, None, None, 2)])
 
 
 def test_formatted_text_and_formula_results(spark):
