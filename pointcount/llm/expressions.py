@@ -9,6 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def valid_text(column: str = "text") -> Column:
+    """A text that is never null, with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else. ``lower`` is far faster, but right only for ASCII."""
     exactly = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

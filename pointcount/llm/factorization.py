@@ -62,7 +62,8 @@ def fit(
         slopes = machine.gradients(rows_at(batch), y[batch].astype(np.float32))
         correction = (1 - _SECOND_DECAY**step) ** 0.5 / (1 - _FIRST_DECAY**step)
         rate = _LEARNING_RATE * (1 - (step - 1) / STEPS) * correction
-        for part, slope, prior, (mean, square) in zip(machine, slopes, priors, moments, strict=True):
+        updates = zip(machine, slopes, priors, moments, strict=True)
+        for part, slope, prior, (mean, square) in updates:
             slope += prior * part
             mean += (1 - _FIRST_DECAY) * (slope - mean)
             square += (1 - _SECOND_DECAY) * (slope * slope - square)

@@ -4,7 +4,7 @@ Added weights cannot tell "stupid bug" from an insult aimed at a group, because
 in harmless texts. The machine also learns what pairs of terms mean together, wherever they stand.
 
 A term is a lower-cased word or its stem, so that inflected forms share their evidence. Spark
-counts all terms of all labelled texts, and the machine gets the ones that say most about the label
+counts all terms of the training texts, and the machine gets the ones that say most about the label
 as well as the commonest, which may matter only in pairs.
 """
 
@@ -21,7 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointcount.llm import arrays, factorization
-from pointcount.llm.corpus import binary_labels, document_texts, join_by_id, labelled_sample
+from pointcount.llm.corpus import (
+    binary_labels,
+    document_texts,
+    join_by_id,
+    labelled_sample,
+    one_row_per_id,
+)
+from pointcount.llm.expressions import valid_text
 from pointcount.llm.factorization import Machine
 from pointcount.runtime.scratch import Workspace, scratch_space
 
@@ -36,6 +43,9 @@ _SIGNIFICANT = 19.5
 
 # How firmly a weight is held at 0. A term that is merely common is there for its interactions.
 _TELLING_PRECISION, _COMMON_PRECISION = 0.2, 1000.0
+
+# Shorter texts count as this long, so that one word does not weigh without limit.
+_FEWEST_WORDS = 25
 _SLICE_BYTES = 2 * 2**20
 
 
@@ -72,14 +82,15 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _features(texts: pa.Array, terms: np.ndarray) -> TermRows:
-    """A term's value is the root of its occurrences per hundred words, so length alone says little."""
+    """A term's value is the root of its occurrences per hundred words, whatever the length."""
     hashes, owners, word_counts = _terms(texts)
     places = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
     width = max(len(terms), 1)
     cells, counts = np.unique((owners * width + places)[places >= 0], return_counts=True)
     rows, columns = np.divmod(cells, width)
-    values = np.sqrt(100 * counts / np.maximum(word_counts[rows], 25)).astype(np.float32)
-    return TermRows(np.searchsorted(rows, np.arange(len(texts) + 1)), columns.astype(np.int32), values)
+    values = np.sqrt(100 * counts / np.maximum(word_counts[rows], _FEWEST_WORDS))
+    offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+    return TermRows(offsets, columns.astype(np.int32), values.astype(np.float32))
 
 
 def _count_terms(batches) -> Iterator[pa.RecordBatch]:
@@ -89,7 +100,8 @@ def _count_terms(batches) -> Iterator[pa.RecordBatch]:
         (once,) = arrays.sum_by_key(arrays.combine(owners.view(np.uint64), hashes))
         hashes, labels = hashes[once], batch["label"].to_numpy().astype(np.int64)[owners[once]]
         distinct, texts, toxic = arrays.sum_by_key(hashes, np.ones_like(labels), labels)
-        yield pa.record_batch({"term": hashes[distinct].view(np.int64), "texts": texts, "toxic": toxic})
+        terms = hashes[distinct].view(np.int64)
+        yield pa.record_batch({"term": terms, "texts": texts, "toxic": toxic})
 
 
 def _association(texts: int, toxic: int) -> Column:
@@ -106,12 +118,12 @@ def _association(texts: int, toxic: int) -> Column:
     return 2 * (entropy(F.lit(texts), F.lit(toxic)) - present - absent)
 
 
-def _choose_terms(space: Workspace, texts: DataFrame, labels: DataFrame) -> list[np.ndarray]:
+def _choose_terms(space: Workspace, sample: DataFrame) -> list[np.ndarray]:
     """The hashes of the telling terms and of the common ones."""
-    parts = join_by_id(texts, labels).mapInArrow(_count_terms, "term long, texts long, toxic long")
+    parts = sample.mapInArrow(_count_terms, "term long, texts long, toxic long")
     counts = parts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic")))
     counts = space.store(counts, "terms")
-    association = _association(*labels.agg(F.count("*"), F.sum("label")).first())
+    association = _association(*sample.agg(F.count("*"), F.sum("label")).first())
     telling = counts.where(association >= _SIGNIFICANT).orderBy(association.desc(), "term")
     common = counts.orderBy(F.desc("texts"), "term")
     chosen = telling.take(TELLING_TERMS), common.take(COMMON_TERMS)
@@ -131,38 +143,48 @@ def train(
 ) -> ToxicityModel:
     """Learn from ``labels``, which has ``doc_id`` and a ``toxic`` of 0 or 1.
 
-    The machine is fitted on at most ``max_rows`` of the labelled documents, chosen by a hash of
+    The model is fitted on at most ``max_rows`` of the labelled documents, chosen by a hash of
     their ids. ``rank`` is the length of a term's vector; 0 leaves a linear model. A label without
     a document is ignored, and with no labels at all nothing is toxic.
     """
     texts = document_texts(docs)
     with scratch_space(docs.sparkSession, "toxicity") as space:
         known = join_by_id(binary_labels(labels, "toxic"), texts.select("doc_id"))
-        known = space.store(known, "labels")
-        if known.isEmpty():
+        sample = space.store(labelled_sample(texts, known, max_rows), "sample")
+        if sample.isEmpty():
             harmless = Machine(np.array([-np.inf]), np.zeros(0), np.zeros((0, rank)))
             return ToxicityModel(np.zeros(0, np.uint64), harmless)
-        telling, common = _choose_terms(space, texts, known)
+        telling, common = _choose_terms(space, sample)
         terms = np.union1d(telling, common)
-        sample = labelled_sample(texts, known, max_rows).mapInArrow(
-            partial(_training_rows, terms=terms), "doc_id long, label int, columns binary, values binary"
+        features = sample.mapInArrow(
+            partial(_training_rows, terms=terms),
+            "doc_id long, label int, columns binary, values binary",
         )
-        sample = sample.toArrow().sort_by("doc_id")
-    columns, offsets = arrays.bytes_of(sample["columns"])
-    rows = TermRows(offsets // 4, columns.view(np.int32), arrays.unpack(sample["values"], np.float32))
+        table = features.toArrow().sort_by("doc_id")
+    columns, offsets = arrays.bytes_of(table["columns"])
+    values = arrays.unpack(table["values"], np.float32)
+    rows = TermRows(offsets // 4, columns.view(np.int32), values)
     dense = partial(rows.dense, width=len(terms))
     precisions = np.where(np.isin(terms, telling), _TELLING_PRECISION, _COMMON_PRECISION)
-    machine = factorization.fit(dense, sample["label"].to_numpy(), precisions, rank)
+    machine = factorization.fit(dense, table["label"].to_numpy(), precisions, rank)
     return ToxicityModel(terms, machine)
 
 
-def _scores(batches, model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+def _scores(texts: pa.Array, model: ToxicityModel) -> Iterator[np.ndarray]:
     width = len(model.terms)
-    for texts in arrays.text_slices(batches, _SLICE_BYTES):
-        for batch in arrays.bounded_slices(texts, np.full(len(texts), width), _SLICE_BYTES):
+    for part in arrays.text_slices([pa.record_batch({"text": texts})], _SLICE_BYTES):
+        for batch in arrays.bounded_slices(part, np.full(len(part), width), _SLICE_BYTES):
             x = _features(batch["text"], model.terms).dense(np.arange(len(batch)), width)
-            scores = model.machine.probabilities(x.astype(np.float64))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores.round(12)})
+            yield model.machine.probabilities(x.astype(np.float64))
+
+
+def _score_of(text: Column, model: ToxicityModel) -> Column:
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
+        # The last digits of a matrix product depend on a row's place in it.
+        return pa.array(np.concatenate([[], *_scores(texts, model)]).round(12))
+
+    return toxicity(text)
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -171,5 +193,10 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -
     A score depends on the whole text and on nothing else, so copies tie. An empty or null text
     gets that of a text without known terms. Other odd rows follow ``corpus``.
     """
-    scores = document_texts(docs).mapInArrow(partial(_scores, model=model), "doc_id long, score double")
+    scores = document_texts(docs).select("doc_id", _score_of(F.col("text"), model).alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The whole rows of the documents that ``score`` does not reject. No text is shuffled."""
+    return one_row_per_id(docs).where(_score_of(valid_text(), model) < threshold)
