@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointcount.llm.corpus import document_texts, join_by_id
-from pointcount.llm.expressions import let, lower_ascii
+from pointcount.llm.expressions import let, lower_ascii, valid_text
 from pointcount.operators import join_lookup
 from pointcount.runtime.scratch import Workspace, materialize, scratch_space
 
@@ -43,8 +43,7 @@ def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
         firsts = F.sequence(F.lit(1), F.greatest(F.size(item) - window + 1, F.lit(1)))
         return F.transform(firsts, lambda first: F.slice(item, first, window))
 
-    text = F.make_valid_utf8(F.col("text").cast("string"))
-    windows = benchmark.select("item_id", F.explode(let(words(text), runs)).alias("words"))
+    windows = benchmark.select("item_id", F.explode(let(words(valid_text()), runs)).alias("words"))
     return windows.where(F.size("words") > 0).distinct()
 
 
@@ -127,7 +126,8 @@ class PositionalIndex:
         frequencies = self.space.store(self._lists(terms).groupBy("term").count(), "frequencies")
         counted = join_lookup(terms, frequencies, ["term"], "phrase", "left").fillna(0, "count")
         ranked = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
-        probes = counted.groupBy("phrase").agg(F.slice(ranked, 1, INTERSECTED_LISTS).alias("probes"))
+        rarest = F.slice(ranked, 1, INTERSECTED_LISTS)
+        probes = counted.groupBy("phrase").agg(rarest.alias("probes"))
         return probes.where(F.col("probes")[0]["count"] > 0)
 
     def _intersect(self, probes: DataFrame, slop: int) -> DataFrame:

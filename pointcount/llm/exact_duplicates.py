@@ -197,7 +197,7 @@ class DigestIndex:
         return salted_join(asked.select("doc_id", *keys), groups, keys, "doc_id").drop(*keys)
 
     def _arrivals(self, content: DataFrame) -> DataFrame:
-        """Every shard of the filters, with the keys of ``content`` as each task has counted them."""
+        """Every shard of the filters, with the keys of ``content`` as each task counted them."""
         counted = content.select("key").mapInArrow(partial(_count_keys, shards=self._shards), _KEYS)
         every_shard = self._space.spark.range(self._shards).toDF("shard")
         counted = self._by_shard.align(counted.unionByName(every_shard, allowMissingColumns=True))

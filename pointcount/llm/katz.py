@@ -93,7 +93,7 @@ class KatzModel:
 
     @classmethod
     def train(cls, space: Workspace, docs: DataFrame, order: int = ORDER) -> KatzModel:
-        """Count all n-grams of ``docs`` up to ``order`` tokens, and store the model in ``space``."""
+        """Count all n-grams of up to ``order`` tokens, and store the model in ``space``."""
         if order < 1:
             raise ValueError(f"The order must be at least 1, got {order}")
         texts = document_texts(docs)
@@ -142,7 +142,8 @@ class KatzModel:
         name = self._store.write(self._count(texts, order), "counts")
         counted, facts = self._store.read(name, _COUNTED), self.facts
         sums = [F.sum(F.col("spectrum")[place]) for place in range(MAX_DISCOUNTED_COUNT + 2)]
-        facts.tokens, *spectrum = (total or 0 for total in counted.agg(F.sum("tokens"), *sums).first())
+        summary = counted.agg(F.sum("tokens"), *sums).first()
+        facts.tokens, *spectrum = (total or 0 for total in summary)
         discounts = good_turing_discounts(spectrum)
         if order == 1 and facts.tokens:
             freed = sum(d * n for d, n in zip([*discounts, RESERVE], spectrum, strict=True))
@@ -191,7 +192,7 @@ class KatzModel:
         lane = F.pmod(F.xxhash64("block"), F.lit(lanes)).alias("lane")
         asked = self._store.align(requests).groupBy("shard", lane).agg(listed)
         table = self._table(order).select("shard", "keys", *columns)
-        schema = ", ".join(["block long, order long, shard long", *(f"{c} binary" for c in columns)])
+        schema = "block long, order long, shard long" + "".join(f", {c} binary" for c in columns)
         rows = asked.join(table.hint("merge"), "shard", "left")
         return rows.mapInArrow(partial(ngrams.answer, columns=columns), schema)
 

@@ -37,7 +37,8 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[list[NGrams], np.ndarray]:
     """The n-grams of all orders up to ``order``, and the offsets of each text's tokens."""
     data, offsets = arrays.bytes_of(pc.ascii_lower(texts))
     words = arrays.find_words(~arrays.is_space(data), offsets)
-    suffixes = np.insert(arrays.hash_spans(data, words.starts, words.lengths), words.offsets[1:], END)
+    hashes = arrays.hash_spans(data, words.starts, words.lengths)
+    suffixes = np.insert(hashes, words.offsets[1:], END)
     offsets = words.offsets + np.arange(len(words.offsets))
     contexts, found = np.zeros_like(suffixes), []
     for _ in range(order):

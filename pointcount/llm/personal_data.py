@@ -132,7 +132,7 @@ def _without_covered_candidates(mentions: DataFrame) -> DataFrame:
 
 
 def _graph(mentions: DataFrame, min_support: int) -> DataFrame:
-    """The edges from ``pattern`` to ``instance``, for patterns whose ``degree`` could earn trust."""
+    """The edges from ``pattern`` to ``instance``, where the ``degree`` could earn trust."""
     edges = mentions.select(F.explode("patterns").alias("pattern"), "instance").distinct()
     degrees = edges.groupBy("pattern").agg(F.count("*").alias("degree"))
     return salted_join(edges, degrees.where(F.col("degree") > min_support), ["pattern"], "instance")
@@ -144,7 +144,8 @@ def _bootstrap(
     """The ``kind`` and ``confidence`` of each ``instance`` that is a seed or was discovered."""
     graph = space.store(_graph(mentions, min_support), "graph")
     seeds = mentions.where(F.col("kind") != _CANDIDATE).groupBy("instance")
-    known = space.store(seeds.agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence")), "known")
+    certain = F.lit(1.0).alias("confidence")
+    known = space.store(seeds.agg(F.min("kind").alias("kind"), certain), "known")
     belief, total = F.struct("confidence", "kind"), F.round(F.sum("confidence"), 6)
     for _ in range(steps):
         # The added 1 is a doubt that only many agreeing identifiers outweigh.
@@ -179,7 +180,7 @@ def find_personal_data(
     ``min_confidence``, and discoveries lie at most ``steps`` patterns away from a seed.
 
     Empty and null texts have no spans, and long ones are searched whole. Copies of a document add
-    no support. Between equally likely kinds the later listed wins. Other odd rows follow ``corpus``.
+    no support. Of equally likely kinds the later listed wins. Other odd rows follow ``corpus``.
     """
     texts = document_texts(docs)
     with scratch_space(docs.sparkSession, "personal-data") as space:
@@ -190,7 +191,8 @@ def find_personal_data(
         candidates = places.where("NOT is_seed").drop("kind")
         found = seeds.unionByName(salted_join(candidates, known, ["instance"], "doc_id"))
 
-        listed = F.sort_array(F.collect_list(F.struct("kind", "start", "end", "confidence", "is_seed")))
+        fields = F.struct("kind", "start", "end", "confidence", "is_seed")
+        listed = F.sort_array(F.collect_list(fields))
         spans = F.transform(listed, lambda span: span.withField("kind", F.lit(KINDS)[span.kind]))
         by_document = found.groupBy("doc_id").agg(spans.alias("spans"))
         every = join_by_id(texts.select("doc_id"), by_document, "left")

@@ -93,7 +93,7 @@ def _with_statistics(batches) -> Iterator[pa.RecordBatch]:
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """The intercept and weights of a ridge regression, by Newton steps that halve until they help."""
+    """The intercept and weights under a ridge penalty, by Newton steps halved until they help."""
     x = np.column_stack([np.ones(len(y)), x])
 
     def loss(weights: np.ndarray) -> float:
@@ -119,7 +119,8 @@ def _classified(measured: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
         sample = sample.sort_by("doc_id")
         y = sample["label"].to_numpy()
         intercept, *weights = fit_logistic(np.array(sample["x"].to_pylist()), y).tolist()
-        log_odds = sum((F.col("x")[i] * weight for i, weight in enumerate(weights)), F.lit(intercept))
+        terms = (F.col("x")[place] * weight for place, weight in enumerate(weights))
+        log_odds = sum(terms, F.lit(intercept))
         prior_odds = float((y.sum() + 1) / (len(y) - y.sum() + 1))
     evidence = log_odds - F.log(F.lit(prior_odds))
     return measured.withColumns({"text_score": _sigmoid(log_odds), "evidence": evidence}).drop("x")
@@ -155,7 +156,8 @@ def estimate_hierarchy(paths: DataFrame) -> Hierarchy:
         return max(excess / weight, 0.0) if weight > 1e-6 else 0.0
 
     def strength(between: float) -> float:
-        return min(max(within / between, _WEAKEST_PRIOR), _STRONGEST_PRIOR) if between else _STRONGEST_PRIOR
+        documents = within / between if between else _STRONGEST_PRIOR
+        return min(max(documents, _WEAKEST_PRIOR), _STRONGEST_PRIOR)
 
     mean = (sums.total + 0.5) / (sums.n + 1)
     repeated = sums.n - sums.paths
@@ -176,11 +178,14 @@ def _with_host_posterior(paths: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     # However many documents a path has, it is a single draw from its host.
     weight = n * path_strength / (n + path_strength)
     weighted = paths.withColumns({"weight": weight, "vote": weight * F.col("total") / n})
-    hosts = weighted.groupBy("host").agg(F.sum("weight").alias("weights"), F.sum("vote").alias("votes"))
+    hosts = weighted.groupBy("host").agg(
+        F.sum("weight").alias("weights"), F.sum("vote").alias("votes")
+    )
+    votes = F.col("votes") - F.col("vote") + host_strength * mean
     certainty = F.col("weights") - F.col("weight") + host_strength
     return salted_join(weighted, hosts, ["host"], "path").select(
         *paths.columns,
-        ((F.col("votes") - F.col("vote") + host_strength * mean) / certainty).alias("host_posterior"),
+        (votes / certainty).alias("host_posterior"),
         (1 / (1 / path_strength + 1 / certainty)).alias("strength"),
     )
 
@@ -207,7 +212,8 @@ def score_quality(
     named = [F.coalesce(part.cast("string"), F.lit("")).alias(name) for name, part in site.items()]
     schema = "doc_id long, host string, path string, x array<double>"
     with scratch_space(docs.sparkSession, "quality") as space:
-        measured = space.store(document_texts(docs, *named).mapInArrow(_with_statistics, schema), "x")
+        measured = document_texts(docs, *named).mapInArrow(_with_statistics, schema)
+        measured = space.store(measured, "statistics")
         known = space.store(binary_labels(labels, "quality"), "labels")
         rows = join_by_id(_classified(measured, known, max_training_rows), known, "left")
         rows = space.store(rows.withColumn("outcome", F.coalesce("label", "text_score")), "rows")

@@ -230,7 +230,7 @@ class SuffixIndex:
         return self._levels().select(F.col("matches").alias("places"))
 
     def crowded_shards(self) -> np.ndarray:
-        """The fullest of the shards that got over twice their share of suffixes, repeats included."""
+        """The fullest of the shards that got over twice their share of suffixes, with repeats."""
         loads = self._levels().groupBy("shard").agg(F.sum("load").alias("load"))
         share = (loads.agg(F.sum("load")).first()[0] or 0) / self.shards
         crowded = loads.where(F.col("load") > 2 * share).orderBy(F.desc("load"))

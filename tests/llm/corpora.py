@@ -41,7 +41,8 @@ def with_odd_rows(spark: SparkSession, texts: Sequence[str]) -> tuple[DataFrame,
     ]
     table = literal_table(spark, rows, "doc_id long, text string")
     extra = [f"CAST(NULL AS STRING) AS {name}" for name in CLASHING]
-    return table.selectExpr("*", *extra, "1 AS `a.b`"), {**plain, **odd, -1: "", -4: "second of two"}
+    meant = {**plain, **odd, -1: "", -4: "second of two"}
+    return table.selectExpr("*", *extra, "1 AS `a.b`"), meant
 
 
 def by_id(result: DataFrame) -> dict[int, dict]:

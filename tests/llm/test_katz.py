@@ -53,7 +53,7 @@ def test_good_turing_discounts_free_the_mass_of_the_singletons():
     spectrum = [1000, 300, 150, 90, 60, 40]
     discounts = katz.good_turing_discounts(spectrum)
     assert discounts[0] == pytest.approx(1 - (0.6 - 0.24) / (1 - 0.24))
-    assert sum(d * n for d, n in zip(discounts[:5], spectrum[:5], strict=True)) == pytest.approx(1000)
+    assert math.sumprod(discounts[:5], spectrum[:5]) == pytest.approx(1000)
     assert katz.good_turing_discounts([3, 0, 0, 0, 0, 0])[:5] == [katz.FALLBACK_DISCOUNT] * 5
 
 

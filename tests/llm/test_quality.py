@@ -62,5 +62,6 @@ def test_junk_long_texts_and_odd_rows(spark):
 
 
 def test_without_labels_everything_is_undecided_and_kept(spark):
-    found = quality.score_quality(documents(spark, ["a", None]), labels_of(spark, []), "text", "text")
+    docs = documents(spark, ["a", None])
+    found = quality.score_quality(docs, labels_of(spark, []), "text", "text")
     assert_rows(found.select("doc_id", "score", "predicted"), [(0, 0.5, 1), (1, 0.5, 1)])
