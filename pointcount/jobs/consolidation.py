@@ -91,7 +91,8 @@ def save_redelivery_changes(spark: SparkSession, data: str, output: str) -> Data
                 CHANGED_RECORDS: redeliveries.changed_records(compared, history),
                 CHANGE_COUNTS: redeliveries.change_counts(compared, history),
             }
-            return {name: df.select(F.lit(source).alias(SOURCE), "*") for name, df in results.items()}
+            origin = F.lit(source).alias(SOURCE)
+            return {name: df.select(origin, "*") for name, df in results.items()}
 
         tables = _delivered(spark, DataFolder(data)).items()
         parts = run_concurrently(spark, [partial(compare, name, *files) for name, files in tables])

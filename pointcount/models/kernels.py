@@ -46,7 +46,7 @@ def _off_diagonal(nodes: pa.Table, links: pa.Table) -> Callable[[np.ndarray], np
 
 
 def _with_values(table: pa.Table, column: str, values: np.ndarray) -> pa.Table:
-    return pa.table({name: values if name == column else table[name] for name in table.schema.names})
+    return table.set_column(table.schema.names.index(column), column, pa.array(values))
 
 
 def solve_block(nodes: pa.Table, links: pa.Table) -> pa.Table:

@@ -31,7 +31,7 @@ def _over_blocks(state: DataFrame, column: str) -> DataFrame:
 
 
 def _first_state(unknowns: DataFrame, links: DataFrame) -> DataFrame:
-    """A node's blocks get scales whose squares add up to 1, so that together they don't overshoot."""
+    """The squares of a node's scales add up to 1, so that its blocks together don't overshoot."""
     ends = links.select("block", "weight", F.explode(F.array("a", "b")).alias("node"))
     parts = ends.groupBy("node", "block").agg(F.sum("weight").alias("part"))
     shares = _over_blocks(parts.withColumn("whole", F.col("part")), "whole")
@@ -49,7 +49,7 @@ def _with_correction(state: DataFrame, links: DataFrame, blocks: int) -> DataFra
     """Set the blocks' joint ``correction`` for the residual, and its ``image`` under the matrix."""
 
     def in_each_block(rows: DataFrame, kernel: Callable) -> DataFrame:
-        nodes, edges = (side.repartition(blocks, "block").groupBy("block") for side in (rows, links))
+        nodes, edges = (df.repartition(blocks, "block").groupBy("block") for df in (rows, links))
         return nodes.cogroup(edges).applyInArrow(kernel, state.schema.toNullable())
 
     corrected = _over_blocks(in_each_block(state, kernels.solve_block), "correction")
@@ -102,4 +102,5 @@ def solve(
     with scratch_space(spark, "solver") as space:
         ranges = links.select("a", "b", "weight").repartitionByRange(blocks, "a", "b")
         cut = space.store(ranges.withColumn("block", F.spark_partition_id()), "links")
-        return materialize(_conjugate_gradients(space, unknowns, cut, blocks, tolerance), "solution")
+        solution = _conjugate_gradients(space, unknowns, cut, blocks, tolerance)
+        return materialize(solution, "solution")

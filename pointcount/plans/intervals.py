@@ -29,7 +29,8 @@ _POISSON_STEPS = list(accumulate(1 / math.e / math.factorial(k) for k in range(1
 def _draws(resample: Column) -> Column:
     """How often a plot is in a resample. Resample 0 is the data as they are."""
     uniform = F.xxhash64(PLOT, resample) / 2.0**64 + 0.5
-    return F.when(resample == 0, 1).otherwise(sum((uniform > p).cast("int") for p in _POISSON_STEPS))
+    poisson = sum((uniform > step).cast("int") for step in _POISSON_STEPS)
+    return F.when(resample == 0, 1).otherwise(poisson)
 
 
 def _plot_totals(surveys: DataFrame) -> DataFrame:
@@ -37,7 +38,8 @@ def _plot_totals(surveys: DataFrame) -> DataFrame:
     totals = [(F.count(name) > 0).cast("bigint").alias(f"{name}_plots") for name in MEASURES]
     for name, habitat in product(MEASURES, HABITATS):
         value = F.when(F.col(HABITAT) == habitat, F.col(name))
-        totals += [F.sum(value).alias(f"{name}_{habitat}"), F.count(value).alias(f"{name}_{habitat}_n")]
+        totals.append(F.sum(value).alias(f"{name}_{habitat}"))
+        totals.append(F.count(value).alias(f"{name}_{habitat}_n"))
     return surveys.groupBy(PLOT).agg(*totals)
 
 

@@ -30,7 +30,7 @@ def merge_visits(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def consolidate_visits(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of all sources, named in ``source``; a visit comes only from the last that has it."""
+    """The rows of all sources, named in ``source``; a visit comes from the last that has it."""
     rows = union_sheets(tag_source(df, SOURCE, name) for name, df in sources.items())
     ranked = F.array_intersect(F.lit(list(sources)[::-1]), F.collect_set(SOURCE))
     outranked = (

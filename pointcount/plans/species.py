@@ -1,4 +1,4 @@
-"""Results about the species themselves: what they are called, how many to expect, who meets whom."""
+"""Results about the species themselves: their names, how many to expect, and who meets whom."""
 
 from __future__ import annotations
 
@@ -47,7 +47,8 @@ def checklist(observations: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col("on_name"), F.struct(COMMON_NAME, "votes"))).alias("names"),
     )
     others = F.filter("names", lambda row: row[COMMON_NAME] != F.col(COMMON_NAME))
-    return species.withColumns({COUNT: total("names"), "other_name_obs": total(others)}).drop("names")
+    counted = species.withColumns({COUNT: total("names"), "other_name_obs": total(others)})
+    return counted.drop("names")
 
 
 def _stirling_remainder(z: Column) -> Column:

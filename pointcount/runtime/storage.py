@@ -53,7 +53,8 @@ def ensure_replaceable(df: DataFrame, dataset: str) -> None:
     if not file_system.exists(location):
         return
     folder = f"{qualified(spark, dataset)}/"
-    if any(f"{unquote(uri).replace(':///', ':/', 1)}/".startswith(folder) for uri in df.inputFiles()):
+    inputs = (unquote(uri).replace(":///", ":/", 1) for uri in df.inputFiles())
+    if any(f"{path}/".startswith(folder) for path in inputs):
         raise ValueError(f"Not replacing {dataset}: the new rows are read from there")
     if is_complete(spark, dataset):
         return

@@ -130,7 +130,7 @@ def read_workbook_deliveries(deliveries: list[dict]) -> tuple[list[tuple], list[
             places = {name.lower(): letters for letters, name in reversed(header.items())}
             names = {letters: name for name, letters in places.items() if name in KINDS}
             for number, row in enumerate(rows[1:], start=2):
-                cells = {names[letters]: value for letters, value in row.items() if letters in names}
+                cells = {names[place]: value for place, value in row.items() if place in names}
                 values = {name: _cell_value(name, value, day_zero) for name, value in cells.items()}
                 faults = [
                     ("flag" if KINDS[name] == "boolean" else "number", name, cells[name])

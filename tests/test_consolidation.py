@@ -23,7 +23,8 @@ def test_each_visit_comes_from_the_highest_source_that_has_it(spark, tmp_path):
         return [delivery(1, workbook({"OAKS": [header, *(["OAKS-1", 2020, *v] for v in visits)]}))]
 
     lines = [",".join(header), "OAKS-1,2020,3,07.05.2020", "OAKS-1,2020,5,", "OAKS-1,2020,x,"]
-    unreadable = [(None, date) for date in ("31.02.2020", "7-May-2020", "07-Mai-2020", " 2020/05/07")]
+    mistyped = ("31.02.2020", "7-May-2020", "07-Mai-2020", " 2020/05/07")
+    unreadable = [(None, date) for date in mistyped]
     data = write_data_folder(
         tmp_path / "data",
         observation_archive=[record(visit=visit) for visit in (1, 1, 2, 5, None)],

@@ -291,15 +291,15 @@ def test_communities_that_have_not_settled_are_refused(spark, sample_data, monke
 def test_observer_models_use_several_tasks_and_free_their_tables(
     spark, awkward_data, monkeypatch, name, kept
 ):
-    store, files = scratch.Workspace.store, []
+    frames, blocks = type(spark.range(0)), []
+    cut = frames.repartitionByRange
 
-    def watched(*arguments):
-        table = store(*arguments)
-        files.append(len(table.inputFiles()))
-        return table
+    def watched(links, block_count, *keys):
+        blocks.append(block_count)
+        return cut(links, block_count, *keys)
 
-    monkeypatch.setattr(scratch.Workspace, "store", watched)
+    monkeypatch.setattr(frames, "repartitionByRange", watched)
     before = storage.names_in(spark, scratch.shared_folder(spark))
     getattr(queries, f"observer_{name}")(spark, awkward_data)
-    assert max(files) >= spark.sparkContext.defaultParallelism
+    assert min(blocks) >= spark.sparkContext.defaultParallelism
     assert len(storage.names_in(spark, scratch.shared_folder(spark))) == len(before) + kept

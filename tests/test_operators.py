@@ -149,7 +149,8 @@ def test_numbering_across_partitions_equals_a_full_sort(spark):
 def test_a_salted_join_equals_a_plain_one_and_spreads_a_hot_key(spark, how):
     rows = spark.range(3000).selectExpr("nullif(if(id % 2 = 0, 0, id % 50), 7) AS key", "id")
     lookup = spark.range(60).selectExpr("id % 30 AS key", "id AS name")
-    assert_rows(op.salted_join(rows, lookup, ["key"], "id", how), rows_of(rows.join(lookup, "key", how)))
+    plain = rows.join(lookup, "key", how)
+    assert_rows(op.salted_join(rows, lookup, ["key"], "id", how), rows_of(plain))
     shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with changed_settings(spark, shuffled):
         hot = op.salted_join(rows, lookup, ["key"], "id", how).where("key = 0")

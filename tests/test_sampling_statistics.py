@@ -41,7 +41,8 @@ def test_intervals_agree_with_resampling_plots_and_repeat(spark, sample_data):
     surveys = run_sql(sample_data, expected_sql("survey_table")).to_pandas()
     for measure, plots, forest_mean, grassland_mean, *bounds in found:
         cells = surveys.dropna(subset=measure).groupby(["plot_name", "location_type"])[measure]
-        sums, counts = (t.unstack(fill_value=0).to_numpy(float) for t in (cells.sum(), cells.count()))
+        totals = (cells.sum(), cells.count())
+        sums, counts = (total.unstack(fill_value=0).to_numpy(float) for total in totals)
         assert plots == len(sums)
         assert [forest_mean, grassland_mean] == pytest.approx(sums.sum(0) / counts.sum(0))
         draws = dice.multinomial(plots, [1 / plots] * plots, 20_000)

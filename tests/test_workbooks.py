@@ -152,7 +152,8 @@ def test_flags_and_numbers_must_be_stored_as_such(spark):
 
 def test_errors_and_formulas_without_a_result_are_empty_cells(spark):
     error, pending = RawCell('t="e"><v>#DIV/0!</v>'), RawCell("><f>A1</f>")
-    rows = [["Temperature", "Sky", "Visit"], [error, error, 1], [pending, None, 2], [error, pending]]
+    header = ["Temperature", "Sky", "Visit"]
+    rows = [header, [error, error, 1], [pending, None, 2], [error, pending]]
     records = parse_workbooks(files_of(spark, workbook({"OAKS": rows})))
     found = records.select("reason", "temperature", "sky", "visit")
     assert_rows(found, [(None, None, None, 1), (None, None, None, 2)])
