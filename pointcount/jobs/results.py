@@ -15,7 +15,7 @@ from pointcount.sources.tables import read_observations, write_table
 _CATEGORIES = (HABITAT, "id_method", "sex", "disturbance", "distance", "flyover_observed")
 _CALENDAR = (HABITAT, "year", "season", "month", "month_name")
 _SPECIES = (HABITAT, COMMON_NAME, SCIENTIFIC_NAME, WATCHLIST)
-_SPECIES_BY_VISIT = (*_SPECIES, STEWARDSHIP, "visit")
+_SPECIES_BY_VISIT = (*_SPECIES, STEWARDSHIP, "visit", UNIT, "admin_unit_name")
 _CHART_AXES = (HABITAT, UNIT, "season", "id_method", "disturbance", "distance")
 
 _BOTH_HABITATS = "forest + grassland"
@@ -23,7 +23,7 @@ _BOTH_HABITATS = "forest + grassland"
 ANALYSES = {
     "diversity_by_habitat": Result(analyses.diversity_by_habitat, total="total_observations"),
     "top_species_by_habitat": Result(analyses.top_species_by_habitat, _SPECIES_BY_VISIT),
-    "admin_unit_hotspots": Result(analyses.admin_unit_hotspots),
+    "admin_unit_hotspots": Result(analyses.admin_unit_hotspots, _SPECIES_BY_VISIT),
     "seasonal_trends": Result(analyses.seasonal_trends, _CALENDAR),
     "monthly_trends": Result(analyses.monthly_trends, _CALENDAR),
     "id_method_patterns": Result(analyses.id_method_patterns, _CATEGORIES),

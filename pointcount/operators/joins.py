@@ -41,7 +41,10 @@ def join_lookup(
 def enrich(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Append the columns of ``lookup``, whose keys must be unique; they are null on a miss."""
     added = [name for name in lookup.columns if name != key]
-    joined = df.join(broadcast_if_small(lookup), key, "left")
+    if df.isStreaming:
+        joined = df.join(broadcast_if_small(lookup), key, "left")
+    else:
+        joined = join_lookup(df, lookup, [key], F.struct("*"), "left")
     return joined.selectExpr(*map(quoted, [*df.columns, *added]))
 
 
