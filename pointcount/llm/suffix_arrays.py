@@ -209,7 +209,8 @@ class SuffixIndex:
 
         part = F.struct("prefixes", "places", "matches", "load")
         sort = partial(_sorted_runs, sampling=self.sampling, shards=self.shards)
-        runs = document_texts(docs).mapInArrow(sort, _LEVEL)
+        # Where a match is sent depends on its slice, so a task that is run again needs its order.
+        runs = document_texts(docs).sortWithinPartitions("doc_id").mapInArrow(sort, _LEVEL)
         # A shard that this batch does not touch must still take over the absorbed levels.
         every_shard = self._space.spark.range(self.shards).selectExpr("id AS shard", "0L AS load")
         runs = self._tables.align(runs.unionByName(every_shard, allowMissingColumns=True))
