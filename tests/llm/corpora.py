@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pointcount.runtime.session import literal_table
+from tests.builders import read_rows
 
 _SYLLABLES = "ba de fi go ku la me ni or pu ré sa ti un vo wü".split()
 
@@ -45,6 +47,16 @@ def with_odd_rows(spark: SparkSession, texts: Sequence[str]) -> tuple[DataFrame,
     return table.selectExpr("*", *extra, "1 AS `a.b`"), meant
 
 
+def sample_texts(data_dir: str) -> dict[int, str]:
+    """The documents of a data folder."""
+    return {row["doc_id"]: row["text"] or "" for row in read_rows(data_dir, "documents")}
+
+
+def sha256(content: str | bytes) -> str:
+    """The digest in lower-case hexadecimal."""
+    return hashlib.sha256(content.encode() if isinstance(content, str) else content).hexdigest()
+
+
 def by_id(result: DataFrame) -> dict[int, dict]:
     """The rows of a result, which must have each ``doc_id`` once."""
     rows = result.toArrow().to_pylist()

@@ -1,6 +1,5 @@
 """The cuckoo filter, and its index against plain grouping."""
 
-import hashlib
 import random
 
 import numpy as np
@@ -11,7 +10,7 @@ from pointcount.llm.cuckoo import CuckooFilter
 from pointcount.llm.exact_duplicates import DigestIndex, find_exact_duplicates
 from pointcount.runtime.scratch import Workspace
 from tests.comparing import assert_rows
-from tests.llm.corpora import documents, prose, with_odd_rows
+from tests.llm.corpora import documents, prose, sha256, with_odd_rows
 
 
 def plain_groups(texts):
@@ -19,7 +18,7 @@ def plain_groups(texts):
     for doc_id, text in texts.items():
         groups.setdefault(text.encode().lower(), []).append(doc_id)
     return [
-        (doc_id, max(ids), len(ids), doc_id == max(ids), hashlib.sha256(text).hexdigest())
+        (doc_id, max(ids), len(ids), doc_id == max(ids), sha256(text))
         for text, ids in groups.items()
         for doc_id in ids
     ]

@@ -6,8 +6,9 @@ All addresses and numbers here are made up for the tests.
 import random
 import re
 
+from pointcount.llm import queries
 from pointcount.llm.personal_data import find_personal_data
-from tests.llm.corpora import by_id, documents, with_odd_rows
+from tests.llm.corpora import by_id, documents, sample_texts, sha256, with_odd_rows
 
 PLAIN_FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -82,3 +83,14 @@ def test_patterns_discover_identifiers_that_vouch_for_further_patterns(spark):
     first_hop = {("email", "jo[at]example.org"), *(("phone", number) for number in local)}
     assert discovered(steps=1) == first_hop
     assert discovered(steps=3) == first_hop | {("phone", "555-0142")}
+
+
+def test_the_sample_corpus(spark, sample_data):
+    found = by_id(queries.personal_data(spark, sample_data))
+    for doc_id, text in sample_texts(sample_data).items():
+        seeds, row = plain_seeds(text), found.pop(doc_id)
+        listed = [":".join(map(str, seed)) for seed in seeds]
+        assert row["base_sha256"] == sha256(",".join(listed))
+        assert set(listed) <= set(row["spans"].split(","))
+        assert all(row[f"n_{kind}"] == sum(s[0] == kind for s in seeds) for kind in PLAIN_FORMS)
+    assert not found
