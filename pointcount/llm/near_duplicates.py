@@ -7,11 +7,12 @@ Texts that share a sketch share a *bucket*; a linked pair does so with a chance
 No bucket is capped, yet none is expanded into all its pairs:
 
 1. Identical texts take part once.
-2. A text leaves if too many of its shingles are its own for any link to be possible.
-3. Each member of a bucket is aligned with the bucket's most central text.
-4. Only members that this left outside their bucket's largest class meet the other members.
+2. Each member of a bucket is aligned with the bucket's most central text.
+3. If that leaves a crowded bucket divided, its members are dealt out anew, by their rarest
+   shingles. Linked texts must have one of those in common (Chaudhuri, Ganti and Kaushik, 2006).
+4. Only members that are outside their bucket's largest class meet the other members.
 
-So the classes are exactly those that aligning all pairs of every bucket would give.
+So no link is lost that aligning all pairs of every bucket would find.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ from pyspark.sql import functions as F
 from pointcount.llm import alignment, arrays, order_minhash
 from pointcount.llm.corpus import document_texts, join_by_id
 from pointcount.models.components import connected_components
-from pointcount.operators import salted_join
+from pointcount.operators import join_lookup, salted_join
 from pointcount.runtime.scratch import Workspace, materialize, scratch_space
 
+# Beyond this size, finding the rarest shingles of a bucket's members costs less than pairing them.
+_CROWDED = 8
 _SLICE_BYTES = 2**20
 
 
@@ -77,7 +80,8 @@ def _linked(batches) -> Iterator[pa.RecordBatch]:
             alignment.is_within(first.values.to_numpy(), second.values.to_numpy(), max_edits)
             for first, second, max_edits in pairs
         ]
-        yield batch.select(["a", "b"]).filter(pa.array(is_linked, pa.bool_()))
+        names = batch.drop_columns(["of_a", "of_b", "max_edits"])
+        yield names.filter(pa.array(is_linked, pa.bool_()))
 
 
 def _candidates(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
@@ -98,28 +102,43 @@ def _candidates(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -
     )
 
 
-def _viable_members(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per text and ``bucket``. Each shingle that no other text has costs an edit."""
-    own = (
-        candidates.select("doc_id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
-        .where(F.col("doc_id") == F.col("last"))
-        .groupBy("doc_id")
-        .agg(F.sum("n").alias("own"))
-    )
-    sized = candidates.withColumn("shingles", F.size("shingles"))
-    is_viable = F.coalesce("own", F.lit(0)) <= similarity.max_edits(F.col("shingles"))
-    viable = join_by_id(sized, own, "left").where(is_viable)
-    return viable.select("doc_id", "centrality", F.explode("buckets").alias("bucket"))
-
-
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
     centre = F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("b")
     pairs = salted_join(members, members.groupBy("bucket").agg(centre), ["bucket"], "doc_id")
     return pairs.select(F.col("doc_id").alias("a"), "b").where("a != b").distinct()
 
 
+def _by_rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """A ``bucket`` for each of a text's rarest shingles: one more than edits could change."""
+    shingles = texts.select("doc_id", "component", F.explode("shingles").alias("bucket"))
+    frequencies = shingles.groupBy("bucket").count().where(F.col("count") > 1)
+    # A shingle that occurs once has no count, sorts first, and leads to no other text.
+    ranked = F.sort_array(F.collect_list(F.struct("count", "bucket")))
+    return (
+        salted_join(shingles, frequencies, ["bucket"], "doc_id", "left")
+        .groupBy("doc_id", "component")
+        .agg(F.slice(ranked, 1, similarity.max_edits(F.count("*")) + 1).alias("rarest"))
+        .select("doc_id", "component", F.inline("rarest"))
+        .dropna()
+    )
+
+
+def _open_members(
+    space: Workspace, members: DataFrame, candidates: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The members of buckets that still hold several components, with crowded ones dealt anew."""
+    is_divided = (F.min("component") != F.max("component")).alias("is_divided")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("count"), is_divided)
+    divided = buckets.where("is_divided").drop("is_divided")
+    still_open = space.store(salted_join(members, divided, ["bucket"], "doc_id"), "members")
+    is_crowded = F.col("count") > _CROWDED
+    component = F.min("component").alias("component")
+    crowd = still_open.where(is_crowded).groupBy("doc_id").agg(component)
+    crowd = space.store(join_by_id(candidates.select("doc_id", "shingles"), crowd), "crowd")
+    dealt = still_open.where(~is_crowded).unionByName(_by_rarest_shingles(crowd, similarity))
+    return space.store(dealt.drop("count").distinct(), "members")
+
+
 def _pairs_with_outsiders(members: DataFrame) -> DataFrame:
     """Each pair of a bucket that is in different components. ``b`` is never in the largest."""
     sizes = members.groupBy("bucket", "component").count()
@@ -132,15 +151,16 @@ def _pairs_with_outsiders(members: DataFrame) -> DataFrame:
     )
     pairs = salted_join(members, outsiders, ["bucket"], "doc_id")
     once = pairs.where("component = largest OR component < other")
-    return once.select(F.col("doc_id").alias("a"), "b").distinct()
+    return once.select(F.col("doc_id").alias("a"), "b", "component", "other").distinct()
 
 
 def _align(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that are linked. Their ``b`` may be in very many of them."""
-    with_b = salted_join(pairs, candidates.selectExpr("doc_id AS b", "shingles AS of_b"), ["b"], "a")
-    both = with_b.join(candidates.selectExpr("doc_id AS a", "shingles AS of_a").hint("merge"), "a")
+    of_a, of_b = (candidates.selectExpr(f"doc_id AS {s}", f"shingles AS of_{s}") for s in "ab")
+    both = salted_join(pairs, of_b, ["b"], "a").join(of_a.hint("merge"), "a")
     max_edits = similarity.max_edits(F.greatest(F.size("of_a"), F.size("of_b")))
-    return both.withColumn("max_edits", max_edits).mapInArrow(_linked, "a long, b long")
+    schema = both.drop("of_a", "of_b").schema
+    return both.withColumn("max_edits", max_edits).mapInArrow(_linked, schema)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -148,14 +168,22 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _components(space: Workspace, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    members = space.store(_viable_members(candidates, similarity), "members")
+def _classified(
+    space: Workspace, distinct: DataFrame, candidates: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The ``distinct`` texts, each with the ``component`` that its links put it in."""
+    members = candidates.select("doc_id", "centrality", F.explode("buckets").alias("bucket"))
     tried = space.store(_pairs_with_centres(members), "pairs")
     stars = connected_components(_align(tried, candidates, similarity), space=space)
-    labelled = space.store(_with_component(members.drop("centrality"), stars), "members")
-    untried = space.store(_pairs_with_outsiders(labelled).subtract(tried), "pairs")
-    links = _align(untried, candidates, similarity).union(stars)
-    return connected_components(links, space=space)
+
+    members = space.store(_with_component(members.drop("centrality"), stars), "members")
+    untried = _pairs_with_outsiders(_open_members(space, members, candidates, similarity))
+    bridges = _align(space.store(untried, "pairs"), candidates, similarity)
+    joined = connected_components(bridges.selectExpr("component AS a", "other AS b"), space=space)
+
+    texts = _with_component(distinct.drop("buckets"), stars)
+    texts = join_lookup(texts, joined.toDF("component", "whole"), ["component"], "doc_id", "left")
+    return space.store(texts.withColumn("component", F.coalesce("whole", "component")), "texts")
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -178,11 +206,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         )
         distinct = space.store(distinct, "distinct-texts")
         candidates = space.store(_candidates(texts, distinct, similarity), "candidates")
-        members = _with_component(distinct, _components(space, candidates, similarity))
+        members = _classified(space, distinct, candidates, similarity)
         classes = members.groupBy("component").agg(
             F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size")
         )
-        of_texts = salted_join(members.select("digest", "component"), classes, ["component"], "digest")
+        of_texts = salted_join(members.drop("doc_id"), classes, ["component"], "digest")
         of_docs = salted_join(sketched.select("doc_id", "digest"), of_texts, ["digest"], "doc_id")
         kept = (F.col("doc_id") == F.col("class_id")).alias("kept")
         return materialize(of_docs.select("doc_id", "class_id", "class_size", kept), "classes")

@@ -7,10 +7,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from pointcount.llm import alignment, order_minhash
+from pointcount.llm import alignment, order_minhash, queries
 from pointcount.llm.near_duplicates import Similarity, find_near_duplicates
-from tests.comparing import assert_rows
-from tests.llm.corpora import documents, prose, with_odd_rows
+from tests.comparing import assert_rows, rows_of
+from tests.llm.corpora import documents, prose, sample_texts, with_odd_rows
 
 
 def edit_distance(first, second):
@@ -103,7 +103,11 @@ def test_no_link_within_a_bucket_is_lost_when_its_centre_is_far(spark):
     texts = [edited(dice, family, dice.randint(1, 4)) for family in families for _ in range(5)]
     buckets = sketches(texts, count=1, length=1)[:, 0]
     found = find_near_duplicates(documents(spark, texts), Similarity(sketches=1, sketch_length=1))
-    assert_rows(found, classes_of(dict(enumerate(texts)), lambda a, b: buckets[a] == buckets[b]))
+    class_of, texts = dict(row[:2] for row in rows_of(found)), dict(enumerate(texts))
+    in_buckets = classes_of(texts, lambda a, b: buckets[a] == buckets[b])
+    assert all(class_of[doc_id] == class_of[first] for doc_id, first, *_ in in_buckets)
+    true_class = dict(row[:2] for row in classes_of(texts))
+    assert all(true_class[doc_id] == true_class[first] for doc_id, first in class_of.items())
 
 
 def test_long_texts_are_compared_to_their_ends(spark):
@@ -112,3 +116,10 @@ def test_long_texts_are_compared_to_their_ends(spark):
     texts = [start + end, edited(dice, start + end, 50), start + prose(dice, 30_000)]
     expected = [(0, 0, 2, True), (1, 0, 2, False), (2, 2, 1, True)]
     assert_rows(find_near_duplicates(documents(spark, texts)), expected)
+
+
+def test_the_sample_corpus(spark, sample_data):
+    texts = sample_texts(sample_data)
+    own = {doc_id: set(shingles(text)) for doc_id, text in texts.items()}
+    expected = classes_of(texts, lambda a, b: 5 * len(own[a] & own[b]) > len(own[a]))
+    assert_rows(queries.near_duplicates(spark, sample_data), expected)
