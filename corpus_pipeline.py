@@ -19,8 +19,8 @@ from pointcount.runtime.scratch import materialize, scratch_space
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is rejected by a model of the folder's labelled documents."""
-    model = toxicity.train(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return keep_documents(docs, toxicity.score(docs, model).where("predicted = 0"))
+    labelled = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return toxicity.drop_toxic(docs, toxicity.train(*labelled))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, their number, and the text that they decode to."""
-    decoded = bpe.decode(bpe.encode(docs))
+    decoded = bpe.round_trip(docs)
     return decoded.selectExpr("doc_id", "CAST(size(ids) AS LONG) AS n_tokens", "ids", "decoded")
 
 

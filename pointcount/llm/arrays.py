@@ -57,10 +57,12 @@ def sum_by_key(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return order[firsts], *(np.add.reduceat(value[order], firsts) for value in values)
 
 
-def bounded_slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+def bounded_slices(
+    batch: pa.RecordBatch, sizes: np.ndarray, limit: int
+) -> Iterator[pa.RecordBatch]:
     """Cut a batch evenly into slices of about ``limit`` in size or less. Rows are never cut."""
     before = offsets_of(sizes + 1)
-    slice_count = before[-1] // limit + 1
+    slice_count = max(round(before[-1] / limit), 1)
     edges = run_offsets(before[:-1] * slice_count // max(before[-1], 1))
     for start, stop in zip(edges[:-1], edges[1:], strict=True):
         yield batch.slice(start, stop - start)
@@ -70,6 +72,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
     """The same rows, in batches of about ``max_bytes`` of ``text``, which bounds working memory."""
     for batch in batches:
         yield from bounded_slices(batch, pc.binary_length(batch["text"]).to_numpy(), max_bytes)
+    # The worker lives on for other tasks, which should not inherit this one's peak.
+    pa.default_memory_pool().release_unused()
 
 
 def bytes_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ the only one compatible with the last token of what precedes it. An Aho-Corasick
 those suffixes, and following the last tokens backwards gives the ids in linear time.
 
 Vocabularies are files of the ``tokenizers`` library with word ends and without white space. That
-library only normalises and splits non-ASCII words here, since its Unicode tables define them.
+library only normalises and splits unusual characters here, since its Unicode tables define how.
 """
 
 from __future__ import annotations
@@ -17,14 +17,17 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -35,9 +38,8 @@ from pointcount.llm.corpus import document_texts
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-# How supported files prepare a text, and what that comes to on lower-cased printable ASCII.
+# How supported files prepare a text.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 _PREPARATION = [
     ("NFC", None),
     ("Replace", {"Regex": r"\s+"}),
@@ -46,11 +48,19 @@ _PREPARATION = [
     ("ByteLevel", None),
 ]
 
+# What that comes to on printable ASCII and the letters of Latin-1.
+_PLAIN_RUN = re.compile("[!-~À-ÖØ-öø-ÿ]*")
+_PLAIN_WORD = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-ÿ]+|[0-9]|[^a-zß-ÿ0-9]+")
+
+# Tokens spell a byte as its Latin-1 character or, if that is invisible, as one from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_AS_LATIN_1 = dict(enumerate(_INVISIBLE, start=256))
+
 # A word's last letter is moved by this much, out of the byte alphabet, to mark the word's end.
 _WORD_END_SHIFT = 0x1000
 _CACHED_RESULTS = 2**18
-_SLICE_BYTES = 8 * 2**20
-_SLICE_TOKENS = 2**20
+_SLICE_BYTES = 4 * 2**20
+_SLICE_TOKENS = 2**18
 
 
 def read_vocabulary(path: str | None = None) -> dict:
@@ -71,6 +81,19 @@ def _with_word_end(letters: str) -> str:
     return letters[:-1] + chr(ord(letters[-1]) + _WORD_END_SHIFT)
 
 
+class _Memo(dict):
+    """The results of a function by argument. It starts afresh whenever it is full."""
+
+    def __init__(self, function: Callable):
+        self._function = function
+
+    def __missing__(self, argument):
+        if len(self) >= _CACHED_RESULTS:
+            self.clear()
+        result = self[argument] = self._function(argument)
+        return result
+
+
 class Encoder:
     """Encodes *runs*, stretches without white space, to the bytes of their 32-bit ids."""
 
@@ -89,29 +112,34 @@ class Encoder:
         self._suffixes = ahocorasick.Automaton()
         self._learn_tokens(model["vocab"], model["merges"], model["end_of_word_suffix"])
         self._suffixes.make_automaton()
-        self.are_compatible = lru_cache(_CACHED_RESULTS)(self._are_compatible)
-        self.encode_word = lru_cache(_CACHED_RESULTS)(self._encode_word)
+        self._id_count = max(self._origins) + 1
+        self._pairs = _Memo(lambda pair: self._are_compatible(*divmod(pair, self._id_count)))
+        self._encoded = _Memo(self._encode_word)
+
+    def close(self) -> None:
+        """Free the tables now; the memos refer back to this object, which would keep it alive."""
+        del self._pairs, self._encoded
 
     def encode_run(self, run: str) -> bytes:
         """The ids of a run. The name of a special token stands for that token."""
-        if run.isascii() and run.isalpha():
-            return self.encode_word(run.lower())
-        ids = []
-        for part in self._around_special.split(run):
-            if part in self._special:
-                ids.append(array("i", [self._special[part]]).tobytes())
-            elif part.isascii() and part.isprintable():
-                ids += map(self.encode_word, _ASCII_WORD.findall(part.lower()))
-            else:
-                ids += [self.encode_word(word) for word, _ in self._split(self._normalise(part))]
-        return b"".join(ids)
+        if not self._around_special.search(run):
+            return b"".join(map(self._encoded.__getitem__, self._words(run)))
+        if run in self._special:
+            return array("i", [self._special[run]]).tobytes()
+        return b"".join(map(self.encode_run, self._around_special.split(run)))
+
+    def _words(self, run: str) -> list[str]:
+        if _PLAIN_RUN.fullmatch(run):
+            return _PLAIN_WORD.findall(run.lower())
+        spelt = (word.translate(_AS_LATIN_1) for word, _ in self._split(self._normalise(run)))
+        return [word.encode("latin-1").decode() for word in spelt]
 
     def _learn_tokens(self, ids: dict[str, int], merges: list, word_end: str) -> None:
         """Record how each token arises. One whose halves never meet can never be emitted."""
 
         def add(token: str, rank: int, left: int, right: int) -> None:
-            letters = token.removesuffix(word_end)
-            spelling = letters if letters == token else _with_word_end(letters)
+            letters = token.removesuffix(word_end).translate(_AS_LATIN_1)
+            spelling = _with_word_end(letters) if token.endswith(word_end) else letters
             self._origins[ids[token]] = (rank, left, right)
             self._suffixes.add_word(spelling, (ids[token], len(spelling)))
 
@@ -143,14 +171,15 @@ class Encoder:
         return False
 
     def _encode_word(self, word: str) -> bytes:
-        last: list[tuple[int, int] | None] = [None] * len(word)
-        are_compatible = self.are_compatible
-        for end, match in self._suffixes.iter(_with_word_end(word)):
-            if last[end] is None:
+        last: list[tuple[int, int]] = []
+        are_compatible, id_count, settled = self._pairs, self._id_count, -1
+        for end, match in self._suffixes.iter(_with_word_end(word.encode().decode("latin-1"))):
+            if end > settled:
                 before = end - match[1]
-                if before < 0 or are_compatible(last[before][0], match[0]):
-                    last[end] = match
-        ids, end = [], len(word) - 1
+                if before < 0 or are_compatible[last[before][0] * id_count + match[0]]:
+                    last.append(match)
+                    settled = end
+        ids, end = [], settled
         while end >= 0:
             token, length = last[end]
             ids.append(token)
@@ -168,20 +197,56 @@ def _encode_texts(texts: pa.Array, encoder: Encoder) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
 
 
+def _with_ids(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
+    with closing(Encoder(json.loads(vocabulary))) as encoder:
+        for batch in arrays.text_slices(batches, _SLICE_BYTES):
+            ids = _encode_texts(batch["text"], encoder)
+            yield batch.drop_columns("text").append_column("ids", ids)
+
+
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return lists.value_lengths().fill_null(0).to_numpy()
+
+
+def _spellings(spec: dict) -> pa.Array:
+    """The token of each id. The last entry is null, and stands for every number out of range."""
+    spelling = {number: token for token, number in spec["model"]["vocab"].items()}
+    spelling.update({token["id"]: token["content"] for token in spec["added_tokens"]})
+    return pa.array([spelling.get(number) for number in range(max(spelling) + 2)], pa.string())
+
+
+def _with_decoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
+    tokens = _spellings(json.loads(vocabulary))
+    is_token = tokens.is_valid().to_numpy(zero_copy_only=False)
+    for whole in batches:
+        for batch in arrays.bounded_slices(whole, _lengths(whole["ids"]), _SLICE_TOKENS):
+            ids = batch["ids"].flatten().fill_null(-1).to_numpy().clip(-1, len(tokens) - 1)
+            is_known = is_token[ids]
+            offsets = arrays.offsets_of(is_known)[arrays.offsets_of(_lengths(batch["ids"]))]
+            lists = pa.ListArray.from_arrays(offsets.astype(np.int32), tokens.take(ids[is_known]))
+            yield batch.append_column("decoded", pc.binary_join(lists, " "))
+
+
+def _run_steps(batches, vocabulary: Broadcast, steps: Sequence[Callable]):
+    """Chain the steps within one task, which reads the vocabulary only if it has rows."""
+    if (first := next(batches, None)) is not None:
+        batches = chain([first], batches)
+        for step in steps:
+            batches = step(batches, vocabulary.value)
+        yield from batches
+
+
+def _apply(rows: DataFrame, path: str | None, schema: StructType | str, *steps) -> DataFrame:
+    vocabulary = rows.sparkSession.sparkContext.broadcast(json.dumps(read_vocabulary(path)))
+    return rows.mapInArrow(partial(_run_steps, vocabulary=vocabulary, steps=steps), schema)
+
+
 def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """``doc_id`` and the token ``ids`` of its whole text, without added tokens or padding.
 
     Null, empty and blank texts have no ids. Other odd rows follow ``corpus``.
     """
-    spec = docs.sparkSession.sparkContext.broadcast(json.dumps(read_vocabulary(vocabulary)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in arrays.text_slices(batches, _SLICE_BYTES):
-            encoder = encoder or Encoder(json.loads(spec.value))
-            yield batch.select(["doc_id"]).append_column("ids", _encode_texts(batch["text"], encoder))
-
-    return document_texts(docs).mapInArrow(run, "doc_id long, ids array<int>")
+    return _apply(document_texts(docs), vocabulary, "doc_id long, ids array<int>", _with_ids)
 
 
 def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -190,24 +255,12 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     These vocabularies name no decoder, so tokens are joined by spaces and keep their word-end
     marks. Special tokens stay. Unknown and null ids are left out, and null lists give empty texts.
     """
-    spec = read_vocabulary(vocabulary)
-    spelling = {number: token for token, number in spec["model"]["vocab"].items()}
-    spelling.update({token["id"]: token["content"] for token in spec["added_tokens"]})
-    tokens = pa.array([spelling.get(number) for number in range(max(spelling) + 2)], pa.string())
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_token = tokens.is_valid().to_numpy(zero_copy_only=False)
-        for whole in batches:
-            for batch in arrays.bounded_slices(whole, _lengths(whole["ids"]), _SLICE_TOKENS):
-                ids = batch["ids"].flatten().fill_null(-1).to_numpy().clip(-1, len(tokens) - 1)
-                is_known = is_token[ids]
-                offsets = arrays.offsets_of(is_known)[arrays.offsets_of(_lengths(batch["ids"]))]
-                lists = pa.ListArray.from_arrays(offsets.astype(np.int32), tokens.take(ids[is_known]))
-                yield batch.append_column("decoded", pc.binary_join(lists, " "))
-
     rows = encoded.drop("decoded").withColumn("ids", F.col("ids").try_cast("array<int>"))
-    return rows.mapInArrow(run, StructType([*rows.schema, StructField("decoded", StringType())]))
+    schema = StructType([*rows.schema, StructField("decoded", StringType())])
+    return _apply(rows, vocabulary, schema, _with_decoded)
 
 
-def _lengths(lists: pa.Array) -> np.ndarray:
-    return lists.value_lengths().fill_null(0).to_numpy()
+def round_trip(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """``decode(encode(docs))`` with one Python process per task instead of two."""
+    schema = "doc_id long, ids array<int>, decoded string"
+    return _apply(document_texts(docs), vocabulary, schema, _with_ids, _with_decoded)

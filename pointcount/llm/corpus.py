@@ -18,10 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointcount.functions.columns import quoted
+from pointcount.llm.expressions import valid_text
 from pointcount.runtime import storage
 
 _LOWEST_ID, _HIGHEST_ID = -(2**63), 2**63 - 1
 
+# Spark's default of 64 MB is held several times over, by the JVM and by each Python worker.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan the table ``<name>.parquet`` of a data folder."""
@@ -42,9 +46,14 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def document_texts(docs: DataFrame, *more: Column) -> DataFrame:
-    """A unique ``doc_id`` and a ``text``, neither of them null, and the columns ``more``."""
-    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), text.alias("text"), *more))
+    """A unique ``doc_id`` and a ``text``, neither of them null, and the columns ``more``.
+
+    Unless the user has chosen a size for Arrow batches, the session gets one that suits texts.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+    columns = [F.col("doc_id").cast("long"), valid_text().alias("text"), *more]
+    return one_row_per_id(docs.select(*columns))
 
 
 def join_by_id(texts: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:

@@ -80,7 +80,8 @@ def licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each document that repeat ten words of an item of ``benchmark``."""
-    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    found = find_contamination(_documents(spark, data_dir), benchmark)
     return found.select(
         "doc_id",
         "n_words",
@@ -118,7 +119,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    return bpe.decode(bpe.encode(_documents(spark, data_dir))).select(
+    return bpe.round_trip(_documents(spark, data_dir)).select(
         "doc_id",
         _count("ids").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -8,10 +8,10 @@ from array import array
 import pytest
 from tokenizers import Tokenizer
 
-from pointcount.llm import bpe
+from pointcount.llm import bpe, queries
 from pointcount.runtime.session import literal_table
 from tests.comparing import assert_rows
-from tests.llm.corpora import prose, with_odd_rows
+from tests.llm.corpora import prose, sample_texts, sha256, with_odd_rows
 
 AWKWARD = [
     "It's 2024: they'RE can't-do!!! x'd''s",
@@ -32,7 +32,7 @@ def test_every_token_and_random_words(library):
     dice, encoder = random.Random(1), bpe.Encoder(bpe.read_vocabulary())
     tokens = [token.removesuffix("</w>") for token in sorted(library.get_vocab())]
     runs = tokens + ["".join(dice.choices(tokens, k=3)) for _ in range(10_000)]
-    for letters in ("ab", "aho", "!.?", "'st1-", "lo😂❤"):
+    for letters in ("ab", "aho", "!.?", "'st1-", "lo😂❤", [chr(code) for code in range(33, 256)]):
         runs += ["".join(dice.choices(letters, k=dice.randint(1, 30))) for _ in range(2000)]
     for run in runs:
         expected = library.encode(run, add_special_tokens=False).ids
@@ -45,6 +45,7 @@ def test_encoding_and_decoding_of_awkward_long_and_odd_rows(spark, library):
     ids = {key: library.encode(text, add_special_tokens=False).ids for key, text in texts.items()}
     expected = [(key, ids[key], library.decode(ids[key], skip_special_tokens=False)) for key in ids]
     assert_rows(bpe.decode(bpe.encode(table)), expected)
+    assert_rows(bpe.round_trip(table), expected)
 
 
 def test_decoding_skips_what_is_not_an_id(spark):
@@ -56,3 +57,12 @@ def test_decoding_skips_what_is_not_an_id(spark):
 def test_other_kinds_of_vocabulary_are_refused():
     with pytest.raises(ValueError, match="word ends"):
         bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def test_the_sample_corpus(spark, sample_data, library):
+    expected = []
+    for doc_id, text in sample_texts(sample_data).items():
+        ids = library.encode(text, add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        expected.append((doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(decoded)))
+    assert_rows(queries.token_round_trip(spark, sample_data), expected)
