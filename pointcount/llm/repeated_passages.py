@@ -6,46 +6,55 @@ are fetched, and their windows are compared byte for byte, so the result is exac
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pointcount.llm import arrays, suffix_arrays
 from pointcount.llm.corpus import document_texts, id_ranges, join_by_id
 from pointcount.llm.suffix_arrays import MIN_LENGTH, PLACE, Sampling, SuffixIndex, substrings
-from pointcount.runtime.scratch import materialize, scratch_space
+from pointcount.runtime.scratch import Workspace, materialize, scratch_space
 from pointcount.runtime.sizing import MIB, task_count
 
 BATCHES = 3
 
 _INPUT_PER_BUCKET = 8 * MIB
+_SHARDS_PER_DOCUMENT_GROUP = 4
 _SLICE_BYTES = 4 * MIB
 _STRETCHES = "shard long, stretches binary, places binary, repeats binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
-def _by_document(packed: DataFrame) -> DataFrame:
+def _in_each_shard(rows: DataFrame, shards: int, step: Callable, schema: str) -> DataFrame:
+    tasks = max(1, shards // suffix_arrays.SHARDS_PER_BUCKET)
+    return rows.repartition(tasks, "shard").groupBy("shard").applyInArrow(step, schema)
+
+
+def _by_document(packed: DataFrame, shards: int) -> DataFrame:
     """Regroup packed ``places`` into one row per ``doc_id``, which its text's length bounds."""
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = arrays.unpack(batch["places"], PLACE)
-            yield arrays.pack("doc_id", places["doc_id"], places=places)
+            homes = suffix_arrays.shard_of_document(places, groups)
+            yield arrays.pack("shard", homes, places=places)
 
-    parts = packed.mapInArrow(split, "doc_id long, places binary").repartition("doc_id")
-    return parts.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+    def split(shard: pa.Table) -> pa.Table:
+        places = arrays.unpack(shard["places"], PLACE)
+        return pa.table(arrays.pack("doc_id", places["doc_id"], places=places))
+
+    groups = max(1, shards // _SHARDS_PER_DOCUMENT_GROUP)
+    dealt = packed.mapInArrow(deal, "shard long, places binary")
+    return _in_each_shard(dealt, shards, split, "doc_id long, places binary")
 
 
 def _places_in(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The places of a batch of documents, and the row that each belongs to."""
-    data, offsets = arrays.bytes_of(batch["places"].flatten())
-    parts_per_row = batch["places"].value_lengths().fill_null(0).to_numpy()
-    rows = arrays.group_numbers(offsets[arrays.offsets_of(parts_per_row)] // PLACE.itemsize)
-    return data.view(PLACE), rows
+    data, offsets = arrays.bytes_of(batch["places"])
+    return data.view(PLACE), arrays.group_numbers(offsets // PLACE.itemsize)
 
 
 def _seen_earlier(strings: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -110,17 +119,19 @@ def _cut_stretches(batches, sampling: Sampling, shards: int, crowded: np.ndarray
 
 def _repeated_windows(shard: pa.Table, sampling: Sampling) -> pa.Table:
     """The packed ``places`` of a shard's windows that a document with a smaller id also has."""
-    places = arrays.unpack(shard["places"], PLACE)
-    windows, owners = _single_windows(places)
-    starts = arrays.ranges(np.arange(len(places)) * _stretch_width(sampling), places["windows"])
-    contents = substrings(arrays.unpack(shard["stretches"], np.uint8), starts, sampling.min_length)
+    width, places = _stretch_width(sampling), arrays.unpack(shard["places"], PLACE)
+    stretches = arrays.unpack(shard["stretches"], f"S{width}")
+    is_open = ~_seen_earlier(stretches, places["doc_id"])
+    windows, owners = _single_windows(places.compress(is_open))
+    starts = arrays.ranges(np.flatnonzero(is_open) * width, places["windows"][is_open])
+    contents = substrings(stretches.view(np.uint8), starts, sampling.min_length)
     repeated = np.flatnonzero(_seen_earlier(contents, windows["doc_id"]))
     # Neighbours within a stretch become one place again.
     runs = arrays.run_offsets(repeated - np.arange(len(repeated)) + owners[repeated])
     found = windows.take(repeated[runs[:-1]])
     found["windows"] = np.diff(runs)
-    repeats = np.concatenate([found, arrays.unpack(shard["repeats"], PLACE)])
-    return pa.table({"places": arrays.binary_column(repeats)})
+    repeats = [found, places.compress(~is_open), arrays.unpack(shard["repeats"], PLACE)]
+    return pa.table({"places": arrays.binary_column(np.concatenate(repeats))})
 
 
 def _cut_out(batches, min_length: int) -> Iterator[pa.RecordBatch]:
@@ -152,16 +163,25 @@ def _cut_out(batches, min_length: int) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _repeats_among_matches(texts: DataFrame, matches: DataFrame, index: SuffixIndex) -> DataFrame:
-    """Per document, the ``places`` to remove. The plan no longer reads the index's tables."""
+def _matched_stretches(space: Workspace, texts: DataFrame, index: SuffixIndex) -> DataFrame:
+    """The packed stretches around the index's matches. The plan no longer reads the index."""
     sampling, shards = index.sampling, index.shards
+    matches = space.store(_by_document(index.matches(), shards), "matches")
     cut = partial(_cut_stretches, sampling=sampling, shards=shards, crowded=index.crowded_shards())
-    stretches = join_by_id(texts, matches).mapInArrow(cut, _STRETCHES)
-    tasks = max(1, shards // suffix_arrays.SHARDS_PER_BUCKET)
-    by_shard = stretches.repartition(tasks, "shard").groupBy("shard")
-    return _by_document(
-        by_shard.applyInArrow(lambda shard: _repeated_windows(shard, sampling), "places binary")
-    )
+    return join_by_id(texts, matches).mapInArrow(cut, _STRETCHES)
+
+
+def _repeats(space: Workspace, stretches: DataFrame, sampling: Sampling, shards: int) -> DataFrame:
+    """Per document, the ``places`` to remove.
+
+    The stretches are stored, so that the shuffle of the texts is freed before theirs begins.
+    """
+
+    def compare(shard: pa.Table) -> pa.Table:
+        return _repeated_windows(shard, sampling)
+
+    found = _in_each_shard(space.store(stretches, "stretches"), shards, compare, "places binary")
+    return materialize(_by_document(found, shards), "repeats")
 
 
 def _without(texts: DataFrame, repeats: DataFrame, min_length: int) -> DataFrame:
@@ -172,7 +192,9 @@ def _without(texts: DataFrame, repeats: DataFrame, min_length: int) -> DataFrame
 def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     """``remove_repeated_passages`` for the documents that were added to a standing index."""
     texts = document_texts(docs)
-    repeats = _repeats_among_matches(texts, _by_document(index.matches()), index)
+    with scratch_space(docs.sparkSession, "passages") as space:
+        stretches = _matched_stretches(space, texts, index)
+        repeats = _repeats(space, stretches, index.sampling, index.shards)
     return _without(texts, repeats, index.sampling.min_length)
 
 
@@ -196,6 +218,5 @@ def remove_repeated_passages(
             index = SuffixIndex(levels, shards, min_length)
             for batch in id_ranges(texts, batches):
                 index.add(batch)
-            matches = space.store(_by_document(index.matches()), "matches")
-            repeats = _repeats_among_matches(texts, matches, index)
-        return _without(texts, materialize(repeats, "repeats"), min_length)
+            stretches = _matched_stretches(space, texts, index)
+        return _without(texts, _repeats(space, stretches, index.sampling, shards), min_length)

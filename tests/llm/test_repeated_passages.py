@@ -4,10 +4,12 @@ import random
 
 import pytest
 
+from pointcount.llm import queries
 from pointcount.llm.repeated_passages import remove_indexed_repeats, remove_repeated_passages
 from pointcount.llm.suffix_arrays import SuffixIndex
 from pointcount.runtime.scratch import Workspace
-from tests.llm.corpora import by_id, documents, prose, with_odd_rows
+from tests.comparing import assert_rows
+from tests.llm.corpora import by_id, documents, prose, sample_texts, sha256, with_odd_rows
 
 
 def brute_force(texts, length=50):
@@ -69,3 +71,12 @@ def test_levels_merge_like_a_binary_counter_and_survive_reopening(spark, tmp_pat
 def test_windows_shorter_than_a_machine_word_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="at least 8"):
         SuffixIndex(Workspace(spark, str(tmp_path)), min_length=7)
+
+
+def test_the_sample_corpus(spark, sample_data):
+    rows = map(dict.values, brute_force(sample_texts(sample_data)).values())
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), sha256(kept))
+        for doc_id, size, spans, kept in rows
+    ]
+    assert_rows(queries.repeated_passages(spark, sample_data), expected)
