@@ -50,7 +50,7 @@ _PREPARATION = [
 
 # What that comes to on printable ASCII and the letters of Latin-1.
 _PLAIN_RUN = re.compile("[!-~À-ÖØ-öø-ÿ]*")
-_PLAIN_WORD = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-ÿ]+|[0-9]|[^a-zß-ÿ0-9]+")
+_PLAIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+")
 
 # Tokens spell a byte as its Latin-1 character or, if that is invisible, as one from U+0100 on.
 _INVISIBLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
@@ -58,7 +58,7 @@ _AS_LATIN_1 = dict(enumerate(_INVISIBLE, start=256))
 
 # A word's last letter is moved by this much, out of the byte alphabet, to mark the word's end.
 _WORD_END_SHIFT = 0x1000
-_CACHED_RESULTS = 2**18
+_CACHED_RESULTS = 600_000
 _SLICE_BYTES = 4 * 2**20
 _SLICE_TOKENS = 2**18
 
@@ -95,7 +95,7 @@ class _Memo(dict):
 
 
 class Encoder:
-    """Encodes *runs*, stretches without white space, to the bytes of their 32-bit ids."""
+    """Its ``encode_run`` turns a stretch without white space into the bytes of 32-bit ids."""
 
     def __init__(self, spec: dict):
         model = spec["model"]
@@ -114,25 +114,24 @@ class Encoder:
         self._suffixes.make_automaton()
         self._id_count = max(self._origins) + 1
         self._pairs = _Memo(lambda pair: self._are_compatible(*divmod(pair, self._id_count)))
-        self._encoded = _Memo(self._encode_word)
+        self.encode_run = _Memo(self._encode_run).__getitem__
 
     def close(self) -> None:
         """Free the tables now; the memos refer back to this object, which would keep it alive."""
-        del self._pairs, self._encoded
+        del self._pairs, self.encode_run
 
-    def encode_run(self, run: str) -> bytes:
+    def _encode_run(self, run: str) -> bytes:
         """The ids of a run. The name of a special token stands for that token."""
-        if not self._around_special.search(run):
-            return b"".join(map(self._encoded.__getitem__, self._words(run)))
         if run in self._special:
             return array("i", [self._special[run]]).tobytes()
-        return b"".join(map(self.encode_run, self._around_special.split(run)))
-
-    def _words(self, run: str) -> list[str]:
+        if _PLAIN_WORD.fullmatch(run):
+            return self._encode_word(run.encode().decode("latin-1"))
+        if self._around_special.search(run):
+            return b"".join(map(self.encode_run, self._around_special.split(run)))
         if _PLAIN_RUN.fullmatch(run):
-            return _PLAIN_WORD.findall(run.lower())
-        spelt = (word.translate(_AS_LATIN_1) for word, _ in self._split(self._normalise(run)))
-        return [word.encode("latin-1").decode() for word in spelt]
+            return b"".join(map(self.encode_run, _PLAIN_WORD.findall(run.lower())))
+        words = self._split(self._normalise(run))
+        return b"".join(self._encode_word(word.translate(_AS_LATIN_1)) for word, _ in words)
 
     def _learn_tokens(self, ids: dict[str, int], merges: list, word_end: str) -> None:
         """Record how each token arises. One whose halves never meet can never be emitted."""
@@ -171,9 +170,10 @@ class Encoder:
         return False
 
     def _encode_word(self, word: str) -> bytes:
+        """The ids of a word whose characters each stand for a byte."""
         last: list[tuple[int, int]] = []
         are_compatible, id_count, settled = self._pairs, self._id_count, -1
-        for end, match in self._suffixes.iter(_with_word_end(word.encode().decode("latin-1"))):
+        for end, match in self._suffixes.iter(_with_word_end(word)):
             if end > settled:
                 before = end - match[1]
                 if before < 0 or are_compatible[last[before][0] * id_count + match[0]]:
@@ -187,14 +187,28 @@ class Encoder:
         return array("i", ids[::-1]).tobytes()
 
 
+def _runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs of some texts, and the offsets of each text's.
+
+    A full stop or comma after a letter starts a word anyway; cutting there leaves fewer to encode.
+    """
+    data, offsets = arrays.bytes_of(texts)
+    pauses = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    cuts = np.concatenate([offsets, pauses[arrays.is_between(data[pauses - 1], "a", "z")]])
+    in_run = ~arrays.is_space(data)
+    found = arrays.find_words(in_run, cuts)
+    runs = arrays.binary_column(data[in_run], arrays.offsets_of(found.lengths))
+    return runs, found.offsets[: len(offsets)]
+
+
 def _encode_texts(texts: pa.Array, encoder: Encoder) -> pa.Array:
     """Encode each distinct run once, and lay the ids out again as the texts have their runs."""
-    runs = pc.ascii_split_whitespace(texts)
-    coded = runs.flatten().dictionary_encode()
-    encoded = pa.array(map(encoder.encode_run, coded.dictionary.to_pylist()), pa.binary())
+    runs, text_offsets = _runs(texts)
+    coded = runs.dictionary_encode()
+    distinct = coded.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
+    encoded = pa.array(list(map(encoder.encode_run, distinct)), pa.binary())
     ids, offsets = arrays.bytes_of(encoded.take(coded.indices))
-    offsets = offsets[runs.offsets.to_numpy()] // 4
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
+    return pa.ListArray.from_arrays(offsets[text_offsets].astype(np.int32) // 4, ids.view(np.int32))
 
 
 def _with_ids(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
