@@ -45,7 +45,7 @@ _ESTIMATES = "shard long, keys binary, counts binary, probabilities binary"
 _TABLE = f"{_ESTIMATES}, backoffs binary"
 _REQUESTS = "shard long, keys binary, block long, order long"
 _SUMS = "shard long, keys binary, counts binary, freed binary, lower binary"
-_BLOCKS = "block long, doc_ids array<long>, texts array<string>"
+_BLOCKS = "block long, doc_ids binary, words binary, codes binary, offsets binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 

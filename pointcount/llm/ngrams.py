@@ -23,6 +23,7 @@ UNSEEN = {"counts": np.int64(0), "probabilities": np.float64(0), "backoffs": np.
 
 _COUNTED_BYTES = 8 * 2**20
 _SCORED_BYTES = 4 * 2**20
+_CACHED_BYTES = 2**18
 
 
 class NGrams(NamedTuple):
@@ -33,19 +34,33 @@ class NGrams(NamedTuple):
     keys: np.ndarray
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[list[NGrams], np.ndarray]:
-    """The n-grams of all orders up to ``order``, and the offsets of each text's tokens."""
-    data, offsets = arrays.bytes_of(pc.ascii_lower(texts))
-    words = arrays.find_words(~arrays.is_space(data), offsets)
-    hashes = arrays.hash_spans(data, words.starts, words.lengths)
-    suffixes = np.insert(hashes, words.offsets[1:], END)
-    offsets = words.offsets + np.arange(len(words.offsets))
-    contexts, found = np.zeros_like(suffixes), []
+def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all tokens of some texts, and the offsets of each text's."""
+    tokens, sizes = [], []
+    for part in arrays.text_slices([batch], _CACHED_BYTES):
+        data, offsets = arrays.bytes_of(pc.ascii_lower(part["text"]))
+        words = arrays.find_words(~arrays.is_space(data), offsets)
+        hashes = arrays.hash_spans(data, words.starts, words.lengths)
+        tokens.append(np.insert(hashes, words.offsets[1:], END))
+        sizes.append(np.diff(words.offsets) + 1)
+    return np.concatenate(tokens), arrays.offsets_of(np.concatenate(sizes))
+
+
+def _stored_tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The same for a row of ``form_blocks``."""
+    tokens = arrays.unpack(block["words"], np.uint64)[arrays.unpack(block["codes"], np.int32)]
+    return tokens, arrays.unpack(block["offsets"], np.int64)
+
+
+def _ngrams(tokens: np.ndarray, offsets: np.ndarray, order: int) -> list[NGrams]:
+    """The n-grams of all orders up to ``order``."""
+    contexts, suffixes, found = np.zeros_like(tokens), tokens, []
     for _ in range(order):
+        if found:
+            contexts, suffixes = np.roll(found[-1].keys, 1), found[-1].keys
+            contexts[offsets[:-1]] = START
         found.append(NGrams(contexts, suffixes, arrays.combine(contexts, suffixes)))
-        contexts, suffixes = np.roll(found[-1].keys, 1), found[-1].keys
-        contexts[offsets[:-1]] = START
-    return found, offsets
+    return found
 
 
 def _values_at(keys: np.ndarray, asked: np.ndarray, **columns: np.ndarray) -> dict[str, np.ndarray]:
@@ -84,7 +99,7 @@ def _freed(counts: np.ndarray, discounts: Sequence[float]) -> np.ndarray:
 def count_in_blocks(batches, order: int, shards: int) -> Iterator[pa.RecordBatch]:
     """Count the n-grams of each block of texts, so that the commonest is one record per block."""
     for batch in arrays.text_slices(batches, _COUNTED_BYTES):
-        contexts, suffixes, keys = _ngrams(batch["text"], order)[0][-1]
+        contexts, suffixes, keys = _ngrams(*_tokens(batch), order)[-1]
         distinct, counts = arrays.sum_by_key(keys, np.ones(len(keys), np.int64))
         yield arrays.pack(
             "shard",
@@ -184,24 +199,32 @@ def add_backoffs(batches) -> Iterator[pa.RecordBatch]:
 
 
 def form_blocks(batches) -> Iterator[pa.RecordBatch]:
-    """Gather texts into rows that are scored as one, each named after its first document."""
+    """Tokenise texts into rows that are scored as one, each named after its first document."""
     for batch in arrays.text_slices(batches, _SCORED_BYTES):
-        lists = [pa.ListArray.from_arrays([0, len(batch)], column) for column in batch.columns]
-        yield pa.record_batch([batch["doc_id"][:1], *lists], ["block", "doc_ids", "texts"])
+        tokens, offsets = _tokens(batch)
+        coded = pa.array(tokens).dictionary_encode()
+        yield arrays.packed_row(
+            "block",
+            batch["doc_id"][0],
+            doc_ids=batch["doc_id"].to_numpy(),
+            words=coded.dictionary.to_numpy(),
+            codes=coded.indices.to_numpy(),
+            offsets=offsets,
+        )
 
 
 def request_ngrams(batches, order: int, shards: int) -> Iterator[pa.RecordBatch]:
     """Let each block of texts ask the table of ``order`` about its n-grams."""
     for row in arrays.single_rows(batches):
-        keys = _ngrams(row["texts"].flatten(), order)[0][-1].keys
+        keys = _ngrams(*_stored_tokens(row), order)[-1].keys
         yield _requests(row["block"][0].as_py(), order, np.append(keys, START), shards)
 
 
 def score_blocks(batches, order: int, tokens: int, vocabulary: int, unknown: float):
     """Evaluate the backoff recursion for every token of each block, and sum by text."""
     for row in arrays.single_rows(batches):
-        ngrams, offsets = _ngrams(row["texts"].flatten(), order)
-        firsts = offsets[:-1]
+        hashes, offsets = _stored_tokens(row)
+        ngrams, firsts = _ngrams(hashes, offsets, order), offsets[:-1]
         probability, backoff = unknown, 1.0
         for length, (_, _, keys) in enumerate(ngrams, start=1):
             columns = scoring_columns(length, order)
@@ -217,7 +240,7 @@ def score_blocks(batches, order: int, tokens: int, vocabulary: int, unknown: flo
         smoothed = (counts + 0.5) / (tokens + 0.5 * (vocabulary + 1))
         yield pa.record_batch(
             {
-                "doc_id": row["doc_ids"].flatten(),
+                "doc_id": arrays.unpack(row["doc_ids"], np.int64),
                 "n_tokens": np.diff(offsets),
                 "n_known": np.add.reduceat(counts > 0, firsts, dtype=np.int64),
                 "base_score": np.add.reduceat(np.log10(smoothed), firsts),
