@@ -10,7 +10,7 @@ import lzma
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 from xml.etree import ElementTree
 
@@ -57,6 +57,10 @@ _BROKEN_FILE = (
 
 _BYTES_PER_CHUNK = 16 * 1024
 _BYTES_PER_BATCH = 8 * 1024 * 1024
+_HELD_BYTES = 64 * 1024 * 1024
+
+# Sheets may have any size, but the list of them and their shared strings are held whole.
+MAX_LOOKUP_BYTES = 512 * 1024 * 1024
 
 
 def _children(archive: zipfile.ZipFile, part: str, path: str) -> Iterator[ElementTree.Element]:
@@ -86,6 +90,13 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return targets
 
 
+def _checked_size(archive: zipfile.ZipFile, part: str) -> str:
+    """``part``, unless it is too large to hold. Reading never goes past the size it declares."""
+    if (size := archive.getinfo(part).file_size) > MAX_LOOKUP_BYTES:
+        raise ValueError(f"{part} unpacks to {size} bytes, more than {MAX_LOOKUP_BYTES}")
+    return part
+
+
 def _string(item: ElementTree.Element) -> str:
     """The text of a plain or formatted string, without its pronunciation hints."""
     if len(item) == 1 and item[0].tag.endswith("}t"):
@@ -141,8 +152,9 @@ def _blocks(content: bytes, block_size: int) -> Iterator[dict]:
     workbook = _links(archive, "")["officeDocument"]
     parts = _links(archive, workbook)
     shared = parts.get("sharedStrings")
-    strings = [_string(item) for item in _children(archive, shared, "*")] if shared else []
-    outline = ElementTree.fromstring(archive.read(workbook))
+    items = _children(archive, _checked_size(archive, shared), "*") if shared else []
+    strings = [_string(item) for item in items]
+    outline = ElementTree.fromstring(archive.read(_checked_size(archive, workbook)))
     from_1904 = any(o.get("date1904") in ("1", "true") for o in outline.findall("{*}workbookPr"))
     tabs = [
         {key.rpartition("}")[2]: value for key, value in element.items()}
@@ -164,18 +176,26 @@ def _blocks(content: bytes, block_size: int) -> Iterator[dict]:
             yield {**sheet, "records": records}
 
 
-def _decode_file(delivery: dict, block_size: int) -> list[pa.RecordBatch]:
-    """All blocks of a file or, if any part of it is broken, one record that says so."""
+def _decode_file(delivery: dict, block_size: int) -> Iterable[pa.RecordBatch]:
+    """All blocks of a file or, if any part of it is broken, one record that says so.
+
+    Only its end proves a file whole. One that is too large to hold until then is decoded again.
+    """
     content = delivery.pop("content")
 
     def batch(block: dict) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([delivery | block], BLOCK_SCHEMA)
 
+    held, size = [], 0
     try:
-        return [batch(block) for block in _blocks(content, block_size)]
+        for decoded in map(batch, _blocks(content, block_size)):
+            size += decoded.nbytes
+            if size <= _HELD_BYTES:
+                held.append(decoded)
     except _BROKEN_FILE as error:
         notice = {"fields": [f"{type(error).__name__}: {error}"], "fault": "unreadable_file"}
         return [batch({"sheet_position": 0, "records": [notice]})]
+    return held if size <= _HELD_BYTES else map(batch, _blocks(content, block_size))
 
 
 def decode(deliveries: Iterator[pa.RecordBatch], block_size: int) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ import random
 import zipfile
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from pointcount.jobs import queries as jobs
@@ -12,6 +13,7 @@ from pointcount.jobs import workbooks_to_clean_table
 from pointcount.plans import queries as plans
 from pointcount.plans.cleaning import clean_observations
 from pointcount.schema import RAW_SCHEMA, WORKBOOK_DELIVERY_SCHEMA
+from pointcount.sources import xlsx
 from pointcount.sources.data_folder import DataFolder
 from pointcount.sources.records import RECORDS_PER_BLOCK, accepted_rows, rejected_records
 from pointcount.sources.tables import read_units
@@ -33,6 +35,10 @@ def column_of(spark, name, cells, **options):
     return [reason or value for reason, value in rows_of(records.select("reason", name))]
 
 
+def decoded_batches(content: bytes):
+    return xlsx.decode(iter([pa.record_batch({"file_id": [1], "content": [content]})]), 10)
+
+
 def with_part_cut_short(content: bytes, part: str) -> bytes:
     source, result = zipfile.ZipFile(io.BytesIO(content)), io.BytesIO()
     with zipfile.ZipFile(result, "w") as archive:
@@ -170,6 +176,27 @@ def test_long_sheets_are_read_whole_and_in_order(spark):
     assert column_of(spark, "visit", visits) == visits
 
 
+def test_a_workbook_too_large_to_hold_is_streamed_whole_or_not_at_all(monkeypatch):
+    whole = workbook({"OAKS": [["Sky", "Visit"], *(["fog " * 1000, n] for n in range(2000))]})
+    expected = pa.Table.from_batches(decoded_batches(whole))
+    monkeypatch.setattr(xlsx, "_HELD_BYTES", 100_000)
+    monkeypatch.setattr(xlsx, "_BYTES_PER_BATCH", 100_000)
+    blocks, before = [], pa.total_allocated_bytes()
+    for batch in decoded_batches(whole):
+        assert pa.total_allocated_bytes() - before < expected.nbytes / 10
+        blocks += batch.to_pylist()
+    assert blocks == expected.to_pylist()
+    (notice,) = decoded_batches(with_part_cut_short(whole, "xl/worksheets/sheet1.xml"))
+    assert notice["records"].flatten().field("fault").to_pylist() == ["unreadable_file"]
+
+
+def test_shared_strings_that_unpack_beyond_the_limit_are_reported(monkeypatch):
+    monkeypatch.setattr(xlsx, "MAX_LOOKUP_BYTES", 10_000)
+    (notice,) = decoded_batches(workbook({"OAKS": [["Sky"], ["x" * 20_000]]}, shared_strings=True))
+    (record,) = notice["records"].flatten().to_pylist()
+    assert record["fault"] == "unreadable_file" and "more than 10000" in record["fields"][0]
+
+
 def test_a_file_that_breaks_anywhere_gives_no_rows(spark):
     rows = [["Visit", None, "Sex"], *[[1]] * RECORDS_PER_BLOCK, [2]]
     whole = workbook({"OAKS": rows, "HEAD": rows[:1], "NONE": []})
