@@ -51,10 +51,29 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of 64-bit hashes, and the offsets of the runs of equal ones in that order.
+
+    Sorting values is several times faster than ``argsort``, so positions ride in the low bits. The
+    rare hashes that differ only there are put right afterwards.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    ranked = hashes[order]
+    if (ranked[1:] < ranked[:-1]).any():
+        mended = np.argsort(ranked, kind="stable")
+        order, ranked = order[mended], ranked[mended]
+    return order, run_offsets(ranked)
+
+
 def sum_by_key(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """A position of each distinct key, in the keys' order, and then the sums of all ``values``."""
-    order = np.argsort(keys)
-    firsts = run_offsets(keys[order])[:-1]
+    order, runs = sort_hashes(keys)
+    firsts = runs[:-1]
     return order[firsts], *(np.add.reduceat(value[order], firsts) for value in values)
 
 

@@ -46,20 +46,42 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tokens), arrays.offsets_of(np.concatenate(sizes))
 
 
-def _stored_tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The same for a row of ``form_blocks``."""
-    tokens = arrays.unpack(block["words"], np.uint64)[arrays.unpack(block["codes"], np.int32)]
-    return tokens, arrays.unpack(block["offsets"], np.int64)
-
-
-def _ngrams(tokens: np.ndarray, offsets: np.ndarray, order: int) -> list[NGrams]:
-    """The n-grams of all orders up to ``order``."""
-    contexts, suffixes, found = np.zeros_like(tokens), tokens, []
-    for _ in range(order):
-        if found:
-            contexts, suffixes = np.roll(found[-1].keys, 1), found[-1].keys
-            contexts[offsets[:-1]] = START
-        found.append(NGrams(contexts, suffixes, arrays.combine(contexts, suffixes)))
+def _one_longer(keys: np.ndarray, offsets: np.ndarray) -> NGrams:
+    """The n-grams of the next order, given the ``keys`` of those that end at each token."""
+    contexts = np.roll(keys, 1)
+    contexts[offsets[:-1]] = START
+    return NGrams(contexts, keys, arrays.combine(contexts, keys))
+
+
+def _unigrams(tokens: np.ndarray) -> NGrams:
+    """Single tokens, whose context is 0."""
+    return NGrams(np.zeros(len(tokens), np.uint64), tokens, arrays.mix(tokens))
+
+
+def _counted(tokens: np.ndarray, offsets: np.ndarray, order: int) -> tuple[NGrams, np.ndarray]:
+    """The distinct n-grams of ``order``, and how often each occurs."""
+    if order == 1:
+        words, counts = np.unique(tokens, return_counts=True)
+        return _unigrams(words), counts
+    found = _unigrams(tokens)
+    for _ in range(1, order):
+        found = _one_longer(found.keys, offsets)
+    by_key, runs = arrays.sort_hashes(found.keys)
+    distinct = by_key[runs[:-1]]
+    return NGrams(*(part[distinct] for part in found)), np.diff(runs)
+
+
+def _block_keys(block: pa.RecordBatch, order: int) -> list[tuple[np.ndarray, np.ndarray | slice]]:
+    """Per order: the keys that a row of ``form_blocks`` asks about, and each token's among them.
+
+    Unigrams are those of the block's distinct words. The last key is always ``START``.
+    """
+    keys = _unigrams(arrays.unpack(block["words"], np.uint64)).keys
+    found = [(np.append(keys, START), arrays.unpack(block["codes"], np.int32))]
+    for _ in range(1, order):
+        keys, of_tokens = found[-1]
+        keys = _one_longer(keys[of_tokens], arrays.unpack(block["offsets"], np.int64)).keys
+        found.append((np.append(keys, START), slice(-1)))
     return found
 
 
@@ -84,7 +106,9 @@ def _answered(row: pa.RecordBatch, order: int, keys: np.ndarray, *columns: str)
     """The answers to ``_requests`` for these keys, one per key."""
     answers = row["answers"].flatten()
     first, after = np.searchsorted(answers.field("order").to_numpy(), [order, order + 1])
-    _, ranks = np.unique(keys, return_inverse=True)
+    by_key, runs = arrays.sort_hashes(keys)
+    ranks = np.empty_like(by_key)
+    ranks[by_key] = arrays.group_numbers(runs)
     return [
         arrays.unpack(answers.field(name)[first:after], UNSEEN[name].dtype)[ranks]
         for name in columns
@@ -99,15 +123,9 @@ def _freed(counts: np.ndarray, discounts: Sequence[float]) -> np.ndarray:
 def count_in_blocks(batches, order: int, shards: int) -> Iterator[pa.RecordBatch]:
     """Count the n-grams of each block of texts, so that the commonest is one record per block."""
     for batch in arrays.text_slices(batches, _COUNTED_BYTES):
-        contexts, suffixes, keys = _ngrams(*_tokens(batch), order)[-1]
-        distinct, counts = arrays.sum_by_key(keys, np.ones(len(keys), np.int64))
-        yield arrays.pack(
-            "shard",
-            arrays.shard_of(keys[distinct], shards),
-            contexts=contexts[distinct],
-            suffixes=suffixes[distinct],
-            counts=counts,
-        )
+        (contexts, suffixes, keys), counts = _counted(*_tokens(batch), order)
+        homes = arrays.shard_of(keys, shards)
+        yield arrays.pack("shard", homes, contexts=contexts, suffixes=suffixes, counts=counts)
 
 
 def add_counts(parts: pa.Table, max_count: int) -> pa.Table:
@@ -216,26 +234,24 @@ def form_blocks(batches) -> Iterator[pa.RecordBatch]:
 def request_ngrams(batches, order: int, shards: int) -> Iterator[pa.RecordBatch]:
     """Let each block of texts ask the table of ``order`` about its n-grams."""
     for row in arrays.single_rows(batches):
-        keys = _ngrams(*_stored_tokens(row), order)[-1].keys
-        yield _requests(row["block"][0].as_py(), order, np.append(keys, START), shards)
+        keys, _ = _block_keys(row, order)[-1]
+        yield _requests(row["block"][0].as_py(), order, keys, shards)
 
 
 def score_blocks(batches, order: int, tokens: int, vocabulary: int, unknown: float):
     """Evaluate the backoff recursion for every token of each block, and sum by text."""
     for row in arrays.single_rows(batches):
-        hashes, offsets = _stored_tokens(row)
-        ngrams, firsts = _ngrams(hashes, offsets, order), offsets[:-1]
-        probability, backoff = unknown, 1.0
-        for length, (_, _, keys) in enumerate(ngrams, start=1):
+        offsets = arrays.unpack(row["offsets"], np.int64)
+        firsts, probability, backoff = offsets[:-1], unknown, 1.0
+        for length, (keys, of_tokens) in enumerate(_block_keys(row, order), start=1):
             columns = scoring_columns(length, order)
-            answers = _answered(row, length, np.append(keys, START), *columns)
-            found = dict(zip(columns, answers, strict=True))
-            seen = found["probabilities"][:-1]
+            found = dict(zip(columns, _answered(row, length, keys, *columns), strict=True))
+            seen = found["probabilities"][of_tokens]
             probability = np.where(seen > 0, seen, backoff * probability)
             if "counts" in found:
-                counts = found["counts"][:-1]
+                counts = found["counts"][of_tokens]
             if "backoffs" in found:
-                backoff = np.roll(found["backoffs"][:-1], 1)
+                backoff = np.roll(found["backoffs"][of_tokens], 1)
                 backoff[firsts] = found["backoffs"][-1]
         smoothed = (counts + 0.5) / (tokens + 0.5 * (vocabulary + 1))
         yield pa.record_batch(
