@@ -38,12 +38,9 @@ def shingles(texts: pa.Array, words_per_shingle: int) -> tuple[np.ndarray, np.nd
 def _labelled(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The hashes of each shingle together with the number of its earlier occurrences."""
     within_text = hashes + arrays.group_numbers(offsets).view(np.uint64) * arrays.GOLDEN
-    order = np.argsort(within_text)
-    sizes = np.diff(arrays.run_offsets(within_text[order]))
-    repeats, sizes = np.sort(order[np.repeat(sizes > 1, sizes)]), sizes[sizes > 1]
-    repeats = repeats[np.argsort(within_text[repeats], kind="stable")]
-    labels = np.zeros(len(hashes), np.uint64)
-    labels[repeats] = arrays.ranges(np.zeros_like(sizes), sizes)
+    order, runs = arrays.sort_hashes(within_text)
+    labels = np.empty(len(hashes), np.uint64)
+    labels[order] = np.arange(len(hashes)) - np.repeat(runs[:-1], np.diff(runs))
     return arrays.combine(labels, hashes)
 
 
