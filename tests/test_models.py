@@ -289,7 +289,7 @@ def test_communities_that_have_not_settled_are_refused(spark, sample_data, monke
 
 @pytest.mark.parametrize(("name", "kept"), [("networks", 1), ("adjusted_richness", 2)])
 def test_observer_models_use_several_tasks_and_free_their_tables(
-    spark, awkward_data, monkeypatch, name, kept
+    spark, awkward_data, monkeypatch, tmp_path, name, kept
 ):
     frames, blocks = type(spark.range(0)), []
     cut = frames.repartitionByRange
@@ -299,7 +299,8 @@ def test_observer_models_use_several_tasks_and_free_their_tables(
         return cut(links, block_count, *keys)
 
     monkeypatch.setattr(frames, "repartitionByRange", watched)
-    before = storage.names_in(spark, scratch.shared_folder(spark))
+    # Other applications may be writing to the session's checkpoint folder.
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     getattr(queries, f"observer_{name}")(spark, awkward_data)
     assert min(blocks) >= spark.sparkContext.defaultParallelism
-    assert len(storage.names_in(spark, scratch.shared_folder(spark))) == len(before) + kept
+    assert len(storage.names_in(spark, str(tmp_path))) == kept
