@@ -7,6 +7,7 @@ the dot product of theirs. All pairs are summed in time linear in the number of
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +18,45 @@ STEPS = 1200
 BATCH_ROWS = 128
 
 _LEARNING_RATE = 0.05
-_FIRST_DECAY, _SECOND_DECAY = 0.9, 0.999
+_DECAY = 0.999
 
-# The precision of the factors' Gaussian prior: an interaction needs the evidence of many rows.
-_FACTOR_PRECISION = 30.0
+
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix of which only some cells are stored: for each row, ``columns`` and ``values``."""
+
+    offsets: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
+
+    # Makes NumPy leave ``array @ rows`` to this class.
+    __array_ufunc__ = None
+
+    def __pow__(self, exponent: int) -> SparseRows:
+        return replace(self, values=self.values**exponent)
+
+    def __matmul__(self, right: np.ndarray) -> np.ndarray:
+        cells = (right.take(self.columns, axis=0).T * self.values).T
+        sums = np.zeros((len(self.offsets) - 1, *right.shape[1:]), cells.dtype)
+        filled = np.flatnonzero(np.diff(self.offsets))
+        sums[filled] = np.add.reduceat(cells, self.offsets[filled])
+        return sums
+
+    def __rmatmul__(self, left: np.ndarray) -> np.ndarray:
+        sums, sizes = np.empty((*left.shape[:-1], self.width), left.dtype), np.diff(self.offsets)
+        for row in np.ndindex(left.shape[:-1]):
+            sums[row] = np.bincount(self.columns, left[row].repeat(sizes) * self.values, self.width)
+        return sums
+
+    def narrowed(self) -> tuple[np.ndarray, SparseRows]:
+        """The columns that have a cell, and the matrix of only those."""
+        is_used = np.zeros(self.width, bool)
+        is_used[self.columns] = True
+        used, places = np.flatnonzero(is_used), np.empty(self.width, np.int32)
+        places[used] = np.arange(len(used))
+        columns = places.take(self.columns).astype(np.intp)
+        return used, replace(self, columns=columns, width=len(used))
 
 
 class Machine(NamedTuple):
@@ -30,42 +66,79 @@ class Machine(NamedTuple):
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, x: np.ndarray) -> np.ndarray:
+    def probabilities(self, x: np.ndarray | SparseRows) -> np.ndarray:
         """The chance of class 1 for each row of features."""
-        with_self = np.square(x @ self.factors).sum(axis=1)
-        pairs = (with_self - np.square(x) @ np.square(self.factors).sum(axis=1)) / 2
-        return arrays.sigmoid(self.bias + x @ self.weights + pairs)
+        return self._probabilities(x, x @ self.factors)
 
-    def gradients(self, x: np.ndarray, y: np.ndarray) -> Machine:
+    def gradients(self, x: np.ndarray | SparseRows, y: np.ndarray) -> Machine:
         """The slope of the mean log loss on a batch."""
-        errors = (self.probabilities(x) - y) / len(y)
-        by_factors = x.T @ (errors[:, None] * (x @ self.factors))
-        by_factors -= (errors @ np.square(x))[:, None] * self.factors
+        sums = x @ self.factors
+        errors = (self._probabilities(x, sums) - y) / len(y)
+        by_factors = np.ascontiguousarray(((errors * sums.T) @ x).T)
+        by_factors -= (errors @ x**2)[:, None] * self.factors
         return Machine(errors.sum(keepdims=True), errors @ x, by_factors)
 
+    def _probabilities(self, x: np.ndarray | SparseRows, sums: np.ndarray) -> np.ndarray:
+        with_self = x**2 @ np.einsum("ij,ij->i", self.factors, self.factors)
+        pairs = (np.square(sums).sum(axis=1) - with_self) / 2
+        return arrays.sigmoid(self.bias + x @ self.weights + pairs)
+
+
+def _batches(dice: np.random.Generator, rows: int) -> np.ndarray:
+    """The rows of each step. All rows take turns, so that none is left out."""
+    steps = max(STEPS, -(-rows // BATCH_ROWS))
+    turns = [dice.permutation(rows) for _ in range(-(-steps * BATCH_ROWS // rows))]
+    return np.concatenate(turns)[: steps * BATCH_ROWS].reshape(steps, BATCH_ROWS)
+
+
+def _put_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """``table[places] = rows``, which is several times faster with each row as one item."""
+    if rows.size:
+        item = f"V{rows[0].nbytes}"
+        table.view(item).put(places, rows.view(item))
+
 
 def fit(
-    rows_at: Callable[[np.ndarray], np.ndarray], y: np.ndarray, precisions: np.ndarray, rank: int
+    rows_at: Callable[[np.ndarray], SparseRows],
+    y: np.ndarray,
+    occurrences: np.ndarray,
+    precisions: tuple[np.ndarray, np.ndarray],
+    rank: int,
 ) -> Machine:
-    """Fit by Adam on random batches; ``rows_at`` gives the features of the rows it is asked for.
+    """Fit by RMSProp on batches; ``rows_at`` gives the features of the rows it is asked for.
 
-    ``precisions`` says for each feature how firmly its weight is held at 0.
+    For each feature, ``occurrences`` is the number of rows that have it, and ``precisions`` say
+    how firmly its weight and its factors are held at 0. A step touches only the features of its
+    batch, so each row bears its share of their priors. These shrink a parameter after the step;
+    as part of the slope, they would throw that of a rare feature back and forth across 0.
     """
-    dice = np.random.default_rng(0)
-    bias = np.log([(y.sum() + 1) / (len(y) - y.sum() + 1)])
-    start = (bias, np.zeros(len(precisions)), dice.normal(0, 0.01, (len(precisions), rank)))
-    machine = Machine(*(part.astype(np.float32) for part in start))
-    priors = (0, precisions / len(y), _FACTOR_PRECISION / len(y))
-    moments = [np.zeros((2, *part.shape), np.float32) for part in machine]
-    for step in range(1, STEPS + 1):
-        batch = dice.integers(len(y), size=BATCH_ROWS)
-        slopes = machine.gradients(rows_at(batch), y[batch].astype(np.float32))
-        correction = (1 - _SECOND_DECAY**step) ** 0.5 / (1 - _FIRST_DECAY**step)
-        rate = _LEARNING_RATE * (1 - (step - 1) / STEPS) * correction
-        updates = zip(machine, slopes, priors, moments, strict=True)
-        for part, slope, prior, (mean, square) in updates:
-            slope += prior * part
-            mean += (1 - _FIRST_DECAY) * (slope - mean)
-            square += (1 - _SECOND_DECAY) * (slope * slope - square)
-            part -= rate * mean / (np.sqrt(square) + 1e-8)
+    dice, width = np.random.default_rng(0), len(occurrences)
+    bias = np.log([(y.sum() + 1) / (len(y) - y.sum() + 1)], dtype=np.float32)
+    factors = 0.01 * dice.standard_normal((width, rank), np.float32)
+    factors[occurrences == 0] = 0
+    machine = Machine(bias, np.zeros(width, np.float32), factors)
+    shares = [(p / np.maximum(occurrences, 1) / BATCH_ROWS).astype(np.float32) for p in precisions]
+    squares = [np.zeros(len(part), np.float32) for part in machine]
+    visits, batches = np.zeros(width, np.float32), _batches(dice, len(y))
+    for step, batch in enumerate(batches):
+        used, x = rows_at(batch).narrowed()
+        local = Machine(bias, machine.weights.take(used), factors.take(used, axis=0))
+        slopes = local.gradients(x, y[batch].astype(np.float32))
+        rate = _LEARNING_RATE * (1 - step / len(batches))
+        visits[used] = seen = visits.take(used) + 1
+        present = np.bincount(x.columns, minlength=len(used)).astype(np.float32)
+        bias -= rate * slopes.bias / _usual_size(squares[0], [0], slopes.bias**2, step + 1)
+        sizes = slopes.weights**2, np.einsum("ij,ij->i", *[slopes.factors] * 2) / max(rank, 1)
+        for k, (share, size) in enumerate(zip(shares, sizes, strict=True), start=1):
+            stride = rate / _usual_size(squares[k], used, size, seen)
+            moved = (local[k].T - stride * slopes[k].T) / (1 + stride * present * share.take(used))
+            _put_rows(machine[k], used, moved.T)
     return machine
+
+
+def _usual_size(
+    squares: np.ndarray, places: np.ndarray, latest: np.ndarray, visits: np.ndarray | int
+) -> np.ndarray:
+    """Add the ``latest`` squared slopes to their running means, and return the roots of those."""
+    squares[places] = means = _DECAY * squares.take(places) + (1 - _DECAY) * latest
+    return np.sqrt(means / (1 - _DECAY**visits)) + 1e-8

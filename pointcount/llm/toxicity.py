@@ -3,9 +3,9 @@
 Added weights cannot tell "stupid bug" from an insult aimed at a group, because each word is common
 in harmless texts. The machine also learns what pairs of terms mean together, wherever they stand.
 
-A term is a lower-cased word or its stem, so that inflected forms share their evidence. Spark
-counts all terms of the training texts, and the machine gets the ones that say most about the label
-as well as the commonest, which may matter only in pairs.
+A term is a lower-cased word or its stem, so that inflected forms share their evidence. Every term
+is hashed to a slot of a fixed table, and every slot has a weight and factors. How much a slot says
+about the label by itself decides only how firmly these are held at 0.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,49 +28,41 @@ from pointcount.llm.corpus import (
     one_row_per_id,
 )
 from pointcount.llm.expressions import valid_text
-from pointcount.llm.factorization import Machine
-from pointcount.runtime.scratch import Workspace, scratch_space
+from pointcount.llm.factorization import Machine, SparseRows
+from pointcount.runtime.scratch import scratch_space
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 50_000
 RANK = 8
-TELLING_TERMS, COMMON_TERMS = 2048, 128
+SLOTS = 2**20
 STEM_BYTES = 5
 
 # A term that is unrelated to the label reaches this G statistic once in 100,000 times.
 _SIGNIFICANT = 19.5
 
-# How firmly a weight is held at 0. A term that is merely common is there for its interactions.
-_TELLING_PRECISION, _COMMON_PRECISION = 0.2, 1000.0
+# How firmly a weight and factors are held at 0, for a term that is significant by itself and for
+# one that says nothing. Held loosely, the many terms of the second kind would memorise the texts.
+_TELLING_PRECISION, _NEUTRAL_PRECISION = 0.2, 1000.0
+_TELLING_FACTOR_PRECISION, _NEUTRAL_FACTOR_PRECISION = 30.0, 150.0
 
 # Shorter texts count as this long, so that one word does not weigh without limit.
 _FEWEST_WORDS = 25
 _SLICE_BYTES = 2 * 2**20
 
 
-class TermRows(NamedTuple):
-    """Sparse features: for each text, the ``columns`` of its chosen terms and their ``values``."""
-
-    offsets: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-
-    def dense(self, rows: np.ndarray, width: int) -> np.ndarray:
-        """Some of the rows as a matrix."""
-        sizes = self.offsets[rows + 1] - self.offsets[rows]
-        cells = arrays.ranges(self.offsets[rows], sizes)
-        matrix = np.zeros((len(rows), width), np.float32)
-        matrix[np.repeat(np.arange(len(rows)), sizes), self.columns[cells]] = self.values[cells]
-        return matrix
-
-
 class ToxicityModel(NamedTuple):
-    """The sorted hashes of the chosen ``terms``, and the ``machine`` whose features they are."""
+    """The ``machine`` whose features are the slots that terms are hashed to."""
 
-    terms: np.ndarray
     machine: Machine
 
 
+class _Example(NamedTuple):
+    doc_id: int
+    label: int
+    slots: np.ndarray
+    values: np.ndarray
+
+
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of all words and stems, the text of each, and each text's number of words."""
     data, words = arrays.plain_words(texts)
@@ -81,61 +72,75 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate([owners, owners[is_long]]), np.diff(words.offsets)
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> TermRows:
-    """A term's value is the root of its occurrences per hundred words, whatever the length."""
+def _features(texts: pa.Array, slots: int) -> SparseRows:
+    """A slot's value is the root of its occurrences per hundred words, whatever the length."""
     hashes, owners, word_counts = _terms(texts)
-    places = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
-    width = max(len(terms), 1)
-    cells, counts = np.unique((owners * width + places)[places >= 0], return_counts=True)
-    rows, columns = np.divmod(cells, width)
+    cells, counts = np.unique(owners * slots + arrays.shard_of(hashes, slots), return_counts=True)
+    rows, columns = np.divmod(cells, slots)
     values = np.sqrt(100 * counts / np.maximum(word_counts[rows], _FEWEST_WORDS))
-    offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-    return TermRows(offsets, columns.astype(np.int32), values.astype(np.float32))
+    return SparseRows(np.searchsorted(rows, np.arange(len(texts) + 1)), columns, values, slots)
+
+
+def _distinct_labels(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """One ``doc_id`` for each labelled text, with the ``label`` of most copies; 1 wins a tie."""
+    digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    copies = join_by_id(binary_labels(labels, "toxic"), digests).groupBy("digest")
+    label = (F.avg("label") >= 0.5).cast("int")
+    return copies.agg(F.min("doc_id").alias("doc_id"), label.alias("label")).drop("digest")
 
 
-def _count_terms(batches) -> Iterator[pa.RecordBatch]:
-    """In how many ``texts`` of each slice a term occurs, and in how many ``toxic`` ones."""
+def _training_rows(batches) -> Iterator[pa.RecordBatch]:
     for batch in arrays.text_slices(batches, _SLICE_BYTES):
-        hashes, owners, _ = _terms(batch["text"])
-        (once,) = arrays.sum_by_key(arrays.combine(owners.view(np.uint64), hashes))
-        hashes, labels = hashes[once], batch["label"].to_numpy().astype(np.int64)[owners[once]]
-        distinct, texts, toxic = arrays.sum_by_key(hashes, np.ones_like(labels), labels)
-        terms = hashes[distinct].view(np.int64)
-        yield pa.record_batch({"term": terms, "texts": texts, "toxic": toxic})
+        x = _features(batch["text"], SLOTS)
+        parts = x.columns.astype(np.int32), x.values.astype(np.float32)
+        packed = [arrays.binary_column(part, x.offsets) for part in parts]
+        names = ["doc_id", "label", "slots", "values"]
+        yield pa.record_batch([batch["doc_id"], batch["label"], *packed], names)
 
 
-def _association(texts: int, toxic: int) -> Column:
-    """The G statistic of a term's table of presence against label."""
+def _examples(sample: DataFrame) -> list[_Example]:
+    """The sample's features by ``doc_id``. They arrive a partition at a time, to be held once."""
+    rows = sample.mapInArrow(_training_rows, "doc_id long, label int, slots binary, values binary")
+    with scratch_space(sample.sparkSession, "toxicity") as space:
+        return sorted(
+            _Example(doc_id, label, np.frombuffer(slots, "i4"), np.frombuffer(values, "f4"))
+            for doc_id, label, slots, values in space.store(rows, "features").toLocalIterator()
+        )
 
-    def x_log_x(count: Column) -> Column:
-        return count * F.log(F.greatest(count, F.lit(1)))
 
-    def entropy(whole: Column, part: Column) -> Column:
-        return x_log_x(whole) - x_log_x(part) - x_log_x(whole - part)
+def _rows_at(examples: list[_Example], places: np.ndarray) -> SparseRows:
+    _, _, slots, values = zip(*(examples[place] for place in places), strict=True)
+    offsets = arrays.offsets_of([len(row) for row in slots])
+    return SparseRows(offsets, np.concatenate(slots, dtype=np.intp), np.concatenate(values), SLOTS)
 
-    present = entropy(F.col("texts"), F.col("toxic"))
-    absent = entropy(texts - F.col("texts"), toxic - F.col("toxic"))
-    return 2 * (entropy(F.lit(texts), F.lit(toxic)) - present - absent)
 
+def _association(present: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Each slot's G statistic, from how many of the ``totals`` of clean and toxic texts have it."""
 
-def _choose_terms(space: Workspace, sample: DataFrame) -> list[np.ndarray]:
-    """The hashes of the telling terms and of the common ones."""
-    parts = sample.mapInArrow(_count_terms, "term long, texts long, toxic long")
-    counts = parts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic")))
-    counts = space.store(counts, "terms")
-    association = _association(*sample.agg(F.count("*"), F.sum("label")).first())
-    telling = counts.where(association >= _SIGNIFICANT).orderBy(association.desc(), "term")
-    common = counts.orderBy(F.desc("texts"), "term")
-    chosen = telling.take(TELLING_TERMS), common.take(COMMON_TERMS)
-    return [np.array([row.term for row in rows], np.int64).view(np.uint64) for rows in chosen]
+    def x_log_x(count: np.ndarray) -> np.ndarray:
+        return count * np.log(np.maximum(count, 1))
 
+    def entropy(counts: np.ndarray) -> np.ndarray:
+        return x_log_x(counts.sum(axis=0)) - x_log_x(counts).sum(axis=0)
+
+    return 2 * (entropy(totals) - entropy(present) - entropy(totals[:, None] - present))
 
-def _training_rows(batches, terms: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.text_slices(batches, _SLICE_BYTES):
-        offsets, *parts = _features(batch["text"], terms)
-        packed = [arrays.binary_column(part, offsets) for part in parts]
-        names = ["doc_id", "label", "columns", "values"]
-        yield pa.record_batch([batch["doc_id"], batch["label"], *packed], names)
+
+def _precisions(association: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The priors of weights and of factors, which loosen gradually as a slot nears significance."""
+    trust = np.minimum(association / _SIGNIFICANT, 1)
+    return (
+        _TELLING_PRECISION**trust * _NEUTRAL_PRECISION ** (1 - trust),
+        _TELLING_FACTOR_PRECISION**trust * _NEUTRAL_FACTOR_PRECISION ** (1 - trust),
+    )
+
+
+def _fit(examples: list[_Example], rank: int) -> Machine:
+    y, present = np.array([example.label for example in examples]), np.zeros((2, SLOTS), np.int32)
+    for example in examples:
+        present[example.label][example.slots] += 1
+    precisions = _precisions(_association(present, np.bincount(y, minlength=2)))
+    return factorization.fit(partial(_rows_at, examples), y, present.sum(axis=0), precisions, rank)
 
 
 def train(
@@ -143,39 +148,21 @@ def train(
 ) -> ToxicityModel:
     """Learn from ``labels``, which has ``doc_id`` and a ``toxic`` of 0 or 1.
 
-    The model is fitted on at most ``max_rows`` of the labelled documents, chosen by a hash of
-    their ids. ``rank`` is the length of a term's vector; 0 leaves a linear model. A label without
-    a document is ignored, and with no labels at all nothing is toxic.
+    Copies of a text count once, with the label that most of them have. The model is fitted on at
+    most ``max_rows`` of these texts, chosen by a hash of their ids. ``rank`` is the length of a
+    term's vector; 0 leaves a linear model. A label without a document is ignored, and with no
+    labels at all nothing is toxic.
     """
     texts = document_texts(docs)
-    with scratch_space(docs.sparkSession, "toxicity") as space:
-        known = join_by_id(binary_labels(labels, "toxic"), texts.select("doc_id"))
-        sample = space.store(labelled_sample(texts, known, max_rows), "sample")
-        if sample.isEmpty():
-            harmless = Machine(np.array([-np.inf]), np.zeros(0), np.zeros((0, rank)))
-            return ToxicityModel(np.zeros(0, np.uint64), harmless)
-        telling, common = _choose_terms(space, sample)
-        terms = np.union1d(telling, common)
-        features = sample.mapInArrow(
-            partial(_training_rows, terms=terms),
-            "doc_id long, label int, columns binary, values binary",
-        )
-        table = features.toArrow().sort_by("doc_id")
-    columns, offsets = arrays.bytes_of(table["columns"])
-    values = arrays.unpack(table["values"], np.float32)
-    rows = TermRows(offsets // 4, columns.view(np.int32), values)
-    dense = partial(rows.dense, width=len(terms))
-    precisions = np.where(np.isin(terms, telling), _TELLING_PRECISION, _COMMON_PRECISION)
-    machine = factorization.fit(dense, table["label"].to_numpy(), precisions, rank)
-    return ToxicityModel(terms, machine)
+    examples = _examples(labelled_sample(texts, _distinct_labels(texts, labels), max_rows))
+    if not examples:
+        return ToxicityModel(Machine(np.array([-np.inf]), np.zeros(1), np.zeros((1, rank))))
+    return ToxicityModel(_fit(examples, rank))
 
 
 def _scores(texts: pa.Array, model: ToxicityModel) -> Iterator[np.ndarray]:
-    width = len(model.terms)
-    for part in arrays.text_slices([pa.record_batch({"text": texts})], _SLICE_BYTES):
-        for batch in arrays.bounded_slices(part, np.full(len(part), width), _SLICE_BYTES):
-            x = _features(batch["text"], model.terms).dense(np.arange(len(batch)), width)
-            yield model.machine.probabilities(x.astype(np.float64))
+    for batch in arrays.text_slices([pa.record_batch({"text": texts})], _SLICE_BYTES):
+        yield model.machine.probabilities(_features(batch["text"], len(model.machine.weights)))
 
 
 def _score_of(text: Column, model: ToxicityModel) -> Column:

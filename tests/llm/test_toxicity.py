@@ -70,3 +70,25 @@ def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, ["anything", None])
     found = by_id(toxicity.score(docs, toxicity.train(docs, labels_of(spark, []))))
     assert [(row["score"], row["predicted"]) for row in found.values()] == [(0, 0)] * 2
+
+
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["exact", "near"])
+def test_copies_of_a_long_text_do_not_crowd_out_the_insults(spark, ending):
+    dice = random.Random(4)
+    insults = [f"{letter}oaf" for letter in "bcdfghjklm"]
+    truth = [int(i % 5 == 0) for i in range(800)]
+    texts = [f"{prose(dice, 30)} {dice.choice(insults) * toxic}" for toxic in truth]
+    long = " ".join(f"w{number}" for number in range(3000))
+    docs = documents(spark, [*texts, *(long + ending.format(copy) for copy in range(300))])
+    rows = [*enumerate(truth[:600]), *((i, 0) for i in range(800, 1100))]
+    found = by_id(toxicity.score(docs, toxicity.train(docs, labels_of(spark, rows))))
+    assert np.mean([found[i]["predicted"] for i in range(600, 800) if truth[i]]) > 0.95
+    assert np.mean([found[i]["predicted"] for i in range(600, 800) if not truth[i]]) < 0.02
+
+
+def test_copies_take_one_place_in_the_sample_with_the_label_of_most(spark):
+    docs = documents(spark, ["good day", "you blockhead", *["good day"] * 200])
+    once = [(0, 0), (1, 1)]
+    copied = [*once, *((i, int(i < 10)) for i in range(2, 202))]
+    models = [toxicity.train(docs, labels_of(spark, rows), max_rows=2) for rows in (once, copied)]
+    assert all(map(np.array_equal, *(model.machine for model in models)))
