@@ -92,3 +92,16 @@ def test_copies_take_one_place_in_the_sample_with_the_label_of_most(spark):
     copied = [*once, *((i, int(i < 10)) for i in range(2, 202))]
     models = [toxicity.train(docs, labels_of(spark, rows), max_rows=2) for rows in (once, copied)]
     assert all(map(np.array_equal, *(model.machine for model in models)))
+
+
+def test_a_pair_is_learnt_whose_words_are_neither_telling_nor_common(spark):
+    dice = random.Random(5)
+    is_toxic = {"vile gnomes": 1, "vile germs": 0, "mock gnomes": 0, "mock germs": 1}
+    cases = [*is_toxic.items(), *[("blockhead", 1), ("", 0)] * 2] * 500
+    # Each of these is in a third of the texts, and each word of a pair in only a quarter.
+    common = [f"w{number}" for number in range(150)]
+    docs = documents(spark, [" ".join([*dice.sample(common, 50), words]) for words, _ in cases])
+    labels = labels_of(spark, [(i, toxic) for i, (_, toxic) in enumerate(cases[:3200])])
+    found = by_id(toxicity.score(docs, toxicity.train(docs, labels)))
+    held_out = [i for i in range(3200, 4000) if cases[i][0] in is_toxic]
+    assert np.mean([found[i]["predicted"] == cases[i][1] for i in held_out]) > 0.98
