@@ -1,9 +1,10 @@
 """Recognising licences by the Dice coefficient of word bigrams against their templates.
 
-A licence may be a whole file, a paragraph of a header or one line under an article, so every
-document is compared in all three ways. With ``a`` and ``b`` distinct bigrams, a passage and a
-template have the coefficient ``2 * shared / (a + b)``. That cannot reach a threshold ``t`` unless
-the smaller has ``t / (2 - t)`` of the larger's size, which prunes templates without loss.
+A licence may be a whole file, a paragraph of a header, one line under an article, or any run of
+consecutive sentences and lines, so every document is compared in all four ways. With ``a`` and
+``b`` distinct bigrams, a passage and a template have the coefficient ``2 * shared / (a + b)``. That
+cannot reach a threshold ``t`` unless they share ``t / (2 - t)`` of the larger's size, which prunes
+templates and runs without loss.
 
 Only Spark's own functions are used, and no text is shuffled.
 """
@@ -24,6 +25,8 @@ THRESHOLD = 0.8
 
 # A line that names the holder differs in every copy. What follows its first sentence stays.
 _HOLDER = r"(?m)^[^\p{L}\p{N}\n]{0,8}(?:copyright|\(c\)|©)(?: \(c\)| ©)? \d{4}[^\n]{0,80}?(?:\. |$)"
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
+_SENTENCE_END = r"[.!?:;](?![\p{L}\p{N}])|[…。！？]"
 _ROUNDING = 1e-9
 
 
@@ -37,22 +40,30 @@ def _normalised(text: Column) -> Column:
     return F.replace(F.regexp_replace(F.lower(text), _HOLDER, ""), F.lit("licenc"), F.lit("licens"))
 
 
+def _words(normalised: Column) -> Column:
+    return F.regexp_extract_all(normalised, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _pairs(words: Column) -> Column:
+    followers = F.slice(words, 2, F.size(words))
+    return F.transform(followers, lambda word, place: F.xxhash64(F.get(words, place), word))
+
+
 def _bigrams(normalised: Column) -> Column:
     """The distinct hashes of neighbouring words. Punctuation, markup and spacing do not count."""
+    return F.array_distinct(let(_words(normalised), _pairs))
 
-    def pairs(words: Column) -> Column:
-        followers = F.slice(words, 2, F.size(words))
-        return F.transform(followers, lambda word, place: F.xxhash64(F.get(words, place), word))
 
-    words = F.regexp_extract_all(normalised, F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.array_distinct(let(words, pairs))
+def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    # Exploding a list of one keeps the planner from computing the value again for each use.
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def _passages(texts: DataFrame) -> DataFrame:
     """Each text, paragraph and line by its ``scope`` and ``number`` from 0; none of them twice."""
 
     def scopes(text: Column) -> Column:
-        paragraphs = F.split(text, r"\n[^\p{L}\p{N}\n]*+\n")
+        paragraphs = F.split(text, _PARAGRAPH_END)
         cuts = {"text": F.array(text), "paragraph": paragraphs, "line": F.split(text, "\n")}
         named = [F.struct(F.lit(k).alias("scope"), v.alias("parts")) for k, v in cuts.items()]
         return F.filter(F.array(*named), lambda cut, place: (place == 0) | (F.size(cut.parts) > 1))
@@ -62,9 +73,117 @@ def _passages(texts: DataFrame) -> DataFrame:
     return passages.where((F.col("scope") != "paragraph") | F.col("passage").contains("\n"))
 
 
-def _one_row_per_bigram(rows: DataFrame, text: Column, size: str) -> DataFrame:
-    # Exploding a list of one keeps the planner from computing the bigrams again for each use.
-    listed = rows.withColumn("bigrams", F.explode(F.array(_bigrams(text))))
+def _sentences(normalised: Column) -> Column:
+    """The ``words`` of each sentence, cut also at line breaks, with its paragraph and line."""
+
+    def of_paragraph(paragraph: Column, number: Column) -> Column:
+        def of_line(line: Column, place: Column) -> Column:
+            home = number.alias("paragraph"), F.array(number, place).alias("line")
+            parts = F.split(line, _SENTENCE_END)
+            return F.transform(parts, lambda part: F.struct(_words(part).alias("words"), *home))
+
+        return F.flatten(F.transform(F.split(paragraph, "\n"), of_line))
+
+    parts = F.flatten(F.transform(F.split(normalised, _PARAGRAPH_END), of_paragraph))
+    return F.filter(parts, lambda part: F.size(part.words) > 0)
+
+
+def _indexed(texts: DataFrame, vocabulary: list[int]) -> DataFrame:
+    """The ``sentences`` and all ``pairs`` of the texts that have ``hits`` in the vocabulary.
+
+    ``owners`` has the sentence of each word, and ``edges`` the offsets of the sentences in words.
+    """
+    rows = _with_once(texts, "sentences", _sentences(_normalised(F.col("text"))))
+    words = F.transform("sentences", lambda sentence: sentence.words)
+    rows = _with_once(rows, "pairs", let(F.flatten(words), _pairs))
+    hits = F.array_distinct(F.filter("pairs", lambda pair: pair.isin(vocabulary)))
+    rows = _with_once(rows, "hits", hits).where(F.size("hits") > 0)
+    numbers = F.transform(words, lambda own, number: F.array_repeat(number, F.size(own)))
+    rows, owners = _with_once(rows, "owners", F.flatten(numbers)), F.col("owners")
+    places = F.sequence(F.lit(0), F.size(owners))
+    edges = F.filter(places, lambda at: ~F.get(owners, at).eqNullSafe(F.get(owners, at - 1)))
+    return _with_once(rows, "edges", edges)
+
+
+def _is_whole(first: Column, last: Column) -> Column:
+    """Whether a run of ``sentences`` is a whole text, paragraph or line."""
+
+    def together(scope: str, one: Column, other: Column) -> Column:
+        return F.get("sentences", one)[scope].eqNullSafe(F.get("sentences", other)[scope])
+
+    whole = (first == 0) & (last == F.size("sentences") - 1)
+    for scope in ("paragraph", "line"):
+        goes_on = together(scope, first - 1, first) | together(scope, last, last + 1)
+        whole |= together(scope, first, last) & ~goes_on
+    return whole
+
+
+def _runs(texts: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """The ``bigrams`` of each run of sentences, from ``number`` to ``last``, that may be a licence.
+
+    A run is left out if too few of its bigrams are in any template, or if its first sentence brings
+    none of those or its last no new one, since a shorter run then fits at least as well.
+    """
+    vocabulary, longest = known.agg(F.collect_set("bigram"), F.max("b")).first()
+    least_share = threshold / (2 - threshold) * (1 - _ROUNDING)
+    most_misses = (longest or 0) * (1 / least_share - 1)
+    pairs, hits, owners, edges = map(F.col, ("pairs", "hits", "owners", "edges"))
+
+    def may_match(run: Column) -> Column:
+        return F.size(F.array_intersect(run.bigrams, hits)) >= least_share * F.size(run.bigrams)
+
+    def starting_at(sentence: Column, first: Column) -> Column:
+        start = edges[first]
+
+        def ahead(count: Column) -> Column:
+            return F.slice(pairs, start + 1, count)
+
+        def enough(found: Column, count: Column) -> Column:
+            is_too_far = F.size(F.array_except(ahead(count), hits)) > most_misses
+            return F.when((count < found) & is_too_far, count).otherwise(found)
+
+        def ends(window: Column) -> Column:
+            held = F.array_intersect(window, hits)
+            return F.transform(held, lambda hit: owners[start + F.array_position(window, hit)])
+
+        def run(last: Column) -> Column:
+            bigrams = F.array_distinct(ahead(edges[last + 1] - start - 1)).alias("bigrams")
+            whole = _is_whole(first, last).alias("is_whole")
+            return F.struct(first.alias("number"), last.alias("last"), whole, bigrams)
+
+        doubling = F.array(*(F.lit(2**power) for power in range(7, 31)))
+        reach = F.aggregate(doubling, F.size(pairs) - start, enough)
+        runs = F.transform(F.array_distinct(let(ahead(reach), ends)), run)
+        opens = F.arrays_overlap(ahead(F.size(sentence.words)), hits)
+        return F.when(opens, F.filter(runs, may_match)).otherwise(F.array())
+
+    runs = F.inline(F.flatten(F.transform("sentences", starting_at)))
+    return _indexed(texts, vocabulary).select("doc_id", F.lit("run").alias("scope"), runs)
+
+
+def _without_overlaps(matches: DataFrame, threshold: float) -> DataFrame:
+    """Of runs that overlap, keep the one that shares the most bigrams beyond those it needs.
+
+    Part of one licence often resembles another. A run that another scope reports is dropped too.
+    """
+
+    def add(kept: Column, run: Column) -> Column:
+        clashes = F.exists(kept, lambda k: (k.number <= run.last) & (run.number <= k.last))
+        return F.when(clashes, kept).otherwise(F.array_append(kept, run))
+
+    def chosen(ranked: Column) -> Column:
+        return F.aggregate(ranked, F.slice(ranked, 1, 0), add)
+
+    shortfall = F.round(F.col("shared") * (threshold / F.col("dice") - 1), 9)
+    fields = ["number", "licence", "dice", "shared"]
+    match = F.struct(shortfall, F.col("last") - F.col("number"), *fields, "last", "is_whole")
+    alone = F.when(F.col("scope") != "run", F.col("number")).alias("alone")
+    rivals = matches.groupBy("doc_id", "scope", alone).agg(F.collect_list(match).alias("rivals"))
+    kept = rivals.select("doc_id", "scope", F.inline(let(F.sort_array("rivals"), chosen)))
+    return kept.where(~F.col("is_whole").eqNullSafe(True)).select("doc_id", "scope", *fields)
+
+
+def _one_row_per_bigram(listed: DataFrame, size: str) -> DataFrame:
     return listed.withColumn(size, F.size("bigrams")).withColumn("bigram", F.explode("bigrams"))
 
 
@@ -75,7 +194,8 @@ def match_licences(
 
     Returns ``doc_id``, ``scope``, ``number``, ``licence``, ``dice`` and the ``shared`` bigrams.
     ``templates`` has ``licence`` and ``text``, with any number of wordings per licence; those with
-    a null or under two words match nothing. A tie goes to the licence that sorts first.
+    a null or under two words match nothing. A tie goes to the licence that sorts first. A run has the
+    number of its first sentence, and no two runs overlap.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, got {threshold}")
@@ -83,11 +203,14 @@ def match_licences(
         "licence", "text"
     )
     numbered = wordings.dropna().distinct().withColumn("template", F.xxhash64("licence", "text"))
-    known = _one_row_per_bigram(numbered, _normalised(F.col("text")), "b")
+    listed = _with_once(numbered, "bigrams", _bigrams(_normalised(F.col("text"))))
+    known = _one_row_per_bigram(listed, "b")
     known = materialize(known.select("bigram", "template", "licence", "b"), "licence-templates")
 
-    place = ["doc_id", "scope", "number"]
-    found = _one_row_per_bigram(_passages(document_texts(docs)), F.col("passage"), "a")
+    texts, place = document_texts(docs), ["doc_id", "scope", "number", "last", "is_whole"]
+    passages = _with_once(_passages(texts), "bigrams", _bigrams(F.col("passage")))
+    runs = _runs(texts, known, threshold)
+    found = _one_row_per_bigram(passages.unionByName(runs, allowMissingColumns=True), "a")
     needed = threshold * (F.col("a") + F.col("b")) / 2 - _ROUNDING
     matches = (
         join_lookup(found.select(*place, "a", "bigram"), known, ["bigram"], "doc_id")
@@ -99,7 +222,7 @@ def match_licences(
     )
     fit = F.struct(-F.col("dice"), "licence", -F.col("shared"))
     best = F.min_by(F.struct("licence", "dice", "shared"), fit).alias("best")
-    return matches.groupBy(*place).agg(best).select(*place, "best.*")
+    return _without_overlaps(matches.groupBy(*place).agg(best).select(*place, "best.*"), threshold)
 
 
 def scan_licences(

@@ -2,7 +2,7 @@
 
 import random
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from pointcount.llm.licence_templates import TEMPLATES
 from pointcount.llm.licences import match_licences, scan_licences
@@ -58,3 +58,46 @@ def test_files_headers_lines_and_odd_rows(spark):
     }
     assert 0.9 < found[0]["dice"] < 1 and found[5]["licence"] == "CC-BY-4.0"
     assert found[-1] == {"doc_id": -1, "licence": None, "dice": None, "licences": []}
+
+
+def test_licences_over_several_paragraphs_or_within_a_line(spark):
+    dice = random.Random(3)
+    body, notice = prose(dice, 600), "Released under the MIT License."
+    two, three = (longest_wording(f"BSD-{clauses}-Clause") for clauses in (2, 3))
+
+    def spaced(wording):
+        return wording.replace(".\n", ".\n\n").replace(":\n", ":\n\n")
+
+    cases = {
+        f"{spaced(two)}\n\n{body}": ["BSD-2-Clause"],
+        f"{body}\n\n{spaced(three)}\n\n{body}": ["BSD-3-Clause"],
+        f"{body}\n{textwrap.indent(three, '# ')}\n{body}": ["BSD-3-Clause"],
+        f"{body}. {' '.join(two.split())} {body}": ["BSD-2-Clause"],
+        f"This small tool is fast. {notice}": ["MIT"],
+        f"{body}. Licensed under\nthe ISC License. {notice} {body}": ["ISC", "MIT"],
+        f"{body}\n{notice}\n{body}. {notice}": ["MIT", "MIT"],
+        f"{body}. They argued about whether the MIT License suits all software. {body}": [],
+    }
+    found = match_licences(documents(spark, list(cases))).select("doc_id", "licence", "dice")
+    expected = [(i, name, 1.0) for i, names in enumerate(cases.values()) for name in names]
+    assert_rows(found, expected)
+
+
+def test_pruning_loses_no_run(spark):
+    dice = random.Random(4)
+    wording = prose(dice, 14).split()
+    template, texts, expected = set(pairwise(wording)), [], set()
+    for doc_id in range(200):
+        altered = [word if dice.random() < 0.85 else "x " * dice.randint(1, 200) for word in wording]
+        words = [prose(dice, 3), *altered, prose(dice, 3), prose(dice, 200)]
+        cuts = [0, *sorted(dice.sample(range(1, len(words)), 10)), len(words)]
+        sentences = [" ".join(words[start:stop]) for start, stop in pairwise(cuts)]
+        texts.append("".join(part + dice.choice([". ", "\n", "\n\n"]) for part in sentences))
+        for start, stop in combinations(cuts, 2):
+            run = set(pairwise(" ".join(words[start:stop]).split()))
+            if 5 * len(run & template) >= 2 * (len(run) + len(template)):
+                expected.add(doc_id)
+    table = literal_table(spark, [("L", " ".join(wording))], "licence string, text string")
+    found = by_id(scan_licences(documents(spark, texts), table))
+    assert 30 < len(expected) < 170
+    assert {i for i, row in found.items() if row["licences"]} == expected
