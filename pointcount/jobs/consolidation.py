@@ -15,13 +15,14 @@ from pointcount.plans.cleaning import clean_observations, union_sources
 from pointcount.plans.merging import SOURCE, consolidate_visits
 from pointcount.runtime import storage
 from pointcount.runtime.scratch import scratch_space
-from pointcount.runtime.session import run_concurrently
+from pointcount.runtime.session import changed_settings, run_concurrently
 from pointcount.schema import CLEAN_SCHEMA
 from pointcount.sources.data_folder import DataFolder
 from pointcount.sources.deliveries import current_deliveries
 from pointcount.sources.records import accepted_rows, quarantine_rejects
 from pointcount.sources.sheet_files import parse_sheet_files, sheet_deliveries
 from pointcount.sources.tables import (
+    SORTABLE_SCANS,
     read_observations,
     read_sheets,
     read_units,
@@ -59,20 +60,24 @@ def consolidate_all_seasons(
     with scratch_space(spark, "consolidation") as space:
 
         def clean(raw: DataFrame) -> DataFrame:
-            return space.store(clean_observations(raw, units, date_formats), "clean", CLEAN_SCHEMA)
+            rows = clean_observations(raw, units, date_formats, gather=True)
+            return space.store(rows, "clean", CLEAN_SCHEMA)
 
         def load(source: str, files: DataFrame, parse: Parser) -> DataFrame:
             quarantine = storage.join(output, QUARANTINE, source)
             rows = quarantine_rejects(parse(current_deliveries(files)), quarantine, space)
             return clean(rows.drop("file_id"))
 
+        archive = read_observations(spark, folder.archive)
         loads = {
-            "observation_archive": partial(read_observations, spark, folder.archive),
             "sheets": partial(clean, union_sources(read_sheets(spark, folder.sheets))),
             **{source: partial(load, source, *files) for source, files in delivered.items()},
         }
-        sources = dict(zip(loads, run_concurrently(spark, loads.values()), strict=True))
-        return write_observations(consolidate_visits(sources), storage.join(output, TABLE))
+        cleaned = dict(zip(loads, run_concurrently(spark, loads.values()), strict=True))
+        sources = {"observation_archive": archive, **cleaned}
+        rows = consolidate_visits(sources, space, gathered=cleaned.keys())
+        with changed_settings(spark, SORTABLE_SCANS):
+            return write_observations(rows, storage.join(output, TABLE), gathered=True)
 
 
 def save_redelivery_changes(spark: SparkSession, data: str, output: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact duplicates: rows equal in every column, nulls included.
 
-All operators are hash aggregations, so the copies of a row collapse within each task before the
-shuffle, however many there are.
+All operators are hash aggregations, and the copies of a frequent row collapse within each task
+before the shuffle, however many there are.
 
 Rows that are to be stored are compared whole. Reports need only a column or two of them, and
 shuffle a 128-bit digest in place of the rest. Among a trillion rows, the chance that any two
@@ -10,6 +10,7 @@ different ones share a digest is below one in a billion.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,12 @@ from pyspark.sql import functions as F
 from pointcount.functions.columns import ColumnOrName, quoted
 from pointcount.operators.aggregates import row_count, tally
 
+# So many rows of some forty columns are compared and sorted in a few hundred megabytes.
+ROWS_PER_RANGE = 200_000
+
 _DIGEST = ("_digest_high", "_digest_low")
+_ROW_HASH = "_row_hash"
+_SAMPLED_PER_RANGE = 200
 
 
 def _digested(df: DataFrame, keep: Sequence[ColumnOrName]) -> DataFrame:
@@ -32,9 +38,37 @@ def _digested(df: DataFrame, keep: Sequence[ColumnOrName]) -> DataFrame:
     return df.withColumn("_gaps", gaps).select(*halves, *keep)
 
 
-def drop_exact_duplicates(df: DataFrame) -> DataFrame:
-    """Keep one copy of every row."""
-    return df.distinct()
+def _in_even_ranges(hashed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Deal rows out by ranges of ``columns``; the hash cuts up a value that has too many.
+
+    A sample tells how many ranges it takes, and which rows would crowd one with their copies.
+    These are collapsed beforehand. The sample thus decides where rows go, never which ones stay.
+    """
+    seen = hashed.sample(_SAMPLED_PER_RANGE / ROWS_PER_RANGE, seed=0).groupBy(_ROW_HASH).count()
+    is_frequent = F.col("count") > _SAMPLED_PER_RANGE / 2
+    frequent, others = seen.agg(
+        F.collect_list(F.when(is_frequent, F.col(_ROW_HASH))),
+        F.sum(F.when(~is_frequent, F.col("count"))),
+    ).first()
+    if frequent:
+        crowds = F.col(_ROW_HASH).isin(frequent)
+        hashed = hashed.where(~crowds).union(hashed.where(crowds).distinct())
+    cores = hashed.sparkSession.sparkContext.defaultParallelism
+    ranges = max(math.ceil((others or 0) / _SAMPLED_PER_RANGE), cores)
+    return hashed.repartitionByRange(ranges, *map(quoted, columns), _ROW_HASH)
+
+
+def drop_exact_duplicates(df: DataFrame, gather_by: Sequence[str] = ()) -> DataFrame:
+    """Keep one copy of every row.
+
+    With ``gather_by``, the shuffle that brings copies together also leaves each task an even range
+    of these columns, so that storing the rows in their order takes no second one. That reads a
+    sample of the table at once.
+    """
+    if not gather_by:
+        return df.distinct()
+    hashed = df.withColumn(_ROW_HASH, F.xxhash64(*map(quoted, df.columns)))
+    return _in_even_ranges(hashed, gather_by).distinct().drop(_ROW_HASH)
 
 
 def select_from_distinct(df: DataFrame, columns: Sequence[ColumnOrName]) -> DataFrame:

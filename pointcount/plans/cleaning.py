@@ -33,6 +33,7 @@ from pointcount.schema import (
     TAXON_ALIASES,
     UNIT,
 )
+from pointcount.sources.tables import OBSERVATION_PARTITION, visit_columns_first
 from pointcount.vocabulary import HABITATS, NOT_RECORDED, PLAUSIBLE_RANGES
 
 # Identifiers keep their padding so that the audits can point at it; dates and times are parsed.
@@ -92,14 +93,17 @@ def tidy_observations(
 
 
 def clean_observations(
-    raw: DataFrame, units: DataFrame, date_formats: Sequence[str] = ()
+    raw: DataFrame, units: DataFrame, date_formats: Sequence[str] = (), gather: bool = False
 ) -> DataFrame:
     """Drop exact duplicates of reconciled rows, then tidy the rest; one shuffle in all.
 
     Duplicates are judged as typed. Rows that differ only in padding were entered separately, so
-    both stay even though they end up identical.
+    both stay even though they end up identical. With ``gather``, that shuffle also brings each
+    year's records of a unit together, as the stored table has them.
     """
-    return tidy_observations(drop_exact_duplicates(raw), units, date_formats)
+    gather_by = (OBSERVATION_PARTITION, HABITAT, UNIT, PLOT) if gather else ()
+    distinct = drop_exact_duplicates(visit_columns_first(raw), gather_by)
+    return tidy_observations(distinct, units, date_formats)
 
 
 def clean_columns(raw: DataFrame, units: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pointcount.functions.columns import quoted
 from pointcount.operators import count_by, distinct_by, drop_null_keys, tag_source, union_sheets
 from pointcount.operators.aggregates import COUNT
+from pointcount.runtime.scratch import Workspace
+from pointcount.runtime.sizing import broadcast_if_small, fits_broadcast
 from pointcount.schema import HABITAT, PLOT, SCIENTIFIC_NAME, UNIT
+from pointcount.sources.tables import gather_by_unit
 
 VISIT = (HABITAT, PLOT, "year", "visit")
 HABITAT_YEAR = (HABITAT, "year")
@@ -20,6 +24,16 @@ SUMMARY_INPUT = (*VISIT, UNIT, SCIENTIFIC_NAME)
 SOURCE = "source"
 
 
+def _gathered_without(rows: DataFrame, visits: DataFrame, gathered: bool = True) -> DataFrame:
+    """``rows`` except those of a stored list of ``visits``, gathered by year and unit.
+
+    A list that is small enough to broadcast leaves ``gathered`` rows where they are.
+    """
+    kept = rows.join(broadcast_if_small(visits), list(VISIT), "left_anti")
+    kept = kept.selectExpr(*map(quoted, rows.columns))
+    return kept if gathered and fits_broadcast(visits) else gather_by_unit(kept)
+
+
 def merge_visits(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The stored rows with all incoming ones added; a visit entered anew replaces its old rows.
 
@@ -29,17 +43,29 @@ def merge_visits(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return union_sheets([incoming, kept])
 
 
-def consolidate_visits(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of all sources, named in ``source``; a visit comes from the last that has it."""
-    rows = union_sheets(tag_source(df, SOURCE, name) for name, df in sources.items())
+def consolidate_visits(
+    sources: Mapping[str, DataFrame], space: Workspace, gathered: Collection[str] = ()
+) -> DataFrame:
+    """The rows of all sources, named in ``source``; a visit comes from the last that has it.
+
+    The visits that each source loses are found from the keys alone and stored in ``space``. Rows
+    come gathered by year and unit; ``gathered`` names the sources that already are.
+    """
+    tagged = {name: tag_source(df, SOURCE, name) for name, df in sources.items()}
     ranked = F.array_intersect(F.lit(list(sources)[::-1]), F.collect_set(SOURCE))
     outranked = (
-        drop_null_keys(rows, VISIT)
+        drop_null_keys(union_sheets(tagged.values()), VISIT)
         .groupBy(*VISIT)
         .agg(F.slice(ranked, 2, len(sources)).alias(SOURCE))
         .withColumn(SOURCE, F.explode(SOURCE))
     )
-    return rows.join(outranked, [*VISIT, SOURCE], "left_anti").select(*rows.columns)
+    outranked = space.store(outranked, "outranked")
+
+    def remaining(name: str) -> DataFrame:
+        lost = outranked.where(F.col(SOURCE) == name).select(*VISIT).sortWithinPartitions(*VISIT)
+        return _gathered_without(tagged[name], space.store(lost, "lost"), name in gathered)
+
+    return union_sheets(map(remaining, sources))
 
 
 def reentered_visits(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -96,6 +96,24 @@ TAXON_ALIASES = ("npstaxoncode", "taxoncode")
 # Dates and times of day, which sheets hold as text or as serial numbers.
 MOMENT_COLUMNS = ("date", "start_time", "end_time")
 
+# What is noted for each bird. All other columns repeat on the records of a visit.
+BIRD_COLUMNS = (
+    COMMON_NAME,
+    SCIENTIFIC_NAME,
+    "aou_code",
+    "acceptedtsn",
+    "taxon_code",
+    WATCHLIST,
+    STEWARDSHIP,
+    "previously_obs",
+    "flyover_observed",
+    "initial_three_min_cnt",
+    "interval_length",
+    "id_method",
+    "distance",
+    "sex",
+)
+
 # Cleaning makes no sense without these columns.
 REQUIRED_COLUMNS = (
     "admin_unit_code",

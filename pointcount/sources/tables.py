@@ -8,9 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pointcount.functions.columns import quoted
 from pointcount.runtime import storage
 from pointcount.runtime.session import literal_table, run_concurrently
-from pointcount.schema import CLEAN_SCHEMA, HABITAT, PLOT, SELECTION_SCHEMA, UNIT, UNIT_SCHEMA
+from pointcount.schema import (
+    BIRD_COLUMNS,
+    CLEAN_SCHEMA,
+    HABITAT,
+    PLOT,
+    SELECTION_SCHEMA,
+    UNIT,
+    UNIT_SCHEMA,
+)
 from pointcount.sources.csv_files import read_csv, write_csv
 from pointcount.vocabulary import DEFAULT_UNIT_NAMES
 
@@ -19,6 +28,10 @@ from pointcount.vocabulary import DEFAULT_UNIT_NAMES
 OBSERVATION_PARTITION = "year"
 OBSERVATION_ORDER = (HABITAT, UNIT, PLOT, "date")
 
+# Stored records unpack some fifty times over. Where they go from a scan straight into a sorted
+# file, a task must read no more of them than it can sort in memory.
+SORTABLE_SCANS = {"spark.sql.files.maxPartitionBytes": "8m"}
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan a table by its declared schema, which also works when the table has no rows."""
@@ -66,14 +79,25 @@ def write_table(
     return read_table(df.sparkSession, path, df.schema.toNullable())
 
 
+def visit_columns_first(df: DataFrame) -> DataFrame:
+    """Put side by side what the records of a visit share, which makes a shuffle compress better."""
+    last = [name for name in BIRD_COLUMNS if name in df.columns]
+    return df.selectExpr(*(quoted(name) for name in df.columns if name not in last), *last)
+
+
 def gather_by_unit(df: DataFrame) -> DataFrame:
     """Bring each year's records of a unit together; adaptive execution splits the large units."""
-    return df.hint("rebalance", OBSERVATION_PARTITION, HABITAT, UNIT)
+    gathered = visit_columns_first(df).hint("rebalance", OBSERVATION_PARTITION, HABITAT, UNIT)
+    return gathered.selectExpr(*map(quoted, df.columns))
 
 
-def write_observations(df: DataFrame, path: str) -> DataFrame:
-    """Replace a stored clean table and scan it again."""
-    return write_table(gather_by_unit(df), path, [OBSERVATION_PARTITION], OBSERVATION_ORDER)
+def write_observations(df: DataFrame, path: str, gathered: bool = False) -> DataFrame:
+    """Replace a stored clean table and scan it again.
+
+    Rows that are already ``gathered`` by year and unit are not shuffled again.
+    """
+    rows = df if gathered else gather_by_unit(df)
+    return write_table(rows, path, [OBSERVATION_PARTITION], OBSERVATION_ORDER)
 
 
 def _write_csv_result(df: DataFrame, path: str) -> DataFrame:

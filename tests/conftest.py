@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from pointcount.runtime.session import build_session
+from pointcount.runtime.session import build_session, changed_settings
 from tests import builders
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -49,3 +51,20 @@ def awkward_data(tmp_path_factory) -> str:
 def empty_data(tmp_path_factory) -> str:
     """All tables, without a single row."""
     return builders.write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def record_shuffles(spark, monkeypatch):
+    """The shuffles of whole records behind all Parquet writes, when no join is guessed small."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def noting_shuffles(writer, *arguments, **options):
+        execution = writer._df._jdf.queryExecution()
+        plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+        exchanges = re.findall(r"\) Exchange\nInput \[(\d+)\].*\nArguments: (\w+)", plan)
+        shuffles.extend(kind for columns, kind in exchanges if int(columns) > 20)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_shuffles)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield shuffles

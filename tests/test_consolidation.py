@@ -47,6 +47,11 @@ def test_each_visit_comes_from_the_highest_source_that_has_it(spark, tmp_path):
     assert_rows(rejects.select("reason", "value"), [("number", "x")])
 
 
+def test_each_source_is_shuffled_once(spark, awkward_data, tmp_path, record_shuffles):
+    consolidate_all_seasons(spark, awkward_data, str(tmp_path))
+    assert Counter(record_shuffles) == {"rangepartitioning": 4, "hashpartitioning": 1}
+
+
 def test_sample_redeliveries(spark, sample_data, tmp_path):
     counts, changes = [], []
     for source, read in READERS.items():

@@ -74,6 +74,23 @@ def test_digests_tell_rows_apart_exactly_as_whole_comparison_does(spark):
     assert_rows(op.select_from_distinct(rows, ["a"]), expected)
 
 
+def test_gathering_keeps_the_same_rows_as_plain_deduplication(spark):
+    texts, numbers = [None, "", "a"], [None, 0.0, -0.0, math.nan, 1.0]
+    cells = [*itertools.product(texts, texts, numbers)] * 2
+    rows = literal_table(spark, cells, "a string, `b.c` string, x double")
+    expected = rows_of(op.drop_exact_duplicates(rows).selectExpr("a", "`b.c`", "string(x)"))
+    gathered = op.drop_exact_duplicates(rows, ["b.c"])
+    assert gathered.columns == rows.columns and len(expected) == 3 * 3 * 4
+    assert_rows(gathered.selectExpr("a", "`b.c`", "string(x)"), expected)
+
+
+def test_gathering_is_even_despite_a_dominant_value_and_a_crowd_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(op.duplicates, "ROWS_PER_RANGE", 1000)
+    rows = spark.range(100_000).selectExpr("least(id, 50) AS unit", "least(id, 9999) AS x")
+    sizes = op.drop_exact_duplicates(rows, ["unit"]).rdd.glom().map(len).collect()
+    assert sum(sizes) == 10_000 and max(sizes) < 1500
+
+
 def test_enrich_matches_exactly_and_keeps_misses(spark):
     codes = literal_table(spark, enumerate(["OAKS", "OAKS ", "oaks", None]), "i int, code string")
     names = literal_table(spark, [("OAKS", "The Oaks")], "code string, name string")
