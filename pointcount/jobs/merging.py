@@ -16,11 +16,13 @@ from pointcount.functions.columns import any_of
 from pointcount.plans.cleaning import clean_observations, union_sources
 from pointcount.plans.merging import HABITAT_YEAR, merge_visits, yearly_summary
 from pointcount.runtime.scratch import scratch_space
+from pointcount.runtime.session import changed_settings
 from pointcount.schema import CLEAN_SCHEMA, HABITAT
 from pointcount.sources.partitions import PartitionedTable
 from pointcount.sources.tables import (
     OBSERVATION_ORDER,
     OBSERVATION_PARTITION,
+    SORTABLE_SCANS,
     gather_by_unit,
     read_observations,
     read_sheets,
@@ -69,20 +71,25 @@ def copy_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     return copied
 
 
-def merge_seasons(incoming: DataFrame, table: str, summary: str | None = None) -> DataFrame:
+def merge_seasons(
+    incoming: DataFrame, table: str, summary: str | None = None, gathered: bool = False
+) -> DataFrame:
     """Merge a delivery of clean rows into a stored clean table, and scan the result.
 
     Re-entered visits replace their stored rows. The table remembers each delivery by a fingerprint
     of its rows, so repeating a merge, or running it again after a crash, leaves the same table.
+    Rows that are already ``gathered`` by year and unit are not shuffled again.
     """
     spark = incoming.sparkSession
     with scratch_space(spark, "merge") as space:
-        delivery = space.store(incoming.to(CLEAN_SCHEMA), "delivery")
-        _clean_table(spark, table).rewrite(
-            _in_years(*_years_by_habitat(delivery).values()),
-            lambda stored: gather_by_unit(merge_visits(stored, delivery)),
-            name=_fingerprint(delivery),
-        )
+        rows = incoming.to(CLEAN_SCHEMA)
+        delivery = space.store(rows if gathered else gather_by_unit(rows), "delivery")
+        with changed_settings(spark, SORTABLE_SCANS):
+            _clean_table(spark, table).rewrite(
+                _in_years(*_years_by_habitat(delivery).values()),
+                lambda stored: merge_visits(stored, delivery, space),
+                name=_fingerprint(delivery),
+            )
         merged = read_observations(spark, table)
         if summary:
             refresh_yearly_summary(merged, delivery, summary)
@@ -120,5 +127,5 @@ def merge_later_seasons(
 ) -> DataFrame:
     """Clean raw sheets into a stored table and, if one is named, refresh its yearly summary."""
     raw = union_sources(read_sheets(spark, sheets))
-    incoming = clean_observations(raw, read_units(spark, units), date_formats)
-    return merge_seasons(incoming, table, summary)
+    incoming = clean_observations(raw, read_units(spark, units), date_formats, gather=True)
+    return merge_seasons(incoming, table, summary, gathered=True)

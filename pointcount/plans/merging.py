@@ -34,12 +34,22 @@ def _gathered_without(rows: DataFrame, visits: DataFrame, gathered: bool = True)
     return kept if gathered and fits_broadcast(visits) else gather_by_unit(kept)
 
 
-def merge_visits(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_visits(
+    stored: DataFrame, incoming: DataFrame, space: Workspace | None = None
+) -> DataFrame:
     """The stored rows with all incoming ones added; a visit entered anew replaces its old rows.
 
     A row that lacks part of its visit's key replaces nothing and is never replaced.
+
+    Pass a ``space`` for whole records. The visits that both sides have are then found from the keys
+    alone and stored there, and rows that were gathered by year and unit stay so.
     """
-    kept = stored.join(incoming.select(*VISIT).distinct(), list(VISIT), "left_anti")
+    visits = incoming.select(*VISIT).distinct()
+    if space is None:
+        kept = stored.join(visits, list(VISIT), "left_anti")
+    else:
+        shared = stored.select(*VISIT).distinct().join(visits.hint("merge"), list(VISIT))
+        kept = _gathered_without(stored, space.store(shared, "reentered"))
     return union_sheets([incoming, kept])
 
 

@@ -9,7 +9,7 @@ from pointcount.jobs import (
     merge_seasons,
     refresh_yearly_summary,
 )
-from pointcount.runtime import storage
+from pointcount.runtime import sizing, storage
 from pointcount.schema import CLEAN_SCHEMA
 from pointcount.sources.data_folder import DataFolder
 from pointcount.sources.tables import read_observations, write_observations, write_table
@@ -122,3 +122,15 @@ def test_one_call_merges_sheets_and_refreshes_the_summary(spark, table, tmp_path
     assert merged.count() == len(KEPT) + 1
     refreshed = spark.read.parquet(summary).where("refreshed").select("year", "observations")
     assert rows_of(refreshed) == [(2020, 4)]
+
+
+def test_sheets_are_shuffled_once_and_stored_rows_not(spark, table, tmp_path, record_shuffles):
+    data = DataFolder(write_data_folder(tmp_path / "data", forest_sheets=[sheet_row()] * 2))
+    assert merge_later_seasons(spark, data.sheets, str(table), data.units).count() == len(KEPT) + 1
+    assert len(record_shuffles) == 1
+
+
+def test_more_reentered_visits_than_can_be_broadcast_merge_alike(spark, table, monkeypatch):
+    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 0)
+    merged = merge_seasons(frame(spark, INCOMING), str(table))
+    assert_rows(merged, rows_of(frame(spark, KEPT + INCOMING)))
