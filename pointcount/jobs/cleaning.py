@@ -1,8 +1,8 @@
 """The cleaning job, from raw sheet rows, workbooks or CSV sheets.
 
-Under its output folder it replaces the clean table, the same rows as CSV, the cleaning summary
-and, for delivered files, the quarantine of what could not be read. ``date_formats`` are Spark
-datetime patterns, such as ``dd-MMM-yyyy``, for dates that are written in none of the usual ways.
+Under its output folder it replaces the clean table, the same rows as gzipped CSV, the cleaning
+summary and, for delivered files, the quarantine of what could not be read. ``date_formats`` are
+Spark datetime patterns, such as ``dd-MMM-yyyy``, for dates written in none of the usual ways.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pointcount.plans.cleaning import clean_observations, cleaning_summary, unio
 from pointcount.runtime import storage
 from pointcount.runtime.scratch import scratch_space
 from pointcount.runtime.session import run_concurrently
-from pointcount.sources.csv_files import write_csv
+from pointcount.sources.csv_files import WHOLE_TABLE_COMPRESSION, write_csv
 from pointcount.sources.deliveries import current_deliveries
 from pointcount.sources.records import quarantine_rejects
 from pointcount.sources.sheet_files import parse_sheet_files, sheet_deliveries
@@ -36,12 +36,13 @@ def publish_clean_table(
 
     The CSV and the summary are made from the stored table, so rows are deduplicated only once.
     """
-    clean = clean_observations(raw, units, date_formats)
-    stored = write_observations(clean, storage.join(output, TABLE))
+    clean = clean_observations(raw, units, date_formats, gather=True)
+    stored = write_observations(clean, storage.join(output, TABLE), gathered=True)
+    csv = storage.join(output, CSV)
     run_concurrently(
         raw.sparkSession,
         [
-            partial(write_csv, stored, storage.join(output, CSV)),
+            partial(write_csv, stored, csv, compression=WHOLE_TABLE_COMPRESSION),
             lambda: write_table(cleaning_summary(raw, stored), storage.join(output, SUMMARY)),
         ],
     )

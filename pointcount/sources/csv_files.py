@@ -19,6 +19,9 @@ from pointcount.runtime.session import literal_table
 # A file with quoted line breaks is read by a single task, so no file may grow large.
 MAX_RECORDS_PER_FILE = 500_000
 
+# As plain text a whole table takes some thirty times the room of its Parquet files.
+WHOLE_TABLE_COMPRESSION = "gzip"
+
 _DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -28,7 +31,9 @@ _DIALECT = {
 }
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_csv(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> None:
     """Replace a CSV dataset. Every file of it starts with the header."""
     storage.ensure_replaceable(df, path)
     # As text, a timestamp shows a fraction of a second exactly when it has one.
@@ -40,7 +45,7 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
         .options(**_DIALECT, **storage.MARK_SUCCESS, header=True, emptyValue="")
         .options(maxRecordsPerFile=MAX_RECORDS_PER_FILE, partitionOverwriteMode="static")
         .partitionBy(*partition_by)
-        .csv(path)
+        .csv(path, compression=compression)
     )
 
 

@@ -1,6 +1,7 @@
 """Cleaning: the order of its steps, and what the job leaves behind."""
 
 import datetime as dt
+import gzip
 import math
 
 import pytest
@@ -87,3 +88,14 @@ def test_the_job_replaces_its_table_csv_and_summary(spark, tmp_path):
     assert_rows(read_observations(spark, f"{output}/{TABLE}"), rows)
     assert_rows(read_csv(spark, f"{output}/{CSV}", CLEAN_SCHEMA), rows)
     assert rows_of(spark.read.parquet(f"{output}/{SUMMARY}")) == [(3, 3, 6, 3, 3, 1, 1)]
+
+
+def test_the_job_shuffles_once_and_compresses_its_csv(spark, tmp_path, record_shuffles):
+    rows = [sheet_row(visit=visit) for visit in range(20)] * 2
+    data = DataFolder(write_data_folder(tmp_path / "data", forest_sheets=rows))
+    build_clean_table(spark, data.sheets, str(tmp_path / "out"), data.units)
+    assert len(record_shuffles) == 1
+    paths = (tmp_path / "out" / CSV).glob("part-*")
+    files = [gzip.decompress(path.read_bytes()).decode().splitlines() for path in paths]
+    assert {lines[0] for lines in files} == {",".join(CLEAN_SCHEMA.names)}
+    assert sum(len(lines) - 1 for lines in files) == 20
