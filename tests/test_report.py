@@ -53,3 +53,11 @@ def test_only_unfinished_damaged_or_outdated_stages_are_run(spark, tmp_path, mon
     assert started[0] == "clean"
     stop_in.clear()
     assert (run(), sorted(started)) == ([("Forest", 2, 1, 1, 20.5, 70.0)], ["analyses", "charts"])
+
+
+def test_records_are_shuffled_once_and_never_stored_as_plain_text(spark, tmp_path, record_shuffles):
+    data = DataFolder(write_data_folder(tmp_path / "data", forest_sheets=[sheet_row()] * 2))
+    headline = report.sheets_to_report(spark, data.sheets, str(tmp_path / "out"), data.units)
+    assert headline.first().total_observations == 1
+    assert len(record_shuffles) == 1
+    assert {path.suffix for path in (tmp_path / "out").rglob("part-*")} == {".parquet", ".gz"}
