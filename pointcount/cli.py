@@ -12,6 +12,7 @@ from pointcount.catalog import all_queries
 from pointcount.plans import analyses
 from pointcount.plans.dashboard import HUMIDITY_BIN_WIDTH, TEMPERATURE_BIN_WIDTH
 from pointcount.runtime.session import build_session
+from pointcount.sources.csv_files import WHOLE_TABLE_COMPRESSION
 from pointcount.sources.tables import RESULT_FORMATS, read_observations, write_table
 from pointcount.streaming.follow import STREAM_JOBS, follow_folder
 
@@ -82,6 +83,7 @@ _ARGUMENTS: Mapping[str, dict] = {
     "--temperature-width": {"type": float, "default": TEMPERATURE_BIN_WIDTH, "help": "of a bin"},
     "--humidity-width": {"type": float, "default": HUMIDITY_BIN_WIDTH, "help": "of a bin"},
     "--file-format": {"choices": RESULT_FORMATS, "default": "parquet"},
+    "--compression": {"choices": ("gzip", "none"), "default": WHOLE_TABLE_COMPRESSION},
     "--habitats": {"nargs": "*"},
     "--unit-codes": {"nargs": "*"},
     "--seasons": {"nargs": "*"},
@@ -106,7 +108,7 @@ _COMMANDS: Mapping[str, tuple[Callable[..., DataFrame | None], str]] = {
     "explore": (_explore, f"--table --output {_FILTERS} {_WIDTHS}"),
     "checklist": (jobs.build_species_checklist, "--table --output"),
     "sketches": (jobs.build_diversity_rollup, "--table --output"),
-    "export-table": (jobs.export_table, "--table --output"),
+    "export-table": (jobs.export_table, "--table --output --compression"),
     "export-saved": (jobs.export_saved_selections, "--table --selections --output"),
     "export": (_export, f"--table --output {_FILTERS}"),
     "copy": (jobs.copy_table, "--source --table"),

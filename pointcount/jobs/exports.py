@@ -10,14 +10,24 @@ from pointcount.plans.selections import (
     narrow_to_selections,
     select_observations,
 )
-from pointcount.sources.csv_files import add_empty_partitions, read_csv, write_csv
+from pointcount.sources.csv_files import (
+    WHOLE_TABLE_COMPRESSION,
+    add_empty_partitions,
+    read_csv,
+    write_csv,
+)
 from pointcount.sources.tables import read_observations, read_selections
 
 
-def export_table(spark: SparkSession, table: str, output: str) -> DataFrame:
-    """Publish a whole clean table as CSV, and return the rows as read from those files."""
+def export_table(
+    spark: SparkSession, table: str, output: str, compression: str = WHOLE_TABLE_COMPRESSION
+) -> DataFrame:
+    """Publish a whole clean table as CSV, and return the rows as read from those files.
+
+    The files are gzipped; a ``compression`` of ``none`` leaves them as plain text.
+    """
     observations = read_observations(spark, table)
-    write_csv(observations, output)
+    write_csv(observations, output, compression=compression)
     return read_csv(spark, output, observations.schema)
 
 

@@ -2,18 +2,19 @@
 
 import csv
 import datetime as dt
+import gzip
 import itertools
 import math
 
 import pytest
 
-from pointcount.jobs import export_saved_selections, export_selection
+from pointcount.jobs import export_saved_selections, export_selection, export_table
 from pointcount.runtime.session import literal_table
 from pointcount.schema import CLEAN_SCHEMA
 from pointcount.sources.csv_files import read_csv, write_csv
 from pointcount.sources.data_folder import DataFolder
 from tests.builders import frame, record, selection, write_data_folder
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 
 
 def column_in_files(folder, name):
@@ -83,3 +84,14 @@ def test_each_requested_selection_gets_a_dataset_even_without_rows(spark, tmp_pa
         export_saved_selections(spark, data.archive, data.selections, str(output))
     found = {path.name: column_in_files(path, "sky") for path in output.glob("selection_id=*")}
     assert found == {"selection_id=1": ["", remark], "selection_id=2": [""], "selection_id=3": []}
+
+
+def test_a_whole_table_is_gzipped_unless_plain_text_is_asked_for(spark, tmp_path):
+    records = [record(visit=visit, sky=' said "no",\r\nthen \\ left é ') for visit in range(500)]
+    archive = DataFolder(write_data_folder(tmp_path / "data", observation_archive=records)).archive
+    output, expected = tmp_path / "export", rows_of(frame(spark, records))
+    assert_rows(export_table(spark, archive, str(output), "none"), expected)
+    (plain,) = [path.read_bytes() for path in output.glob("part-*")]
+    assert_rows(export_table(spark, archive, str(output)), expected)
+    (packed,) = [path.read_bytes() for path in output.glob("part-*")]
+    assert gzip.decompress(packed) == plain and len(packed) < len(plain) / 10
