@@ -114,7 +114,8 @@ def fit(
     """
     dice, width = np.random.default_rng(0), len(occurrences)
     bias = np.log([(y.sum() + 1) / (len(y) - y.sum() + 1)], dtype=np.float32)
-    factors = 0.01 * dice.standard_normal((width, rank), np.float32)
+    factors = dice.standard_normal((width, rank), np.float32)
+    factors *= 0.01
     factors[occurrences == 0] = 0
     machine = Machine(bias, np.zeros(width, np.float32), factors)
     shares = [(p / np.maximum(occurrences, 1) / BATCH_ROWS).astype(np.float32) for p in precisions]

@@ -4,12 +4,13 @@ The insults and groups here are made up for the tests.
 """
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from pointcount.llm import toxicity
+from pointcount.llm import factorization, toxicity
 from pointcount.llm.factorization import Machine
 from pointcount.runtime.session import literal_table
 from tests.llm.corpora import by_id, documents, prose, with_odd_rows
@@ -105,3 +106,20 @@ def test_a_pair_is_learnt_whose_words_are_neither_telling_nor_common(spark):
     found = by_id(toxicity.score(docs, toxicity.train(docs, labels)))
     held_out = [i for i in range(3200, 4000) if cases[i][0] in is_toxic]
     assert np.mean([found[i]["predicted"] == cases[i][1] for i in held_out]) > 0.98
+
+
+def test_the_memory_of_a_fit_does_not_grow_with_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "STEPS", 1)
+    words = " ".join(f"w{number}" for number in range(1000))
+
+    def peak_megabytes(texts):
+        docs = spark.range(texts).selectExpr("id AS doc_id", f"concat(id, ' {words}') AS text")
+        tracemalloc.start()
+        try:
+            toxicity.train(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic"))
+            return tracemalloc.get_traced_memory()[1] / 1e6
+        finally:
+            tracemalloc.stop()
+
+    # The features of the larger sample take 64 MB.
+    assert peak_megabytes(8000) < peak_megabytes(200) + 20
