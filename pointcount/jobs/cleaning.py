@@ -15,12 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pointcount.plans.cleaning import clean_observations, cleaning_summary, union_sources
 from pointcount.runtime import storage
 from pointcount.runtime.scratch import scratch_space
-from pointcount.runtime.session import run_concurrently
+from pointcount.runtime.session import changed_settings, run_concurrently
 from pointcount.sources.csv_files import WHOLE_TABLE_COMPRESSION, write_csv
 from pointcount.sources.deliveries import current_deliveries
 from pointcount.sources.records import quarantine_rejects
 from pointcount.sources.sheet_files import parse_sheet_files, sheet_deliveries
-from pointcount.sources.tables import read_sheets, read_units, write_observations, write_table
+from pointcount.sources.tables import (
+    SORTABLE_SCANS,
+    read_sheets,
+    read_units,
+    write_observations,
+    write_table,
+)
 from pointcount.sources.workbooks import parse_workbooks, workbook_deliveries
 
 TABLE = "observations"
@@ -37,7 +43,8 @@ def publish_clean_table(
     The CSV and the summary are made from the stored table, so rows are deduplicated only once.
     """
     clean = clean_observations(raw, units, date_formats, gather=True)
-    stored = write_observations(clean, storage.join(output, TABLE), gathered=True)
+    with changed_settings(raw.sparkSession, SORTABLE_SCANS):
+        stored = write_observations(clean, storage.join(output, TABLE), gathered=True)
     csv = storage.join(output, CSV)
     run_concurrently(
         raw.sparkSession,

@@ -29,7 +29,8 @@ OBSERVATION_PARTITION = "year"
 OBSERVATION_ORDER = (HABITAT, UNIT, PLOT, "date")
 
 # Stored records unpack some fifty times over. Where they go from a scan straight into a sorted
-# file, a task must read no more of them than it can sort in memory.
+# file, a task must read no more of them than it can sort in memory. The same holds for a shuffle,
+# which sorts its input once it has more than 200 partitions.
 SORTABLE_SCANS = {"spark.sql.files.maxPartitionBytes": "8m"}
 
 

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pointcount.catalog import all_queries
@@ -11,9 +12,10 @@ from pointcount.plans import queries as plans
 from pointcount.plans.cleaning import clean_observations, union_sources
 from pointcount.plans.selections import select_observations
 from pointcount.runtime.session import default_settings
+from pointcount.schema import SHEET_SCHEMAS
 from pointcount.sources.data_folder import DataFolder, read_archive
 from pointcount.sources.tables import read_sheets, read_units, write_observations
-from tests.builders import frame, record, selection, write_data_folder
+from tests.builders import frame, record, selection, sheet_row, write_data_folder
 
 PLANS = [name for name, query in all_queries().items() if query.__module__ == plans.__name__]
 
@@ -116,3 +118,27 @@ def test_a_unit_lies_in_few_files_and_a_dominant_one_is_split(spark, tmp_path):
     places = stored.select("admin_unit_code", F.input_file_name()).distinct()
     files = places.groupBy("admin_unit_code").count().collect()
     assert all((count > 1) == (unit == "HUGE") for unit, count in files)
+
+
+@pytest.mark.parametrize(
+    "name", ["sheets_to_report", "merge_later_seasons", "consolidate_all_seasons"]
+)
+def test_a_task_shuffles_no_more_sheets_than_it_can_sort(spark, tmp_path, monkeypatch, name):
+    data = write_data_folder(tmp_path)
+    sheets = frame(spark, [sheet_row(visit=visit) for visit in range(24)], SHEET_SCHEMAS["Forest"])
+    one_row_a_file = sheets.write.mode("overwrite").option("maxRecordsPerFile", 1)
+    one_row_a_file.parquet(DataFolder(data).sheets["Forest"])
+    tasks, write = [], DataFrameWriter.parquet
+
+    def noting_tasks(writer, *arguments, **options):
+        plan = writer._df._jdf.queryExecution().sparkPlan()
+        if re.search("(?s)rangepartitioning.*forest_sheets", plan.toString()):
+            tasks.append(plan.collectLeaves().head().inputRDD().getNumPartitions())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_tasks)
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    all_queries()[name](spark, data)
+    # Spark counts a file as 4 MB at least, so two of them are all that a task may take.
+    assert tasks == [12]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
